@@ -1,13 +1,14 @@
 """TF-IDF features of tag text."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tallyhouse.functions.columns import with_computed_once
 from tallyhouse.functions.text import tag_words, word_pairs
@@ -59,6 +60,12 @@ def learn_vocabulary(examples: DataFrame, preset: Preset, stop_words: DataFrame
     )
 
 
+def scale_features(rows: DataFrame, factors: Sequence[float]) -> DataFrame:
+    """Multiply each entry of the ``features`` by its term's factor."""
+    product = ElementwiseProduct(scalingVec=Vectors.dense(factors or [0.0]), inputCol="features", outputCol="scaled")
+    return product.transform(rows).drop("features").withColumnRenamed("scaled", "features")
+
+
 @dataclass(frozen=True)
 class TfIdf:
     """A learned vocabulary. It has at most the preset's number of terms, so it can travel with every task."""
@@ -75,19 +82,24 @@ class TfIdf:
         return cls(learned["term"], learned["idf"], learned["documents"], preset.with_pairs)
 
     @cached_property
-    def _stages(self) -> PipelineModel:
+    def _counter(self) -> CountVectorizerModel:
         # MLlib refuses an empty vocabulary; the empty term stands in and never occurs.
-        return PipelineModel(
-            [
-                CountVectorizerModel.from_vocabulary(self.terms or [""], inputCol="terms", outputCol="term_counts"),
-                ElementwiseProduct(scalingVec=Vectors.dense(self.idf or [1.0]), inputCol="term_counts", outputCol="unscaled"),
-                Normalizer(p=2.0, inputCol="unscaled", outputCol="features"),
-            ]
-        )
+        return CountVectorizerModel.from_vocabulary(self.terms or [""], inputCol="terms", outputCol="features")
+
+    def _count_terms(self, rows: DataFrame) -> DataFrame:
+        # The description of each of thousands of features would otherwise be copied with every plan and task.
+        return self._counter.transform(rows).withMetadata("features", {})
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add ``features``, the sparse unit-length vector of the ``tag``. Unknown terms are ignored."""
-        return self._stages.transform(tag_terms(rows, self.with_pairs)).select(*rows.columns, "features")
+        weighted = scale_features(self._count_terms(tag_terms(rows, self.with_pairs)), self.idf)
+        normalised = Normalizer(p=2.0, inputCol="features", outputCol="unit").transform(weighted)
+        return normalised.select(*rows.columns, F.col("unit").alias("features"))
+
+    def term_vectors(self, spark: SparkSession) -> DataFrame:
+        """One row of ``features`` per term, which is 1 for that term and 0 for all others."""
+        single = small_table(spark, columns(terms=ArrayType(TEXT)), [([term],) for term in self.terms])
+        return self._count_terms(single.coalesce(1)).select("features")
 
     def term_weights(self, tags: DataFrame) -> DataFrame:
         """The vector of every distinct tag, as one row per tag and term in it."""

@@ -1,7 +1,7 @@
 """Training the tag model by stochastic gradient passes, to watch the loss fall.
 
 The examples are dealt into shards. In every pass each shard walks its examples in a fresh random order, in small
-batches, from the shared weights, and Spark averages where the shards end up: iterative parameter mixing, after
+batches, from the shared weights, and Spark averages the paths that the shards take: iterative parameter mixing, after
 McDonald et al., "Distributed Training Strategies for the Structured Perceptron" (2010).
 """
 
@@ -33,7 +33,8 @@ PATIENCE = 5
 TOLERANCE = 1e-3
 
 EXAMPLES_PER_SHARD = 500_000
-_BATCH_SIZE = 256
+_MIN_STEPS_PER_PASS = 64
+_MAX_BATCH_SIZE = 512
 _HISTORY = columns(epoch=INT, step_size=DOUBLE, loss=DOUBLE, rmse=DOUBLE)
 _MOVES = "index long, pull double, exposure double, squared_error double"
 
@@ -45,19 +46,22 @@ class _Pass:
     start: np.ndarray
     decay: np.ndarray
     step_size: float
+    batch_size: int
     seed: tuple[int, int]
 
     def __call__(self, chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Emit how far each weight moved times the shard's exposure to it, and the error of ``start``."""
-        weights, exposure, squared_error = self.start.copy(), np.zeros(len(self.start)), np.zeros(len(self.start))
-        shuffle = np.random.default_rng(self.seed)
+        """Emit each weight's distance from ``start`` after every step, summed by exposure, and the error of ``start``."""
+        weights, shuffle = self.start.copy(), np.random.default_rng(self.seed)
+        pull, exposure, squared_error = np.zeros((3, len(weights)))
         for chunk in chunks:
             chunk = chunk.take(shuffle.permutation(len(chunk)))
             squared_error[-1] += self._squared_error(chunk)
-            for first in range(0, len(chunk), _BATCH_SIZE):
-                exposure += self._descend(weights, chunk.slice(first, _BATCH_SIZE))
+            for first in range(0, len(chunk), self.batch_size):
+                curvature = self._descend(weights, chunk.slice(first, self.batch_size))
+                pull += curvature * (weights - self.start)
+                exposure += curvature
         seen = np.flatnonzero(exposure)
-        moves = [seen, ((weights - self.start) * exposure)[seen], exposure[seen], squared_error[seen]]
+        moves = [seen, pull[seen], exposure[seen], squared_error[seen]]
         yield pa.record_batch(moves, names=["index", "pull", "exposure", "squared_error"])
 
     @staticmethod
@@ -100,13 +104,14 @@ def train_by_epochs(
     max_epochs: int = MAX_EPOCHS,
     tolerance: float = TOLERANCE,
     patience: int = PATIENCE,
-    first_step: float = 0.1,
+    first_step: float = 4.0,
     examples_per_shard: int = EXAMPLES_PER_SHARD,
     seed: int = SEED,
 ) -> tuple[TagModel, DataFrame]:
     """The model after the best pass over ``tag_examples``, and each pass's step size, ``loss`` and ``rmse``.
 
     The loss is the objective of ``TagModel.fit``. One Spark job makes a pass and measures the one before it.
+    The step size falls with the rows that a shard has seen, as Bottou advises in "Stochastic Gradient Descent Tricks".
     """
     spark, size = examples.sparkSession, len(features.terms)
     count, rows, mean = examples.selectExpr("count(*)", "sum(copies)", "sum(rating_sum) / sum(copies)").first()
@@ -114,6 +119,7 @@ def train_by_epochs(
         return TagModel(features, [0.0] * size, None), small_table(spark, _HISTORY)
 
     shards = math.ceil(count / examples_per_shard)
+    batch_size = min(math.ceil(count / shards / _MIN_STEPS_PER_PASS), _MAX_BATCH_SIZE)
     vectors = (
         features.transform(examples.repartition(shards, "tag").sortWithinPartitions(F.xxhash64("tag")))
         .withColumn("vector", F.unwrap_udt("features"))
@@ -131,8 +137,8 @@ def train_by_epochs(
     history, losses, step_size = [], [], None
     with cached(vectors):
         for epoch in range(max_epochs + 1):
-            next_step = first_step / (epoch + 1)
-            moves = vectors.mapInArrow(_Pass(weights, decay, next_step, (seed, epoch)), _MOVES)
+            next_step = first_step / (1 + first_step * penalty * (epoch + 1) * rows / shards)
+            moves = vectors.mapInArrow(_Pass(weights, decay, next_step, batch_size, (seed, epoch)), _MOVES)
             mixed = moves.groupBy("index").agg(*totals("pull", "exposure", "squared_error")).toArrow()
             index, pull, exposure, squared_error = (column.to_numpy() for column in mixed.columns)
             if epoch:

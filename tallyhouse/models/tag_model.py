@@ -2,20 +2,16 @@
 
 from dataclasses import astuple, dataclass
 
-from pyspark.ml.feature import ElementwiseProduct
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.linalg import Vectors
 from pyspark.ml.regression import LinearRegression
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType
 
 from tallyhouse.functions.text import is_blank
-from tallyhouse.models.features import TfIdf
+from tallyhouse.models.features import TfIdf, scale_features
 from tallyhouse.operators.ratings import RATING_SCALE
 from tallyhouse.schemas import DOUBLE, LONG, TEXT, columns
-from tallyhouse.session import cached
+from tallyhouse.session import materialize
 from tallyhouse.sources.tables import small_table
 
 # The weight of the squared term weights in the objective, and the rating assumed where a tag says nothing.
@@ -34,6 +30,18 @@ _SAVED_MODEL = columns(
 )
 
 
+def _penalty_rows(spark: SparkSession, features: TfIdf, strength: float, mean: float) -> DataFrame:
+    """One extra training row per term, whose squared error is ``strength`` times the term's squared weight.
+
+    MLlib rescales the features by their spread. Its own penalty then becomes so steep for rare terms that the
+    solver needs hundreds of passes, whereas these rows count towards the spread and it needs a few dozen. They
+    are very long and very light, so that they do not pull on the intercept.
+    """
+    length = 1e6
+    vectors = scale_features(features.term_vectors(spark), [length] * len(features.terms))
+    return vectors.withColumns({"weight": F.lit(strength / length**2), "label": F.lit(mean)})
+
+
 @dataclass(frozen=True)
 class TagModel:
     """A vocabulary with one weight per term. Without training rows the intercept, and every prediction, is null."""
@@ -48,26 +56,23 @@ class TagModel:
 
         Fitting each tag's mean rating, weighted by its copies, has the same minimiser as fitting the rows.
         """
-        labelled = examples.selectExpr("tag", "double(copies) AS copies", "rating_sum / copies AS label")
-        mean, varied = labelled.selectExpr("sum(copies * label) / sum(copies)", "min(label) < max(label)").first()
+        labelled = examples.selectExpr("tag", "double(copies) AS weight", "rating_sum / copies AS label")
+        rows, mean, varied = labelled.selectExpr(
+            "sum(weight)", "sum(weight * label) / sum(weight)", "min(label) < max(label)"
+        ).first()
         if not varied or not features.terms:
             return cls(features, [0.0] * len(features.terms), mean)
 
-        # MLlib divides the penalty by the standard deviation of the labels, which this undoes.
-        deviation = labelled.select(Summarizer.std(array_to_vector(F.array("label")), F.col("copies"))).first()[0][0]
-        regression = LinearRegression(
-            regParam=penalty * float(deviation), standardization=False, weightCol="copies", solver="l-bfgs", maxIter=1000
-        )
-        with cached(features.transform(labelled).drop("tag")) as training:
-            fitted = regression.fit(training)
+        penalties = _penalty_rows(examples.sparkSession, features, rows * penalty, mean)
+        training = materialize(features.transform(labelled).drop("tag").unionByName(penalties))
+        fitted = LinearRegression(weightCol="weight", solver="l-bfgs", maxIter=1000, tol=1e-4).fit(training)
         return cls(features, fitted.coefficients.toArray().tolist(), fitted.intercept)
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the unclipped ``prediction`` for the ``tag`` of a batch or stream, null for a null tag."""
-        weigh = ElementwiseProduct(scalingVec=Vectors.dense(self.weights or [0.0]), inputCol="features", outputCol="effects")
-        effects = F.unwrap_udt("effects")["values"]
+        effects = F.unwrap_udt("features")["values"]
         prediction = F.aggregate(effects, F.lit(self.intercept).cast("double"), lambda total, effect: total + effect)
-        scored = weigh.transform(self.features.transform(rows))
+        scored = scale_features(self.features.transform(rows), self.weights)
         return scored.select(*rows.columns, F.when(F.isnotnull("tag"), prediction).alias("prediction"))
 
     def coefficients(self, spark: SparkSession) -> DataFrame:

@@ -67,6 +67,8 @@ def approx_frequent_words(lines: DataFrame, share: float = 0.001) -> DataFrame:
         tokens(lines)
         .groupBy((F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group"))
         .agg(F.expr(f"approx_top_k_accumulate(word, {counters}) AS sketch"), F.count("*").alias("total_tokens"))
+        # Without a group, a task with no sketches would try to combine none, which Spark cannot.
+        .groupBy(F.lit("all").alias("merge_group"))
         .agg(F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"), *totals("total_tokens"))
         .selectExpr(f"inline(approx_top_k_estimate(sketch, {most_reported})) AS (word, estimate)", "total_tokens")
         .where(F.col("estimate") >= F.col("total_tokens") * share * 0.75)
