@@ -64,8 +64,8 @@ def incremental_update(warehouse: Warehouse, moment: datetime | None = None) ->
 def hours_changed_by_load(warehouse: Warehouse, load: str) -> list[datetime]:
     """The hours in which a load added or displaced a row, and those of earlier reactions to its posts."""
     tables = (warehouse.raw_events, warehouse.dm_posts, warehouse.displaced_posts)
-    loaded = [table.read_loads(load).select(hour_start()) for table in tables]
-    adopted = warehouse.post_stats.read().join(warehouse.dm_posts.read_loads(load), "post_id", "left_semi")
+    loaded = [table.read_load(load).select(hour_start()) for table in tables]
+    adopted = warehouse.post_stats.read().join(warehouse.dm_posts.read_load(load), "post_id", "left_semi")
     return distinct_hours(stack([*loaded, adopted]))
 
 

@@ -25,7 +25,7 @@ _ID_RANGES = columns(msg_partition=LONG, first_offset=LONG, first_id=LONG)
 
 
 def _import_rows(table: AppendTable, rows: DataFrame) -> None:
-    if table.loads() and not table.has_load(IMPORT_LOAD):
+    if table.load_count() and not table.has_load(IMPORT_LOAD):
         raise ValueError(f"{table.path} already holds rows, whose keys an import could repeat.")
     table.append(rows.to(table.schema), IMPORT_LOAD)
 
@@ -46,7 +46,7 @@ def append_raw_events(warehouse: Warehouse, reactions: DataFrame, load: str) ->
     spans, (highest_id,) = run_together(
         warehouse.spark,
         reactions.groupBy("msg_partition").agg(F.min("msg_offset"), F.max("msg_offset")).collect,
-        table.read_latest_load().agg(F.max("event_id")).first,
+        table.read_latest_loads().agg(F.max("event_id")).first,
     )
     if not spans:
         return
@@ -71,7 +71,7 @@ def insert_posts(warehouse: Warehouse, claims: DataFrame, load: str) -> None:
         if not displaced_posts(contest).isEmpty():
             warehouse.displaced_posts.append(displaced_posts(contest), load)
             announced = warehouse.dm_posts.read(warehouse.displaced_posts.days(load))
-            losers = stack([losers, announced.join(warehouse.displaced_posts.read_loads(load), list(POSITION), "left_semi")])
+            losers = stack([losers, announced.join(warehouse.displaced_posts.read_load(load), list(POSITION), "left_semi")])
         run_together(
             warehouse.spark,
             lambda: warehouse.dm_posts.append(winning_claims(claims, contest), load),

@@ -101,7 +101,7 @@ def cross_validate(labelled: DataFrame, penalty_exponents: Sequence[int] = (-4,
 
         def measure(exponent: int) -> tuple:
             rows, error = rmse(TagModel.fit(train, features, 10.0**exponent).predict(test)).first()
-            return exponent, fold, all_rows - rows, rows, error
+            return exponent, fold, all_rows - rows, rows, error if rows < all_rows else None
 
         return run_together(spark, *[partial(measure, exponent) for exponent in penalty_exponents])
 

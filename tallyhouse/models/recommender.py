@@ -15,10 +15,12 @@ from pyspark import cloudpickle
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyhouse.models.examples import SEED
+from tallyhouse.models.tag_model import NEUTRAL_RATING
 from tallyhouse.operators.ranking import top_per_group
-from tallyhouse.session import materialize, shuffle_width
+from tallyhouse.session import materialize, part_count
 
 # The scoring travels with its tasks, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -35,6 +37,10 @@ def _bucket(column: str, buckets: int) -> Column:
     return F.pmod(F.xxhash64(column), F.lit(buckets)).cast("int")
 
 
+def _every(blocks: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+
+
 def _damped_biases(rows: DataFrame, entity: str, damping: float, at_most: int) -> DataFrame:
     """Each entity's ``bias``, and an ``index`` for ALS, which takes only 32-bit ids."""
     buckets = math.ceil(at_most / _IDS_PER_BUCKET)
@@ -79,8 +85,10 @@ def _best_unrated(users: pa.Table, movies: pa.Table, k: int) -> pa.Table:
 
 @dataclass(frozen=True)
 class Recommender:
-    """Users and movies with a ``bias`` and taste ``features``. A user's bias includes the overall mean."""
+    """The ``overall`` mean, and users and movies with a ``bias`` and ``rank`` taste ``features``."""
 
+    overall: float
+    rank: int
     users: DataFrame
     movies: DataFrame
 
@@ -103,7 +111,7 @@ class Recommender:
         count, overall = pairs.agg(F.count("*"), F.avg("rating")).first()
         if not count:
             nothing = ("rating AS bias", "array(float(rating)) AS features")
-            return cls(pairs.selectExpr("user_id", *nothing), pairs.selectExpr("movie_id", *nothing))
+            return cls(NEUTRAL_RATING, rank, pairs.selectExpr("user_id", *nothing), pairs.selectExpr("movie_id", *nothing))
 
         residuals = pairs.withColumn("residual", F.col("rating") - overall)
         movies = _damped_biases(residuals, "movie_id", damping, count)
@@ -111,16 +119,14 @@ class Recommender:
         users = _damped_biases(residuals, "user_id", damping, count)
         residuals = _without_bias(residuals, users, "user_id", "user")
 
-        cores = ratings.sparkSession.sparkContext.defaultParallelism
-        blocks = max(math.ceil(count / _RATINGS_PER_ALS_BLOCK), min(cores, math.ceil(100 * count / _RATINGS_PER_ALS_BLOCK)))
+        blocks = part_count(ratings.sparkSession, count, at_most=_RATINGS_PER_ALS_BLOCK, worth_a_core=100_000)
         als = ALS(rank=rank, maxIter=iterations, regParam=penalty, ratingCol="residual", seed=seed, checkpointInterval=5)
         tastes = als.setNumBlocks(blocks).fit(residuals)
 
         def with_tastes(entities: DataFrame, factors: DataFrame) -> DataFrame:
             return materialize(entities.join(factors.withColumnRenamed("id", "index"), "index").drop("index"))
 
-        users = users.withColumn("bias", F.col("bias") + overall)
-        return cls(with_tastes(users, tastes.userFactors), with_tastes(movies, tastes.itemFactors))
+        return cls(overall, rank, with_tastes(users, tastes.userFactors), with_tastes(movies, tastes.itemFactors))
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add ``predicted_rating`` to rows with a user and a movie, null if either had no rating to learn from."""
@@ -130,7 +136,7 @@ class Recommender:
         return (
             pairs.join(users, "user_id", "left")
             .join(movies, "movie_id", "left")
-            .selectExpr(*pairs.columns, f"user_bias + movie_bias + {affinity} AS predicted_rating")
+            .selectExpr(*pairs.columns, f"{self.overall}D + user_bias + movie_bias + {affinity} AS predicted_rating")
         )
 
     def recommend(
@@ -144,44 +150,37 @@ class Recommender:
         """For every user in ``ratings``, the ``k`` best catalogue movies that they have no row for.
 
         Blocks of users meet blocks of movies as matrix products, so a task's memory is bounded however many
-        there are of either. A user with no usable rating is treated as the average user.
+        there are of either. A user or movie that nothing was learned about is treated as an average one.
         """
-        movies = self.movies.join(catalogue, "movie_id", "left_semi")
-        user_count, usual_bias = self.users.agg(F.count("*"), F.avg("bias")).first()
-        movie_count, rank = movies.agg(F.count("*"), F.max(F.size("features"))).first()
-        width = shuffle_width(ratings.sparkSession)
-        user_blocks = max(math.ceil(user_count / users_per_block), min(width, user_count // 1000), 1)
-        movie_blocks = max(math.ceil(movie_count / movies_per_block), 1)
-
-        def every(blocks: int) -> Column:
-            return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+        users = self._with_defaults(ratings.select("user_id").dropna().distinct(), self.users, self.overall)
+        movies = self._with_defaults(catalogue.select("movie_id"), self.movies, 0.0)
+        user_blocks = part_count(ratings.sparkSession, users.count(), at_most=users_per_block, worth_a_core=500)
+        movie_blocks = max(math.ceil(movies.count() / movies_per_block), 1)
 
         movies = movies.withColumn("movie_block", _bucket("movie_id", movie_blocks))
         rated = ratings.join(movies, "movie_id").groupBy("user_id", "movie_block").agg(F.collect_set("movie_id").alias("rated"))
+        cell = F.col("user_block") * movie_blocks + F.col("movie_block")
         askers = (
-            ratings.select("user_id")
-            .dropna()
-            .distinct()
-            .join(self.users, "user_id", "left")
-            .fillna({"bias": usual_bias or 0.0})
-            .withColumn("features", F.coalesce("features", F.array_repeat(F.lit(0).cast("float"), rank or 1)))
-            .withColumn("user_block", _bucket("user_id", user_blocks))
-            .withColumn("movie_block", every(movie_blocks))
+            users.withColumn("user_block", _bucket("user_id", user_blocks))
+            .withColumn("movie_block", _every(movie_blocks))
             .join(rated, ["user_id", "movie_block"], "left")
         )
-        cell = ["user_block", "movie_block"]
-        tasks = user_blocks * movie_blocks
-        offers = materialize(movies).withColumn("user_block", every(user_blocks))
-        candidates = (
-            askers.repartition(tasks, *cell)
-            .groupBy(cell)
-            .cogroup(offers.repartition(tasks, *cell).groupBy(cell))
-            .applyInArrow(
-                lambda users, movies: _best_unrated(users, movies, k), "user_id long, movie_id long, predicted_rating double"
-            )
+        offers = movies.withColumn("user_block", _every(user_blocks))
+        asked, offered = (
+            side.withColumn("cell", cell).repartitionById(user_blocks * movie_blocks, "cell").groupBy("cell")
+            for side in (askers, offers)
+        )
+        candidates = asked.cogroup(offered).applyInArrow(
+            lambda some_users, some_movies: _best_unrated(some_users, some_movies, k), from_arrow_schema(_RECOMMENDED)
         )
         return (
             top_per_group(candidates, ["user_id"], [F.desc("predicted_rating"), "movie_id"], k)
             .join(catalogue, "movie_id")
             .select("user_id", "place", "movie_id", "title", "predicted_rating")
         )
+
+    def _with_defaults(self, ids: DataFrame, learned: DataFrame, base: float) -> DataFrame:
+        """Each id with ``base`` added to its bias. One that was not learned has no bias and no tastes."""
+        no_tastes = F.array_repeat(F.lit(0).cast("float"), self.rank)
+        filled = {"bias": F.coalesce("bias", F.lit(0.0)) + base, "features": F.coalesce("features", no_tastes)}
+        return materialize(ids.join(learned, ids.columns, "left").withColumns(filled))

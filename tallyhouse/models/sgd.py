@@ -21,7 +21,7 @@ from tallyhouse.models.examples import SEED
 from tallyhouse.models.features import TfIdf
 from tallyhouse.models.tag_model import PENALTY, TagModel
 from tallyhouse.schemas import DOUBLE, INT, columns
-from tallyhouse.session import cached
+from tallyhouse.session import cached, part_count
 from tallyhouse.sources.tables import small_table
 
 # The pass travels with its tasks, so executors need no copy of this package.
@@ -118,7 +118,7 @@ def train_by_epochs(
     if not count:
         return TagModel(features, [0.0] * size, None), small_table(spark, _HISTORY)
 
-    shards = math.ceil(count / examples_per_shard)
+    shards = part_count(spark, count, at_most=examples_per_shard, worth_a_core=2000)
     batch_size = min(math.ceil(count / shards / _MIN_STEPS_PER_PASS), _MAX_BATCH_SIZE)
     vectors = (
         features.transform(examples.repartition(shards, "tag").sortWithinPartitions(F.xxhash64("tag")))

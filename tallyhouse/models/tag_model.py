@@ -44,7 +44,7 @@ def _penalty_rows(spark: SparkSession, features: TfIdf, strength: float, mean: f
 
 @dataclass(frozen=True)
 class TagModel:
-    """A vocabulary with one weight per term. Without training rows the intercept, and every prediction, is null."""
+    """A vocabulary with one weight per term. Without training rows it has no intercept and predicts neutrally."""
 
     features: TfIdf
     weights: list[float]
@@ -71,7 +71,8 @@ class TagModel:
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the unclipped ``prediction`` for the ``tag`` of a batch or stream, null for a null tag."""
         effects = F.unwrap_udt("features")["values"]
-        prediction = F.aggregate(effects, F.lit(self.intercept).cast("double"), lambda total, effect: total + effect)
+        start = NEUTRAL_RATING if self.intercept is None else self.intercept
+        prediction = F.aggregate(effects, F.lit(start), lambda total, effect: total + effect)
         scored = scale_features(self.features.transform(rows), self.weights)
         return scored.select(*rows.columns, F.when(F.isnotnull("tag"), prediction).alias("prediction"))
 
@@ -96,10 +97,9 @@ def predict_clipped(model: TagModel | None, rows: DataFrame) -> DataFrame:
     """Add a ``prediction`` within the rating scale, which is neutral for null and blank tags or without a model."""
     if model is None:
         return rows.withColumn("prediction", F.lit(NEUTRAL_RATING).cast("float"))
-    raw = F.col("prediction")
-    clipped = F.greatest(F.lit(min(RATING_SCALE)), F.least(F.lit(max(RATING_SCALE)), raw))
-    informed = ~is_blank(F.col("tag")) & raw.isNotNull()
-    return model.predict(rows).withColumn("prediction", F.when(informed, clipped).otherwise(NEUTRAL_RATING).cast("float"))
+    clipped = F.greatest(F.lit(min(RATING_SCALE)), F.least(F.lit(max(RATING_SCALE)), "prediction"))
+    prediction = F.when(~is_blank(F.col("tag")), clipped).otherwise(NEUTRAL_RATING)
+    return model.predict(rows).withColumn("prediction", prediction.cast("float"))
 
 
 def rmse(scored: DataFrame) -> DataFrame:

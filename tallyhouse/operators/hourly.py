@@ -129,23 +129,26 @@ def active_users(events: DataFrame, posts: DataFrame) -> DataFrame:
 
 def active_hours(events: DataFrame, posts: DataFrame) -> DataFrame:
     """The hours that hold any activity, in order, with their numbers of rows, posts and users."""
-    hour, one = hour_start(), F.lit(1)
-    counted = stack(
-        [
-            events.groupBy(hour, "post_id").agg(F.count("*").alias("event_rows"), one.alias("active_posts")),
-            posts.select(hour, one.alias("post_rows")),
-            active_users(events, posts).withColumn("active_users", one),
-        ]
-    )
-    measures = ("event_rows", "post_rows", "active_posts", "active_users")
+    hour, one, author = hour_start(), F.lit(1), F.col("author_id").alias("user_id")
+    per_post = events.groupBy(hour, "post_id").agg(F.count("*").alias("event_rows"), one.alias("active_posts"))
+    roles = [
+        per_post.join(posts.select("post_id", author), "post_id", "left"),
+        events.select(hour, "user_id"),
+        posts.select(hour, author, one.alias("post_rows")),
+    ]
+    measures = ("event_rows", "post_rows", "active_posts")
     return (
-        counted.groupBy("hour_start")
+        stack(roles)
+        .groupBy("hour_start", "user_id")
         .agg(*totals(*measures))
+        .groupBy("hour_start")
+        .agg(*totals(*measures), F.count("user_id").alias("active_users"))
         .orderBy("hour_start")
         .select(
             "hour_start",
             (F.col("hour_start") + F.lit(HOUR)).alias("hour_end"),
             *measures,
+            "active_users",
             (F.col("hour_start") == latest_hour(events, posts).scalar()).alias("is_latest"),
         )
     )

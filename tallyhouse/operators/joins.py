@@ -40,11 +40,13 @@ def repeated_join(
         pairs = with_slices(pairs).withColumn("slice", F.pmod(F.xxhash64(other), "slices")).drop("slices")
 
     with cached(pairs.repartition(shuffle_width(pairs.sparkSession), *on).sortWithinPartitions(*on)) as kept:
+        # The planner learns how the kept rows are partitioned only once they are computed.
+        kept.count()
 
         def join(values: DataFrame) -> DataFrame:
             if salted:
                 every_slice = F.explode(F.sequence(F.lit(0), F.col("slices") - 1))
                 values = with_slices(values).withColumn("slice", every_slice).drop("slices")
-            return kept.join(values, on).drop("slice")
+            return kept.join(values.hint("merge"), on).drop("slice")
 
         yield join

@@ -35,11 +35,11 @@ def topic_peek(messages: DataFrame, n: int = 100) -> DataFrame:
 def decode_payloads(messages: DataFrame) -> DataFrame:
     """Each message with ``is_object`` and the event columns, each null where the payload has no usable value."""
     decoded = with_json_fields(messages, utf8_text(F.col("msg_value")), [*REQUIRED_FIELDS, "timestamp"])
-    stamp = F.col("json.timestamp")
-    textual = stamp.isNull() | json_string(stamp).isNotNull()
+    given, text = F.col("json.timestamp"), F.col("time_text")
     fields = {name: json_string_or_integer(F.col(f"json.{name}")) for name in REQUIRED_FIELDS}
-    created_at = F.when(textual, event_time(json_string(stamp), F.col("broker_time")))
-    return with_computed_once(decoded, **fields, created_at=created_at).drop("json")
+    created_at = F.when(given.isNull() | text.isNotNull(), event_time(text, F.col("broker_time")))
+    decoded = decoded.withColumn("time_text", json_string(given))
+    return with_computed_once(decoded, **fields, created_at=created_at).drop("json", "time_text")
 
 
 def parse_events(messages: DataFrame) -> DataFrame:
@@ -84,9 +84,8 @@ def route_reactions(parsed: DataFrame) -> DataFrame:
 
 def route_posts(parsed: DataFrame) -> DataFrame:
     """The well-formed announcements, each a claim of its user to be the author of a post id."""
-    return parsed.where("status = 'post'").select(
-        *ARRIVAL, "post_id", F.col("user_id").alias("author_id"), "created_at", "msg_value"
-    )
+    announcements = parsed.where("status = 'post'").drop("status", "reason", "event_type")
+    return announcements.withColumnRenamed("user_id", "author_id")
 
 
 def route_rejected(parsed: DataFrame) -> DataFrame:

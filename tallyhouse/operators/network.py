@@ -1,5 +1,7 @@
 """The network of who reacts to whom: influence, and circles of mutual reposting."""
 
+from itertools import cycle
+
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -73,31 +75,34 @@ def _least_neighbours(edges: DataFrame) -> DataFrame:
     return materialize(edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("least")))
 
 
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Move the low end of every edge on to that node's least neighbour, if it has a lesser one."""
+    onward = _least_neighbours(edges).withColumnRenamed("node", "low")
+    return edges.join(onward, "low", "left").selectExpr("high", "coalesce(least, low) AS low", "least IS NOT NULL AS moved")
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Attach all lesser neighbours of every node to the least of them."""
+    return (
+        edges.join(_least_neighbours(edges).withColumnRenamed("node", "high"), "high")
+        .selectExpr("if(low = least, high, low) AS high", "least AS low", "low != least AS moved")
+        .groupBy("high", "low")
+        .agg(F.bool_or("moved").alias("moved"))
+    )
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Every ``node`` of distinct edges (high, low), with the least node of its ``component``.
 
-    Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce and
-    Beyond" (2014). Both shorten every chain and neither adds edges, until each component is a star around its
-    least node. A chain of n nodes takes about log n iterations.
+    Alternates the two steps of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014), until
+    neither moves an edge and each component is a star around its least node. Neither step adds edges, and a
+    chain of n nodes takes about log n of each.
     """
-    moved = True
-    while moved:
-        large, small = Observation(), Observation()
-        edges = materialize(
-            edges.join(_least_neighbours(edges).withColumnRenamed("node", "low"), "low", "left")
-            .selectExpr("high", "coalesce(least, low) AS low", "least IS NOT NULL AS moved")
-            .observe(large, F.count_if("moved").alias("moved"))
-            .drop("moved")
-        )
-        edges = materialize(
-            edges.join(_least_neighbours(edges).withColumnRenamed("node", "high"), "high")
-            .selectExpr("if(low = least, high, low) AS high", "least AS low", "low != least AS moved")
-            .groupBy("high", "low")
-            .agg(F.bool_or("moved").alias("moved"))
-            .observe(small, F.count_if("moved").alias("moved"))
-            .drop("moved")
-        )
-        moved = large.get["moved"] + small.get["moved"] > 0
+    steps, idle_steps = cycle([_large_star, _small_star]), 0
+    while idle_steps < 2:
+        changes = Observation()
+        edges = materialize(next(steps)(edges).observe(changes, F.count_if("moved").alias("moved")).drop("moved"))
+        idle_steps = 0 if changes.get["moved"] else idle_steps + 1
     centres = edges.selectExpr("low AS node", "low AS component").distinct()
     return edges.selectExpr("high AS node", "low AS component").unionByName(centres)
 

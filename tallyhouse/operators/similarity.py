@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import tag_words
 from tallyhouse.operators.ranking import top_per_group
+from tallyhouse.schemas import DOUBLE, LONG, columns
 from tallyhouse.session import materialize
 
 # The search travels with its tasks, so executors need no copy of this package.
@@ -27,6 +28,8 @@ POSTINGS_PER_BLOCK = 500_000
 # Similarities that agree to this many decimals are ties, which go to the lesser movie id.
 _TIE_DECIMALS = 9
 
+_NEIGHBOURS = columns(movie_id=LONG, similar_movie_id=LONG, similarity=DOUBLE)
+
 
 def _search(
     queries: np.ndarray, indexed: np.ndarray, k: int
@@ -61,12 +64,11 @@ def _neighbours_between_blocks(postings: pa.Table, k: int) -> pa.Table:
     """Search two blocks against each other, or one against itself."""
     words = postings["word"].combine_chunks().dictionary_encode().indices
     records = np.asarray(np.rec.fromarrays([postings["movie_id"], words, postings["weight"]], names="movie,word,weight"))
-    in_first = postings["block"].to_numpy() == postings["first_block"].to_numpy()
-    first, second = records[in_first], records[~in_first]
+    block = postings["block"].to_numpy()
+    first, second = records[block == block[0]], records[block != block[0]]
     searches = [(first, second), (second, first)] if len(second) else [(first, first)]
     found = [result for queries, indexed in searches for result in _search(queries, indexed, k)]
-    names = ["movie_id", "similar_movie_id", "similarity"]
-    return pa.table([np.concatenate(column) for column in zip(*found, strict=True)], names=names)
+    return pa.table([np.concatenate(column) for column in zip(*found, strict=True)], names=_NEIGHBOURS.names)
 
 
 def movie_word_counts(tags: DataFrame, stop_words: DataFrame) -> DataFrame:
@@ -95,17 +97,14 @@ def similar_movies(word_counts: DataFrame, k: int = 10, postings_per_block: int
         blocked.join(words, "word")
         .withColumn("weight", raw / F.sqrt(F.sum(raw * raw).over(Window.partitionBy("movie_id"))))
         .withColumn("other", F.explode("blocks"))
-        .selectExpr(
-            "least(block, other) AS first_block", "greatest(block, other) AS second_block", "block", "movie_id", "word", "weight"
-        )
+        .withColumn("cell", F.expr("int(greatest(block, other) * (greatest(block, other) + 1) div 2 + least(block, other))"))
+        .select("cell", "block", "movie_id", "word", "weight")
     )
-    # Searching costs far more than the bytes suggest, so the task count is not left to adaptive coalescing.
+    # Searching costs far more than the bytes suggest, so every pair of blocks gets a task of its own.
     neighbours = (
-        routed.repartition(blocks * (blocks + 1) // 2, "first_block", "second_block")
-        .groupBy("first_block", "second_block")
-        .applyInArrow(
-            lambda cell: _neighbours_between_blocks(cell, k), "movie_id long, similar_movie_id long, similarity double"
-        )
+        routed.repartitionById(blocks * (blocks + 1) // 2, "cell")
+        .groupBy("cell")
+        .applyInArrow(lambda cell: _neighbours_between_blocks(cell, k), _NEIGHBOURS)
     )
     order = [F.desc("level"), "similar_movie_id"]
     ranked = top_per_group(neighbours.withColumn("level", F.rint(F.col("similarity") * 10**_TIE_DECIMALS)), ["movie_id"], order, k)

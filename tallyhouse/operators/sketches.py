@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import totals
@@ -18,35 +18,31 @@ _REGISTER_BITS = 14
 _MERGE_GROUPS = 256
 
 
-def _distinct_sketch(*names: str) -> Column:
-    """A sketch of the distinct combinations without a null. They are hashed, as the sketch skips empty text."""
-    return F.hll_sketch_agg(F.when(_all_present(*names), F.xxhash64(*names)), _REGISTER_BITS)
-
-
-def _all_present(*names: str) -> Column:
-    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in names))
-
-
 def approx_unique_counts(ratings: DataFrame) -> DataFrame:
     """Estimated distinct movies, users and rated pairs, from one scan, with the rows that have those ids."""
-    ids = {"movies": ["movie_id"], "users": ["user_id"], "pairs": ["user_id", "movie_id"]}
+    pair = F.when(F.isnotnull("user_id") & F.isnotnull("movie_id"), F.xxhash64("user_id", "movie_id"))
+    ids = ratings.select("movie_id", "user_id", pair).toDF("movies", "users", "pairs")
     estimates = [
         F.struct(
             F.lit(measure).alias("measure"),
-            F.count_if(_all_present(*names)).alias("rows_used"),
-            F.hll_sketch_estimate(_distinct_sketch(*names)).alias("estimate"),
+            F.count(measure).alias("rows_used"),
+            F.hll_sketch_estimate(F.hll_sketch_agg(measure, _REGISTER_BITS)).alias("estimate"),
         )
-        for measure, names in ids.items()
+        for measure in ids.columns
     ]
-    return ratings.agg(F.array(*estimates).alias("estimates")).select(F.inline("estimates"))
+    return ids.agg(F.array(*estimates).alias("estimates")).select(F.inline("estimates"))
 
 
 def hourly_user_sketches(events: DataFrame) -> DataFrame:
-    """Per hour, the exact number of reactions and a sketch of the users who made them."""
+    """Per hour, the exact number of reactions and a sketch of the users who made them.
+
+    The ids are hashed first, as the sketch would skip an empty one.
+    """
     return (
         events.where(is_reaction())
-        .groupBy(hour_start())
-        .agg(F.count("*").alias("reactions"), _distinct_sketch("user_id").alias("users"))
+        .select(hour_start(), F.xxhash64("user_id").alias("user"))
+        .groupBy("hour_start")
+        .agg(F.count("*").alias("reactions"), F.hll_sketch_agg("user", _REGISTER_BITS).alias("users"))
     )
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators import audits, claims, constraints, messages
 from tallyhouse.operators.messages import EVENT_COLUMNS, POSITION
+from tallyhouse.session import materialize
 from tallyhouse.sources.snapshot import read_for_parsing, read_table, read_tables
 
 
@@ -45,6 +46,6 @@ def topic_partition_health(spark: SparkSession, data_dir: str) -> DataFrame:
 def stale_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hours whose facts would have to be recomputed after loading the pending messages."""
     events, posts = read_tables(spark, data_dir, "raw_events", "dm_posts")
-    parsed = _parsed(spark, data_dir)
+    parsed = materialize(_parsed(spark, data_dir).drop("msg_value"))
     added_posts = claims.new_posts(messages.route_posts(parsed), posts)
     return audits.stale_hours(events, posts, messages.route_reactions(parsed), added_posts)

@@ -70,7 +70,7 @@ PARSE_EVENTS = f"SELECT * EXCLUDE (broker_time, msg_value) FROM ({PARSED})"
 ROUTE_REACTIONS = f"WITH {LOADED} SELECT * EXCLUDE (msg_value, status, reason) FROM reactions"
 
 ROUTE_POSTS = f"""
-WITH {LOADED} SELECT broker_time, msg_partition, msg_offset, post_id, user_id AS author_id, created_at FROM claims"""
+WITH {LOADED} SELECT broker_time, msg_partition, msg_offset, user_id AS author_id, post_id, created_at FROM claims"""
 
 CHECK_CONSTRAINTS = f"""
 WITH candidates AS (

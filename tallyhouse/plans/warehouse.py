@@ -104,7 +104,7 @@ def _stored_and_recomputed_user_stats(spark: SparkSession, data_dir: str) -> tup
     events, posts = read_tables(spark, data_dir, "raw_events", "dm_posts")
     parsed, _ = run_together(
         spark,
-        lambda: materialize(_pending(spark, data_dir)),
+        lambda: materialize(_pending(spark, data_dir).drop("msg_value")),
         lambda: table.replace_all(hourly_user_stats(events, posts)),
     )
     added_events, added_posts = route_reactions(parsed), new_posts(route_posts(parsed), posts)

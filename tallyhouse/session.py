@@ -1,5 +1,6 @@
 """Sessions, shared work folders, and control over when and how often a plan is computed."""
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
@@ -14,6 +15,7 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.ui.enabled": "false",
     # Recording the Python call site of every column expression takes longer than building the plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -85,6 +87,11 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism)
 
 
+def part_count(spark: SparkSession, items: int, at_most: int, worth_a_core: int) -> int:
+    """How many parts keep each to ``at_most`` items, or more if idle cores could each get ``worth_a_core``."""
+    return max(math.ceil(items / at_most), min(spark.sparkContext.defaultParallelism, items // worth_a_core), 1)
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """For the length of the block, apply those of ``settings`` that the session leaves unset."""

@@ -29,6 +29,12 @@ def matching_names(spark: SparkSession, pattern: str) -> list[str]:
     return sorted({status.getPath().getName() for status in system.globStatus(location) or ()})
 
 
+def count_matches(spark: SparkSession, pattern: str) -> int:
+    """How many files and folders match a glob. This is much quicker than fetching their names from the JVM."""
+    system, location = _locate(spark, pattern)
+    return len(system.globStatus(location) or ())
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of all files under a folder."""
     system, location = _locate(spark, path)

@@ -23,9 +23,15 @@ def small_table(spark: SparkSession, schema: StructType, rows: Iterable[Sequence
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The Parquet table at ``path``, or no rows if nothing was written there yet."""
-    return spark.read.schema(schema).parquet(path) if files.exists(spark, path) else small_table(spark, schema)
+def read_or_empty(spark: SparkSession, path: str, schema: StructType, partitions: str | None = None) -> DataFrame:
+    """The Parquet table at ``path``, or no rows if nothing was written there yet.
+
+    With a glob of ``partitions``, the files of other partitions are not even listed.
+    """
+    wanted = f"{path}/{partitions}" if partitions else path
+    if not files.count_matches(spark, wanted):
+        return small_table(spark, schema)
+    return spark.read.schema(schema).option("basePath", path).parquet(wanted)
 
 
 def overwrite_partitions(rows: DataFrame, path: str, column: str) -> None:
@@ -51,11 +57,9 @@ def _days_of(hours: Iterable[datetime]) -> set[date]:
     return {start_of_hour(hour).date() for hour in hours}
 
 
-def _on_days(rows: DataFrame, days: Collection[date] | None) -> DataFrame:
-    if days is None:
-        return rows
-    listed = ", ".join(f"DATE'{day.isoformat()}'" for day in sorted(days))
-    return rows.where(f"day IN ({listed})" if days else "false")
+def _any_of(values: Iterable) -> str:
+    """A glob that matches each of the values."""
+    return "{" + ",".join(sorted(map(str, values))) + "}"
 
 
 @dataclass(frozen=True)
@@ -70,13 +74,13 @@ class AppendTable:
     schema: StructType
     time_column: str | None = None
 
-    def loads(self) -> list[str]:
-        """The names of the stored loads, oldest first."""
-        return [name.split("_", 1)[1] for name in files.matching_names(self.spark, f"{self.path}/load=*")]
+    def load_count(self) -> int:
+        """The number of stored loads."""
+        return files.count_matches(self.spark, f"{self.path}/load=*")
 
     def has_load(self, load: str) -> bool:
         """Whether a load of this name was stored. One without rows never is."""
-        return bool(files.matching_names(self.spark, f"{self.path}/load=*_{load}"))
+        return files.count_matches(self.spark, f"{self.path}/load=*_{load}") > 0
 
     def days(self, load: str = "*") -> list[date]:
         """The days on which one load, or by default any, has rows, in order. No data is read."""
@@ -92,7 +96,7 @@ class AppendTable:
         rows, levels = rows.select(*self.schema.names), ["load"]
         if self.time_column:
             rows, levels = _by_day(rows, self.time_column), ["load", "day"]
-        numbered = f"{len(self.loads()):010d}_{load}"
+        numbered = f"{self.load_count():010d}_{load}"
         with files.scratch_folder(self.spark, self.path) as draft:
             rows.withColumn("load", F.lit(numbered)).write.mode("append").partitionBy(*levels).parquet(draft)
             if files.exists(self.spark, f"{draft}/load={numbered}"):
@@ -100,7 +104,7 @@ class AppendTable:
 
     def read(self, days: Collection[date] | None = None, without: str | None = None) -> DataFrame:
         """The stored rows, optionally only those of some days, or without those of one load."""
-        rows = _on_days(read_or_empty(self.spark, self.path, self._stored_schema()), days)
+        rows = self._read(None if days is None else f"load=*/day={_any_of(days)}")
         if without:
             rows = rows.where(~F.col("load").endswith(f"_{without}"))
         return rows.select(*self.schema.names)
@@ -109,21 +113,18 @@ class AppendTable:
         """The rows of the given hours, read from their days alone."""
         return self.read(_days_of(hours)).where(within_hours(self.time_column, hours))
 
-    def read_loads(self, *loads: str) -> DataFrame:
-        """The rows of the named loads, with a column ``load`` that sorts in the order of loading."""
-        pattern = f"{self.path}/load=*_{{{','.join(loads)}}}"
-        if not loads or not files.matching_names(self.spark, pattern):
-            return small_table(self.spark, columns(self.schema, load=TEXT))
-        reader = self.spark.read.schema(self._stored_schema()).option("basePath", self.path)
-        return reader.parquet(pattern).select(*self.schema.names, "load")
+    def read_load(self, load: str) -> DataFrame:
+        """The rows of one load."""
+        return self._read(f"load=*_{load}").select(*self.schema.names)
 
-    def read_latest_load(self) -> DataFrame:
-        """The rows that were appended last."""
-        return self.read_loads(*self.loads()[-1:]).drop("load")
+    def read_latest_loads(self, count: int = 1) -> DataFrame:
+        """The rows that were appended last, with a column ``load`` that sorts in the order of loading."""
+        numbers = [f"{number:010d}" for number in range(self.load_count())[-count:]]
+        return self._read(f"load={_any_of(numbers)}_*").select(*self.schema.names, "load")
 
-    def _stored_schema(self) -> StructType:
-        loaded = columns(self.schema, load=TEXT)
-        return columns(loaded, day=DATE) if self.time_column else loaded
+    def _read(self, partitions: str | None) -> DataFrame:
+        levels = {"load": TEXT, "day": DATE} if self.time_column else {"load": TEXT}
+        return read_or_empty(self.spark, self.path, columns(self.schema, **levels), partitions)
 
 
 @dataclass(frozen=True)
@@ -144,8 +145,8 @@ class DayTable:
 
     def read(self, days: Collection[date] | None = None) -> DataFrame:
         """The stored rows, optionally only those of some days."""
-        rows = read_or_empty(self.spark, self.path, columns(self.schema, day=DATE))
-        return _on_days(rows, days).select(*self.schema.names)
+        partitions = None if days is None else f"day={_any_of(days)}"
+        return read_or_empty(self.spark, self.path, columns(self.schema, day=DATE), partitions).drop("day")
 
     def read_hours(self, hours: Collection[datetime]) -> DataFrame:
         """The rows of the given hours, read from their days alone."""

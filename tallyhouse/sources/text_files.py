@@ -12,7 +12,7 @@ _ROW_IDS_PER_PARTITION = 2**33
 
 def text_scan(spark: SparkSession, path: str) -> DataFrame:
     """One ``line_text`` per line of the file, folder or glob. Fails if there is nothing at ``path``."""
-    if not files.matching_names(spark, path):
+    if not files.count_matches(spark, path):
         raise FileNotFoundError(f"There is no input at {path}.")
     return spark.read.text(path).toDF("line_text")
 

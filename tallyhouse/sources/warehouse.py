@@ -46,6 +46,6 @@ class Warehouse:
         loaded after a later one. The later one is then listed in ``displaced_posts`` and left out here.
         """
         posts = self.dm_posts.read(days, without).drop("msg_value")
-        if not self.displaced_posts.loads():
+        if not self.displaced_posts.load_count():
             return posts
         return posts.join(self.displaced_posts.read(days, without), ["post_id", *_POSITION.names], "left_anti")

@@ -59,10 +59,10 @@ class ReactionsWithAuthors(StreamJob):
 
     def _completed_by(self, load: str) -> DataFrame:
         """Earlier reactions to the load's posts: the waiting ones, and those credited to a post it displaced."""
-        announced = _authors(self.warehouse.dm_posts.read_loads(load))
+        announced = _authors(self.warehouse.dm_posts.read_load(load))
         earlier = self.waiting.read(without=load)
         if self.warehouse.displaced_posts.has_load(load):
-            displaced = _authors(self.warehouse.displaced_posts.read_loads(load))
+            displaced = _authors(self.warehouse.displaced_posts.read_load(load))
             miscredited = self.attributed.read(without=load).join(displaced, _ANNOUNCEMENT, "left_semi")
             earlier = earlier.join(displaced, "post_id", "left_anti").unionByName(miscredited.select(*_REACTION.names))
         return earlier.join(announced, "post_id")

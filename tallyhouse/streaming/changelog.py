@@ -9,13 +9,11 @@ from pyspark.sql.types import StructType
 from tallyhouse.functions.columns import stack
 from tallyhouse.sources.tables import AppendTable
 
-_COMPLETE = ".complete"
-
 
 class ChangeLog:
     """The latest row of every key, kept by appending only the rows that each batch changed.
 
-    Once ``changes_per_copy`` batches have piled up, the next is written as a complete copy, and readers start there.
+    One in every ``changes_per_copy`` batches is written as a complete copy, and readers start at the last copy.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str], changes_per_copy: int = 100):
@@ -25,22 +23,23 @@ class ChangeLog:
 
     def publish(self, changed: DataFrame, load: str) -> None:
         """Store one batch's changed rows."""
-        if self._table.has_load(load) or self._table.has_load(load + _COMPLETE):
+        if self._table.has_load(load):
             # Spark advances its state only as a batch is computed, so even one that is already stored must be.
             changed.write.format("noop").mode("overwrite").save()
-        elif len(self._live_loads()) < self._changes_per_copy:
+        elif self._loads_since_copy() < self._changes_per_copy:
             self._table.append(changed, load)
         else:
             versions = stack([self.read().withColumn("load", F.lit(0)), changed.withColumn("load", F.lit(1))])
-            self._table.append(self._latest(versions), load + _COMPLETE)
+            self._table.append(self._latest(versions), load)
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        return self._latest(self._table.read_loads(*self._live_loads()))
+        return self._latest(self._table.read_latest_loads(self._loads_since_copy()))
 
-    def _live_loads(self) -> list[str]:
-        loads = self._table.loads()
-        return loads[max((at for at, load in enumerate(loads) if load.endswith(_COMPLETE)), default=0) :]
+    def _loads_since_copy(self) -> int:
+        """How many loads a reader needs: the last complete copy, which the very first load is too, and the rest."""
+        stored = self._table.load_count()
+        return (stored - 1) % self._changes_per_copy + 1 if stored else 0
 
     def _latest(self, versions: DataFrame) -> DataFrame:
         values = [name for name in self._table.schema.names if name not in self._key]

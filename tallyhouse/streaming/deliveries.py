@@ -7,6 +7,7 @@ from tallyhouse.models.tag_model import TagModel
 from tallyhouse.operators.ratings import rating_summary
 from tallyhouse.operators.words import word_count
 from tallyhouse.schemas import DOUBLE, LONG, MOVIE_TAGS, TEXT, WORD_COUNTS, columns
+from tallyhouse.session import cached
 from tallyhouse.sources.csv_files import RATINGS_CSV, TAGS_CSV, damaged_lines, good_records, parse_csv
 from tallyhouse.sources.tables import AppendTable
 from tallyhouse.streaming.changelog import ChangeLog
@@ -60,12 +61,13 @@ class TagScoring(StreamJob):
         self.damaged = AppendTable(spark, f"{folder}/damaged_lines", _DAMAGED)
 
     def start(self, source: DataFrame) -> list[StreamingQuery]:
-        records = parse_csv(source, TAGS_CSV)
-        scored = TagModel.load(self.spark, self.model_path).predict(good_records(records))
-        return [
-            self._for_each_batch("predictions", scored, self.predictions.append),
-            self._for_each_batch("damaged", damaged_lines(records), self.damaged.append),
-        ]
+        scored = TagModel.load(self.spark, self.model_path).predict(parse_csv(source, TAGS_CSV))
+        return [self._for_each_batch("predictions", scored, self._store_batch)]
+
+    def _store_batch(self, scored: DataFrame, load: str) -> None:
+        with cached(scored):
+            self.predictions.append(good_records(scored), load)
+            self.damaged.append(damaged_lines(scored), load)
 
     def result(self) -> DataFrame:
         return self.predictions.read()

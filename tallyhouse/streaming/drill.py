@@ -3,7 +3,7 @@
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
-from tallyhouse.sources.files import matching_names, scratch_folder
+from tallyhouse.sources.files import count_matches, scratch_folder
 from tallyhouse.sources.topic import topic_stream
 from tallyhouse.streaming.ingest import Ingest
 from tallyhouse.streaming.replay import message_deliveries
@@ -31,7 +31,7 @@ def recovery_drill(job: Ingest, messages: DataFrame, batches: int = 3, stop_afte
     with scratch_folder(job.spark, job.folder, "inbox") as inbox:
         for delivery in message_deliveries(messages, batches):
             delivery.write.mode("append").parquet(inbox)
-        files = len(matching_names(job.spark, f"{inbox}/part-*"))
+        files = count_matches(job.spark, f"{inbox}/part-*")
         stream = topic_stream(job.spark, inbox, batch_size=max(files // batches, 1))
         try:
             interrupted.run(stream)

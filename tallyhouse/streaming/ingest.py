@@ -49,10 +49,10 @@ class Ingest(StreamJob):
             F.expr("int(status = 'ignored') AS ignored"),
             F.expr("int(status = 'rejected') AS malformed"),
         )
-        gained = self.warehouse.dm_posts.read_loads(load).selectExpr("msg_partition", "1 AS posts")
-        lost = self.warehouse.displaced_posts.read_loads(load).selectExpr("msg_partition", "-1 AS posts")
+        gained = self.warehouse.dm_posts.read_load(load).selectExpr("msg_partition", "1 AS posts")
+        lost = self.warehouse.displaced_posts.read_load(load).selectExpr("msg_partition", "-1 AS posts")
         running = (
-            stack([consumed, gained, lost, self.progress.read_latest_load()])
+            stack([consumed, gained, lost, self.progress.read_latest_loads()])
             .groupBy("msg_partition")
             .agg(F.max("next_offset").alias("next_offset"), *totals(*_COUNTERS))
         )
@@ -69,7 +69,7 @@ class Ingest(StreamJob):
     def running_totals(self) -> DataFrame:
         """One row that accounts for every message consumed so far."""
         return (
-            self.progress.read_latest_load()
+            self.progress.read_latest_loads()
             .agg(*totals(*_COUNTERS))
             .selectExpr(
                 "likes",
@@ -91,7 +91,7 @@ class Ingest(StreamJob):
         }
         found = [rows.select("msg_partition", F.lit(1).alias(name)) for name, rows in tables.items()]
         return (
-            stack([*found, self.progress.read_latest_load().select("msg_partition", "next_offset")])
+            stack([*found, self.progress.read_latest_loads().select("msg_partition", "next_offset")])
             .where("msg_partition IS NOT NULL")
             .groupBy("msg_partition")
             .agg(*totals(*tables), F.max("next_offset").alias("next_offset"))

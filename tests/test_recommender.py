@@ -60,7 +60,7 @@ def test_recommendations_are_the_best_unrated_listed_movies(spark, history, mode
     movies = [movie for movie in model.movies.collect() if movie.movie_id in LISTED]
     for user in model.users.collect():
         scores = {
-            movie.movie_id: user.bias + movie.bias + float(np.dot(user.features, movie.features))
+            movie.movie_id: model.overall + user.bias + movie.bias + float(np.dot(user.features, movie.features))
             for movie in movies
             if (user.user_id, movie.movie_id) not in seen
         }

@@ -62,7 +62,7 @@ def test_ingest_and_facts_do_not_depend_on_batching(spark, awkward_snapshot, inb
     refresh_aggregates(job.warehouse)
     consume_backwards(job, inbox, folder)
 
-    assert job.warehouse.displaced_posts.loads()
+    assert job.warehouse.displaced_posts.load_count()
     assert_matches_sql(job.result(), streams_sql.STREAM_HOURLY_STATS, awkward_snapshot)
     assert_matches_sql(Ingest(spark, str(folder)).result(), streams_sql.STREAM_INGEST, awkward_snapshot)
     assert_matches_sql(job.running_totals(), streams_sql.INGEST_COUNTS, awkward_snapshot)

@@ -39,11 +39,13 @@ def keyed(spark, tmp_path, facts):
 
 
 def test_loads_can_be_read_together_or_apart(loaded):
-    assert loaded.loads() == ["z", "1"]
+    assert loaded.load_count() == 2
     assert loaded.days("1") == [date(2024, 3, 11)]
     assert_same_rows(loaded.read(), STORED)
     assert_same_rows(loaded.read(without="1"), STORED[:3])
-    assert_same_rows(loaded.read_latest_load(), STORED[3:])
+    assert_same_rows(loaded.read_latest_loads().drop("load"), STORED[3:])
+    assert_same_rows(loaded.read_load("z"), STORED[:3])
+    assert loaded.read(days=[]).isEmpty()
     assert_same_rows(loaded.read_hours([at("11:30")]), STORED[2:3])
 
 
