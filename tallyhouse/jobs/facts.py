@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import stack, totals
+from tallyhouse.functions.columns import stack
 from tallyhouse.functions.times import start_of_hour, within_hours
 from tallyhouse.operators.hourly import (
     combined_facts,
@@ -18,7 +18,8 @@ from tallyhouse.operators.hourly import (
     user_stats_of_hours,
 )
 from tallyhouse.operators.leaderboards import hourly_leaderboard
-from tallyhouse.session import cached, materialize
+from tallyhouse.operators.sketches import hourly_user_sketches
+from tallyhouse.session import materialize
 from tallyhouse.sources.tables import DayTable
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -69,32 +70,29 @@ def hours_changed_by_load(warehouse: Warehouse, load: str) -> list[datetime]:
     return distinct_hours(stack([*loaded, adopted]))
 
 
-def recount_post_stats(table: DayTable, added: DataFrame) -> DataFrame:
-    """The full counts of each hour and post in ``added``, the post facts of events that ``table`` lacks."""
-    key = list(table.key)
-    counted = table.read_days_of(added).join(added, key, "left_semi")
-    return counted.unionByName(added).groupBy(key).agg(*totals("likes_count", "reposts_count"))
-
-
 def insert_hours_strictly(table: DayTable, rows: DataFrame) -> DataFrame:
     """Insert hourly facts without replacing any: an hour with a stored key is refused whole, the others go in.
 
     Returns each incoming hour with its numbers of rows and of clashes, and ``outcome``, 'inserted' or 'refused'.
     """
-    key = list(table.key)
-    with cached(rows.select(*table.schema.names)) as incoming:
-        verdicts = materialize(
-            incoming.join(table.read_days_of(incoming).select(*key, F.lit(1).alias("clash")), key, "left")
-            .groupBy(table.time_column)
-            .agg(F.count("*").alias("incoming_rows"), F.count("clash").alias("clashing_rows"))
-            .withColumn("outcome", F.expr("if(clashing_rows > 0, 'refused', 'inserted')"))
-        )
-        clear = distinct_hours(verdicts.where("clashing_rows = 0"))
-        accepted = incoming.where(within_hours(table.time_column, clear))
-        table.replace_days(table.read({hour.date() for hour in clear}).unionByName(accepted))
+    key, incoming = list(table.key), materialize(rows.select(*table.schema.names))
+    verdicts = materialize(
+        incoming.join(table.read_days_of(incoming).select(*key, F.lit(1).alias("clash")), key, "left")
+        .groupBy("hour_start")
+        .agg(F.count("*").alias("incoming_rows"), F.count("clash").alias("clashing_rows"))
+        .withColumn("outcome", F.expr("if(clashing_rows > 0, 'refused', 'inserted')"))
+    )
+    clear = distinct_hours(verdicts.where("clashing_rows = 0"))
+    accepted = incoming.where(within_hours("hour_start", clear))
+    table.replace_days(table.read({hour.date() for hour in clear}).unionByName(accepted))
     return verdicts
 
 
+def update_user_sketches(warehouse: Warehouse, events: DataFrame) -> None:
+    """Store a sketch of each hour's reacting users, for the days of which ``events`` are all the events."""
+    warehouse.user_sketches.replace_days(hourly_user_sketches(events))
+
+
 def read_facts(warehouse: Warehouse) -> DataFrame:
     """The rows of both fact tables in one shape."""
     return combined_facts(warehouse.post_stats.read(), warehouse.user_stats.read())

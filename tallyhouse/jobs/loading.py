@@ -60,6 +60,13 @@ def append_raw_events(warehouse: Warehouse, reactions: DataFrame, load: str) ->
     table.append(numbered.withColumn("event_id", F.expr("msg_offset - first_offset + first_id")), load)
 
 
+def _displace(warehouse: Warehouse, posts: DataFrame, load: str) -> DataFrame:
+    """Record that stored posts have lost their ids, and return the announcements that they came from."""
+    table = warehouse.displaced_posts
+    table.append(posts, load)
+    return warehouse.dm_posts.read(table.days(load)).join(table.read_load(load), list(POSITION), "left_semi")
+
+
 def insert_posts(warehouse: Warehouse, claims: DataFrame, load: str) -> None:
     """Store the routed claims that win their post id, and quarantine the ones that lose it."""
     claim_count = claims.count()
@@ -67,11 +74,9 @@ def insert_posts(warehouse: Warehouse, claims: DataFrame, load: str) -> None:
         return
     holders = posts_among(warehouse.posts(without=load), claims, claim_count)
     with cached(contest_post_ids(claims, holders)) as contest:
-        losers = refused_claims(claims, contest)
-        if not displaced_posts(contest).isEmpty():
-            warehouse.displaced_posts.append(displaced_posts(contest), load)
-            announced = warehouse.dm_posts.read(warehouse.displaced_posts.days(load))
-            losers = stack([losers, announced.join(warehouse.displaced_posts.read_load(load), list(POSITION), "left_semi")])
+        losers, displaced = refused_claims(claims, contest), displaced_posts(contest)
+        if not displaced.isEmpty():
+            losers = stack([losers, _displace(warehouse, displaced, load)])
         run_together(
             warehouse.spark,
             lambda: warehouse.dm_posts.append(winning_claims(claims, contest), load),

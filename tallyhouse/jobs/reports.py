@@ -10,8 +10,9 @@ from tallyhouse.functions.formatting import format_metric
 from tallyhouse.jobs.staging import stage_dataset
 from tallyhouse.models.evaluation import fit_holdout, fit_in_sample
 from tallyhouse.models.features import HOLDOUT, IN_SAMPLE, Preset
+from tallyhouse.operators.delays import mean_tag_delay
 from tallyhouse.operators.ratings import mean_of_user_means, rating_counts
-from tallyhouse.operators.tag_pairs import counted_labelled_tags, mean_tag_delay
+from tallyhouse.operators.tag_pairs import counted_labelled_tags
 from tallyhouse.operators.words import word_count, word_lookup
 from tallyhouse.schemas import DOUBLE, STOP_WORDS, columns
 from tallyhouse.session import run_together, work_folder
@@ -41,21 +42,27 @@ def english_stop_words(spark: SparkSession) -> DataFrame:
     return small_table(spark, STOP_WORDS, [(word,) for word in StopWordsRemover.loadDefaultStopWords("english")])
 
 
+def _model_error(ratings: DataFrame, tags: DataFrame, preset: Preset, stop_words: DataFrame | None) -> float | None:
+    """The error of the preset's tag model, or nothing if there is too little to train it on."""
+    labelled = counted_labelled_tags(ratings, tags)
+    if preset == IN_SAMPLE:
+        fit = fit_in_sample(labelled)
+    else:
+        fit = fit_holdout(labelled, english_stop_words(ratings.sparkSession) if stop_words is None else stop_words)
+    return fit.error().first().rmse
+
+
 def ratings_report_lines(
     ratings: DataFrame, tags: DataFrame, preset: Preset = IN_SAMPLE, stop_words: DataFrame | None = None
 ) -> DataFrame:
     """One row whose columns are the report's lines: sizes, good ratings, tag delay, average and model error."""
-    spark, style = ratings.sparkSession, REPORT_STYLES[preset]
-
-    def model_error() -> float | None:
-        labelled = counted_labelled_tags(ratings, tags)
-        if preset == IN_SAMPLE:
-            return fit_in_sample(labelled).error().first().rmse
-        return fit_holdout(labelled, english_stop_words(spark) if stop_words is None else stop_words).error().first().rmse
-
-    counts = rating_counts(ratings, tags)
+    spark, style, counts = ratings.sparkSession, REPORT_STYLES[preset], rating_counts(ratings, tags)
     sizes, delay, average, error = run_together(
-        spark, counts.first, mean_tag_delay(ratings, tags).first, mean_of_user_means(ratings).first, model_error
+        spark,
+        counts.first,
+        mean_tag_delay(ratings, tags).first,
+        mean_of_user_means(ratings).first,
+        lambda: _model_error(ratings, tags, preset, stop_words),
     )
     figures = small_table(
         spark,

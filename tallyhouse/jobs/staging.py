@@ -10,7 +10,7 @@ from tallyhouse.functions.columns import stack
 from tallyhouse.operators.ratings import has_null, latest_ratings
 from tallyhouse.operators.tag_pairs import PAIR_KEY
 from tallyhouse.schemas import INT, MOVIE_RATINGS, TEXT, columns
-from tallyhouse.session import materialize, run_together
+from tallyhouse.session import cached, materialize, run_together
 from tallyhouse.sources.csv_files import RATINGS_CSV, TAGS_CSV, CsvLayout, csv_scan
 from tallyhouse.sources.tables import AppendTable, overwrite_partitions, overwrite_table, read_or_empty
 
@@ -34,11 +34,9 @@ class StagedDataset:
 
     def all_records(self) -> DataFrame:
         """The good and the damaged lines of both tables, with their ``source``."""
-        parts = [
-            self._records(layout).withColumnsRenamed({"rating_ts": "ts", "tag_ts": "ts"}).withColumn("source", F.lit(layout.name))
-            for layout in (RATINGS_CSV, TAGS_CSV)
-        ]
-        return stack(parts).select("source", "user_id", "movie_id", "rating", "tag", "ts", "bad_line")
+        parts = [self._records(layout).withColumn("source", F.lit(layout.name)) for layout in (RATINGS_CSV, TAGS_CSV)]
+        time = F.coalesce("rating_ts", "tag_ts").alias("ts")
+        return stack(parts).select("source", "user_id", "movie_id", "rating", "tag", time, "bad_line")
 
 
 def stage_dataset(spark: SparkSession, source: str, target: str) -> StagedDataset:
@@ -77,22 +75,22 @@ class RatingStore:
 
         Only buckets of users who are in ``records`` are rewritten, and only rows with their keys are regrouped.
         """
-        bucket = F.pmod(F.xxhash64("user_id"), F.lit(_RATING_BUCKETS)).cast("int")
-        records = materialize(records.to(self.set_aside.schema))
+        records = records.to(self.set_aside.schema)
         incomplete = has_null(records.drop("bad_line"))
-        incoming = records.where(~incomplete).drop("bad_line").withColumn("origin", F.lit(origin))
-
-        touched = [number for (number,) in incoming.select(bucket).distinct().collect()]
-        stored = self._buckets().where(F.col("bucket").isin(touched)).drop("bucket")
-        contested = latest_ratings(stored.join(incoming, PAIR_KEY, "left_semi").unionByName(incoming))
-        merged = stored.join(incoming, PAIR_KEY, "left_anti").unionByName(contested).withColumn("bucket", bucket)
-        run_together(
+        incoming, _ = run_together(
             self.spark,
+            lambda: materialize(latest_ratings(records.where(~incomplete).withColumn("origin", F.lit(origin)))),
             lambda: self.set_aside.append(records.where(incomplete), load),
-            lambda: overwrite_partitions(merged, self._path, "bucket"),
         )
+        bucket = F.pmod(F.xxhash64("user_id"), F.lit(_RATING_BUCKETS)).cast("int")
+        touched = [number for (number,) in incoming.select(bucket).distinct().collect()]
+        stored = self._buckets().where(F.col("bucket").isin(touched)).drop("bucket")
+        contested = latest_ratings(stored.join(incoming, PAIR_KEY, "left_semi").unionByName(incoming))
+        merged = stored.join(incoming, PAIR_KEY, "left_anti").unionByName(contested)
+        overwrite_partitions(merged.withColumn("bucket", bucket), self._path, "bucket")
 
 
 def merge_rating_delivery(store: RatingStore, delivery: str, load: str) -> None:
     """Merge the ratings CSV file, folder or glob at ``delivery`` into the store."""
-    store.merge(csv_scan(store.spark, delivery, RATINGS_CSV), load)
+    with cached(csv_scan(store.spark, delivery, RATINGS_CSV)) as records:
+        store.merge(records, load)

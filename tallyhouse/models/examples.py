@@ -44,11 +44,10 @@ def training_guard(
         .when(F.col("nonblank_rows") < min_tags, "too_few_tags")
         .otherwise("ok")
     )
-    return (
-        labelled.select(F.when(tag != "", copies).alias("nonempty_rows"), F.when(~is_blank(tag), copies).alias("nonblank_rows"))
-        .agg(*totals("nonempty_rows", "nonblank_rows"))
-        .withColumn("status", status)
+    counted = labelled.withColumns(
+        {"nonempty_rows": F.when(tag != "", copies), "nonblank_rows": F.when(~is_blank(tag), copies)}
     )
+    return counted.agg(*totals("nonempty_rows", "nonblank_rows")).withColumn("status", status)
 
 
 def split_copies(labelled: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
@@ -65,7 +64,10 @@ def split_copies(labelled: DataFrame, test_share: float = TEST_SHARE, seed: int
 
 
 def train_test_split(labelled: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
-    """Every labelled row with a non-blank tag, copies written out, and its ``side``."""
+    """Every labelled row with a non-blank tag, copies written out, and its ``side``.
+
+    The copies of a much repeated row are written out in runs, by many tasks.
+    """
     runs = split_copies(without_blank_tags(labelled), test_share, seed).withColumn(
         "done", F.expr(f"explode(sequence(0, copies - 1, {_COPIES_PER_RUN}))")
     )

@@ -41,9 +41,9 @@ def _every(blocks: int) -> Column:
     return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
 
 
-def _damped_biases(rows: DataFrame, entity: str, damping: float, at_most: int) -> DataFrame:
+def _damped_biases(rows: DataFrame, entity: str, damping: float, row_count: int) -> DataFrame:
     """Each entity's ``bias``, and an ``index`` for ALS, which takes only 32-bit ids."""
-    buckets = math.ceil(at_most / _IDS_PER_BUCKET)
+    buckets = part_count(rows.sparkSession, row_count, at_most=_IDS_PER_BUCKET, worth_a_core=20_000)
     within_bucket = F.row_number().over(Window.partitionBy("bucket").orderBy(entity))
     return materialize(
         rows.groupBy(entity)
@@ -98,8 +98,8 @@ class Recommender:
         ratings: DataFrame,
         rank: int = 10,
         iterations: int = 10,
-        penalty: float = 0.15,
-        damping: float = 10.0,
+        penalty: float = 0.12,
+        damping: float = 5.0,
         seed: int = SEED,
     ) -> "Recommender":
         """Learn from every rating that has a user and a movie. Several ratings of one pair count as their mean."""
@@ -110,8 +110,9 @@ class Recommender:
         )
         count, overall = pairs.agg(F.count("*"), F.avg("rating")).first()
         if not count:
-            nothing = ("rating AS bias", "array(float(rating)) AS features")
-            return cls(NEUTRAL_RATING, rank, pairs.selectExpr("user_id", *nothing), pairs.selectExpr("movie_id", *nothing))
+            learned = ("rating AS bias", "array(float(rating)) AS features")
+            no_users, no_movies = pairs.selectExpr("user_id", *learned), pairs.selectExpr("movie_id", *learned)
+            return cls(NEUTRAL_RATING, rank, no_users, no_movies)
 
         residuals = pairs.withColumn("residual", F.col("rating") - overall)
         movies = _damped_biases(residuals, "movie_id", damping, count)
@@ -120,8 +121,8 @@ class Recommender:
         residuals = _without_bias(residuals, users, "user_id", "user")
 
         blocks = part_count(ratings.sparkSession, count, at_most=_RATINGS_PER_ALS_BLOCK, worth_a_core=100_000)
-        als = ALS(rank=rank, maxIter=iterations, regParam=penalty, ratingCol="residual", seed=seed, checkpointInterval=5)
-        tastes = als.setNumBlocks(blocks).fit(residuals)
+        als = ALS(rank=rank, maxIter=iterations, regParam=penalty, ratingCol="residual", seed=seed)
+        tastes = als.setNumBlocks(blocks).setCheckpointInterval(5).fit(residuals)
 
         def with_tastes(entities: DataFrame, factors: DataFrame) -> DataFrame:
             return materialize(entities.join(factors.withColumnRenamed("id", "index"), "index").drop("index"))
@@ -129,14 +130,16 @@ class Recommender:
         return cls(overall, rank, with_tastes(users, tastes.userFactors), with_tastes(movies, tastes.itemFactors))
 
     def predict(self, pairs: DataFrame) -> DataFrame:
-        """Add ``predicted_rating`` to rows with a user and a movie, null if either had no rating to learn from."""
-        users = self.users.selectExpr("user_id", "bias AS user_bias", "features AS user_taste")
-        movies = self.movies.selectExpr("movie_id", "bias AS movie_bias", "features AS movie_taste")
-        affinity = "aggregate(zip_with(user_taste, movie_taste, (u, m) -> double(u) * m), 0D, (sum, term) -> sum + term)"
+        """Add ``predicted_rating`` to rows with a user and a movie. An unknown one counts as average."""
+        users = self.users.selectExpr("user_id", "bias AS user_bias", "features AS user_tastes")
+        movies = self.movies.selectExpr("movie_id", "bias AS movie_bias", "features AS movie_tastes")
+        products = F.zip_with("user_tastes", "movie_tastes", lambda user, movie: user.cast("double") * movie)
+        affinity = F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+        predicted = F.zeroifnull("user_bias") + F.zeroifnull("movie_bias") + F.zeroifnull(affinity) + self.overall
         return (
             pairs.join(users, "user_id", "left")
             .join(movies, "movie_id", "left")
-            .selectExpr(*pairs.columns, f"{self.overall}D + user_bias + movie_bias + {affinity} AS predicted_rating")
+            .select(*pairs.columns, predicted.alias("predicted_rating"))
         )
 
     def recommend(
@@ -158,7 +161,13 @@ class Recommender:
         movie_blocks = max(math.ceil(movies.count() / movies_per_block), 1)
 
         movies = movies.withColumn("movie_block", _bucket("movie_id", movie_blocks))
-        rated = ratings.join(movies, "movie_id").groupBy("user_id", "movie_block").agg(F.collect_set("movie_id").alias("rated"))
+        rated = (
+            ratings.select("user_id", "movie_id")
+            .distinct()
+            .join(movies, "movie_id")
+            .groupBy("user_id", "movie_block")
+            .agg(F.collect_list("movie_id").alias("rated"))
+        )
         cell = F.col("user_block") * movie_blocks + F.col("movie_block")
         askers = (
             users.withColumn("user_block", _bucket("user_id", user_blocks))
@@ -184,3 +193,22 @@ class Recommender:
         no_tastes = F.array_repeat(F.lit(0).cast("float"), self.rank)
         filled = {"bias": F.coalesce("bias", F.lit(0.0)) + base, "features": F.coalesce("features", no_tastes)}
         return materialize(ids.join(learned, ids.columns, "left").withColumns(filled))
+
+
+def holdout_error(ratings: DataFrame, test_percent: int = 10, seed: int = SEED) -> DataFrame:
+    """One row with the recommender's error on held-out ratings, beside that of always predicting the mean.
+
+    All ratings of one user and movie fall on the same side, so that none is predicted from its own copy.
+    """
+    usable = ratings.dropna(subset=["user_id", "movie_id", "rating"])
+    held_out = F.pmod(F.xxhash64(F.lit(seed), "user_id", "movie_id"), F.lit(100)) < test_percent
+    model = Recommender.fit(usable.where(~held_out))
+
+    def error_of(prediction: Column) -> Column:
+        return F.sqrt(F.avg((prediction - F.col("rating")) ** 2))
+
+    return model.predict(usable.where(held_out)).agg(
+        F.count("*").alias("test_rows"),
+        error_of(F.col("predicted_rating")).alias("rmse"),
+        error_of(F.lit(model.overall)).alias("baseline_rmse"),
+    )

@@ -50,7 +50,7 @@ class _Pass:
     seed: tuple[int, int]
 
     def __call__(self, chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Emit each weight's distance from ``start`` after every step, summed by exposure, and the error of ``start``."""
+        """Emit the error of ``start``, and each weight's distances from it, weighted by its exposure in each step."""
         weights, shuffle = self.start.copy(), np.random.default_rng(self.seed)
         pull, exposure, squared_error = np.zeros((3, len(weights)))
         for chunk in chunks:

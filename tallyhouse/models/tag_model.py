@@ -12,6 +12,7 @@ from tallyhouse.models.features import TfIdf, scale_features
 from tallyhouse.operators.ratings import RATING_SCALE
 from tallyhouse.schemas import DOUBLE, LONG, TEXT, columns
 from tallyhouse.session import materialize
+from tallyhouse.sources.files import require_only
 from tallyhouse.sources.tables import small_table
 
 # The weight of the squared term weights in the objective, and the rating assumed where a tag says nothing.
@@ -82,7 +83,8 @@ class TagModel:
         return small_table(spark, columns(term=TEXT, weight=DOUBLE), [] if self.intercept is None else learned)
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Replace the folder at ``path`` with the model, as one Parquet row."""
+        """Store the model as one Parquet row in the folder at ``path``, in place of an earlier one."""
+        require_only(spark, path, "part-*.parquet")
         row = (*astuple(self.features), self.weights, self.intercept)
         small_table(spark, _SAVED_MODEL, [row]).write.mode("overwrite").parquet(path)
 

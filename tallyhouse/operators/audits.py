@@ -52,10 +52,11 @@ def stale_hours(events: DataFrame, posts: DataFrame, added_events: DataFrame, ad
         added_events.select(hour, one.alias("added_reactions")),
         added_posts.select(hour, one.alias("added_posts")),
     ]
+    was_built = (F.count("stored_rows") > 0).alias("was_built")
     return (
         stack(changes)
         .groupBy("hour_start")
-        .agg(*totals("added_reactions", "added_posts", "adopted_events"), (F.count("stored_rows") > 0).alias("was_built"))
+        .agg(*totals("added_reactions", "added_posts", "adopted_events"), was_built)
         .where("added_reactions + added_posts + adopted_events > 0")
     )
 

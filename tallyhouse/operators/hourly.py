@@ -107,6 +107,13 @@ def distinct_hours(rows: DataFrame) -> list[datetime]:
     return [hour for (hour,) in rows.select("hour_start").distinct().collect()]
 
 
+def recount_post_stats(events: DataFrame, added_events: DataFrame) -> DataFrame:
+    """The counts over both tables together of each hour and post that has one of ``added_events``."""
+    touched = active_posts(added_events)
+    in_hours = stack([events.where(within_hours("created_at", distinct_hours(touched))), added_events])
+    return hourly_post_stats(in_hours).join(touched, touched.columns, "left_semi")
+
+
 def activity_times(events: DataFrame, posts: DataFrame) -> DataFrame:
     """The ``created_at`` of every event and every post."""
     return events.select("created_at").unionByName(posts.select("created_at"))
@@ -156,7 +163,9 @@ def active_hours(events: DataFrame, posts: DataFrame) -> DataFrame:
 
 def combined_facts(post_stats: DataFrame, user_stats: DataFrame) -> DataFrame:
     """Both fact tables in one shape. The rows of a post fill only the two received counts."""
-    users = user_stats.selectExpr("'user' AS fact", "hour_start", "user_id AS entity_id", *USER_COUNTS, "engagement_score")
+    users = user_stats.selectExpr(
+        "'user' AS fact", "hour_start", "user_id AS entity_id", *USER_COUNTS, "engagement_score"
+    )
     posts = post_stats.selectExpr(
         "'post' AS fact",
         "hour_start",

@@ -1,8 +1,8 @@
-"""Reading, judging and routing the messages of the activity topic."""
+"""Decoding, validating and routing the messages of the activity topic."""
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import with_computed_once
@@ -10,6 +10,7 @@ from tallyhouse.functions.reactions import NEW_POST, is_reaction
 from tallyhouse.functions.strict_json import json_string, json_string_or_integer, with_json_fields
 from tallyhouse.functions.text import utf8_text
 from tallyhouse.functions.times import MICROSECOND, event_time, period_number, time_literal
+from tallyhouse.operators.ranking import earlier_rows
 from tallyhouse.schemas import MAX_ID_LENGTH
 from tallyhouse.session import materialize
 
@@ -22,7 +23,7 @@ EVENT_COLUMNS = (*REQUIRED_FIELDS, "created_at")
 
 
 def topic_peek(messages: DataFrame, n: int = 100) -> DataFrame:
-    """The first ``n`` messages by position, unjudged, with key and value as text where they are valid UTF-8."""
+    """The first ``n`` messages by position, malformed or not, with key and value as text if they are valid UTF-8."""
     return (
         messages.orderBy(*POSITION)
         .limit(n)
@@ -43,7 +44,7 @@ def decode_payloads(messages: DataFrame) -> DataFrame:
 
 
 def parse_events(messages: DataFrame) -> DataFrame:
-    """Judge every message of a batch or stream, without a shuffle and without ever failing on a payload.
+    """Validate every message of a batch or stream, without a shuffle and without ever failing on a payload.
 
     ``status`` is 'post', 'reaction', 'ignored' for other event types, or 'rejected'. A rejected message has null
     event columns and as ``reason`` the first check that it fails:
@@ -93,7 +94,7 @@ def route_rejected(parsed: DataFrame) -> DataFrame:
     return parsed.where("status = 'rejected'").select(*ARRIVAL, "reason", "post_id", "msg_value")
 
 
-def partition_health(parsed: DataFrame, offsets_per_stretch: int = 1_000_000) -> DataFrame:
+def partition_health(parsed: DataFrame, offsets_per_stretch: int = 16_384) -> DataFrame:
     """Per partition: its messages, offset gaps, malformed messages, and how far events trail earlier offsets.
 
     The latest time before each message is found within its stretch of offsets and from the maxima of earlier
@@ -108,7 +109,7 @@ def partition_health(parsed: DataFrame, offsets_per_stretch: int = 1_000_000) ->
     )
 
     def latest_before(order: str, *within: str) -> Column:
-        return F.max("micros").over(Window.partitionBy(*within).orderBy(order).rowsBetween(Window.unboundedPreceding, -1))
+        return F.max("micros").over(earlier_rows(within, order))
 
     carried = (
         timed.groupBy("msg_partition", "stretch")

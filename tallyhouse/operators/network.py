@@ -2,7 +2,7 @@
 
 from itertools import cycle
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import stack, totals
@@ -34,25 +34,23 @@ def user_influence(
     Users who react to nobody spread their influence evenly over everyone, so the values always add up to 1.
     """
     links = materialize(links.selectExpr("user_id", "author_id", "engagement_score AS weight"))
-    ends = stack([links.selectExpr("user_id", "weight AS given"), links.selectExpr("author_id AS user_id", "1 AS fans")])
-    users = materialize(ends.groupBy("user_id").agg(*totals("given", "fans")))
-    count, idle_share = users.agg(F.count("*"), F.avg((F.col("given") == 0).cast("double"))).first()
+    ends = [links.selectExpr("user_id", "weight AS given"), links.selectExpr("author_id AS user_id", "1 AS fans")]
+    users = materialize(stack(ends).groupBy("user_id").agg(*totals("given", "fans")))
+    count = users.count()
     ranks = users.withColumn("influence", F.lit(1 / max(count, 1)))
 
     with repeated_join(links, "user_id", "author_id", rows_per_slice) as along_links:
         for _ in range(iterations if count else 0):
             passed = along_links(ranks.where("given > 0").selectExpr("user_id", "influence / given AS per_point"))
             received = passed.selectExpr("author_id AS user_id", "per_point * weight AS received")
-            from_everyone = (1 - damping + damping * idle_share) / count
-            idle = Observation()
+            unlinked = ranks.where("given = 0").agg(*totals("influence")).scalar()
+            influence = (1 - damping) / count + damping * (F.col("received") + unlinked / count)
             ranks = materialize(
                 stack([users, received])
                 .groupBy("user_id")
                 .agg(*totals("given", "fans", "received"))
-                .select("user_id", "given", "fans", (F.col("received") * damping + from_everyone).alias("influence"))
-                .observe(idle, F.expr("sum(if(given = 0, influence, 0)) AS share"))
+                .select("user_id", "given", "fans", influence.alias("influence"))
             )
-            idle_share = idle.get["share"]
     return ranks.select("user_id", "influence", "fans")
 
 
@@ -78,7 +76,8 @@ def _least_neighbours(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move the low end of every edge on to that node's least neighbour, if it has a lesser one."""
     onward = _least_neighbours(edges).withColumnRenamed("node", "low")
-    return edges.join(onward, "low", "left").selectExpr("high", "coalesce(least, low) AS low", "least IS NOT NULL AS moved")
+    joined = edges.join(onward, "low", "left")
+    return joined.selectExpr("high", "coalesce(least, low) AS low", "least IS NOT NULL AS moved")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
@@ -100,9 +99,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     steps, idle_steps = cycle([_large_star, _small_star]), 0
     while idle_steps < 2:
-        changes = Observation()
-        edges = materialize(next(steps)(edges).observe(changes, F.count_if("moved").alias("moved")).drop("moved"))
-        idle_steps = 0 if changes.get["moved"] else idle_steps + 1
+        edges = materialize(next(steps)(edges))
+        idle_steps = idle_steps + 1 if edges.where("moved").isEmpty() else 0
     centres = edges.selectExpr("low AS node", "low AS component").distinct()
     return edges.selectExpr("high AS node", "low AS component").unionByName(centres)
 

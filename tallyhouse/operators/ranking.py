@@ -2,10 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 
+def earlier_rows(groups: Sequence[str], order: str) -> WindowSpec:
+    """The window of a group's rows that come before the current one."""
+    return Window.partitionBy(*groups).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+
+
 def top_per_group(rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
     """The first ``k`` rows of each group, with ``place`` counting from 1.
 
@@ -30,17 +35,17 @@ def weighted_percentiles(
     """
     weighted = rows.select(*groups, value, band.alias("band"), weight.alias("weight"))
     total_weight = F.sum("weight").alias("weight")
-    bands = Window.partitionBy(*groups).orderBy("band")
+    before = earlier_rows(groups, "band")
+    frames = {
+        "below": before,
+        "through": before.rowsBetween(Window.unboundedPreceding, Window.currentRow),
+        "total": before.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing),
+    }
     located = (
         weighted.groupBy(*groups, "band")
         .agg(total_weight)
-        .select(
-            *groups,
-            "band",
-            F.coalesce(F.sum("weight").over(bands.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("below"),
-            F.sum("weight").over(bands.rowsBetween(Window.unboundedPreceding, 0)).alias("through"),
-            F.sum("weight").over(bands.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("total"),
-        )
+        .withColumns({name: F.coalesce(F.sum("weight").over(frame), F.lit(0)) for name, frame in frames.items()})
+        .drop("weight")
         .withColumn("pct", F.explode(F.lit(list(percents))))
         .where("below * 100 < total * pct AND total * pct <= through * 100")
     )

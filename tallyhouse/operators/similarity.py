@@ -31,9 +31,7 @@ _TIE_DECIMALS = 9
 _NEIGHBOURS = columns(movie_id=LONG, similar_movie_id=LONG, similarity=DOUBLE)
 
 
-def _search(
-    queries: np.ndarray, indexed: np.ndarray, k: int
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+def _search(queries: np.ndarray, indexed: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """For each movie of ``queries``, its best ``k`` others in ``indexed``. Both hold (movie, word, weight) records."""
     indexed = indexed[np.argsort(indexed["word"])]
     candidates, slots = np.unique(indexed["movie"], return_inverse=True)
@@ -63,7 +61,8 @@ def _search(
 def _neighbours_between_blocks(postings: pa.Table, k: int) -> pa.Table:
     """Search two blocks against each other, or one against itself."""
     words = postings["word"].combine_chunks().dictionary_encode().indices
-    records = np.asarray(np.rec.fromarrays([postings["movie_id"], words, postings["weight"]], names="movie,word,weight"))
+    fields = [postings["movie_id"], words, postings["weight"]]
+    records = np.asarray(np.rec.fromarrays(fields, names="movie,word,weight"))
     block = postings["block"].to_numpy()
     first, second = records[block == block[0]], records[block != block[0]]
     searches = [(first, second), (second, first)] if len(second) else [(first, first)]
@@ -82,30 +81,35 @@ def movie_word_counts(tags: DataFrame, stop_words: DataFrame) -> DataFrame:
     )
 
 
-def similar_movies(word_counts: DataFrame, k: int = 10, postings_per_block: int = POSTINGS_PER_BLOCK) -> DataFrame:
-    """For each movie, the ``k`` others that share a word with it and have the closest TF-IDF vectors by cosine."""
-    word_counts = materialize(word_counts)
-    postings, movies = word_counts.agg(F.count("*"), F.count_distinct("movie_id")).first()
-    cores = word_counts.sparkSession.sparkContext.defaultParallelism
-    blocks = max(math.ceil(postings / postings_per_block), math.isqrt(2 * cores) - 1, 1)
+def _postings_by_cell(word_counts: DataFrame, movies: int, blocks: int) -> DataFrame:
+    """Each entry of each unit-length TF-IDF vector, once per ``cell``: a numbered pair of blocks with its word."""
     blocked = word_counts.withColumn("block", F.pmod(F.hash("movie_id"), F.lit(blocks)))
-
     idf = F.log((1 + movies) / (1 + F.count("*"))) + 1
     words = materialize(blocked.groupBy("word").agg(idf.alias("idf"), F.collect_set("block").alias("blocks")))
     raw = F.col("occurrences") * F.col("idf")
-    routed = (
+    high, low = F.greatest("block", "other"), F.least("block", "other")
+    return (
         blocked.join(words, "word")
         .withColumn("weight", raw / F.sqrt(F.sum(raw * raw).over(Window.partitionBy("movie_id"))))
         .withColumn("other", F.explode("blocks"))
-        .withColumn("cell", F.expr("int(greatest(block, other) * (greatest(block, other) + 1) div 2 + least(block, other))"))
-        .select("cell", "block", "movie_id", "word", "weight")
+        .select((high * (high + 1) / 2 + low).cast("int").alias("cell"), "block", "movie_id", "word", "weight")
     )
+
+
+def similar_movies(word_counts: DataFrame, k: int = 10, postings_per_block: int = POSTINGS_PER_BLOCK) -> DataFrame:
+    """For each movie, the ``k`` others that share a word with it and have the closest TF-IDF vectors by cosine."""
+    word_counts = materialize(word_counts)
+    postings, movies = word_counts.agg(F.count("*"), F.count_distinct("movie_id")).first()
+    cores = word_counts.sparkSession.sparkContext.defaultParallelism
+    blocks = max(math.ceil(postings / postings_per_block), math.isqrt(2 * cores) - 1, 1)
+
     # Searching costs far more than the bytes suggest, so every pair of blocks gets a task of its own.
     neighbours = (
-        routed.repartitionById(blocks * (blocks + 1) // 2, "cell")
+        _postings_by_cell(word_counts, movies, blocks)
+        .repartitionById(blocks * (blocks + 1) // 2, "cell")
         .groupBy("cell")
         .applyInArrow(lambda cell: _neighbours_between_blocks(cell, k), _NEIGHBOURS)
+        .withColumn("level", F.rint(F.col("similarity") * 10**_TIE_DECIMALS))
     )
-    order = [F.desc("level"), "similar_movie_id"]
-    ranked = top_per_group(neighbours.withColumn("level", F.rint(F.col("similarity") * 10**_TIE_DECIMALS)), ["movie_id"], order, k)
+    ranked = top_per_group(neighbours, ["movie_id"], [F.desc("level"), "similar_movie_id"], k)
     return ranked.select("movie_id", "place", "similar_movie_id", "similarity")

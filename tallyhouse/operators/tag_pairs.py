@@ -4,20 +4,14 @@ Every rating pairs with every tag of its user and movie, so repeated rows multip
 return the pairs themselves produce them. The others count equal rows first and work with ``copies``.
 """
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import stack, totals
 from tallyhouse.functions.text import stripped, tag_words
 from tallyhouse.functions.times import epoch_to_timestamp, time_gap
-from tallyhouse.operators.ranking import weighted_percentiles
 from tallyhouse.operators.ratings import is_good
-from tallyhouse.session import materialize
 
 PAIR_KEY = ["user_id", "movie_id"]
-DELAY_PERCENTS = (25, 50, 75, 90, 99)
 
 
 def join_ratings_tags(ratings: DataFrame, tags: DataFrame) -> DataFrame:
@@ -33,21 +27,22 @@ def join_ratings_tags(ratings: DataFrame, tags: DataFrame) -> DataFrame:
     )
 
 
-def _present(rows: DataFrame, column: str) -> DataFrame:
+def keyed_values(rows: DataFrame, column: str) -> DataFrame:
     """The key and one more column, of the rows that have all three."""
-    return rows.select(*PAIR_KEY, column).where(f"user_id IS NOT NULL AND movie_id IS NOT NULL AND {column} IS NOT NULL")
+    names = [*PAIR_KEY, column]
+    return rows.select(names).where(" AND ".join(f"{name} IS NOT NULL" for name in names))
 
 
 def labelled_tags(ratings: DataFrame, tags: DataFrame) -> DataFrame:
     """The pairs that have a rating and a tag. ``stripped_tag`` is null where the tag is blank."""
-    pairs = _present(ratings, "rating").join(_present(tags, "tag"), PAIR_KEY)
+    pairs = keyed_values(ratings, "rating").join(keyed_values(tags, "tag"), PAIR_KEY)
     return pairs.withColumn("stripped_tag", stripped(F.col("tag")))
 
 
 def counted_labelled_tags(ratings: DataFrame, tags: DataFrame) -> DataFrame:
     """The distinct rows of ``labelled_tags``, each with its number of ``copies``."""
-    rated = _present(ratings, "rating").groupBy(*PAIR_KEY, "rating").agg(F.count("*").alias("ratings"))
-    tagged = _present(tags, "tag").groupBy(*PAIR_KEY, "tag").agg(F.count("*").alias("tags"))
+    rated = keyed_values(ratings, "rating").groupBy(*PAIR_KEY, "rating").agg(F.count("*").alias("ratings"))
+    tagged = keyed_values(tags, "tag").groupBy(*PAIR_KEY, "tag").agg(F.count("*").alias("tags"))
     return rated.join(tagged, PAIR_KEY).selectExpr(*PAIR_KEY, "rating", "tag", "ratings * tags AS copies")
 
 
@@ -66,95 +61,3 @@ def term_rating_stats(labelled: DataFrame, stop_words: DataFrame) -> DataFrame:
         )
         .join(stop_words.selectExpr("word AS term"), "term", "left_anti")
     )
-
-
-def _merge_spans(spans: DataFrame, into: Sequence[str], order: str) -> DataFrame:
-    """Merge successive spans of time, adding the delays of the pairs that reach from one span into another.
-
-    A span knows how many ratings and tags it holds and the sums of their times. Its tags are later than all
-    earlier ratings, so their delays add up to a difference of two products, and the same goes for its ratings.
-    """
-    so_far = Window.partitionBy(*into).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    delay = F.col("delay")
-    for later, earlier in (("tag", "rating"), ("rating", "tag")):
-        ends = F.col(f"{later}_seconds") * F.sum(f"timed_{earlier}s").over(so_far)
-        starts = F.col(f"timed_{later}s") * F.sum(f"{earlier}_seconds").over(so_far)
-        delay += F.coalesce(ends - starts, F.lit(0.0))
-    sums = totals("ratings", "tags", "timed_ratings", "timed_tags", "rating_seconds", "tag_seconds", "delay")
-    return spans.withColumn("delay", delay).groupBy(*into).agg(*sums)
-
-
-def mean_tag_delay(ratings: DataFrame, tags: DataFrame, seconds_per_span: int = 2**20) -> DataFrame:
-    """One row: the pairs, those with both times, and their mean absolute delay, 0.0 if there are none.
-
-    The delays are summed along each key's timeline, first within spans of time and then across them, so the
-    work is linear and spread out even if one user has rated and tagged one movie millions of times.
-    """
-    timeline = stack(
-        [
-            ratings.selectExpr(*PAIR_KEY, "rating_ts AS second", "1 AS ratings"),
-            tags.selectExpr(*PAIR_KEY, "tag_ts AS second", "1 AS tags"),
-        ]
-    )
-    moments = (
-        timeline.dropna(subset=PAIR_KEY)
-        .groupBy(*PAIR_KEY, "second")
-        .agg(*totals("ratings", "tags"))
-        .selectExpr(
-            "*",
-            f"second div {seconds_per_span} AS span",
-            "if(second IS NULL, 0, ratings) AS timed_ratings",
-            "if(second IS NULL, 0, tags) AS timed_tags",
-            "double(second) * ratings AS rating_seconds",
-            "double(second) * tags AS tag_seconds",
-            "double(0) AS delay",
-        )
-    )
-    per_key = _merge_spans(_merge_spans(moments, [*PAIR_KEY, "span"], "second"), PAIR_KEY, "span")
-    return (
-        per_key.selectExpr("ratings * tags AS pairs", "timed_ratings * timed_tags AS timed_pairs", "delay")
-        .agg(*totals("pairs", "timed_pairs", "delay"))
-        .selectExpr("pairs", "timed_pairs", "coalesce(try_divide(delay, timed_pairs), 0) AS mean_delay_seconds")
-    )
-
-
-def _summarised_times(times: DataFrame, column: str, crowded: DataFrame, points: int) -> DataFrame:
-    """The times with weight 1, except that evenly spaced quantiles stand for those of a crowded key."""
-    shares = F.expr(f"array({', '.join(f'{(point + 0.5) / points}D' for point in range(points))})")
-    quantiles = (
-        times.join(crowded, PAIR_KEY, "left_semi")
-        .groupBy(*PAIR_KEY)
-        .agg(F.percentile_approx(column, shares, 10 * points).alias(column), (F.count("*") / points).alias("weight"))
-        .withColumn(column, F.explode(column))
-    )
-    plain = times.join(crowded, PAIR_KEY, "left_anti").withColumn("weight", F.lit(1.0))
-    return plain.unionByName(quantiles).withColumnRenamed("weight", f"{column}_weight")
-
-
-def tag_delay_percentiles(
-    ratings: DataFrame, tags: DataFrame, percents: Sequence[int] = DELAY_PERCENTS, points: int = 1000
-) -> DataFrame:
-    """Percentiles of the absolute delay between rating and tagging, with the exact number of delays.
-
-    Each is a delay that occurs, and its rank is off by at most ``2.4 / points``. No key contributes more than
-    ``points`` times from either table: one that has more is represented by that many weighted quantiles.
-    """
-    rated, tagged = _present(ratings, "rating_ts"), _present(tags, "tag_ts")
-    delay = time_gap(F.col("rating_ts"), F.col("tag_ts")).alias("delay_seconds")
-    sizes = stack([rated, tagged]).groupBy(*PAIR_KEY).agg(F.count("rating_ts").alias("ratings"), F.count("tag_ts").alias("tags"))
-    crowded = materialize(sizes.where(F.greatest("ratings", "tags") > points))
-
-    if crowded.isEmpty():
-        sketch = F.percentile_approx("delay_seconds", [pct / 100 for pct in percents], points)
-        found = rated.join(tagged, PAIR_KEY).select(delay).agg(F.count("*").alias("pairs"), sketch.alias("delays"))
-        listed = found.select("*", F.posexplode(F.lit(list(percents))).alias("index", "pct"))
-        return listed.select("pct", "pairs", F.get("delays", "index").alias("delay_seconds"))
-
-    rated = _summarised_times(rated, "rating_ts", crowded.where(F.col("ratings") > points), points)
-    tagged = _summarised_times(tagged, "tag_ts", crowded.where(F.col("tags") > points), points)
-    delays = materialize(rated.join(tagged, PAIR_KEY).select(delay, F.expr("rating_ts_weight * tag_ts_weight AS weight")))
-    # Bands a thousandth wide: there are fewer than 44,000 of them whatever the data.
-    band = F.floor(F.log1p("delay_seconds") * 1000)
-    found = weighted_percentiles(delays.dropna(), [], "delay_seconds", band, F.col("weight"), percents)
-    counted = sizes.selectExpr("ratings * tags AS pairs").agg(*totals("pairs"))
-    return counted.select(F.explode(F.lit(list(percents))).alias("pct"), "pairs").join(found, "pct", "left")

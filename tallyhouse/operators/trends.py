@@ -10,7 +10,7 @@ from tallyhouse.functions.columns import stack, totals
 from tallyhouse.functions.reactions import engagement_score, is_reaction, reaction_counts
 from tallyhouse.functions.times import HOUR, MINUTE, day_bucket, period_number
 from tallyhouse.operators.hourly import hour_start
-from tallyhouse.operators.ranking import weighted_percentiles
+from tallyhouse.operators.ranking import earlier_rows, weighted_percentiles
 
 SESSION_GAP = timedelta(minutes=30)
 
@@ -51,8 +51,8 @@ def engagement_rollup(events: DataFrame) -> DataFrame:
         widest, grain = F.col(f"new_{entity}"), F.col("grain")
         return F.count_if(widest.isNotNull() & ((grain == "hour") | (widest == grain) | (widest == "all")))
 
-    likes, reposts = totals("likes", "reposts")
-    rolled = roll_up_hours(sightings, likes, reposts, distinct("user_id").alias("users"), distinct("post_id").alias("posts"))
+    counts = *totals("likes", "reposts"), distinct("user_id").alias("users"), distinct("post_id").alias("posts")
+    rolled = roll_up_hours(sightings, *counts)
     score = engagement_score(F.col("reposts"), F.col("likes")).alias("engagement_score")
     return rolled.select("grain", "period_start", "likes", "reposts", score, "users", "posts")
 
@@ -85,14 +85,13 @@ def post_lifetime_stats(events: DataFrame, posts: DataFrame) -> DataFrame:
     )
     minute = period_number(F.col("created_at"), MINUTE)
     halfway = weighted_percentiles(reactions, ["post_id"], "created_at", minute, F.lit(1), [50])
+    counts = ["likes", "reposts", "users"]
     return (
         posts.select("post_id", "author_id")
         .join(overall, "post_id", "left")
         .join(halfway.select("post_id", F.col("created_at").alias("half_reached_at")), "post_id", "left")
-        .fillna(0, subset=["likes", "reposts", "users"])
-        .select(
-            "post_id", "author_id", "likes", "reposts", "users", "first_reaction_at", "half_reached_at", "last_reaction_at"
-        )
+        .fillna(0, subset=counts)
+        .select("post_id", "author_id", *counts, "first_reaction_at", "half_reached_at", "last_reaction_at")
     )
 
 
@@ -110,7 +109,7 @@ def merge_sessions(fragments: DataFrame, gap: timedelta = SESSION_GAP, within: S
     """Join a user's fragments that overlap or lie at most ``gap`` apart, and agree on the columns ``within``."""
     owner = ["user_id", *within]
     timeline = Window.partitionBy(*owner).orderBy("first_at")
-    active_until = F.max("last_at").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
+    active_until = F.max("last_at").over(earlier_rows(owner, "first_at"))
     return (
         fragments.withColumn("resumes", F.col("first_at") - active_until > F.lit(gap))
         .withColumn("session", F.count_if("resumes").over(timeline))

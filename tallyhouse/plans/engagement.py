@@ -4,8 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.operators import audits, hourly, leaderboards, network, sketches, trends
-from tallyhouse.session import materialize
+from tallyhouse.operators import audits, hourly, leaderboards, network, trends
 from tallyhouse.sources.snapshot import read_table
 
 
@@ -118,11 +117,6 @@ def engagement_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.engagement_rollup(_events(spark, data_dir))
 
 
-def approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated reacting users by hour, by day and overall, answered from one stored sketch per hour."""
-    return sketches.approx_active_users(materialize(sketches.hourly_user_sketches(_events(spark, data_dir))))
-
-
 def rolling_user_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's score and likes over the trailing 24 hours, and their score so far."""
     return trends.rolling_user_engagement(hourly_user_stats(spark, data_dir))

@@ -10,11 +10,15 @@ _REACTIONS = "SELECT * FROM raw_events WHERE event_type IN ('like', 'repost')"
 
 def post_stats_of(events: str) -> str:
     """The hourly post facts of a table of events."""
-    return f"SELECT {HOUR} AS hour_start, post_id, {LIKES} AS likes_count, {REPOSTS} AS reposts_count FROM {events} GROUP BY ALL"
+    return f"""
+    SELECT {HOUR} AS hour_start, post_id, {LIKES} AS likes_count, {REPOSTS} AS reposts_count
+    FROM {events} GROUP BY ALL"""
 
 
 def _given(events: str) -> str:
-    return f"SELECT {HOUR} AS hour_start, user_id, {LIKES} AS likes_given, {REPOSTS} AS reposts_made FROM {events} GROUP BY ALL"
+    return f"""
+    SELECT {HOUR} AS hour_start, user_id, {LIKES} AS likes_given, {REPOSTS} AS reposts_made
+    FROM {events} GROUP BY ALL"""
 
 
 def _received(events: str, posts: str) -> str:
@@ -155,7 +159,7 @@ _INFLUENCE_STEPS = ", ".join(
     f"""step{done + 1} AS MATERIALIZED (
     SELECT u.user_id, u.given,
            0.15 / n + 0.85 * (coalesce(received, 0)
-                              + (SELECT coalesce(sum(influence), 0) FROM step{done} WHERE given IS NULL) / n) AS influence
+               + (SELECT coalesce(sum(influence), 0) FROM step{done} WHERE given IS NULL) / n) AS influence
     FROM users u LEFT JOIN (
         SELECT author_id, sum(influence * engagement_score / given) AS received
         FROM links JOIN step{done} USING (user_id) GROUP BY ALL) r ON r.author_id = u.user_id)"""

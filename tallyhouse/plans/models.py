@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.models import biases, evaluation, examples, features, sgd, tag_model
 from tallyhouse.models.features import IN_SAMPLE, TfIdf
-from tallyhouse.models.recommender import Recommender
+from tallyhouse.models.recommender import Recommender, holdout_error
 from tallyhouse.operators import tag_pairs
 from tallyhouse.session import materialize
 from tallyhouse.sources.snapshot import read_table, read_tables
@@ -96,3 +96,8 @@ def recommend_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every user, the ten catalogue movies that they have not rated and are predicted to like best."""
     ratings, catalogue = read_tables(spark, data_dir, "movie_ratings", "movies")
     return Recommender.fit(ratings).recommend(ratings, catalogue)
+
+
+def recommender_holdout_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the recommender predicts a tenth of the ratings from the rest."""
+    return holdout_error(read_table(spark, data_dir, "movie_ratings"))

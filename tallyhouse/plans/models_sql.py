@@ -38,9 +38,11 @@ FROM (SELECT tag, term, sum(idf) AS raw FROM ({TAG_TERMS}) JOIN ({_LARGE_VOCABUL
 
 _BIAS_STEPS = ", ".join(
     f"""movies{done + 1} AS MATERIALIZED (
-        SELECT movie_id, avg(rating - m - bias) AS bias FROM usable JOIN users{done} USING (user_id) GROUP BY movie_id),
+        SELECT movie_id, avg(rating - m - bias) AS bias
+        FROM usable JOIN users{done} USING (user_id) GROUP BY movie_id),
     users{done + 1} AS MATERIALIZED (
-        SELECT user_id, avg(rating - m - bias) AS bias FROM usable JOIN movies{done + 1} USING (movie_id) GROUP BY user_id)"""
+        SELECT user_id, avg(rating - m - bias) AS bias
+        FROM usable JOIN movies{done + 1} USING (movie_id) GROUP BY user_id)"""
     for done in range(10)
 )
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.jobs import reports, staging
 from tallyhouse.models.features import HOLDOUT, IN_SAMPLE, Preset
-from tallyhouse.operators import ratings, similarity, sketches, tag_pairs
+from tallyhouse.operators import delays, ratings, similarity, sketches, tag_pairs
 from tallyhouse.session import work_folder
 from tallyhouse.sources.csv_files import RATINGS_CSV, TAGS_CSV, infer_types
 from tallyhouse.sources.snapshot import FILES, read_for_parsing, read_table, read_tables, restored_files
@@ -86,12 +86,12 @@ def join_ratings_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mean_tag_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean number of seconds between rating a movie and tagging it."""
-    return tag_pairs.mean_tag_delay(*_ratings_and_tags(spark, data_dir))
+    return delays.mean_tag_delay(*_ratings_and_tags(spark, data_dir))
 
 
 def approx_tag_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Percentiles of the time between rating and tagging, which a long tail distorts less than the mean."""
-    return tag_pairs.tag_delay_percentiles(*_ratings_and_tags(spark, data_dir))
+    return delays.tag_delay_percentiles(*_ratings_and_tags(spark, data_dir))
 
 
 def term_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -67,13 +67,14 @@ def _check(table: str, name: str, failing: str) -> str:
 
 _UNKNOWN_MOVIE = "movie_id IS NOT NULL AND movie_id NOT IN (SELECT movie_id FROM movies)"
 _NO_IDS = "user_id IS NULL OR movie_id IS NULL"
+_REPEATED_PAIR = f"NOT ({_NO_IDS}) AND row_number() OVER (PARTITION BY user_id, movie_id) > 1"
 
 CHECK_RATING_DATA = " UNION ALL ".join(
     [
         _check("movie_ratings", "null_field", f"{_NO_IDS} OR rating IS NULL OR rating_ts IS NULL"),
         _check("movie_ratings", "unknown_movie", _UNKNOWN_MOVIE),
         _check("movie_ratings", "off_scale", "rating NOT BETWEEN 0.5 AND 5 OR rating * 2 <> floor(rating * 2)"),
-        _check("movie_ratings", "repeated_pair", f"NOT ({_NO_IDS}) AND row_number() OVER (PARTITION BY user_id, movie_id) > 1"),
+        _check("movie_ratings", "repeated_pair", _REPEATED_PAIR),
         _check("movie_tags", "null_field", f"{_NO_IDS} OR tag IS NULL OR tag_ts IS NULL"),
         _check("movie_tags", "unknown_movie", _UNKNOWN_MOVIE),
         _check("movie_tags", "blank_tag", f"regexp_full_match(tag, '{SPACE}*')"),
@@ -181,6 +182,7 @@ SELECT source, column_name, count(*) FILTER (kind = 'empty') AS empty_values,
 FROM kinds GROUP BY source, column_name"""
 
 MERGE_RATING_DELIVERY = f"""
-SELECT * FROM (SELECT *, 'stored' AS origin FROM movie_ratings UNION ALL SELECT *, 'delivered' FROM ({DELIVERED_RATINGS}))
+SELECT * FROM (
+    SELECT *, 'stored' AS origin FROM movie_ratings UNION ALL SELECT *, 'delivered' FROM ({DELIVERED_RATINGS}))
 WHERE COLUMNS(*) IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY user_id, movie_id ORDER BY rating_ts DESC, origin, rating DESC) = 1"""

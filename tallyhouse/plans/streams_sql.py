@@ -11,13 +11,13 @@ WITH {LOADED}
 SELECT msg_partition, msg_offset, 'raw_events' AS target, event_type, user_id, post_id, created_at FROM reactions
 UNION ALL SELECT msg_partition, msg_offset, 'dm_posts', event_type, user_id, post_id, created_at FROM added_posts"""
 
-_JUDGED = "parsed LEFT JOIN (SELECT msg_partition, msg_offset, wins FROM claims) USING (msg_partition, msg_offset)"
+_OUTCOMES = "parsed LEFT JOIN (SELECT msg_partition, msg_offset, wins FROM claims) USING (msg_partition, msg_offset)"
 
 STREAM_RESUME = f"""
 WITH {LOADED}
 SELECT msg_partition, count(*) FILTER (status = 'reaction') AS reactions, count(*) FILTER (wins) AS posts,
        count(*) FILTER (status = 'rejected' OR NOT wins) AS quarantined, max(msg_offset) + 1 AS next_offset
-FROM {_JUDGED} GROUP BY msg_partition"""
+FROM {_OUTCOMES} GROUP BY msg_partition"""
 
 STREAM_HOURLY_STATS = f"WITH {LOADED} {facts_of('all_events', 'all_posts')}"
 
@@ -25,14 +25,14 @@ REJECTED_EVENTS = f"""
 WITH {LOADED}
 SELECT msg_partition, msg_offset, broker_time, coalesce(reason, 'repeated_post') AS reason,
        hex(msg_value) AS payload_hex
-FROM {_JUDGED} WHERE status = 'rejected' OR NOT wins"""
+FROM {_OUTCOMES} WHERE status = 'rejected' OR NOT wins"""
 
 INGEST_COUNTS = f"""
 WITH {LOADED}
 SELECT {LIKES} AS likes, {REPOSTS} AS reposts, count(*) FILTER (wins) AS posts,
        count(*) FILTER (status = 'reaction' OR wins) AS accepted, count(*) FILTER (NOT wins) AS repeated_posts,
        count(*) FILTER (status = 'ignored') AS ignored, count(reason) AS malformed
-FROM {_JUDGED}"""
+FROM {_OUTCOMES}"""
 
 STREAM_REACTIONS_WITH_AUTHORS = f"""
 WITH {LOADED},
@@ -55,7 +55,8 @@ GROUP BY ALL"""
 
 STREAM_LEADERBOARD = f"""
 WITH {LOADED}
-SELECT hour_start, row_number() OVER (PARTITION BY hour_start ORDER BY engagement_score DESC, user_id)::INTEGER AS place,
+SELECT hour_start,
+       row_number() OVER (PARTITION BY hour_start ORDER BY engagement_score DESC, user_id)::INTEGER AS place,
        user_id, engagement_score, likes_given, reposts_made
 FROM (SELECT {HOUR} AS hour_start, user_id, {SCORE} AS engagement_score, {LIKES} AS likes_given,
              {REPOSTS} AS reposts_made

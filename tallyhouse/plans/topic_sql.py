@@ -34,7 +34,7 @@ WITH timed AS (
             coalesce(try_cast(zone[1:3] AS INTEGER) * 60 + try_cast(zone[1] || zone[5:6] AS INTEGER), 0))
         END AS created_at
     FROM ({_DECODED})),
-judged AS (
+checked AS (
     SELECT *, CASE
         WHEN doc IS NULL THEN 'bad_json'
         WHEN event_type IS NULL OR user_id IS NULL OR post_id IS NULL THEN 'bad_field'
@@ -45,7 +45,7 @@ SELECT broker_time, msg_partition, msg_offset, msg_value,
        CASE WHEN reason IS NOT NULL THEN 'rejected' WHEN event_type = 'new_post' THEN 'post'
             WHEN event_type IN ('like', 'repost') THEN 'reaction' ELSE 'ignored' END AS status,
        reason, CASE WHEN reason IS NULL THEN COLUMNS('^(event_type|user_id|post_id|created_at)$') END
-FROM judged"""
+FROM checked"""
 
 # Common table expressions for what loading the topic adds, and for the warehouse afterwards.
 LOADED = f"""

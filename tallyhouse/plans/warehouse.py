@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import stack
 from tallyhouse.jobs import database, facts, loading
+from tallyhouse.operators import hourly, sketches
 from tallyhouse.operators.claims import new_posts
-from tallyhouse.operators.hourly import distinct_hours, hour_start, hourly_post_stats, hourly_user_stats, user_stats_of_hours
-from tallyhouse.operators.messages import parse_events, route_posts, route_reactions
+from tallyhouse.operators.messages import EVENT_COLUMNS, parse_events, route_posts, route_reactions
 from tallyhouse.session import cached, materialize, run_together, work_folder
 from tallyhouse.sources.jdbc import Database, embedded_database
 from tallyhouse.sources.snapshot import read_for_parsing, read_table, read_tables
@@ -68,9 +68,8 @@ def append_raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
     with cached(route_reactions(_pending(spark, data_dir))) as reactions:
         loading.append_raw_events(warehouse, reactions, _BACKLOG)
         loading.append_raw_events(warehouse, reactions.where("false"), "caught-up")
-    return warehouse.raw_events.read().selectExpr(
-        "event_id", "if(msg_offset IS NULL, event_id, NULL) AS original_id", "event_type", "user_id", "post_id", "created_at"
-    )
+    original_id = F.when(F.isnull("msg_offset"), F.col("event_id")).alias("original_id")
+    return warehouse.raw_events.read().select("event_id", original_id, *EVENT_COLUMNS)
 
 
 def insert_posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,26 +89,27 @@ def _upserted(table: DayTable, incoming: DataFrame) -> DataFrame:
     return table.read().join(outcomes, list(table.key), "left").fillna({"outcome": "kept"})
 
 
+def _pending_beside(table: DayTable, stored: DataFrame, data_dir: str) -> DataFrame:
+    """Write the starting facts, and meanwhile parse the pending messages."""
+    pending = _pending(table.spark, data_dir).drop("msg_value")
+    return run_together(table.spark, lambda: materialize(pending), lambda: table.replace_all(stored))[0]
+
+
 def upsert_post_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The post facts after recounting each hour and post with a pending reaction, and what became of each row."""
     table, events = _new_warehouse(spark).post_stats, read_table(spark, data_dir, "raw_events")
-    table.replace_all(hourly_post_stats(events))
-    added = materialize(hourly_post_stats(route_reactions(_pending(spark, data_dir))))
-    return _upserted(table, facts.recount_post_stats(table, added))
+    parsed = _pending_beside(table, hourly.hourly_post_stats(events), data_dir)
+    return _upserted(table, hourly.recount_post_stats(events, route_reactions(parsed)))
 
 
 def _stored_and_recomputed_user_stats(spark: SparkSession, data_dir: str) -> tuple[DayTable, DataFrame]:
     """The stored user facts, and what they would be in the hours to which the pending messages add a row."""
     table = _new_warehouse(spark).user_stats
     events, posts = read_tables(spark, data_dir, "raw_events", "dm_posts")
-    parsed, _ = run_together(
-        spark,
-        lambda: materialize(_pending(spark, data_dir).drop("msg_value")),
-        lambda: table.replace_all(hourly_user_stats(events, posts)),
-    )
+    parsed = _pending_beside(table, hourly.hourly_user_stats(events, posts), data_dir)
     added_events, added_posts = route_reactions(parsed), new_posts(route_posts(parsed), posts)
-    hours = distinct_hours(stack([added_events, added_posts]).select(hour_start()))
-    return table, user_stats_of_hours(stack([events, added_events]), stack([posts, added_posts]), hours)
+    hours = hourly.distinct_hours(hourly.activity_times(added_events, added_posts).select(hourly.hour_start()))
+    return table, hourly.user_stats_of_hours(stack([events, added_events]), stack([posts, added_posts]), hours)
 
 
 def upsert_user_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,6 +127,13 @@ def insert_user_stats_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts.join(stored, "hour_start")
 
 
+def approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated reacting users by hour, by day and overall, answered from one stored sketch per hour."""
+    warehouse = _new_warehouse(spark)
+    facts.update_user_sketches(warehouse, read_table(spark, data_dir, "raw_events"))
+    return sketches.approx_active_users(warehouse.user_sketches.read())
+
+
 def _post_stats_through(db: Database, events: DataFrame) -> DataFrame:
     with (
         db.temporary_table("raw_events", database.EVENT_TABLE) as event_table,

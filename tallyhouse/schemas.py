@@ -35,6 +35,7 @@ def columns(*bases: StructType, **types: DataType) -> StructType:
 TOPIC_MESSAGES = columns(
     msg_offset=LONG, msg_partition=LONG, topic=TEXT, msg_key=BYTES, msg_value=BYTES, broker_time=TIME
 )
+REACTIONS = columns(msg_partition=LONG, msg_offset=LONG, event_type=TEXT, user_id=TEXT, post_id=TEXT, created_at=TIME)
 RAW_EVENTS = columns(event_id=LONG, event_type=TEXT, user_id=TEXT, post_id=TEXT, created_at=TIME)
 DM_POSTS = columns(post_id=TEXT, author_id=TEXT, created_at=TIME)
 HOURLY_POST_STATS = columns(hour_start=TIME, post_id=TEXT, likes_count=LONG, reposts_count=LONG)

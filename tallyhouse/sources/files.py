@@ -41,6 +41,17 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
+def require_only(spark: SparkSession, folder: str, pattern: str) -> None:
+    """Fail unless ``folder`` is absent or its visible entries all match ``pattern``.
+
+    Call it before an overwrite, so that a mistaken path cannot cost anything but earlier output of the same kind.
+    """
+    system, location = _locate(spark, folder)
+    visible, expected = (count_matches(spark, f"{folder}/{names}") for names in ("[!_.]*", pattern))
+    if system.isFile(location) or visible > expected:
+        raise FileExistsError(f"{folder} holds something other than earlier output, so it is not replaced.")
+
+
 def publish(spark: SparkSession, draft: str, target: str) -> None:
     """Give a finished folder its final name, which must be free."""
     system, source = _locate(spark, draft)

@@ -64,6 +64,6 @@ def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame
 def restored_files(spark: SparkSession, data_dir: str, *names: str) -> Iterator[str]:
     """A temporary shared folder in which tables of archived lines are text files again, named as in ``FILES``."""
     with scratch_folder(spark, shared_folder(spark), "restored") as folder:
-        writes = [partial(write_lines, read_for_parsing(spark, data_dir, name), f"{folder}/{FILES[name]}") for name in names]
-        run_together(spark, *writes)
+        tables = {f"{folder}/{FILES[name]}": read_for_parsing(spark, data_dir, name) for name in names}
+        run_together(spark, *[partial(write_lines, lines, path) for path, lines in tables.items()])
         yield folder

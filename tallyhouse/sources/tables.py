@@ -6,14 +6,14 @@ from dataclasses import dataclass
 from datetime import date, datetime
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyhouse.functions.times import start_of_hour, within_hours
 from tallyhouse.schemas import DATE, TEXT, columns
-from tallyhouse.session import cached, materialize
+from tallyhouse.session import materialize
 from tallyhouse.sources import files
 
 
@@ -44,6 +44,7 @@ def overwrite_partitions(rows: DataFrame, path: str, column: str) -> None:
 
 def overwrite_table(rows: DataFrame, path: str, column: str) -> None:
     """Replace a partitioned table completely, whichever overwrite mode the session prefers."""
+    files.require_only(rows.sparkSession, path, f"{column}=*")
     rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(column).parquet(path)
 
 
@@ -169,25 +170,27 @@ class DayTable:
         """Upsert whole hours: afterwards they hold exactly ``rows``, and all other hours are as before."""
         days = _days_of(hours)
         merged = self.read(days).where(~within_hours(self.time_column, hours)).unionByName(rows)
-        written = Observation()
-        observed = self._laid_out(merged).observe(written, F.collect_set(F.col("day").cast("string")).alias("days"))
-        overwrite_partitions(observed, self.path, "day")
-        for emptied in {day.isoformat() for day in days} - set(written.get["days"]):
-            if files.exists(self.spark, f"{self.path}/day={emptied}"):
-                small_table(self.spark, self.schema).write.mode("overwrite").parquet(f"{self.path}/day={emptied}")
+        before = {day: self._file_names(day) for day in days}
+        self.replace_days(merged)
+        for day in days:
+            # Spark leaves a day alone if it has no rows to write there, though the day is now to be empty.
+            if before[day] and self._file_names(day) == before[day]:
+                small_table(self.spark, self.schema).write.mode("overwrite").parquet(f"{self.path}/day={day}")
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Store ``rows``, unique on the key, in place of the stored rows with their keys.
 
         Returns their keys with ``outcome``, 'inserted' or 'updated'.
         """
-        key = list(self.key)
-        with cached(rows.select(*self.schema.names)) as incoming:
-            stored = self.read_days_of(incoming)
-            known = stored.select(*key, F.lit("updated").alias("outcome"))
-            outcomes = materialize(incoming.select(key).join(known, key, "left").fillna({"outcome": "inserted"}))
-            self.replace_days(stored.join(incoming, key, "left_anti").unionByName(incoming))
+        key, incoming = list(self.key), materialize(rows.select(*self.schema.names))
+        stored = self.read_days_of(incoming)
+        known = stored.select(*key, F.lit("updated").alias("outcome"))
+        outcomes = materialize(incoming.select(key).join(known, key, "left").fillna({"outcome": "inserted"}))
+        self.replace_days(stored.join(incoming, key, "left_anti").unionByName(incoming))
         return outcomes
 
+    def _file_names(self, day: date) -> list[str]:
+        return files.matching_names(self.spark, f"{self.path}/day={day}/part-*")
+
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         return _by_day(rows.select(*self.schema.names), self.time_column)

@@ -25,7 +25,7 @@ def text_stream(spark: SparkSession, folder: str, files_per_batch: int | None =
     return reader.text(folder).toDF("line_text")
 
 
-def write_lines(lines: DataFrame, folder: str, mode: str = "overwrite") -> None:
+def write_lines(lines: DataFrame, folder: str, mode: str = "append") -> None:
     """Write ``line_text`` as it stands, with no quoting or escaping, one file per partition.
 
     Readers drop a byte order mark at the start of a file, so a first line that begins with one gets another.
@@ -43,7 +43,7 @@ def write_report(lines: DataFrame, path: str) -> None:
     """
     spark = lines.sparkSession
     with files.scratch_folder(spark, shared_folder(spark)) as draft:
-        write_lines(lines.repartition(1).sortWithinPartitions("position"), draft, "append")
+        write_lines(lines.repartition(1).sortWithinPartitions("position"), draft)
         (part,) = files.matching_names(spark, f"{draft}/part-*")
         files.copy_file(spark, f"{draft}/{part}", path)
 
@@ -55,7 +55,8 @@ def word_count_lines(counts: DataFrame) -> DataFrame:
 
 def write_word_counts(counts: DataFrame, folder: str) -> None:
     """Replace ``folder`` with word and count lines. Its files, taken by name, are sorted by code point."""
-    write_lines(word_count_lines(counts.orderBy("word")), folder)
+    files.require_only(counts.sparkSession, folder, "part-*.txt")
+    write_lines(word_count_lines(counts.orderBy("word")), folder, "overwrite")
 
 
 def read_word_counts(spark: SparkSession, folder: str) -> DataFrame:

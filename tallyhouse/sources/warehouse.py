@@ -17,6 +17,7 @@ STORED_EVENTS = columns(schemas.RAW_EVENTS, _POSITION)
 STORED_POSTS = columns(schemas.DM_POSTS, _ARRIVAL, msg_value=BYTES)
 DISPLACED_POSTS = columns(schemas.DM_POSTS, _POSITION)
 QUARANTINE = columns(_ARRIVAL, reason=TEXT, post_id=TEXT, msg_value=BYTES)
+USER_SKETCHES = columns(hour_start=TIME, reactions=LONG, users=BYTES)
 
 
 class Warehouse:
@@ -38,6 +39,7 @@ class Warehouse:
         self.leaderboards = DayTable(
             spark, f"{root}/hourly_leaderboards", schemas.HOURLY_LEADERBOARDS, ("hour_start", "metric", "place")
         )
+        self.user_sketches = DayTable(spark, f"{root}/hourly_user_sketches", USER_SKETCHES, ("hour_start",))
 
     def posts(self, days: Collection[date] | None = None, without: str | None = None) -> DataFrame:
         """One row per post id, optionally only those of some days, or as they were before the load ``without``.

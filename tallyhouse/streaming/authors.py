@@ -12,14 +12,13 @@ from tallyhouse.functions.columns import stack
 from tallyhouse.jobs.loading import insert_posts
 from tallyhouse.operators.claims import posts_among
 from tallyhouse.operators.messages import parse_events, route_posts, route_reactions
-from tallyhouse.schemas import LONG, TEXT, TIME, columns
+from tallyhouse.schemas import LONG, REACTIONS, TEXT, columns
 from tallyhouse.session import cached, run_together
 from tallyhouse.sources.tables import AppendTable
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.job import StreamJob
 
-_REACTION = columns(msg_partition=LONG, msg_offset=LONG, event_type=TEXT, user_id=TEXT, post_id=TEXT, created_at=TIME)
-_ATTRIBUTED = columns(_REACTION, author_id=TEXT, post_partition=LONG, post_offset=LONG)
+_ATTRIBUTED = columns(REACTIONS, author_id=TEXT, post_partition=LONG, post_offset=LONG)
 _ANNOUNCEMENT = ["post_id", "post_partition", "post_offset"]
 
 
@@ -37,7 +36,7 @@ class ReactionsWithAuthors(StreamJob):
         super().__init__(spark, folder, interval)
         self.warehouse = Warehouse(spark, folder)
         self.attributed = AppendTable(spark, f"{folder}/attributed_reactions", _ATTRIBUTED)
-        self.waiting = AppendTable(spark, f"{folder}/waiting_reactions", _REACTION)
+        self.waiting = AppendTable(spark, f"{folder}/waiting_reactions", REACTIONS)
 
     def start(self, source: DataFrame) -> list[StreamingQuery]:
         return [self._for_each_batch("authors", parse_events(source), self._store_batch)]
@@ -48,8 +47,8 @@ class ReactionsWithAuthors(StreamJob):
             count, _ = run_together(
                 self.spark, reactions.count, lambda: insert_posts(self.warehouse, route_posts(parsed), load)
             )
-            looked_up = reactions.join(_authors(posts_among(self.warehouse.posts(), reactions, count)), "post_id", "left")
-            with cached(looked_up):
+            authors = _authors(posts_among(self.warehouse.posts(), reactions, count))
+            with cached(reactions.join(authors, "post_id", "left")) as looked_up:
                 known = stack([looked_up.where("author_id IS NOT NULL"), self._completed_by(load)])
                 run_together(
                     self.spark,
@@ -64,7 +63,7 @@ class ReactionsWithAuthors(StreamJob):
         if self.warehouse.displaced_posts.has_load(load):
             displaced = _authors(self.warehouse.displaced_posts.read_load(load))
             miscredited = self.attributed.read(without=load).join(displaced, _ANNOUNCEMENT, "left_semi")
-            earlier = earlier.join(displaced, "post_id", "left_anti").unionByName(miscredited.select(*_REACTION.names))
+            earlier = earlier.join(displaced, "post_id", "left_anti").unionByName(miscredited.select(*REACTIONS.names))
         return earlier.join(announced, "post_id")
 
     def result(self) -> DataFrame:
@@ -73,4 +72,4 @@ class ReactionsWithAuthors(StreamJob):
         attributed = self.attributed.read().join(displaced, _ANNOUNCEMENT, "left_anti")
         still_waiting = self.waiting.read().join(self.warehouse.posts(), "post_id", "left_anti")
         source = F.when(F.isnull("author_id"), "unknown").when(F.isnull("post_offset"), "stored").otherwise("topic")
-        return stack([attributed, still_waiting]).select(*_REACTION.names, "author_id", source.alias("author_source"))
+        return stack([attributed, still_waiting]).select(*REACTIONS.names, "author_id", source.alias("author_source"))

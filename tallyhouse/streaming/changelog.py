@@ -16,7 +16,9 @@ class ChangeLog:
     One in every ``changes_per_copy`` batches is written as a complete copy, and readers start at the last copy.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str], changes_per_copy: int = 100):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str], changes_per_copy: int = 100
+    ):
         self._table = AppendTable(spark, path, schema)
         self._key = key
         self._changes_per_copy = changes_per_copy

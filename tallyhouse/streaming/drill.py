@@ -12,7 +12,9 @@ from tallyhouse.streaming.replay import message_deliveries
 class _InterruptedIngest(Ingest):
     """Fails once a given number of batches is written, before Spark can save the position of the last."""
 
-    batches_left: int
+    def __init__(self, job: Ingest, batches: int):
+        super().__init__(job.spark, job.folder)
+        self.batches_left = batches
 
     def store_batch(self, parsed: DataFrame, load: str) -> None:
         super().store_batch(parsed, load)
@@ -26,8 +28,7 @@ def recovery_drill(job: Ingest, messages: DataFrame, batches: int = 3, stop_afte
 
     The job is then restarted and runs to the end, and is started once more with nothing new.
     """
-    interrupted = _InterruptedIngest(job.spark, job.folder)
-    interrupted.batches_left = stop_after
+    interrupted = _InterruptedIngest(job, stop_after)
     with scratch_folder(job.spark, job.folder, "inbox") as inbox:
         for delivery in message_deliveries(messages, batches):
             delivery.write.mode("append").parquet(inbox)

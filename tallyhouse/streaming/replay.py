@@ -43,6 +43,6 @@ def replay_lines(job: StreamJob, lines: DataFrame, deliveries: int = DELIVERIES)
     """Run a job over archived lines, numbered by ``line_id``, as text files, and return its result."""
     with scratch_folder(job.spark, job.folder, "inbox") as inbox:
         for delivery in _successive_parts(lines, F.col("line_id"), deliveries):
-            write_lines(delivery, inbox, "append")
+            write_lines(delivery, inbox)
             job.run(text_stream(job.spark, inbox))
     return job.result()

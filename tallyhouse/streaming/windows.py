@@ -16,7 +16,7 @@ from tallyhouse.operators.leaderboards import BOARD_SIZE, most_liked_posts
 from tallyhouse.operators.messages import parse_events, route_reactions
 from tallyhouse.operators.ranking import top_per_group
 from tallyhouse.operators.trends import SESSION_GAP, merge_sessions, session_fragments
-from tallyhouse.schemas import HOURLY_POST_STATS, INT, LONG, TEXT, TIME, columns
+from tallyhouse.schemas import HOURLY_POST_STATS, INT, LONG, REACTIONS, TEXT, TIME, columns
 from tallyhouse.session import cached, run_together
 from tallyhouse.sources.tables import AppendTable, DayTable
 from tallyhouse.streaming.changelog import ChangeLog
@@ -92,8 +92,8 @@ class _DailyRollup(StreamJob):
 class ClosedHours(_DailyRollup):
     """Hourly post counts that are final once ``grace`` has passed, with later reactions in ``late_reactions``.
 
-    Each reaction is judged by its own broker time, so neither batching nor a reaction dated in the future can
-    close an hour early, as a watermark would.
+    Each reaction is on time or late by its own broker time, so neither batching nor one dated in the future
+    can close an hour early, as a watermark would.
     """
 
     partial_schema = published_schema = columns(HOURLY_POST_STATS, late_reactions=LONG)
@@ -102,10 +102,7 @@ class ClosedHours(_DailyRollup):
     def __init__(self, spark: SparkSession, folder: str, interval: str | None = None, grace: timedelta = HOUR):
         super().__init__(spark, folder, interval)
         self.grace = grace
-        late = columns(
-            broker_time=TIME, msg_partition=LONG, msg_offset=LONG, event_type=TEXT, user_id=TEXT, post_id=TEXT, created_at=TIME
-        )
-        self.late_reactions = AppendTable(spark, f"{folder}/late_reactions", late)
+        self.late_reactions = AppendTable(spark, f"{folder}/late_reactions", columns(REACTIONS, broker_time=TIME))
 
     def _is_late(self) -> Column:
         return F.col("broker_time") - hour_start() >= F.lit(HOUR + self.grace)

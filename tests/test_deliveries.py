@@ -47,12 +47,13 @@ def test_staging_reads_real_files_and_replaces_the_earlier_copy(spark, tmp_path)
 
 def test_merging_a_delivery_twice_equals_merging_it_once(spark, tmp_path):
     store = RatingStore(spark, str(tmp_path / "store"))
-    store.merge(ratings(spark, [(1, 1, 5.0, 10), (1, 2, 5.0, 10), (2, 1, 2.0, 10), (2, 1, 3.0, 10)]), "import", "stored")
+    stored = ratings(spark, [(1, 1, 5.0, 10), (1, 2, 5.0, 10), (2, 1, 2.0, 10), (2, 1, 3.0, 10)])
+    store.merge(stored, "import", "stored")
     (tmp_path / "new.csv").write_text("1,1,1.0,10\n1,2,1.0,9\n3,1,4.0,1\n3,2,,1\nbroken\n")
     for _ in range(2):
         merge_rating_delivery(store, str(tmp_path / "new.csv"), "march")
-    expected = [(1, 1, 1.0, 10, "delivered"), (1, 2, 5.0, 10, "stored"), (2, 1, 3.0, 10, "stored"), (3, 1, 4.0, 1, "delivered")]
-    assert_same_rows(store.read(), expected)
+    kept = [(1, 2, 5.0, 10, "stored"), (2, 1, 3.0, 10, "stored")]
+    assert_same_rows(store.read(), [*kept, (1, 1, 1.0, 10, "delivered"), (3, 1, 4.0, 1, "delivered")])
     assert_same_rows(store.set_aside.read(), [(3, 2, None, 1, None), (None, None, None, None, "broken")])
 
 
@@ -64,7 +65,8 @@ def test_lookups_find_whole_words(spark):
 
 
 def test_stored_counts_are_sorted_by_code_point_across_files(spark, tmp_path):
-    words = [f"w{number * 7919 % 1000}" for number in range(3000)] + ["\N{FULLWIDTH TILDE}", "\N{CLAPPER BOARD}", '"q"', "Z"]
+    words = [f"w{number * 7919 % 1000}" for number in range(3000)]
+    words += ["\N{FULLWIDTH TILDE}", "\N{CLAPPER BOARD}", '"q"', "Z"]
     (tmp_path / "text.txt").write_text(" ".join(words), encoding="utf-8")
     many_files = spark.newSession()
     many_files.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
@@ -75,6 +77,15 @@ def test_stored_counts_are_sorted_by_code_point_across_files(spark, tmp_path):
     assert "".join(part.read_text(encoding="utf-8") for part in parts) == expected
 
 
+def test_only_earlier_counts_are_ever_replaced(spark, tmp_path):
+    text = tmp_path / "text.txt"
+    text.write_text("mine")
+    for mistaken in (tmp_path, text):
+        with pytest.raises(FileExistsError):
+            count_words(spark, str(text), str(mistaken))
+    assert text.read_text() == "mine"
+
+
 def test_a_word_that_begins_with_a_byte_order_mark_survives_storage(spark, tmp_path):
     (tmp_path / "text.txt").write_text(" \N{BYTE ORDER MARK}word", encoding="utf-8")
     stored = count_words(spark, str(tmp_path / "text.txt"), str(tmp_path / "counts"))

@@ -6,7 +6,14 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.formatting import format_metric
 from tallyhouse.functions.reactions import engagement_score
 from tallyhouse.functions.text import holds_whole_word, stripped, tag_words, whitespace_tokens, word_pairs
-from tallyhouse.functions.times import epoch_count, epoch_to_timestamp, hour_bucket, start_of_hour, time_gap, time_literal
+from tallyhouse.functions.times import (
+    epoch_count,
+    epoch_to_timestamp,
+    hour_bucket,
+    start_of_hour,
+    time_gap,
+    time_literal,
+)
 from tests.builders import at
 
 
@@ -26,8 +33,8 @@ def test_a_zoned_moment_is_cut_to_its_utc_hour():
 
 
 def test_epochs_convert_both_ways_and_absurd_ones_give_null(evaluate):
-    seconds = F.lit(1710037800)
-    converted = evaluate(epoch_to_timestamp(seconds), epoch_count(epoch_to_timestamp(seconds)), epoch_to_timestamp(F.lit(2**62)))
+    moment = epoch_to_timestamp(F.lit(1710037800))
+    converted = evaluate(moment, epoch_count(moment), epoch_to_timestamp(F.lit(2**62)))
     assert converted == [at("02:30"), 1710037800, None]
 
 
@@ -64,12 +71,9 @@ def test_only_five_characters_separate_tokens(evaluate):
 
 def test_tag_words_and_their_pairs(evaluate):
     words = tag_words(F.lit("Les MISÉRABLES: a 3d_film"))
-    assert evaluate(words, word_pairs(words), word_pairs(tag_words(F.lit("one"))), word_pairs(tag_words(F.lit("")))) == [
-        ["les", "misérables", "3d_film"],
-        ["les misérables", "misérables 3d_film"],
-        [],
-        [],
-    ]
+    assert evaluate(words) == [["les", "misérables", "3d_film"]]
+    assert evaluate(word_pairs(words)) == [["les misérables", "misérables 3d_film"]]
+    assert evaluate(word_pairs(tag_words(F.lit("one"))), word_pairs(tag_words(F.lit("")))) == [[], []]
 
 
 def test_stripping_knows_unicode_white_space(evaluate):

@@ -22,14 +22,14 @@ GOOD = payload("like", "bob", "p1", "2024-03-10T02:30:00Z")
 TIME_SHAPE = re.compile(r"\d{4}-\d\d-\d\d([T ]\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d:[0-5]\d)?)?", re.ASCII)
 
 
-def judge(spark, values):
+def verdicts(spark, values):
     """(reason, type, user, post, time) of each payload, in order."""
     parsed = parse_events(messages(spark, [message(offset, value, ARRIVED) for offset, value in enumerate(values)]))
     ordered = sorted(parsed.collect(), key=lambda row: row.msg_offset)
     return [(row.reason, row.event_type, row.user_id, row.post_id, row.created_at) for row in ordered]
 
 
-def judge_in_python(value):
+def verdict_in_python(value):
     """The same verdict from the standard library's parsers."""
 
     def refused(reason):
@@ -59,9 +59,9 @@ def judge_in_python(value):
         return refused("bad_time")
 
 
-def assert_judged_like_python(spark, values):
-    for value, verdict in zip(values, judge(spark, values), strict=True):
-        assert verdict == judge_in_python(value), value
+def assert_parsed_like_python(spark, values):
+    for value, verdict in zip(values, verdicts(spark, values), strict=True):
+        assert verdict == verdict_in_python(value), value
 
 
 def test_only_exactly_one_strict_object_is_json(spark):
@@ -84,20 +84,21 @@ def test_only_exactly_one_strict_object_is_json(spark):
         b'{"timestamp":"x\n,' + GOOD[1:],
         *[GOOD + tail for tail in tails],
     ]
-    assert [verdict[0] for verdict in judge(spark, broken)] == ["bad_json"] * len(broken)
-    assert judge(spark, [b" \r\n\t" + GOOD + b"\n "]) == [(None, "like", "bob", "p1", at("02:30"))]
+    assert [verdict[0] for verdict in verdicts(spark, broken)] == ["bad_json"] * len(broken)
+    assert verdicts(spark, [b" \r\n\t" + GOOD + b"\n "]) == [(None, "like", "bob", "p1", at("02:30"))]
 
 
 def test_ids_are_strings_or_integers(spark):
     accepted = ["", " padded ", "1.5", "true", '{"id":7}', 'a"b', "a\\", '\\"', "\N{CLAPPER BOARD}" * 21, 7, -(10**19)]
-    assert [row[2] for row in judge(spark, [payload("like", user, "p") for user in accepted])] == list(map(str, accepted))
+    found = verdicts(spark, [payload("like", user, "p") for user in accepted])
+    assert [row[2] for row in found] == list(map(str, accepted))
     wrong = [None, 1.0, 1e30, True, {"id": 7}, ["bob"]]
-    assert {row[0] for row in judge(spark, [payload("like", user, "p") for user in wrong])} == {"bad_field"}
+    assert {row[0] for row in verdicts(spark, [payload("like", user, "p") for user in wrong])} == {"bad_field"}
 
 
 def test_the_first_failing_check_gives_the_reason(spark):
-    values = [payload("like", None, "p" * 22, "bad"), payload("like", 10**50, "p", "bad"), payload("x", "u", "p", "bad")]
-    assert [row[0] for row in judge(spark, values)] == ["bad_field", "long_id", "bad_time"]
+    values = [payload("x", None, "p" * 22, "bad"), payload("x", 10**50, "p", "bad"), payload("x", "u", "p", "bad")]
+    assert [row[0] for row in verdicts(spark, values)] == ["bad_field", "long_id", "bad_time"]
 
 
 def test_times_are_read_strictly_and_moved_to_utc(spark):
@@ -110,31 +111,34 @@ def test_times_are_read_strictly_and_moved_to_utc(spark):
         "2024-03-11T02:29+23:59": at("02:30"),
         "": ARRIVED,
     }
-    assert [row[4] for row in judge(spark, [payload("like", "u", "p", text) for text in expected])] == [*expected.values()]
+    found = verdicts(spark, [payload("like", "u", "p", text) for text in expected])
+    assert [row[4] for row in found] == list(expected.values())
     wrong = ["2024", "2024-3-1", "2023-02-29", "2024-03-10Z", "2024-03-10T24:00", "2024-03-10T10:00:60", " 2024-03-10"]
-    wrong += ["2024-03-10\n", "2024-03-10T10", "2024-03-10T10:00+24:00", "0000-01-01", "9999-12-31T23:00-05:00", 0, False]
-    assert {row[0] for row in judge(spark, [payload("like", "u", "p", text) for text in wrong])} == {"bad_time"}
+    wrong += ["2024-03-10\n", "2024-03-10T10", "2024-03-10T10:00+24:00"]
+    wrong += ["0000-01-01", "9999-12-31T23:00-05:00", 0, False]
+    assert {row[0] for row in verdicts(spark, [payload("like", "u", "p", text) for text in wrong])} == {"bad_time"}
 
 
-def test_randomly_damaged_payloads_are_judged_like_python_judges_them(spark):
+def test_randomly_damaged_payloads_are_parsed_as_python_parses_them(spark):
     chance = random.Random(7)
     originals = [
         GOOD,
         b'{"via":{"user_id":"relay","n":[1,2.5e3,null]},"event_type":"repost","user_id":12,"post_id":"a\\"\\\\b"}',
-        b'{"user_id":"first","event_type":"new_post","post_id":"","user_id":"last","timestamp":"2024-02-29 10:15-08:00"}',
+        b'{"user_id":"a","event_type":"new_post","post_id":"","user_id":"z","timestamp":"2024-02-29 10:15-08:00"}',
     ]
     damaged = []
     for _ in range(20_000):
         value = bytearray(chance.choice(originals))
         for _ in range(chance.randint(1, 3)):
             place = chance.randrange(len(value) + 1)
-            value[place : place + chance.randint(0, 1)] = chance.choices(b'"\\{}[],: \n019-+.eTZ', k=chance.randint(0, 2))
+            noise = chance.choices(b'"\\{}[],: \n019-+.eTZ', k=chance.randint(0, 2))
+            value[place : place + chance.randint(0, 1)] = noise
         damaged.append(bytes(value))
-    assert_judged_like_python(spark, originals + damaged)
+    assert_parsed_like_python(spark, originals + damaged)
 
 
 _SCALARS = st.none() | st.booleans() | st.integers() | st.floats() | st.text(max_size=24)
-_VALUES = st.recursive(_SCALARS, lambda inner: st.lists(inner, max_size=2) | st.dictionaries(st.text(), inner, max_size=2))
+_VALUES = st.recursive(_SCALARS, lambda inner: st.lists(inner) | st.dictionaries(st.text(), inner), max_leaves=3)
 _DOCUMENTS = st.fixed_dictionaries(
     {name: st.text(max_size=22) | _VALUES for name in ("event_type", "user_id", "post_id")},
     optional={"timestamp": st.datetimes().map(datetime.isoformat) | _VALUES, "last": _VALUES, "error": _VALUES},
@@ -143,25 +147,27 @@ _DOCUMENTS = st.fixed_dictionaries(
 
 @settings(max_examples=10, deadline=None, database=None, derandomize=True)
 @given(documents=st.lists(_DOCUMENTS, min_size=10, max_size=20), escaped=st.booleans())
-def test_arbitrary_objects_are_judged_like_python_judges_them(spark, documents, escaped):
-    assert_judged_like_python(spark, [json.dumps(document, ensure_ascii=escaped).encode() for document in documents])
+def test_arbitrary_objects_are_parsed_as_python_parses_them(spark, documents, escaped):
+    assert_parsed_like_python(spark, [json.dumps(document, ensure_ascii=escaped).encode() for document in documents])
 
 
-def test_peek_decodes_without_judging(spark):
+def test_peek_decodes_without_validating(spark):
     rows = [message(9, b"\xff"), message(3, b"", partition=1), message(5, b"{bad"), message(4, None, partition=1)]
-    assert topic_peek(messages(spark, rows), 3).collect() == [(0, 5, None, "{bad"), (0, 9, None, None), (1, 3, None, "")]
+    first = topic_peek(messages(spark, rows), 3)
+    assert first.collect() == [(0, 5, None, "{bad"), (0, 9, None, None), (1, 3, None, "")]
 
 
 @pytest.mark.parametrize("offsets_per_stretch", [1, 3, 1000])
 def test_disorder_is_measured_across_stretches(spark, offsets_per_stretch):
     clocks = {0: "10:00", 1: "10:05", 4: "bad", 7: "10:01", 8: "10:05", 9: "10:04"}
     rows = [message(offset, payload("like", "u", "p", f"2024-03-10T{clock}")) for offset, clock in clocks.items()]
-    health = partition_health(parse_events(messages(spark, [*rows, message(5, None, partition=1)])), offsets_per_stretch)
+    rows.append(message(5, None, partition=1))
+    health = partition_health(parse_events(messages(spark, rows)), offsets_per_stretch)
     assert_same_rows(health, [(0, 6, 0, 9, 4, 1, 2, 240_000_000), (1, 1, 5, 5, 0, 1, 0, 0)])
 
 
 def test_any_table_can_be_checked_against_its_rules(spark):
-    rows = [(1, "like", "a", "p", at("10:00")), (1, "much too long", "b", None, at("10:00")), (2, "like", "c", "p", None)]
+    rows = [(1, "like", "a", "p", ARRIVED), (1, "much too long", "b", None, ARRIVED), (2, "like", "c", "p", None)]
     found = check_constraints(small_table(spark, RAW_EVENTS, rows), EVENT_RULES, ["user_id"]).drop("table_name")
     expected = [
         ("a", "event_id", "primary_key"),

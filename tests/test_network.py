@@ -33,7 +33,8 @@ def test_components_of_long_chains_stars_and_cycles(spark):
     nodes = chance.sample(range(10_000), 260)
     chain, star, cycle, pair = nodes[:200], nodes[200:250], nodes[250:258], nodes[258:]
     links = [*zip(chain, chain[1:]), *[(max(star), node) for node in star], *zip(cycle, cycle[1:] + cycle[:1]), pair]
-    edges = small_table(spark, columns(high=LONG, low=LONG), [(max(ends), min(ends)) for ends in links if ends[0] != ends[1]])
+    ordered = [(max(ends), min(ends)) for ends in links if ends[0] != ends[1]]
+    edges = small_table(spark, columns(high=LONG, low=LONG), ordered)
     expected = [(node, min(group)) for group in (chain, star, cycle, pair) for node in group]
     assert_same_rows(connected_components(edges), expected)
 

@@ -3,6 +3,7 @@
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from importlib import import_module
+from operator import itemgetter
 
 import pytest
 from pyspark.sql import SparkSession
@@ -35,11 +36,11 @@ def _check(spark: SparkSession, name: str, data_dir: str) -> None:
 @pytest.fixture(scope="module")
 def checks(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[dict[tuple[str, str], Future]]:
     """The selected cases, run a few at a time, as each leaves most cores idle."""
-    selected = [item.callspec.params for item in request.session.items if getattr(item, "module", None) is request.module]
+    cases = [item.callspec.params for item in request.session.items if item.path == request.path]
     pool = ThreadPoolExecutor(6)
     yield {
-        (case["snapshot"], case["name"]): pool.submit(_check, spark, case["name"], request.getfixturevalue(case["snapshot"]))
-        for case in selected
+        (snapshot, name): pool.submit(_check, spark, name, request.getfixturevalue(snapshot))
+        for snapshot, name in map(itemgetter("snapshot", "name"), cases)
     }
     pool.shutdown(cancel_futures=True)
 

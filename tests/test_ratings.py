@@ -3,9 +3,10 @@ import random
 import numpy as np
 import pytest
 
+from tallyhouse.operators.delays import mean_tag_delay, tag_delay_percentiles
 from tallyhouse.operators.ratings import limit_tags, mean_of_user_means, rating_counts
 from tallyhouse.operators.similarity import movie_word_counts, similar_movies
-from tallyhouse.operators.tag_pairs import counted_labelled_tags, mean_tag_delay, tag_delay_percentiles
+from tallyhouse.operators.tag_pairs import counted_labelled_tags
 from tallyhouse.plans import ratings as queries
 from tallyhouse.plans.ratings_sql import JOIN_RATINGS_TAGS, SIMILAR_MOVIES_BY_TAGS
 from tests.builders import ratings, stop_words, tags

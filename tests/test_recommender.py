@@ -1,16 +1,18 @@
 import random
+from itertools import product
 
 import numpy as np
 import pytest
 
 from tallyhouse.models.biases import user_movie_biases
 from tallyhouse.models.recommender import Recommender
+from tallyhouse.plans.models import recommender_holdout_rmse
 from tallyhouse.plans.models_sql import USER_MOVIE_BIASES
 from tallyhouse.schemas import MOVIES
 from tallyhouse.sources.snapshot import read_table
 from tallyhouse.sources.tables import small_table
 from tests.builders import ratings
-from tests.comparison import assert_matches_sql, assert_same_rows
+from tests.comparison import assert_matches_sql, assert_same_rows, sql_rows
 from tests.exact_model import root_mean_square
 
 USERS = [2**40 + number for number in range(60)]
@@ -38,17 +40,17 @@ def model(spark, history):
 
 def test_planted_tastes_predict_held_out_ratings(spark, history, model):
     seen = {row[:2] for row in history}
-    unseen = [(user, movie, planted_rating(user, movie), 0) for user in USERS for movie in LISTED if (user, movie) not in seen]
+    unseen = [(*pair, planted_rating(*pair), 0) for pair in product(USERS, LISTED) if pair not in seen]
     predicted = model.predict(ratings(spark, unseen)).collect()
     assert root_mean_square([row.predicted_rating - row.rating for row in predicted]) < 0.6
 
 
 def test_held_out_ratings_of_a_snapshot_beat_the_mean(spark, medium_snapshot):
-    rated = read_table(spark, medium_snapshot, "movie_ratings").dropna()
-    held_out = "pmod(xxhash64(user_id, movie_id), 10) = 0"
-    predicted = Recommender.fit(rated.where(f"NOT {held_out}")).predict(rated.where(held_out)).dropna().collect()
-    actual = np.array([row.rating for row in predicted])
-    assert root_mean_square(actual - [row.predicted_rating for row in predicted]) < 0.95 * actual.std()
+    report = recommender_holdout_rmse(spark, medium_snapshot).first()
+    ((rows, deviation),) = sql_rows("SELECT count(rating), stddev(rating) FROM movie_ratings", medium_snapshot)
+    assert report.test_rows == pytest.approx(rows / 10, rel=0.1)
+    assert report.baseline_rmse == pytest.approx(deviation, rel=0.1)
+    assert report.rmse < 0.95 * report.baseline_rmse
 
 
 @pytest.mark.parametrize("blocks", [{}, {"users_per_block": 25, "movies_per_block": 10}])
@@ -65,7 +67,8 @@ def test_recommendations_are_the_best_unrated_listed_movies(spark, history, mode
             if (user.user_id, movie.movie_id) not in seen
         }
         best = sorted(scores, key=lambda movie: (-scores[movie], movie))[:5]
-        expected += [(user.user_id, place, movie, f"Movie {movie}", scores[movie]) for place, movie in enumerate(best, 1)]
+        for place, movie in enumerate(best, 1):
+            expected.append((user.user_id, place, movie, f"Movie {movie}", scores[movie]))
     assert_same_rows([row for row in found if row.user_id != NEWCOMER], expected)
     assert {row.movie_id for row in found if row.user_id == COMPLETIST} == {0, 1}
     assert len({row.movie_id for row in found if row.user_id == NEWCOMER} - {5}) == 5

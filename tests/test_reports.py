@@ -5,14 +5,15 @@ import pytest
 from tallyhouse.jobs import reports
 from tallyhouse.models.features import HOLDOUT, IN_SAMPLE
 from tallyhouse.plans import ratings, ratings_sql
+from tallyhouse.sources.csv_files import RATINGS_CSV, TAGS_CSV
 from tests.comparison import sql_rows
 from tests.exact_model import ExactModel
 
 
 @pytest.fixture
 def delivery(tmp_path):
-    (tmp_path / "ratings.csv").write_text("userId,movieId,rating,timestamp\n1,10,4.0,1000\n1,20,4.0,2000\n2,10,1.0,4000\n")
-    (tmp_path / "tags.csv").write_text('userId,movieId,tag,timestamp\n1,10,"?, !",1100\n2,10,!,3899\n3,10,unrated,1\n')
+    (tmp_path / "ratings.csv").write_text(f"{RATINGS_CSV.header}\n1,10,4.0,1000\n1,20,4.0,2000\n2,10,1.0,4000\n")
+    (tmp_path / "tags.csv").write_text(f'{TAGS_CSV.header}\n1,10,"?, !",1100\n2,10,!,3899\n3,10,unrated,1\n')
     return tmp_path
 
 

@@ -7,7 +7,7 @@ from tallyhouse.session import default_settings, materialize, run_together, shar
 from tallyhouse.sources.files import scratch_folder
 from tallyhouse.sources.jdbc import embedded_database
 
-CLUSTER_WITHOUT_FOLDER = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+BARE_CLUSTER = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
 
 
 def test_intermediate_tables_go_to_the_shared_folder(spark):
@@ -17,8 +17,8 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
 
 def test_a_cluster_gets_no_machine_local_folder_or_database():
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(CLUSTER_WITHOUT_FOLDER)
-    with pytest.raises(RuntimeError, match="embedded"), embedded_database(CLUSTER_WITHOUT_FOLDER):
+        shared_folder(BARE_CLUSTER)
+    with pytest.raises(RuntimeError, match="embedded"), embedded_database(BARE_CLUSTER):
         pass
 
 

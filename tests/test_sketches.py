@@ -3,7 +3,7 @@
 import pytest
 
 from tallyhouse.operators.sketches import approx_frequent_words, approx_unique_counts
-from tallyhouse.plans import engagement, ratings, words
+from tallyhouse.plans import ratings, warehouse, words
 from tallyhouse.plans.engagement_sql import ENGAGEMENT_ROLLUP
 from tallyhouse.plans.words_sql import WORD_COUNT
 from tests.comparison import sql_rows
@@ -44,7 +44,7 @@ def test_unique_counts_far_beyond_the_sketch_size(spark):
 
 def test_active_users(spark, snapshot):
     exact = sql_rows(f"SELECT grain, period_start, likes + reposts, users FROM ({ENGAGEMENT_ROLLUP})", snapshot)
-    found = engagement.approx_active_users(spark, snapshot).collect()
+    found = warehouse.approx_active_users(spark, snapshot).collect()
     assert len(found) == len(exact)
     assert {row[:2]: row[2:] for row in found} == {row[:2]: (row[2], close_to(row[3])) for row in exact}
 

@@ -115,7 +115,8 @@ def test_a_late_reaction_joins_two_sessions_across_midnight(spark, inbox, folder
 
 def test_an_hour_closes_exactly_one_hour_after_its_end(spark, inbox, folder):
     job, like = ClosedHours(spark, str(folder)), payload("like", "bob", "p", at("10:30"))
-    deliver(job, inbox, [message(0, like, at("11:59:59.999999")), message(1, like, at("12:00")), message(2, like, at("01:00"))])
+    arrivals = [at("11:59:59.999999"), at("12:00"), at("01:00")]
+    deliver(job, inbox, [message(offset, like, arrived) for offset, arrived in enumerate(arrivals)])
     assert job.result().collect() == [(at("10:00"), "p", 2, 0, 1)]
     assert job.late_reactions.read().select("msg_offset").collect() == [(1,)]
 

@@ -11,7 +11,12 @@ from tallyhouse.streaming.changelog import ChangeLog
 from tests.builders import at
 from tests.comparison import assert_same_rows
 
-STORED = [(at("10:00"), "p1", 1, 0), (at("10:00"), "p2", 2, 0), (at("11:00"), "p1", 3, 0), (at("10:00", 11), "p1", 4, 0)]
+STORED = [
+    (at("10:00"), "p1", 1, 0),
+    (at("10:00"), "p2", 2, 0),
+    (at("11:00"), "p1", 3, 0),
+    (at("10:00", day=11), "p1", 4, 0),
+]
 
 
 def files_under(folder):

@@ -95,7 +95,9 @@ def test_clipped_predictions_stay_on_the_scale(spark):
     assert {row.prediction for row in predict_clipped(None, rows).collect()} == {2.5}
 
 
-@pytest.mark.parametrize(("words", "blanks", "status"), [(99, 0, "too_few_rows"), (49, 51, "too_few_tags"), (50, 50, "ok")])
+@pytest.mark.parametrize(
+    ("words", "blanks", "status"), [(99, 0, "too_few_rows"), (49, 51, "too_few_tags"), (50, 50, "ok")]
+)
 def test_the_guard_needs_enough_rows_and_tags(spark, words, blanks, status):
     rows = labelled(spark, [("fine", 3.0)] * words + [("\t", 3.0)] * blanks + [("", 3.0)] * 9)
     assert training_guard(rows).collect() == [(words + blanks, words, status)]
@@ -159,7 +161,7 @@ def test_gradient_passes_approach_the_minimum_and_stop(spark, medium_snapshot, e
 
 
 def test_gradient_passes_over_shards_cope_with_a_dominant_tag(spark):
-    rows = [(f"word{number % 40} good" if number % 3 else f"word{number % 40}", 2.0 + number % 3) for number in range(400)]
+    rows = [(f"w{number % 40} good" if number % 3 else f"w{number % 40}", 2.0 + number % 3) for number in range(400)]
     rows += [("good again", 5.0)] * 800
     examples, best = tag_examples(labelled(spark, rows)), ExactModel(rows)
     model, history = train_by_epochs(examples, TfIdf.fit(examples, IN_SAMPLE), max_epochs=8, examples_per_shard=30)
