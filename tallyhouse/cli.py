@@ -17,6 +17,7 @@ from tallyhouse.operators.tag_pairs import counted_labelled_tags
 from tallyhouse.plans.catalog import all_queries
 from tallyhouse.session import build_session, cached
 from tallyhouse.sources.csv_files import RATINGS_CSV, TAGS_CSV
+from tallyhouse.sources.files import discard_intermediate_results
 from tallyhouse.sources.jdbc import URL_VARIABLE, Database
 from tallyhouse.sources.text_files import text_scan, text_stream
 from tallyhouse.sources.topic import read_topic, topic_stream
@@ -225,7 +226,17 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command, in the active session if there is one."""
+def run_command(spark: SparkSession, argv: Sequence[str]) -> None:
+    """Run one command in an existing session."""
     args = _parser().parse_args(argv)
-    args.action(SparkSession.getActiveSession() or build_session(f"tallyhouse {args.command}"), args)
+    args.action(spark, args)
+
+
+def main() -> None:
+    """Run the process's command line in a session of its own, and leave no intermediate results behind."""
+    args = _parser().parse_args()
+    with build_session(f"tallyhouse {args.command}") as spark:
+        try:
+            args.action(spark, args)
+        finally:
+            discard_intermediate_results(spark)

@@ -9,12 +9,11 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import stack
 from tallyhouse.operators.ratings import has_null, latest_ratings
 from tallyhouse.operators.tag_pairs import PAIR_KEY
-from tallyhouse.schemas import INT, MOVIE_RATINGS, TEXT, columns
+from tallyhouse.schemas import MOVIE_RATINGS, TEXT, columns
 from tallyhouse.session import cached, materialize, run_together
+from tallyhouse.sources.changelog import ChangeLog
 from tallyhouse.sources.csv_files import RATINGS_CSV, TAGS_CSV, CsvLayout, csv_scan
-from tallyhouse.sources.tables import AppendTable, overwrite_partitions, overwrite_table, read_or_empty
-
-_RATING_BUCKETS = 16
+from tallyhouse.sources.tables import AppendTable, overwrite_table, read_or_empty
 
 
 @dataclass(frozen=True)
@@ -60,20 +59,17 @@ class RatingStore:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self._path = f"{folder}/ratings"
+        self._ratings = ChangeLog(spark, f"{folder}/ratings", columns(MOVIE_RATINGS, origin=TEXT), PAIR_KEY)
         self.set_aside = AppendTable(spark, f"{folder}/set_aside", columns(MOVIE_RATINGS, bad_line=TEXT))
 
-    def _buckets(self) -> DataFrame:
-        return read_or_empty(self.spark, self._path, columns(MOVIE_RATINGS, origin=TEXT, bucket=INT))
-
     def read(self) -> DataFrame:
         """One row per user and movie, with the ``origin`` of the rating."""
-        return self._buckets().drop("bucket")
+        return self._ratings.read()
 
     def merge(self, records: DataFrame, load: str, origin: str = "delivered") -> None:
-        """Upsert ratings, or parsed CSV records, by the rule of ``latest_ratings``. Doing so again changes nothing.
+        """Upsert ratings, or parsed CSV records, by the rule of ``latest_ratings``. Repeating it changes nothing.
 
-        Only buckets of users who are in ``records`` are rewritten, and only rows with their keys are regrouped.
+        Only the stored rows with their keys are regrouped, and only the winners among those are written.
         """
         records = records.to(self.set_aside.schema)
         incomplete = has_null(records.drop("bad_line"))
@@ -82,12 +78,8 @@ class RatingStore:
             lambda: materialize(latest_ratings(records.where(~incomplete).withColumn("origin", F.lit(origin)))),
             lambda: self.set_aside.append(records.where(incomplete), load),
         )
-        bucket = F.pmod(F.xxhash64("user_id"), F.lit(_RATING_BUCKETS)).cast("int")
-        touched = [number for (number,) in incoming.select(bucket).distinct().collect()]
-        stored = self._buckets().where(F.col("bucket").isin(touched)).drop("bucket")
-        contested = latest_ratings(stored.join(incoming, PAIR_KEY, "left_semi").unionByName(incoming))
-        merged = stored.join(incoming, PAIR_KEY, "left_anti").unionByName(contested)
-        overwrite_partitions(merged.withColumn("bucket", bucket), self._path, "bucket")
+        rivals = self.read().join(incoming, PAIR_KEY, "left_semi")
+        self._ratings.upsert(latest_ratings(rivals.unionByName(incoming)), load)
 
 
 def merge_rating_delivery(store: RatingStore, delivery: str, load: str) -> None:

@@ -137,7 +137,7 @@ def approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
 def _post_stats_through(db: Database, events: DataFrame) -> DataFrame:
     with (
         db.temporary_table("raw_events", database.EVENT_TABLE) as event_table,
-        db.temporary_table("f_hourly_post_stats", database.FACT_TABLE) as fact_table,
+        db.temporary_table("f_hourly_post_stats", database.fact_table_definition(db)) as fact_table,
     ):
         database.export_events(db, events, event_table)
         database.refresh_post_stats(db, event_table, fact_table)

@@ -17,10 +17,14 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.ui.enabled": "false",
+    # One batch of the ingest uses more generated classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column expression takes longer than building the plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_RUN_NAME = f"tallyhouse-{uuid.uuid4().hex}"
+
 
 def build_session(
     app_name: str = "tallyhouse", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -46,9 +50,14 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def run_folder(spark: SparkSession) -> str:
+    """The folder under the shared one that holds all intermediate results of this process, and nothing else."""
+    return f"{shared_folder(spark)}/{_RUN_NAME}"
+
+
 def work_folder(spark: SparkSession, purpose: str) -> str:
-    """A path under the shared folder that nothing has used before."""
-    return f"{shared_folder(spark)}/tallyhouse-{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
+    """A path under the run's folder that nothing has used before."""
+    return f"{run_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:

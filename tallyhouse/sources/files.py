@@ -7,6 +7,8 @@ from contextlib import contextmanager
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+from tallyhouse.session import run_folder
+
 
 def _hadoop_class(spark: SparkSession, name: str) -> JavaObject:
     return getattr(spark._jvm, f"org.apache.hadoop.fs.{name}")
@@ -80,3 +82,9 @@ def scratch_folder(spark: SparkSession, parent: str, prefix: str = "_draft") ->
         yield path
     finally:
         system.delete(location, True)
+
+
+def discard_intermediate_results(spark: SparkSession) -> None:
+    """Remove the run folder that this process made. DataFrames that were built on it can no longer be read."""
+    system, location = _locate(spark, run_folder(spark))
+    system.delete(location, True)

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse import schemas
-from tallyhouse.session import run_together, shared_folder
+from tallyhouse.session import run_folder, run_together
 from tallyhouse.sources.files import scratch_folder, size_in_bytes
 from tallyhouse.sources.text_files import write_lines
 
@@ -63,7 +63,7 @@ def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame
 @contextmanager
 def restored_files(spark: SparkSession, data_dir: str, *names: str) -> Iterator[str]:
     """A temporary shared folder in which tables of archived lines are text files again, named as in ``FILES``."""
-    with scratch_folder(spark, shared_folder(spark), "restored") as folder:
+    with scratch_folder(spark, run_folder(spark), "restored") as folder:
         tables = {f"{folder}/{FILES[name]}": read_for_parsing(spark, data_dir, name) for name in names}
         run_together(spark, *[partial(write_lines, lines, path) for path, lines in tables.items()])
         yield folder

@@ -34,14 +34,6 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType, partitions
     return spark.read.schema(schema).option("basePath", path).parquet(wanted)
 
 
-def overwrite_partitions(rows: DataFrame, path: str, column: str) -> None:
-    """Replace the partitions for which there are rows and keep the others.
-
-    They are swapped after every task has succeeded, so ``rows`` may be computed from the table itself.
-    """
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)
-
-
 def overwrite_table(rows: DataFrame, path: str, column: str) -> None:
     """Replace a partitioned table completely, whichever overwrite mode the session prefers."""
     files.require_only(rows.sparkSession, path, f"{column}=*")
@@ -118,10 +110,14 @@ class AppendTable:
         """The rows of one load."""
         return self._read(f"load=*_{load}").select(*self.schema.names)
 
-    def read_latest_loads(self, count: int = 1) -> DataFrame:
-        """The rows that were appended last, with a column ``load`` that sorts in the order of loading."""
-        numbers = [f"{number:010d}" for number in range(self.load_count())[-count:]]
-        return self._read(f"load={_any_of(numbers)}_*").select(*self.schema.names, "load")
+    def read_numbered_loads(self, numbers: Iterable[int]) -> DataFrame:
+        """The rows of some loads, counted from 0, with a column ``load`` that sorts in the order of loading."""
+        prefixes = _any_of(f"{number:010d}" for number in numbers)
+        return self._read(f"load={prefixes}_*").select(*self.schema.names, "load")
+
+    def read_latest_load(self) -> DataFrame:
+        """The rows that were appended last."""
+        return self.read_numbered_loads([self.load_count() - 1]).drop("load")
 
     def _read(self, partitions: str | None) -> DataFrame:
         levels = {"load": TEXT, "day": DATE} if self.time_column else {"load": TEXT}
@@ -163,8 +159,12 @@ class DayTable:
         overwrite_table(self._laid_out(rows), self.path, "day")
 
     def replace_days(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole of each day on which they lie."""
-        overwrite_partitions(self._laid_out(rows), self.path, "day")
+        """Make ``rows`` the whole of each day on which they lie.
+
+        The days are swapped after every task has succeeded, so ``rows`` may be computed from the table itself.
+        """
+        writer = self._laid_out(rows).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("day").parquet(self.path)
 
     def replace_hours(self, rows: DataFrame, hours: Collection[datetime]) -> None:
         """Upsert whole hours: afterwards they hold exactly ``rows``, and all other hours are as before."""

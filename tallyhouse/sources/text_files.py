@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.session import shared_folder
+from tallyhouse.session import run_folder
 from tallyhouse.sources import files
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
@@ -42,7 +42,7 @@ def write_report(lines: DataFrame, path: str) -> None:
     An earlier report stays until the new one is completely computed.
     """
     spark = lines.sparkSession
-    with files.scratch_folder(spark, shared_folder(spark)) as draft:
+    with files.scratch_folder(spark, run_folder(spark)) as draft:
         write_lines(lines.repartition(1).sortWithinPartitions("position"), draft)
         (part,) = files.matching_names(spark, f"{draft}/part-*")
         files.copy_file(spark, f"{draft}/{part}", path)

@@ -8,9 +8,9 @@ from tallyhouse.operators.ratings import rating_summary
 from tallyhouse.operators.words import word_count
 from tallyhouse.schemas import DOUBLE, LONG, MOVIE_TAGS, TEXT, WORD_COUNTS, columns
 from tallyhouse.session import cached
+from tallyhouse.sources.changelog import ChangeLog
 from tallyhouse.sources.csv_files import RATINGS_CSV, TAGS_CSV, damaged_lines, good_records, parse_csv
 from tallyhouse.sources.tables import AppendTable
-from tallyhouse.streaming.changelog import ChangeLog
 from tallyhouse.streaming.job import StreamJob
 
 _DAMAGED = columns(bad_line=TEXT)
@@ -25,7 +25,7 @@ class RunningWordCount(StreamJob):
         self.counts = ChangeLog(spark, f"{folder}/counts", WORD_COUNTS, ["word"])
 
     def start(self, source: DataFrame) -> list[StreamingQuery]:
-        return [self._for_each_batch("counts", word_count(source), self.counts.publish, "update")]
+        return [self._publish_changes("counts", word_count(source), self.counts)]
 
     def result(self) -> DataFrame:
         return self.counts.read()
@@ -43,7 +43,7 @@ class RunningUserRatings(StreamJob):
         records = parse_csv(source, RATINGS_CSV)
         summaries = good_records(records).groupBy("user_id").agg(*rating_summary())
         return [
-            self._for_each_batch("users", summaries, self.users.publish, "update"),
+            self._publish_changes("users", summaries, self.users),
             self._for_each_batch("damaged", damaged_lines(records), self.damaged.append),
         ]
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.session import default_settings, shuffle_width
+from tallyhouse.sources.changelog import ChangeLog
 
 # State that no watermark trims belongs on disk, not on the heap, and is checkpointed by its changes.
 _STATE_SETTINGS = {
@@ -71,6 +72,18 @@ class StreamJob(ABC):
         with default_settings(self.spark, settings):
             return writer.start()
 
+    def _publish_changes(self, name: str, aggregate: DataFrame, log: ChangeLog) -> StreamingQuery:
+        """Start a query that keeps a streaming aggregate in Spark's state and upserts what each batch changes."""
+
+        def upsert(changed: DataFrame, load: str) -> None:
+            if log.has_load(load):
+                # Spark advances its state only as a batch is computed, so even one that is already stored must be.
+                changed.write.format("noop").mode("overwrite").save()
+            else:
+                log.upsert(changed, load)
+
+        return self._for_each_batch(name, aggregate, upsert, "update")
+
 
 def _last_batch(query: StreamingQuery) -> int | None:
     progress = query.lastProgress

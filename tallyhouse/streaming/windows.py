@@ -10,16 +10,16 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.functions.columns import totals
 from tallyhouse.functions.reactions import engagement_score, reaction_counts
-from tallyhouse.functions.times import HOUR, MICROSECOND, epoch_count, epoch_to_timestamp
-from tallyhouse.operators.hourly import hour_start, hourly_actions_given
+from tallyhouse.functions.times import HOUR, MICROSECOND, epoch_count, epoch_to_timestamp, hour_bucket
+from tallyhouse.operators.hourly import distinct_hours, hour_start, hourly_actions_given
 from tallyhouse.operators.leaderboards import BOARD_SIZE, most_liked_posts
 from tallyhouse.operators.messages import parse_events, route_reactions
 from tallyhouse.operators.ranking import top_per_group
 from tallyhouse.operators.trends import SESSION_GAP, merge_sessions, session_fragments
 from tallyhouse.schemas import HOURLY_POST_STATS, INT, LONG, REACTIONS, TEXT, TIME, columns
 from tallyhouse.session import cached, run_together
+from tallyhouse.sources.changelog import ChangeLog
 from tallyhouse.sources.tables import AppendTable, DayTable
-from tallyhouse.streaming.changelog import ChangeLog
 from tallyhouse.streaming.job import StreamJob
 
 
@@ -47,17 +47,17 @@ class PostWindows(StreamJob):
             .withColumn("hour_start", epoch_to_timestamp(F.unix_micros("window.start"), MICROSECOND))
             .drop("window")
         )
-        return [self._for_each_batch("counts", counts, self.counts.publish, "update")]
+        return [self._publish_changes("counts", counts, self.counts)]
 
     def result(self) -> DataFrame:
         return self.counts.read()
 
 
-class _DailyRollup(StreamJob):
+class _StoredRollup(StreamJob):
     """A job whose state rests in tables by day, so that memory does not grow with history.
 
-    Each batch appends its own partial counts. The days that they touch are then published anew from all partial
-    counts of those days; no other day is read.
+    Each batch appends its own partial counts. The hours that they touch are then published anew from all partial
+    counts of those hours; no other day is read.
     """
 
     partial_schema: StructType
@@ -75,21 +75,29 @@ class _DailyRollup(StreamJob):
 
     @abstractmethod
     def _combine(self, partials: DataFrame) -> DataFrame:
-        """The published rows of whole days, from their partial counts."""
+        """The published rows of a span of time, from all of its partial counts."""
 
     def start(self, source: DataFrame) -> list[StreamingQuery]:
         return [self._for_each_batch("rollup", route_reactions(parse_events(source)), self._store_batch)]
 
     def _store_batch(self, reactions: DataFrame, load: str) -> None:
         self.partials.append(self._summarise(reactions), load)
-        if days := self.partials.days(load):
-            self.published.replace_days(self._combine(self.partials.read(days)))
+        self._publish(load)
+
+    def _publish(self, load: str) -> None:
+        touched = hour_bucket(self.published.time_column).alias("hour_start")
+        if hours := distinct_hours(self.partials.read_load(load).select(touched)):
+            self.published.replace_hours(self._combine(self.partials.read_hours(hours)), hours)
+
+    def republish(self) -> None:
+        """Rebuild the published table from all partial counts."""
+        self.published.replace_all(self._combine(self.partials.read()))
 
     def result(self) -> DataFrame:
         return self.published.read()
 
 
-class ClosedHours(_DailyRollup):
+class ClosedHours(_StoredRollup):
     """Hourly post counts that are final once ``grace`` has passed, with later reactions in ``late_reactions``.
 
     Each reaction is on time or late by its own broker time, so neither batching nor one dated in the future
@@ -128,7 +136,7 @@ class ClosedHours(_DailyRollup):
         return partials.groupBy(*self.published_key).agg(*totals("likes_count", "reposts_count", "late_reactions"))
 
 
-class LiveLeaderboard(_DailyRollup):
+class LiveLeaderboard(_StoredRollup):
     """Each hour's most engaged users. Everyone's counts are kept, so a user can return to the board."""
 
     partial_schema = columns(hour_start=TIME, user_id=TEXT, likes_given=LONG, reposts_made=LONG)
@@ -149,7 +157,7 @@ class LiveLeaderboard(_DailyRollup):
         return top_per_group(scored, ["hour_start"], [F.desc("engagement_score"), "user_id"], BOARD_SIZE)
 
 
-class TrendingPosts(_DailyRollup):
+class TrendingPosts(_StoredRollup):
     """The most liked posts of one-hour windows that start every quarter of an hour."""
 
     partial_schema = columns(window_start=TIME, post_id=TEXT, likes_count=LONG, reposts_count=LONG)
@@ -168,15 +176,18 @@ class TrendingPosts(_DailyRollup):
         return most_liked_posts(counts, "window_start")
 
 
-class UserSessions(_DailyRollup):
+class UserSessions(_StoredRollup):
     """Each user's visits: runs of reactions at most 30 minutes apart. A late reaction can join two of them.
 
-    Visits are stored cut at midnight, which keeps days independent, and are joined across it when read.
+    Visits are published by whole days and cut at midnight, which keeps days independent. Reading joins them again.
     """
 
     partial_schema = published_schema = columns(user_id=TEXT, first_at=TIME, last_at=TIME, likes=LONG, reposts=LONG)
     published_key = ("first_at", "user_id")
 
+    def _publish(self, load: str) -> None:
+        self.published.replace_days(self._combine(self.partials.read(self.partials.days(load))))
+
     def _summarise(self, reactions: DataFrame) -> DataFrame:
         return session_fragments(reactions)
 

@@ -1,6 +1,6 @@
 import pytest
 
-from tallyhouse.cli import main
+from tallyhouse.cli import run_command
 from tests.builders import at, message, messages, payload, posts
 
 
@@ -8,11 +8,11 @@ from tests.builders import at, message, messages, payload, posts
 def run(spark, tmp_path, capsys):
     """Run a command line in which ``@name`` is a path in the test's folder, and return what it printed."""
 
-    def run_command(line):
-        main([word.replace("@", f"{tmp_path}/") for word in line.split()])
+    def run_line(line):
+        run_command(spark, [word.replace("@", f"{tmp_path}/") for word in line.split()])
         return capsys.readouterr().out
 
-    return run_command
+    return run_line
 
 
 def test_from_the_topic_to_a_leaderboard(spark, tmp_path, run):

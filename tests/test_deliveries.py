@@ -55,6 +55,9 @@ def test_merging_a_delivery_twice_equals_merging_it_once(spark, tmp_path):
     kept = [(1, 2, 5.0, 10, "stored"), (2, 1, 3.0, 10, "stored")]
     assert_same_rows(store.read(), [*kept, (1, 1, 1.0, 10, "delivered"), (3, 1, 4.0, 1, "delivered")])
     assert_same_rows(store.set_aside.read(), [(3, 2, None, 1, None), (None, None, None, None, "broken")])
+    merged = store.read().collect()
+    merge_rating_delivery(store, str(tmp_path / "new.csv"), "march-under-another-name")
+    assert_same_rows(store.read(), merged)
 
 
 def test_lookups_find_whole_words(spark):

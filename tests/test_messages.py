@@ -96,6 +96,11 @@ def test_ids_are_strings_or_integers(spark):
     assert {row[0] for row in verdicts(spark, [payload("like", user, "p") for user in wrong])} == {"bad_field"}
 
 
+def test_of_repeated_keys_the_last_counts_and_case_matters(spark):
+    values = [GOOD[:-1] + extra for extra in (b',"user_id":"cy"}', b',"user_id":null}', b',"USER_ID":"cy"}')]
+    assert [(row[0], row[2]) for row in verdicts(spark, values)] == [(None, "cy"), ("bad_field", None), (None, "bob")]
+
+
 def test_the_first_failing_check_gives_the_reason(spark):
     values = [payload("x", None, "p" * 22, "bad"), payload("x", 10**50, "p", "bad"), payload("x", "u", "p", "bad")]
     assert [row[0] for row in verdicts(spark, values)] == ["bad_field", "long_id", "bad_time"]

@@ -10,6 +10,8 @@ from tallyhouse.jobs.facts import refresh_aggregates
 from tallyhouse.jobs.loading import import_tables
 from tallyhouse.operators.leaderboards import hourly_leaderboard
 from tallyhouse.plans import streams_sql
+from tallyhouse.schemas import WORD_COUNTS
+from tallyhouse.sources.changelog import ChangeLog
 from tallyhouse.sources.snapshot import read_table, read_tables
 from tallyhouse.sources.tables import AppendTable
 from tallyhouse.sources.text_files import text_stream
@@ -111,6 +113,8 @@ def test_a_late_reaction_joins_two_sessions_across_midnight(spark, inbox, folder
     assert job.result().count() == 2
     deliver(job, inbox, likes[2:])
     assert job.result().collect() == [("bob", times[0], times[1], 3, 0, 9)]
+    job.republish()
+    assert job.result().collect() == [("bob", times[0], times[1], 3, 0, 9)]
 
 
 def test_an_hour_closes_exactly_one_hour_after_its_end(spark, inbox, folder):
@@ -164,7 +168,8 @@ def test_an_orderly_stop_finishes_the_running_batch(spark, inbox, folder):
 
 def test_a_restart_counts_no_line_twice(spark, inbox, folder):
     job = RunningWordCount(spark, str(folder))
-    for number, text in enumerate(["to be or not to be", "", "be brief"]):
+    job.counts = ChangeLog(spark, str(folder / "counts"), WORD_COUNTS, ["word"], loads_per_copy=2)
+    for number, text in enumerate(["to be", "or not", "", "to be", "be brief"]):
         (inbox / f"{number}.txt").write_text(text + "\n")
         job.run(text_stream(spark, str(inbox)))
         forget_last_commit(folder)

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.jobs.facts import insert_hours_strictly
 from tallyhouse.schemas import HOURLY_POST_STATS, WORD_COUNTS
+from tallyhouse.sources.changelog import ChangeLog
 from tallyhouse.sources.tables import AppendTable, DayTable, small_table
-from tallyhouse.streaming.changelog import ChangeLog
 from tests.builders import at
 from tests.comparison import assert_same_rows
 
@@ -48,7 +48,7 @@ def test_loads_can_be_read_together_or_apart(loaded):
     assert loaded.days("1") == [date(2024, 3, 11)]
     assert_same_rows(loaded.read(), STORED)
     assert_same_rows(loaded.read(without="1"), STORED[:3])
-    assert_same_rows(loaded.read_latest_loads().drop("load"), STORED[3:])
+    assert_same_rows(loaded.read_latest_load(), STORED[3:])
     assert_same_rows(loaded.read_load("z"), STORED[:3])
     assert loaded.read(days=[]).isEmpty()
     assert_same_rows(loaded.read_hours([at("11:30")]), STORED[2:3])
@@ -101,10 +101,10 @@ def test_a_strict_insert_refuses_a_clashing_hour_whole(keyed, facts):
 
 
 def test_a_change_log_is_read_from_its_last_complete_copy(spark, tmp_path):
-    log, expected = ChangeLog(spark, str(tmp_path), WORD_COUNTS, ["word"], changes_per_copy=3), {}
+    log, expected = ChangeLog(spark, str(tmp_path), WORD_COUNTS, ["word"], loads_per_copy=3), {}
     for batch, changed in enumerate([{"a": 1, None: 1}, {"a": 2}, {}, {"b": 1}, {"b": 5}, {"c": 1, "a": 3}]):
         expected |= changed
         for _ in range(2):
-            log.publish(small_table(spark, WORD_COUNTS, changed.items()), str(batch))
+            log.upsert(small_table(spark, WORD_COUNTS, changed.items()), str(batch))
         assert dict(log.read().collect()) == expected
     assert not any("_0/" in path for path in log.read().inputFiles())

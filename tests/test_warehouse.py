@@ -99,11 +99,13 @@ def test_an_empty_warehouse_is_left_alone(spark, tmp_path):
 
 
 def test_database_facts_survive_a_repeated_export_and_refresh(spark, monkeypatch):
-    stored = events(spark, [*EVENTS, EVENTS[0], ("like ", "bob", "p1 ", at("10:05:00.000001"))])
+    padded = [("like", "bob", "p1 ", at("10:05:00.000001")), ("like ", "bob", "p2", at("11:00"))]
+    stored = events(spark, [*EVENTS, EVENTS[1], *padded])
     with embedded_database(spark) as embedded:
         monkeypatch.setenv(URL_VARIABLE, embedded.url)
         db = Database.from_environment(spark)
-        db.execute(f"CREATE TABLE events ({database.EVENT_TABLE})", f"CREATE TABLE facts ({database.FACT_TABLE})")
+        db.execute(f"CREATE TABLE events ({database.EVENT_TABLE})")
+        db.execute(f"CREATE TABLE facts ({database.fact_table_definition(db)})")
         for _ in range(2):
             database.export_events(db, stored, "events")
             database.refresh_post_stats(db, "events", "facts")
