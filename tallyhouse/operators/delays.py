@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import stack, totals
 from tallyhouse.functions.times import time_gap
 from tallyhouse.operators.ranking import earlier_rows, weighted_percentiles
-from tallyhouse.operators.tag_pairs import PAIR_KEY, keyed_values
+from tallyhouse.operators.tag_pairs import PAIR_KEY, keyed_values, ratings_with_tags
 from tallyhouse.session import materialize
 
 DELAY_PERCENTS = (25, 50, 75, 90, 99)
@@ -38,7 +38,7 @@ def mean_tag_delay(ratings: DataFrame, tags: DataFrame, seconds_per_span: int =
     """
     timeline = stack(
         [
-            ratings.selectExpr(*PAIR_KEY, "rating_ts AS second", "1 AS ratings"),
+            ratings_with_tags(ratings, tags).selectExpr(*PAIR_KEY, "rating_ts AS second", "1 AS ratings"),
             tags.selectExpr(*PAIR_KEY, "tag_ts AS second", "1 AS tags"),
         ]
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import stack, totals
 from tallyhouse.functions.reactions import LIKE, REPOST, engagement_score, one_if_type, reaction_counts
-from tallyhouse.functions.times import HOUR, hour_bucket, within_hours
+from tallyhouse.functions.times import EPOCH, HOUR, hour_bucket, within_hours
 
 USER_COUNTS = ("likes_given", "likes_received", "reposts_made", "reposts_received")
 
@@ -98,8 +98,12 @@ def user_stats_of_hours(
 
 def user_stats_of_hour(events: DataFrame, posts: DataFrame, hour: datetime | None = None) -> DataFrame:
     """``hourly_user_stats`` of one hour, by default the latest."""
-    hour = hour or latest_hour(events, posts).first().hour_start
-    return user_stats_of_hours(events, posts, [hour] if hour else [])
+    return user_stats_of_hours(events, posts, [hour_or_latest(events, posts, hour)])
+
+
+def hour_or_latest(events: DataFrame, posts: DataFrame, hour: datetime | None) -> datetime:
+    """``hour`` if given, else the latest active one. Without any rows all hours are equally empty."""
+    return hour or latest_hour(events, posts).first().hour_start or EPOCH
 
 
 def distinct_hours(rows: DataFrame) -> list[datetime]:

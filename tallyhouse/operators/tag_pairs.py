@@ -33,6 +33,17 @@ def keyed_values(rows: DataFrame, column: str) -> DataFrame:
     return rows.select(names).where(" AND ".join(f"{name} IS NOT NULL" for name in names))
 
 
+def ratings_with_tags(ratings: DataFrame, tags: DataFrame) -> DataFrame:
+    """The ratings, thinned to those that can pair with a tag. Most cannot, and need not be grouped or sorted.
+
+    Matching on a hash of the key keeps the list compact and leaves Spark free to split a much repeated rating.
+    A collision only lets through a rating that then finds no tag.
+    """
+    key_hash = F.xxhash64(*PAIR_KEY)
+    tagged = tags.select(PAIR_KEY).distinct().select(key_hash.alias("tagged_key"))
+    return ratings.join(tagged, key_hash == F.col("tagged_key"), "left_semi")
+
+
 def labelled_tags(ratings: DataFrame, tags: DataFrame) -> DataFrame:
     """The pairs that have a rating and a tag. ``stripped_tag`` is null where the tag is blank."""
     pairs = keyed_values(ratings, "rating").join(keyed_values(tags, "tag"), PAIR_KEY)
@@ -41,6 +52,7 @@ def labelled_tags(ratings: DataFrame, tags: DataFrame) -> DataFrame:
 
 def counted_labelled_tags(ratings: DataFrame, tags: DataFrame) -> DataFrame:
     """The distinct rows of ``labelled_tags``, each with its number of ``copies``."""
+    ratings = ratings_with_tags(ratings, tags)
     rated = keyed_values(ratings, "rating").groupBy(*PAIR_KEY, "rating").agg(F.count("*").alias("ratings"))
     tagged = keyed_values(tags, "tag").groupBy(*PAIR_KEY, "tag").agg(F.count("*").alias("tags"))
     return rated.join(tagged, PAIR_KEY).selectExpr(*PAIR_KEY, "rating", "tag", "ratings * tags AS copies")

@@ -28,13 +28,22 @@ def roll_up_hours(hourly: DataFrame, *aggregates: Column) -> DataFrame:
     return spread.groupBy("grain", "period_start").agg(*aggregates)
 
 
-def _first_sightings(reactions: DataFrame, entity: str, *measures: Column) -> DataFrame:
-    """One row per hour and entity, with ``new_<entity>``, the widest grain in which this is its first hour."""
-    hour = F.col("hour_start")
-    previous = F.lag(hour).over(Window.partitionBy(entity).orderBy(hour))
-    widest = F.when(previous.isNull(), "all").when(day_bucket(previous) < day_bucket(hour), "day").otherwise("hour")
-    hourly = reactions.groupBy(hour_start(), entity).agg(F.count("*").alias("reactions"), *measures)
-    return hourly.withColumn(f"new_{entity}", widest)
+def _first_sightings(reactions: DataFrame, entity: str, name: str) -> DataFrame:
+    """Per hour, its reactions and a map ``name`` from each grain to the entities not yet seen in that period."""
+    hour, previous = F.col("hour_start"), F.col("previous_hour")
+    unseen = {
+        "hour": F.count("*"),
+        "day": F.count_if(previous.isNull() | (previous < day_bucket(hour))),
+        "all": F.count_if(previous.isNull()),
+    }
+    by_grain = F.map_from_arrays(F.lit(list(unseen)), F.array(*unseen.values()))
+    return (
+        reactions.groupBy(hour_start(), entity)
+        .agg(*reaction_counts())
+        .withColumn("previous_hour", F.lag(hour).over(Window.partitionBy(entity).orderBy(hour)))
+        .groupBy(hour)
+        .agg(*totals("likes", "reposts"), by_grain.alias(name))
+    )
 
 
 def engagement_rollup(events: DataFrame) -> DataFrame:
@@ -43,18 +52,11 @@ def engagement_rollup(events: DataFrame) -> DataFrame:
     Each user and post is counted at its first hour in a period, which spares a copy of the events per grain.
     """
     reactions = events.where(is_reaction())
-    sightings = stack(
-        [_first_sightings(reactions, "user_id", *reaction_counts()), _first_sightings(reactions, "post_id")]
-    )
-
-    def distinct(entity: str) -> Column:
-        widest, grain = F.col(f"new_{entity}"), F.col("grain")
-        return F.count_if(widest.isNotNull() & ((grain == "hour") | (widest == grain) | (widest == "all")))
-
-    counts = *totals("likes", "reposts"), distinct("user_id").alias("users"), distinct("post_id").alias("posts")
-    rolled = roll_up_hours(sightings, *counts)
-    score = engagement_score(F.col("reposts"), F.col("likes")).alias("engagement_score")
-    return rolled.select("grain", "period_start", "likes", "reposts", score, "users", "posts")
+    users = _first_sightings(reactions, "user_id", "users")
+    posts = _first_sightings(reactions, "post_id", "posts").drop("likes", "reposts")
+    scored = users.withColumn("engagement_score", engagement_score(F.col("reposts"), F.col("likes")))
+    distinct = [F.expr(f"coalesce(sum({name}[grain]), 0) AS {name}") for name in ("users", "posts")]
+    return roll_up_hours(stack([scored, posts]), *totals("likes", "reposts", "engagement_score"), *distinct)
 
 
 def rolling_user_engagement(user_stats: DataFrame, hours: int = 24) -> DataFrame:

@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators import audits, hourly, leaderboards, network, trends
+from tallyhouse.session import materialize
 from tallyhouse.sources.snapshot import read_table
 
 
@@ -53,8 +54,7 @@ def events_with_authors(spark: SparkSession, data_dir: str) -> DataFrame:
 def events_in_hour(spark: SparkSession, data_dir: str, hour: datetime | None = None) -> DataFrame:
     """The events of one hour, by default the latest with any activity."""
     events, posts = _feed(spark, data_dir)
-    hour = hour or hourly.latest_hour(events, posts).first().hour_start
-    return hourly.events_in_hour(events, hour) if hour else events
+    return hourly.events_in_hour(events, hourly.hour_or_latest(events, posts, hour))
 
 
 def activity_times(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,7 +130,8 @@ def post_lifetime_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly totals of both fact tables side by side, with the reactions credited to no author."""
     events, posts = _feed(spark, data_dir)
-    return audits.reconcile_facts(hourly.hourly_post_stats(events), hourly.hourly_user_stats(events, posts), posts)
+    post_stats = materialize(hourly.hourly_post_stats(events))
+    return audits.reconcile_facts(post_stats, hourly.hourly_user_stats(events, posts, post_stats), posts)
 
 
 def repeated_reactions(spark: SparkSession, data_dir: str) -> DataFrame:

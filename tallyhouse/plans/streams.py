@@ -1,4 +1,4 @@
-"""The streaming jobs, each fed a replay of the snapshot's messages or lines and restarted along the way."""
+"""The streaming jobs, each fed a replay of the snapshot's messages or lines in several batches."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,32 +9,28 @@ from tallyhouse.models.evaluation import fit_in_sample
 from tallyhouse.operators.messages import POSITION
 from tallyhouse.operators.tag_pairs import counted_labelled_tags
 from tallyhouse.session import work_folder
-from tallyhouse.sources.snapshot import read_for_parsing, read_table, read_tables
+from tallyhouse.sources.snapshot import read_table, read_tables
 from tallyhouse.streaming.authors import ReactionsWithAuthors
 from tallyhouse.streaming.deliveries import RunningUserRatings, RunningWordCount, TagScoring
 from tallyhouse.streaming.drill import recovery_drill
 from tallyhouse.streaming.ingest import Ingest, IngestWithFacts
-from tallyhouse.streaming.job import StreamJob
-from tallyhouse.streaming.replay import replay_lines, replay_messages
+from tallyhouse.streaming.replay import archived_topic, replay_lines, replay_topic
 from tallyhouse.streaming.windows import ClosedHours, LiveLeaderboard, PostWindows, TrendingPosts, UserSessions
 
 
-def _replay_topic(job: StreamJob, data_dir: str) -> DataFrame:
-    return replay_messages(job, read_for_parsing(job.spark, data_dir, "topic_messages"))
-
-
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that consuming the topic adds to the stored events and posts."""
     job = Ingest(spark, work_folder(spark, "warehouse"))
     import_tables(job.warehouse, *read_tables(spark, data_dir, "raw_events", "dm_posts"))
-    return _replay_topic(job, data_dir)
+    return replay_topic(job, data_dir)
 
 
 def stream_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each partition left in the warehouse after the ingest failed midway and was restarted."""
     job = Ingest(spark, work_folder(spark, "warehouse"))
     import_tables(job.warehouse, *read_tables(spark, data_dir, "raw_events", "dm_posts"))
-    recovery_drill(job, read_for_parsing(spark, data_dir, "topic_messages"))
+    with archived_topic(spark, data_dir, batches=3) as messages:
+        recovery_drill(job, messages, stop_after=2)
     return job.stored_by_partition()
 
 
@@ -43,14 +39,14 @@ def stream_hourly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     job = IngestWithFacts(spark, work_folder(spark, "warehouse"))
     import_tables(job.warehouse, *read_tables(spark, data_dir, "raw_events", "dm_posts"))
     refresh_aggregates(job.warehouse)
-    return _replay_topic(job, data_dir)
+    return replay_topic(job, data_dir)
 
 
 def _ingested_beside_posts(spark: SparkSession, data_dir: str) -> Ingest:
     """The ingest after a replay. What it accepts depends on the stored posts but not on the stored events."""
     job = Ingest(spark, work_folder(spark, "warehouse"))
     import_tables(job.warehouse, posts=read_table(spark, data_dir, "dm_posts"))
-    _replay_topic(job, data_dir)
+    replay_topic(job, data_dir)
     return job
 
 
@@ -69,44 +65,44 @@ def stream_reactions_with_authors(spark: SparkSession, data_dir: str) -> DataFra
     """Every reaction in the topic with its post's author, however much later the post was announced."""
     job = ReactionsWithAuthors(spark, work_folder(spark, "authors"))
     import_tables(job.warehouse, posts=read_table(spark, data_dir, "dm_posts"))
-    return _replay_topic(job, data_dir)
+    return replay_topic(job, data_dir)
 
 
 def stream_post_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live likes and reposts per post and hour, with no reaction dropped for being late."""
-    return _replay_topic(PostWindows(spark, work_folder(spark, "post-windows")), data_dir)
+    return replay_topic(PostWindows(spark, work_folder(spark, "post-windows")), data_dir)
 
 
 def stream_closed_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly post counts that close an hour after the hour ends, and the reactions that missed that."""
-    return _replay_topic(ClosedHours(spark, work_folder(spark, "closed-hours")), data_dir)
+    return replay_topic(ClosedHours(spark, work_folder(spark, "closed-hours")), data_dir)
 
 
 def stream_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live board of each hour's ten most engaged users."""
-    return _replay_topic(LiveLeaderboard(spark, work_folder(spark, "leaderboard")), data_dir)
+    return replay_topic(LiveLeaderboard(spark, work_folder(spark, "leaderboard")), data_dir)
 
 
 def stream_trending_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most liked posts of the trailing hour, for every quarter of an hour."""
-    return _replay_topic(TrendingPosts(spark, work_folder(spark, "trending")), data_dir)
+    return replay_topic(TrendingPosts(spark, work_folder(spark, "trending")), data_dir)
 
 
 def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's visits, each with its reactions and score."""
-    return _replay_topic(UserSessions(spark, work_folder(spark, "sessions")), data_dir)
+    return replay_topic(UserSessions(spark, work_folder(spark, "sessions")), data_dir)
 
 
 def stream_user_mean_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's rating counts and mean, kept current as CSV files arrive."""
     job = RunningUserRatings(spark, work_folder(spark, "user-ratings"))
-    return replay_lines(job, read_for_parsing(spark, data_dir, "ratings_csv"))
+    return replay_lines(job, data_dir, "ratings_csv")
 
 
 def stream_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word counts, kept current as text files arrive."""
     job = RunningWordCount(spark, work_folder(spark, "word-count"))
-    return replay_lines(job, read_for_parsing(spark, data_dir, "text_lines"), deliveries=3)
+    return replay_lines(job, data_dir, "text_lines", deliveries=3)
 
 
 def stream_tag_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,4 +111,4 @@ def stream_tag_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     labelled = counted_labelled_tags(*read_tables(spark, data_dir, "movie_ratings", "movie_tags"))
     fit_in_sample(labelled).model.save(spark, f"{folder}/model")
     job = TagScoring(spark, folder, model_path=f"{folder}/model")
-    return replay_lines(job, read_for_parsing(spark, data_dir, "tags_csv"))
+    return replay_lines(job, data_dir, "tags_csv")

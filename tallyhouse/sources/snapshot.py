@@ -30,7 +30,7 @@ FILES = {"ratings_csv": "ratings.csv", "tags_csv": "tags.csv", "text_lines": "te
 
 # Compressed bytes that are worth a task of parsing, and from which a scan keeps a core busy by itself.
 _BYTES_PER_PARSING_TASK = 256 * 1024
-_BYTES_PER_BUSY_CORE = 8 * 1024 * 1024
+_BYTES_PER_BUSY_CORE = 4 * 1024 * 1024
 
 
 def table_path(data_dir: str, name: str) -> str:

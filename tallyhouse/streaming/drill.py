@@ -3,10 +3,7 @@
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
-from tallyhouse.sources.files import count_matches, scratch_folder
-from tallyhouse.sources.topic import topic_stream
 from tallyhouse.streaming.ingest import Ingest
-from tallyhouse.streaming.replay import message_deliveries
 
 
 class _InterruptedIngest(Ingest):
@@ -23,21 +20,16 @@ class _InterruptedIngest(Ingest):
             raise InterruptedError("The recovery drill stops the ingest here.")
 
 
-def recovery_drill(job: Ingest, messages: DataFrame, batches: int = 3, stop_after: int = 2) -> None:
-    """Ingest archived messages in about ``batches`` batches, failing after ``stop_after`` of them.
+def recovery_drill(job: Ingest, messages: DataFrame, stop_after: int) -> None:
+    """Ingest a stream of messages, failing after ``stop_after`` batches.
 
     The job is then restarted and runs to the end, and is started once more with nothing new.
     """
     interrupted = _InterruptedIngest(job, stop_after)
-    with scratch_folder(job.spark, job.folder, "inbox") as inbox:
-        for delivery in message_deliveries(messages, batches):
-            delivery.write.mode("append").parquet(inbox)
-        files = count_matches(job.spark, f"{inbox}/part-*")
-        stream = topic_stream(job.spark, inbox, batch_size=max(files // batches, 1))
-        try:
-            interrupted.run(stream)
-        except StreamingQueryException:
-            if interrupted.batches_left:
-                raise
-        job.run(stream)
-        job.run(stream)
+    try:
+        interrupted.run(messages)
+    except StreamingQueryException:
+        if interrupted.batches_left:
+            raise
+    job.run(messages)
+    job.run(messages)

@@ -41,7 +41,10 @@ class StreamJob(ABC):
         """What the job has stored so far."""
 
     def run(self, source: DataFrame, should_stop: Callable[[], bool] = lambda: False) -> None:
-        """Consume ``source`` until the job ends or fails, or until ``should_stop`` and the running batch is written."""
+        """Consume ``source`` until the job ends or fails, or until ``should_stop`` and the running batch is written.
+
+        Should another batch begin before the stop takes effect, it is either finished or redone by the next start.
+        """
         queries = self.start(source)
         try:
             while not all([query.awaitTermination(_POLL_SECONDS) for query in queries]):

@@ -1,48 +1,66 @@
-"""Replaying archived messages or lines through a streaming job, in the order in which they once arrived.
-
-The archive is handed over in a few deliveries. The job is started for each and resumes from its saved position,
-as it does when a scheduler runs it.
-"""
+"""Replaying archived messages or lines through a streaming job, in several batches."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import epoch_count
+from tallyhouse.session import run_folder
 from tallyhouse.sources.files import scratch_folder
+from tallyhouse.sources.snapshot import read_for_parsing, read_table, table_path
 from tallyhouse.sources.text_files import text_stream, write_lines
-from tallyhouse.sources.topic import topic_stream
+from tallyhouse.sources.topic import read_topic, topic_stream
 from tallyhouse.streaming.job import StreamJob
 
-DELIVERIES = 2
+BATCHES = 2
+_MAX_FILES_PER_CORE = 4
 
 
-def _successive_parts(rows: DataFrame, order: Column, count: int) -> list[DataFrame]:
-    """All rows, cut into ``count`` equally wide ranges of the integer ``order``."""
-    first, last = (bound or 0 for bound in rows.agg(F.min(order), F.max(order)).first())
+def _successive_parts(spark: SparkSession, data_dir: str, table: str, order: Column, count: int) -> list[DataFrame]:
+    """All rows of a snapshot's table, cut into ``count`` equally wide ranges of the integer ``order``."""
+    bounds = read_table(spark, data_dir, table).agg(F.min(order), F.max(order)).first()
+    first, last = (bound or 0 for bound in bounds)
     cuts = [first + (last - first + 1) * part // count for part in range(count + 1)]
+    rows = read_for_parsing(spark, data_dir, table)
     return [rows.where(order.between(start, end - 1)) for start, end in pairwise(cuts) if start < end]
 
 
-def message_deliveries(messages: DataFrame, count: int = DELIVERIES) -> list[DataFrame]:
-    """All messages, cut into successive spans of broker time."""
-    return _successive_parts(messages, epoch_count(F.col("broker_time")), count)
+def _in_batches(spark: SparkSession, folder: str, batches: int) -> DataFrame:
+    files = len(read_topic(spark, folder).inputFiles())
+    limit = _MAX_FILES_PER_CORE * spark.sparkContext.defaultParallelism
+    return topic_stream(spark, folder, batch_size=min(max(files // batches, 1), limit))
+
+
+@contextmanager
+def archived_topic(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> Iterator[DataFrame]:
+    """The snapshot's messages as a stream of ``batches`` batches, or more if those would be very large.
+
+    An archive of enough files is streamed where it lies. A smaller one is first cut up by broker time.
+    """
+    table = "topic_messages"
+    if len(read_table(spark, data_dir, table).inputFiles()) >= batches:
+        yield _in_batches(spark, table_path(data_dir, table), batches)
+        return
+    with scratch_folder(spark, run_folder(spark), "inbox") as inbox:
+        for part in _successive_parts(spark, data_dir, table, epoch_count(F.col("broker_time")), batches):
+            part.write.mode("append").parquet(inbox)
+        yield _in_batches(spark, inbox, batches)
 
 
-def replay_messages(job: StreamJob, messages: DataFrame, deliveries: int = DELIVERIES) -> DataFrame:
-    """Run a job over archived topic messages and return its result."""
-    with scratch_folder(job.spark, job.folder, "inbox") as inbox:
-        for delivery in message_deliveries(messages, deliveries):
-            delivery.write.mode("append").parquet(inbox)
-            job.run(topic_stream(job.spark, inbox))
+def replay_topic(job: StreamJob, data_dir: str) -> DataFrame:
+    """Run a job over the snapshot's messages and return its result."""
+    with archived_topic(job.spark, data_dir) as messages:
+        job.run(messages)
     return job.result()
 
 
-def replay_lines(job: StreamJob, lines: DataFrame, deliveries: int = DELIVERIES) -> DataFrame:
-    """Run a job over archived lines, numbered by ``line_id``, as text files, and return its result."""
-    with scratch_folder(job.spark, job.folder, "inbox") as inbox:
-        for delivery in _successive_parts(lines, F.col("line_id"), deliveries):
+def replay_lines(job: StreamJob, data_dir: str, table: str, deliveries: int = BATCHES) -> DataFrame:
+    """Deliver a table of archived lines as text files, start the job anew for each delivery, and return its result."""
+    with scratch_folder(job.spark, run_folder(job.spark), "inbox") as inbox:
+        for delivery in _successive_parts(job.spark, data_dir, table, F.col("line_id"), deliveries):
             write_lines(delivery, inbox)
             job.run(text_stream(job.spark, inbox))
     return job.result()

@@ -88,6 +88,15 @@ def test_only_exactly_one_strict_object_is_json(spark):
     assert verdicts(spark, [b" \r\n\t" + GOOD + b"\n "]) == [(None, "like", "bob", "p1", at("02:30"))]
 
 
+def test_extreme_payloads_do_not_stop_the_parser(spark):
+    def with_body(body):
+        return GOOD[:-1] + b',"body":' + body + b"}"
+
+    heavy = [with_body(b'"' + b'\\\\\\"x' * 500_000 + b'"'), with_body(b"[" * 500 + b"]" * 500), with_body(b"9" * 900)]
+    hostile = [b"[" * 100_000, b'{"a":' * 100_000, b'"' * 100_001, b"\\" * 100_001]
+    assert [row[0] for row in verdicts(spark, heavy + hostile)] == [None] * 3 + ["bad_json"] * 4
+
+
 def test_ids_are_strings_or_integers(spark):
     accepted = ["", " padded ", "1.5", "true", '{"id":7}', 'a"b', "a\\", '\\"', "\N{CLAPPER BOARD}" * 21, 7, -(10**19)]
     found = verdicts(spark, [payload("like", user, "p") for user in accepted])

@@ -12,13 +12,15 @@ from tallyhouse.operators.leaderboards import hourly_leaderboard
 from tallyhouse.plans import streams_sql
 from tallyhouse.schemas import WORD_COUNTS
 from tallyhouse.sources.changelog import ChangeLog
-from tallyhouse.sources.snapshot import read_table, read_tables
+from tallyhouse.sources.snapshot import read_table, read_tables, table_path
 from tallyhouse.sources.tables import AppendTable
 from tallyhouse.sources.text_files import text_stream
 from tallyhouse.sources.topic import topic_stream
 from tallyhouse.streaming.authors import ReactionsWithAuthors
 from tallyhouse.streaming.deliveries import RunningUserRatings, RunningWordCount
+from tallyhouse.streaming.drill import recovery_drill
 from tallyhouse.streaming.ingest import Ingest, IngestWithFacts
+from tallyhouse.streaming.replay import archived_topic
 from tallyhouse.streaming.windows import ClosedHours, LiveLeaderboard, PostWindows, TrendingPosts, UserSessions
 from tests.builders import at, message, messages, payload
 from tests.comparison import assert_matches_sql, assert_same_rows
@@ -96,6 +98,23 @@ def test_windows_do_not_depend_on_batching(spark, awkward_snapshot, inbox, folde
     assert_matches_sql(job.result(), sql, awkward_snapshot)
 
 
+def test_the_drill_fails_midway_through_an_archive_of_several_files(spark, tmp_path, awkward_snapshot, folder):
+    class CountingIngest(Ingest):
+        batches = 0
+
+        def store_batch(self, parsed, load):
+            self.batches += 1
+            super().store_batch(parsed, load)
+
+    job, archive = CountingIngest(spark, str(folder)), read_table(spark, awkward_snapshot, "topic_messages")
+    import_tables(job.warehouse, posts=read_table(spark, awkward_snapshot, "dm_posts"))
+    archive.repartition(6).write.parquet(table_path(str(tmp_path), "topic_messages"))
+    with archived_topic(spark, str(tmp_path), batches=3) as stream:
+        recovery_drill(job, stream, stop_after=2)
+    assert job.batches == 2, "the restart redoes the second batch, goes on to the third, and then finds nothing"
+    assert_matches_sql(job.stored_by_partition(), streams_sql.STREAM_RESUME, awkward_snapshot)
+
+
 def test_a_waiting_reaction_follows_each_earlier_announcement(spark, inbox, folder):
     job = ReactionsWithAuthors(spark, str(folder))
     deliver(job, inbox, [message(0, payload("like", "bob", "p1"))])

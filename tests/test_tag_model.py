@@ -8,7 +8,7 @@ import pytest
 
 from tallyhouse.models.evaluation import cross_validate, fit_holdout, fit_in_sample
 from tallyhouse.models.examples import split_copies, tag_examples, train_test_split, training_guard
-from tallyhouse.models.features import IN_SAMPLE, TfIdf
+from tallyhouse.models.features import IN_SAMPLE, TfIdf, learn_vocabulary
 from tallyhouse.models.sgd import train_by_epochs
 from tallyhouse.models.tag_model import TagModel, predict_clipped
 from tallyhouse.operators.tag_pairs import counted_labelled_tags
@@ -88,6 +88,12 @@ def test_with_nothing_to_learn_the_model_is_the_mean(spark, rows):
     assert model.predict(texts(spark, "same only")).first().prediction == 4.0
 
 
+def test_a_very_long_tag_is_read_to_its_end(spark):
+    tag = " ".join(f"w{number}" for number in range(100_000)) + " end end"
+    top = learn_vocabulary(tag_examples(labelled(spark, [(tag, 3.0)])), IN_SAMPLE).first()
+    assert top == ("end", 2, 1, 1.0)
+
+
 def test_clipped_predictions_stay_on_the_scale(spark):
     model = TagModel(TfIdf(["bad", "good"], [1.0, 1.0], [1, 1], False), [-9.0, 9.0], 3.25)
     rows = texts(spark, "good", "bad", "other", None, "", "\N{NO-BREAK SPACE}\t")
