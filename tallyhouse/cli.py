@@ -126,11 +126,11 @@ def _leaderboard(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _refresh_database(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Rebuild the hourly post facts inside the database that the environment names."""
+    """Rebuild both hourly fact tables inside the database that the environment names."""
     configured = Database.from_environment(spark)
     if not configured:
         raise SystemExit(f"Set {URL_VARIABLE}.")
-    database.refresh_post_stats(configured, args.event_table, args.fact_table)
+    database.refresh_aggregates(configured)
 
 
 def _follow_topic(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -201,7 +201,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, argparse.Namespace], None], s
     "refresh": (_refresh, "warehouse"),
     "update": (_update, "warehouse --hour"),
     "leaderboard": (_leaderboard, "warehouse --hour"),
-    "refresh-database": (_refresh_database, "event_table fact_table"),
+    "refresh-database": (_refresh_database, ""),
     "follow-topic": (_follow_topic, "topic_job topic folder --batch-size --interval"),
     "follow-files": (_follow_files, "file_job inbox folder --batch-size --interval"),
     "stage": (_stage, "csv_folder staged"),

@@ -53,6 +53,8 @@ def parse_events(messages: DataFrame) -> DataFrame:
     - 'bad_field': a required field is missing, or neither a string nor an integer;
     - 'long_id': an id is longer than the warehouse allows;
     - 'bad_time': its timestamp is not a real ISO-8601 time. A missing one means the broker's time.
+
+    ``msg_value`` is kept only for the messages that may end up in the quarantine: posts and rejected ones.
     """
     lacks_field = F.col("event_type").isNull() | F.col("user_id").isNull() | F.col("post_id").isNull()
     has_time = F.col("created_at").between(time_literal(datetime.min), time_literal(datetime.max))
@@ -71,7 +73,7 @@ def parse_events(messages: DataFrame) -> DataFrame:
     )
     return with_computed_once(decode_payloads(messages), reason=reason).select(
         *ARRIVAL,
-        "msg_value",
+        F.when(status.isin("post", "rejected"), F.col("msg_value")).alias("msg_value"),
         status.alias("status"),
         "reason",
         *[F.when(accepted, F.col(name)).alias(name) for name in EVENT_COLUMNS],

@@ -8,6 +8,7 @@ from tallyhouse.jobs import database, facts, loading
 from tallyhouse.operators import hourly, sketches
 from tallyhouse.operators.claims import new_posts
 from tallyhouse.operators.messages import EVENT_COLUMNS, parse_events, route_posts, route_reactions
+from tallyhouse.schemas import HOURLY_POST_STATS, RAW_EVENTS
 from tallyhouse.session import cached, materialize, run_together, work_folder
 from tallyhouse.sources.jdbc import Database, embedded_database
 from tallyhouse.sources.snapshot import read_for_parsing, read_table, read_tables
@@ -136,12 +137,12 @@ def approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _post_stats_through(db: Database, events: DataFrame) -> DataFrame:
     with (
-        db.temporary_table("raw_events", database.EVENT_TABLE) as event_table,
-        db.temporary_table("f_hourly_post_stats", database.fact_table_definition(db)) as fact_table,
+        db.temporary_table("raw_events", RAW_EVENTS) as event_table,
+        db.temporary_table("f_hourly_post_stats", HOURLY_POST_STATS, ["hour_start", "post_id"]) as fact_table,
     ):
-        database.export_events(db, events, event_table)
+        db.append(events, event_table)
         database.refresh_post_stats(db, event_table, fact_table)
-        return materialize(database.read_post_stats(db, fact_table))
+        return materialize(db.read_by_hour_of_day(fact_table, "hour_start"))
 
 
 def database_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,8 +17,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.ui.enabled": "false",
-    # One batch of the ingest uses more generated classes than the default cache holds.
+    # Let generated code be reused: one ingest batch overflows the default cache, and each stream would get its own.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression takes longer than building the plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

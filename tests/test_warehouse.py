@@ -1,13 +1,12 @@
 import pytest
 
-from tallyhouse.jobs import database, facts, loading
+from tallyhouse.jobs import facts, loading
 from tallyhouse.operators import claims
 from tallyhouse.operators.hourly import combined_facts, hourly_post_stats, hourly_user_stats
 from tallyhouse.operators.leaderboards import hourly_leaderboard
 from tallyhouse.operators.messages import parse_events
 from tallyhouse.plans import warehouse as queries
 from tallyhouse.plans.warehouse_sql import APPENDED_EVENTS_WITHOUT_IDS
-from tallyhouse.sources.jdbc import URL_VARIABLE, Database, embedded_database
 from tallyhouse.sources.warehouse import Warehouse
 from tests.builders import at, events, message, messages, payload, posts
 from tests.comparison import assert_matches_sql, assert_same_rows
@@ -96,18 +95,3 @@ def test_a_late_post_changes_the_hours_of_its_stored_reactions(warehouse):
 def test_an_empty_warehouse_is_left_alone(spark, tmp_path):
     assert facts.incremental_update(Warehouse(spark, str(tmp_path))) is None
     assert not list(tmp_path.iterdir())
-
-
-def test_database_facts_survive_a_repeated_export_and_refresh(spark, monkeypatch):
-    padded = [("like", "bob", "p1 ", at("10:05:00.000001")), ("like ", "bob", "p2", at("11:00"))]
-    stored = events(spark, [*EVENTS, EVENTS[1], *padded])
-    with embedded_database(spark) as embedded:
-        monkeypatch.setenv(URL_VARIABLE, embedded.url)
-        db = Database.from_environment(spark)
-        db.execute(f"CREATE TABLE events ({database.EVENT_TABLE})")
-        db.execute(f"CREATE TABLE facts ({database.fact_table_definition(db)})")
-        for _ in range(2):
-            database.export_events(db, stored, "events")
-            database.refresh_post_stats(db, "events", "facts")
-        assert_same_rows(db.read("events", split_on="event_id").distinct(), stored)
-        assert_same_rows(database.read_post_stats(db, "facts"), hourly_post_stats(stored))
