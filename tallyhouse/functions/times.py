@@ -16,6 +16,8 @@ MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
 EPOCH = datetime(1970, 1, 1)
 
+_MAX_COMPARED_RANGES = 8
+
 # YYYY-MM-DD[(T|space)HH:MM[:SS[.fraction]][Z|±HH:MM]]. The group is everything before the zone.
 _CLOCK = r"(?:[01]\d|2[0-3]):[0-5]\d"
 _ISO_TIME = (
@@ -55,22 +57,27 @@ def period_number(time: Column, length: timedelta) -> Column:
     return F.call_function("div", time - time_literal(datetime.min), F.lit(length))
 
 
-def within_hours(column: str, hours: Iterable[datetime]) -> Column:
-    """Whether ``column`` lies in one of the hours, start included and end excluded.
+def _hour_range_sql(column: str, first: datetime, last: datetime) -> str:
+    return f"`{column}` >= {_time_sql(first)} AND `{column}` < {_time_sql(last)} + INTERVAL 1 HOUR"
+
+
+def within_hours(column: str, moments: Iterable[datetime]) -> Column:
+    """Whether ``column`` lies in the hour of one of the moments, start included and end excluded.
 
-    Adjacent hours are merged, and the ranges are plain comparisons that reach Parquet and JDBC scans.
+    A few runs of adjacent hours become plain comparisons, which reach Parquet and JDBC scans. Many would cost more
+    to plan and test than they save, so then only the overall range is compared and the hour is looked up in a set.
     """
-    spans: list[list[datetime]] = []
-    for hour in sorted({start_of_hour(moment) for moment in hours}):
-        if spans and hour - spans[-1][1] == HOUR:
-            spans[-1][1] = hour
-        else:
-            spans.append([hour, hour])
-    ranges = [
-        f"`{column}` >= {_time_sql(first)} AND `{column}` < {_time_sql(last)} + INTERVAL 1 HOUR"
-        for first, last in spans
-    ]
-    return F.expr(" OR ".join(ranges) or "false")
+    hours = {start_of_hour(moment) for moment in moments}
+    if not hours:
+        return F.lit(False)
+    earliest = min(hours)
+    numbered = {(hour - earliest) // HOUR: hour for hour in sorted(hours)}
+    firsts = [hour for number, hour in numbered.items() if number - 1 not in numbered]
+    lasts = [hour for number, hour in numbered.items() if number + 1 not in numbered]
+    if len(firsts) <= _MAX_COMPARED_RANGES:
+        return F.expr(" OR ".join(_hour_range_sql(column, *run) for run in zip(firsts, lasts, strict=True)))
+    listed = f"(`{column}` - {_time_sql(earliest)}) div INTERVAL 1 HOUR IN ({', '.join(map(str, numbered))})"
+    return F.expr(f"{_hour_range_sql(column, earliest, max(hours))} AND {listed}")
 
 
 def epoch_to_timestamp(count: Column, unit: timedelta = SECOND) -> Column:

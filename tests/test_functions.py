@@ -13,7 +13,10 @@ from tallyhouse.functions.times import (
     start_of_hour,
     time_gap,
     time_literal,
+    within_hours,
 )
+from tallyhouse.schemas import TIME, columns
+from tallyhouse.sources.tables import small_table
 from tests.builders import at
 
 
@@ -32,6 +35,15 @@ def test_a_zoned_moment_is_cut_to_its_utc_hour():
     assert start_of_hour(at("08:10").replace(tzinfo=timezone(timedelta(hours=5, minutes=30)))) == at("02:00")
 
 
+@pytest.mark.parametrize("chosen", [[], [2], [0, 1, 2, 7, 9, 10], list(range(1, 90, 3))])
+def test_hours_are_selected_exactly_however_scattered(spark, chosen):
+    edges = [timedelta(0), timedelta(hours=1, microseconds=-1)]
+    times = {at("00:00") + timedelta(hours=hour) + edge: hour for hour in range(-2, 95) for edge in edges}
+    inside = within_hours("time", [at("00:20") + timedelta(hours=hour) for hour in chosen])
+    found = small_table(spark, columns(time=TIME), [(time,) for time in times]).select("time", inside)
+    assert dict(found.collect()) == {time: hour in chosen for time, hour in times.items()}
+
+
 def test_epochs_convert_both_ways_and_absurd_ones_give_null(evaluate):
     moment = epoch_to_timestamp(F.lit(1710037800))
     converted = evaluate(moment, epoch_count(moment), epoch_to_timestamp(F.lit(2**62)))
