@@ -27,7 +27,7 @@ from tallyhouse.sources.warehouse import Warehouse
 def refresh_aggregates(warehouse: Warehouse) -> None:
     """Replace both fact tables and the leaderboards with those of all stored events and posts.
 
-    All hours are computed at once. A table's rows appear only when all of its tasks have succeeded.
+    All hours are computed at once. A table keeps its earlier rows until all of its tasks have succeeded.
     """
     events = warehouse.raw_events.read()
     warehouse.post_stats.replace_all(hourly_post_stats(events))

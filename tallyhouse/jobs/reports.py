@@ -69,6 +69,7 @@ def ratings_report_lines(
         columns(counts.schema, delay=DOUBLE, average=DOUBLE, rmse=DOUBLE),
         [(*sizes, delay.mean_delay_seconds, average.mean_of_means, error)],
     )
+    # The report's lines in order, with the keys that its readers look for.
     lines = {
         "rows_line": [format_metric("ratings", F.col("rating_rows")), format_metric("tags", F.col("tag_rows"))],
         "unique_line": [

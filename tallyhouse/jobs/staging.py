@@ -13,7 +13,7 @@ from tallyhouse.schemas import MOVIE_RATINGS, TEXT, columns
 from tallyhouse.session import cached, materialize, run_together
 from tallyhouse.sources.changelog import ChangeLog
 from tallyhouse.sources.csv_files import RATINGS_CSV, TAGS_CSV, CsvLayout, csv_scan
-from tallyhouse.sources.tables import AppendTable, overwrite_table, read_or_empty
+from tallyhouse.sources.tables import AppendTable, overwrite_table
 
 
 @dataclass(frozen=True)
@@ -25,7 +25,7 @@ class StagedDataset:
 
     def _records(self, layout: CsvLayout) -> DataFrame:
         schema = columns(layout.schema, bad_line=TEXT, status=TEXT)
-        return read_or_empty(self.spark, f"{self.folder}/{layout.name}", schema)
+        return self.spark.read.schema(schema).parquet(f"{self.folder}/{layout.name}")
 
     def table(self, layout: CsvLayout) -> DataFrame:
         """The good rows of ratings or of tags."""

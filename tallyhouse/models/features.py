@@ -25,6 +25,7 @@ class Preset:
     with_pairs: bool
 
 
+# The large model, which is measured on its own rows, and the small one, which is measured on held-out rows.
 IN_SAMPLE = Preset("in_sample", max_terms=5000, with_pairs=True)
 HOLDOUT = Preset("holdout", max_terms=50, with_pairs=False)
 

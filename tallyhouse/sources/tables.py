@@ -50,6 +50,10 @@ def _days_of(hours: Iterable[datetime]) -> set[date]:
     return {start_of_hour(hour).date() for hour in hours}
 
 
+def _days_matching(spark: SparkSession, pattern: str) -> list[date]:
+    return [date.fromisoformat(name.removeprefix("day=")) for name in files.matching_names(spark, pattern)]
+
+
 def _any_of(values: Iterable) -> str:
     """A glob that matches each of the values."""
     return "{" + ",".join(sorted(map(str, values))) + "}"
@@ -59,7 +63,8 @@ def _any_of(values: Iterable) -> str:
 class AppendTable:
     """A table that grows by named loads, each of which appears whole or not at all, and at most once.
 
-    A load is the folder ``load=<number>_<name>``, divided by the day of ``time_column`` if there is one.
+    A load is the folder ``load=<number>_<name>``, divided by the day of ``time_column`` if there is one. Loads
+    that are appended at the same time may share a number, which matters only to reading by number.
     """
 
     spark: SparkSession
@@ -77,8 +82,7 @@ class AppendTable:
 
     def days(self, load: str = "*") -> list[date]:
         """The days on which one load, or by default any, has rows, in order. No data is read."""
-        names = files.matching_names(self.spark, f"{self.path}/load=*_{load}/day=*")
-        return [date.fromisoformat(name.removeprefix("day=")) for name in names]
+        return _days_matching(self.spark, f"{self.path}/load=*_{load}/day=*")
 
     def append(self, rows: DataFrame, load: str) -> None:
         """Store ``rows`` as ``load``. Nothing changes if there are none or the load is already stored."""
@@ -155,8 +159,8 @@ class DayTable:
         return self.read([day for (day,) in days])
 
     def replace_all(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table."""
-        overwrite_table(self._laid_out(rows), self.path, "day")
+        """Make ``rows`` the whole table. The earlier rows stay readable until the new ones are all computed."""
+        self._replace_and_empty(rows, _days_matching(self.spark, f"{self.path}/day=*"))
 
     def replace_days(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole of each day on which they lie.
@@ -169,13 +173,7 @@ class DayTable:
     def replace_hours(self, rows: DataFrame, hours: Collection[datetime]) -> None:
         """Upsert whole hours: afterwards they hold exactly ``rows``, and all other hours are as before."""
         days = _days_of(hours)
-        merged = self.read(days).where(~within_hours(self.time_column, hours)).unionByName(rows)
-        before = {day: self._file_names(day) for day in days}
-        self.replace_days(merged)
-        for day in days:
-            # Spark leaves a day alone if it has no rows to write there, though the day is now to be empty.
-            if before[day] and self._file_names(day) == before[day]:
-                small_table(self.spark, self.schema).write.mode("overwrite").parquet(f"{self.path}/day={day}")
+        self._replace_and_empty(self.read(days).where(~within_hours(self.time_column, hours)).unionByName(rows), days)
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Store ``rows``, unique on the key, in place of the stored rows with their keys.
@@ -189,6 +187,14 @@ class DayTable:
         self.replace_days(stored.join(incoming, key, "left_anti").unionByName(incoming))
         return outcomes
 
+    def _replace_and_empty(self, rows: DataFrame, days: Collection[date]) -> None:
+        """Replace the days of ``rows``, and empty the rest of ``days``, which Spark alone would leave as they are."""
+        before = {day: self._file_names(day) for day in days}
+        self.replace_days(rows)
+        for day in days:
+            if before[day] and self._file_names(day) == before[day]:
+                small_table(self.spark, self.schema).write.mode("overwrite").parquet(f"{self.path}/day={day}")
+
     def _file_names(self, day: date) -> list[str]:
         return files.matching_names(self.spark, f"{self.path}/day={day}/part-*")
 

@@ -38,6 +38,29 @@ def test_from_csv_files_to_scored_tags(spark, tmp_path, run):
     assert scored.prediction == pytest.approx(5.0, abs=0.01)
 
 
+def test_a_backlog_is_checked_loaded_and_followed(spark, tmp_path, run):
+    values = [payload("like", "bob", "p1", at("10:05")), payload("like", "x" * 22, "p1")]
+    messages(spark, [message(offset, value) for offset, value in enumerate(values)]).write.parquet(f"{tmp_path}/topic")
+    assert "max_length" in run("check @topic @warehouse")
+    run("load @topic @warehouse backlog")
+    assert spark.read.parquet(f"{tmp_path}/warehouse/raw_events").count() == 1
+    assert "bob" in run("follow-topic leaderboard @topic @live")
+
+
+def test_reports_and_deliveries_of_files(spark, tmp_path, run):
+    (tmp_path / "inbox").mkdir()
+    (tmp_path / "inbox" / "ratings.csv").write_text("1,1,5.0,0\n")
+    assert "5.0" in run("follow-files user-ratings @inbox @running")
+    run("merge-ratings @inbox/ratings.csv @store first")
+    assert spark.read.parquet(f"{tmp_path}/store/ratings").count() == 1
+
+    (tmp_path / "inbox" / "tags.csv").write_text("1,1,great,60\n")
+    (tmp_path / "words.txt").write_text("the\n")
+    assert "timeDifference:60.00" in run("ratings-report @inbox @report --preset holdout --stop-words @words.txt")
+    run("word-report @words.txt the @counts @answer")
+    assert (tmp_path / "answer").read_text() == "the\t1\n"
+
+
 def test_a_query_by_name(spark, tmp_path, awkward_snapshot, run):
     run(f"query good_rating_count {awkward_snapshot} --output @answer")
     assert spark.read.parquet(str(tmp_path / "answer")).collect() == [(4,)]

@@ -93,6 +93,15 @@ def test_replacing_hours_drops_their_old_keys_and_can_empty_a_day(keyed, facts):
     assert keyed.read().isEmpty()
 
 
+def test_a_failed_rebuild_keeps_the_earlier_rows(keyed, facts):
+    failing = facts(*STORED).repartition(4).withColumn("likes_count", F.expr("8 div (likes_count - 4)"))
+    with pytest.raises(PySparkException):
+        keyed.replace_all(failing)
+    assert_same_rows(keyed.read(), STORED)
+    keyed.replace_all(facts(STORED[0]))
+    assert_same_rows(keyed.read(), STORED[:1])
+
+
 def test_a_strict_insert_refuses_a_clashing_hour_whole(keyed, facts):
     clear = (at("12:00"), "p1", 5, 5)
     verdicts = insert_hours_strictly(keyed, facts(STORED[0], (at("10:00"), "new", 1, 1), clear))
