@@ -40,15 +40,12 @@ def shared_folder(spark: SparkSession) -> str:
 
     Only a session on a single machine may leave it unset, and then gets a temporary folder.
     """
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not folder:
-        if not context.master.startswith("local"):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        folder = tempfile.mkdtemp(prefix="tallyhouse-")
+    context, named = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
     if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+        if not named and not context.master.startswith("local"):
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
+        context.setCheckpointDir(named or tempfile.mkdtemp(prefix="tallyhouse-"))
+    return (named or context.getCheckpointDir()).rstrip("/")
 
 
 def run_folder(spark: SparkSession) -> str:
