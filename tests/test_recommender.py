@@ -6,7 +6,7 @@ import pytest
 
 from tallyhouse.models.biases import user_movie_biases
 from tallyhouse.models.recommender import Recommender
-from tallyhouse.plans.models import recommender_holdout_rmse
+from tallyhouse.plans.models import recommend_movies, recommender_holdout_rmse
 from tallyhouse.plans.models_sql import USER_MOVIE_BIASES
 from tallyhouse.schemas import MOVIES
 from tallyhouse.sources.snapshot import read_table
@@ -74,6 +74,14 @@ def test_recommendations_are_the_best_unrated_listed_movies(spark, history, mode
     assert len({row.movie_id for row in found if row.user_id == NEWCOMER} - {5}) == 5
 
 
+def test_every_user_of_a_snapshot_gets_ten_movies_they_have_not_rated(spark, small_snapshot):
+    found = recommend_movies(spark, small_snapshot).collect()
+    rated = set(sql_rows("SELECT user_id, movie_id FROM movie_ratings WHERE user_id IS NOT NULL", small_snapshot))
+    assert_same_rows([row[:2] for row in found], product({user for user, _ in rated}, range(1, 11)))
+    offered = {(row.user_id, row.movie_id) for row in found}
+    assert len(offered) == len(found) and not offered & rated
+
+
 def test_biases_do_not_change_when_busy_users_and_movies_are_sliced(spark, awkward_snapshot):
     sliced = user_movie_biases(read_table(spark, awkward_snapshot, "movie_ratings"), rows_per_slice=1)
     assert_matches_sql(sliced, USER_MOVIE_BIASES, awkward_snapshot)
