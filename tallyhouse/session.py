@@ -58,14 +58,14 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{run_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder and return a scan of the copy.
+def materialize(rows: DataFrame, folder: str | None = None, **writer_options: Any) -> DataFrame:
+    """Compute ``rows`` once into the shared folder, or a ``folder`` within it, and return a scan of the copy.
 
     The copy outlives any executor, cuts the lineage, and tells the planner its true size.
     """
     spark = rows.sparkSession
-    path = work_folder(spark, "step")
-    rows.write.parquet(path)
+    path = f"{folder or run_folder(spark)}/step-{uuid.uuid4().hex}"
+    rows.write.options(**writer_options).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

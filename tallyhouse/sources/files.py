@@ -2,7 +2,7 @@
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -69,6 +69,13 @@ def copy_file(spark: SparkSession, source: str, target: str) -> None:
     _hadoop_class(spark, "FileUtil").copy(*_locate(spark, source), system, location, False, system.getConf())
 
 
+def write_new_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file where there is none yet."""
+    system, location = _locate(spark, path)
+    with closing(system.create(location, False)) as stream:
+        stream.write(content)
+
+
 @contextmanager
 def scratch_folder(spark: SparkSession, parent: str, prefix: str = "_draft") -> Iterator[str]:
     """Make a new folder under ``parent`` and remove it, and only it, after the block.

@@ -48,18 +48,22 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table whose rows cost far more to parse than to move.
+def spread_over_cores(rows: DataFrame, path: str) -> DataFrame:
+    """The scan of ``path``, for work that costs far more than moving the rows.
 
-    A small one has too few row groups to occupy the cluster and is dealt out first. A large one is not shuffled.
+    A small table has too few row groups to occupy the cluster and is dealt out first. A large one is not shuffled.
     """
-    rows = read_table(spark, data_dir, name)
-    size = size_in_bytes(spark, table_path(data_dir, name))
-    cores = spark.sparkContext.defaultParallelism
+    spark = rows.sparkSession
+    size, cores = size_in_bytes(spark, path), spark.sparkContext.defaultParallelism
     tasks = min(cores, size // _BYTES_PER_PARSING_TASK)
     return rows.repartition(tasks) if tasks > 1 and size < cores * _BYTES_PER_BUSY_CORE else rows
 
 
+def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of the snapshot whose rows are costly to parse."""
+    return spread_over_cores(read_table(spark, data_dir, name), table_path(data_dir, name))
+
+
 @contextmanager
 def restored_files(spark: SparkSession, data_dir: str, *names: str) -> Iterator[str]:
     """A temporary shared folder in which tables of archived lines are text files again, named as in ``FILES``."""
