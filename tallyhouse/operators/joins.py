@@ -10,6 +10,9 @@ from tallyhouse.session import cached, materialize, shuffle_width
 
 ROWS_PER_SLICE = 1_000_000
 
+# The 64-bit words of a Bloom filter, which bound the size of its broadcast.
+FILTER_WORDS = 2**21
+
 
 def fill_measures(keys: DataFrame, *measures: DataFrame) -> DataFrame:
     """Every row of ``keys`` with the counts of each measure table, 0 where that has no row for the key."""
@@ -19,6 +22,20 @@ def fill_measures(keys: DataFrame, *measures: DataFrame) -> DataFrame:
     return filled.fillna(0, subset=[name for name in filled.columns if name not in keys.columns])
 
 
+def probably_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """All rows whose ``key`` occurs in ``wanted`` and a few others, filtered where they lie ahead of an exact join.
+
+    The wanted keys become a Bloom filter with one hash, which lets through under 1% of the other rows for every
+    million keys.
+    """
+    place = F.pmod(F.xxhash64(key), F.lit(64 * FILTER_WORDS))
+    word, bit = F.shiftright(place, 6), (place % 64).cast("int")
+    mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+    words = wanted.groupBy(word.alias("filter_word")).agg(F.bit_or(mask).alias("filter_bits"))
+    is_set = (word == F.col("filter_word")) & (F.getbit("filter_bits", bit) == 1)
+    return rows.join(F.broadcast(words), is_set, "left_semi")
+
+
 @contextmanager
 def repeated_join(
     pairs: DataFrame, key: str, other: str, rows_per_slice: int = ROWS_PER_SLICE
