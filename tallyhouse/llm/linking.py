@@ -17,9 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.cells import CELL, meet_in_cells, parts_needed
 from tallyhouse.llm.components import connected_components, with_component
 from tallyhouse.llm.steps import Store
+from tallyhouse.operators.cells import CELL, meet_in_cells, parts_needed
 from tallyhouse.workers import map_partitions
 
 ITEMS_PER_TILE = 1_000

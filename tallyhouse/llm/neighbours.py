@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.arrays import first_per_group, owners_of, runs, to_lists
-from tallyhouse.llm.cells import CELL, meet_in_cells
 from tallyhouse.llm.cross_polytope import CrossPolytopeTables
 from tallyhouse.llm.steps import Store, interim_steps, settle
+from tallyhouse.operators.cells import CELL, meet_in_cells
 from tallyhouse.operators.ranking import top_per_group
 from tallyhouse.workers import map_batches, map_partitions
 
