@@ -15,7 +15,13 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import with_computed_once
 
 _MARK = " "
-_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
+_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "error",
+    # The parser's one remaining limit, 50,000 characters in a key, has no option.
+    **dict.fromkeys(["maxNestingDepth", "maxNumLen", "maxStringLen"], str(2**31 - 1)),
+}
 
 # Escaped backslashes and quotes are respelled first, so that every quote left is a delimiter.
 _RESPELLINGS = (("\\\\", "\\u005c"), ('\\"', "\\u0022"), ('"', '"' + _MARK))

@@ -92,7 +92,7 @@ def test_extreme_payloads_do_not_stop_the_parser(spark):
     def with_body(body):
         return GOOD[:-1] + b',"body":' + body + b"}"
 
-    heavy = [with_body(b'"' + b'\\\\\\"x' * 500_000 + b'"'), with_body(b"[" * 500 + b"]" * 500), with_body(b"9" * 900)]
+    heavy = [with_body(body) for body in (b'"' + b'\\\\\\"x' * 500_000 + b'"', b"[" * 9999 + b"]" * 9999, b"9" * 9999)]
     hostile = [b"[" * 100_000, b'{"a":' * 100_000, b'"' * 100_001, b"\\" * 100_001]
     assert [row[0] for row in verdicts(spark, heavy + hostile)] == [None] * 3 + ["bad_json"] * 4
 
@@ -111,7 +111,7 @@ def test_of_repeated_keys_the_last_counts_and_case_matters(spark):
 
 
 def test_the_first_failing_check_gives_the_reason(spark):
-    values = [payload("x", None, "p" * 22, "bad"), payload("x", 10**50, "p", "bad"), payload("x", "u", "p", "bad")]
+    values = [payload("x", None, "p" * 22, "bad"), payload("x", 10**1100, "p", "bad"), payload("x", "u", "p", "bad")]
     assert [row[0] for row in verdicts(spark, values)] == ["bad_field", "long_id", "bad_time"]
 
 
