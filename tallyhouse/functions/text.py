@@ -46,12 +46,21 @@ def stripped(text: Column) -> Column:
     return F.nullif(F.regexp_extract(text, f"(?s){_VISIBLE}(?:.*{_VISIBLE})?", 0), F.lit(""))
 
 
-def holds_whole_word(text: Column, term: Column) -> Column:
-    """Whether the literal, non-empty ``term`` occurs with no word character directly before or after."""
-    literal = F.regexp_replace(term, r"\p{Punct}", r"\\$0")
+def holds_text(text: Column, term: Column, ignore_case: bool = False) -> Column:
+    """Whether ``term`` occurs anywhere in ``text``."""
+    return F.lower(text).contains(F.lower(term)) if ignore_case else text.contains(term)
+
+
+def holds_whole_word(text: Column, term: Column, ignore_case: bool = False) -> Column:
+    """Whether the literal, non-empty ``term`` occurs with no word character directly before or after.
+
+    Its neighbours are judged as written, as lower-casing can turn a letter into a letter and a mark.
+    """
+    literal, flags = F.regexp_replace(term, r"\p{Punct}", r"\\$0"), "siu" if ignore_case else "s"
     # The spelled-out alternative reads whole code points, where a look-behind would see half of a wide letter.
-    pattern = F.concat(F.lit(rf"(?s)\A(?:.*?(?!{WORD_CHARACTER}).)??"), literal, F.lit(f"(?!{WORD_CHARACTER})"))
-    return (term != "") & text.contains(term) & F.regexp_like(text, pattern)
+    before, after = rf"(?{flags})\A(?:.*?(?!{WORD_CHARACTER}).)??", f"(?!{WORD_CHARACTER})"
+    pattern = F.concat(F.lit(before), literal, F.lit(after))
+    return (term != "") & holds_text(text, term, ignore_case) & F.regexp_like(text, pattern)
 
 
 def utf8_text(data: Column) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.text import holds_whole_word, whitespace_tokens, word_pieces
+from tallyhouse.functions.text import holds_text, holds_whole_word, whitespace_tokens, word_pieces
 from tallyhouse.operators.joins import fill_measures
 from tallyhouse.operators.ranking import top_per_group
 
@@ -18,18 +18,14 @@ def word_count(lines: DataFrame) -> DataFrame:
     return tokens(lines).groupBy("word").agg(F.count("*").alias("occurrences"))
 
 
-def _cased(text: Column, ignore_case: bool) -> Column:
-    return F.lower(text) if ignore_case else text
-
-
 def lines_holding(lines: DataFrame, term: str, ignore_case: bool = False) -> DataFrame:
     """The lines that can matter to a lookup of ``term``. The others need not be split or counted."""
-    return lines.where(_cased(F.col("line_text"), ignore_case).contains(_cased(F.lit(term), ignore_case)))
+    return lines.where(holds_text(F.col("line_text"), F.lit(term), ignore_case))
 
 
 def word_lookup(counts: DataFrame, term: str, ignore_case: bool = False) -> DataFrame:
     """The counted tokens that hold ``term`` as a whole word: for 'port', 'port,' and 'sea-port' but not 'ports'."""
-    return counts.where(holds_whole_word(_cased(F.col("word"), ignore_case), _cased(F.lit(term), ignore_case)))
+    return counts.where(holds_whole_word(F.col("word"), F.lit(term), ignore_case))
 
 
 def word_total(counts: DataFrame, term: str, ignore_case: bool = True) -> DataFrame:

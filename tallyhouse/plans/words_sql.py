@@ -17,9 +17,9 @@ SELECT word, count(*) AS occurrences FROM (SELECT {_tokens("line_text")} AS word
 WORD_LOOKUP = f"""SELECT * FROM ({WORD_COUNT}) WHERE {_holds("word", "'Innsmouth'")}"""
 WORD_REPORT = WORD_LOOKUP
 
-WORD_TOTAL = f"""
+WORD_TOTAL = rf"""
 SELECT count(*) AS spellings, coalesce(sum(occurrences), 0)::BIGINT AS total
-FROM ({WORD_COUNT}) WHERE {_holds("lower(word)", "'innsmouth'")}"""
+FROM ({WORD_COUNT}) WHERE regexp_matches(word, '(^|[^\pL\pN_])(?i:innsmouth)([^\pL\pN_]|$)')"""
 
 
 def _total_by_term(form: str) -> str:
