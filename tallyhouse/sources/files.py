@@ -1,13 +1,15 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+import time
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
-from tallyhouse.session import run_folder
+from tallyhouse.session import materialize, run_folder, work_folder
 
 
 def _hadoop_class(spark: SparkSession, name: str) -> JavaObject:
@@ -25,12 +27,25 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a file."""
+    system, location = _locate(spark, path)
+    return system.isFile(location)
+
+
 def matching_names(spark: SparkSession, pattern: str) -> list[str]:
     """The distinct names of the files and folders that match a glob, sorted."""
     system, location = _locate(spark, pattern)
     return sorted({status.getPath().getName() for status in system.globStatus(location) or ()})
 
 
+def last_name(spark: SparkSession, pattern: str) -> str | None:
+    """The greatest name among the entries of one folder that match a glob, if any does."""
+    system, location = _locate(spark, pattern)
+    matches = system.globStatus(location)
+    return matches[len(matches) - 1].getPath().getName() if matches else None
+
+
 def count_matches(spark: SparkSession, pattern: str) -> int:
     """How many files and folders match a glob. This is much quicker than fetching their names from the JVM."""
     system, location = _locate(spark, pattern)
@@ -48,16 +63,16 @@ def require_only(spark: SparkSession, folder: str, pattern: str) -> None:
 
     Call it before an overwrite, so that a mistaken path cannot cost anything but earlier output of the same kind.
     """
-    system, location = _locate(spark, folder)
     visible, expected = (count_matches(spark, f"{folder}/{names}") for names in ("[!_.]*", pattern))
-    if system.isFile(location) or visible > expected:
+    if is_file(spark, folder) or visible > expected:
         raise FileExistsError(f"{folder} holds something other than earlier output, so it is not replaced.")
 
 
 def publish(spark: SparkSession, draft: str, target: str) -> None:
     """Give a finished folder its final name, which must be free."""
-    system, source = _locate(spark, draft)
-    if exists(spark, target) or not system.rename(source, _locate(spark, target)[1]):
+    (system, source), (_, destination) = _locate(spark, draft), _locate(spark, target)
+    system.mkdirs(destination.getParent())
+    if system.exists(destination) or not system.rename(source, destination):
         raise OSError(f"Could not publish {draft} as {target}.")
 
 
@@ -76,6 +91,15 @@ def write_new_file(spark: SparkSession, path: str, content: bytes) -> None:
         stream.write(content)
 
 
+def date_in_name_order(spark: SparkSession, pattern: str) -> int:
+    """Date the matching files a second apart, so that a stream takes them by name. Returns their number."""
+    system, location = _locate(spark, pattern)
+    matches = system.globStatus(location)
+    for second, status in enumerate(matches, int(time.time()) - len(matches)):
+        system.setTimes(status.getPath(), 1000 * second, -1)
+    return len(matches)
+
+
 @contextmanager
 def scratch_folder(spark: SparkSession, parent: str, prefix: str = "_draft") -> Iterator[str]:
     """Make a new folder under ``parent`` and remove it, and only it, after the block.
@@ -91,6 +115,34 @@ def scratch_folder(spark: SparkSession, parent: str, prefix: str = "_draft") ->
         system.delete(location, True)
 
 
+class Iterations:
+    """Stores the tables of an iterative job, and removes each iteration's once the next one's result is stored."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._previous: str | None = None
+        self._current = work_folder(spark, "iteration")
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Store a table that this iteration or the next needs."""
+        return materialize(rows, self._current)
+
+    def conclude(self, rows: DataFrame) -> DataFrame:
+        """Store the iteration's result. The tables of the iteration before can then no longer be read."""
+        stored = self.store(rows)
+        if self._previous:
+            system, location = _locate(self._spark, self._previous)
+            system.delete(location, True)
+        self._previous, self._current = self._current, work_folder(self._spark, "iteration")
+        return stored
+
+
+def follow_files(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader of every file that is delivered. Left alone, Spark skips those a week older than the newest."""
+    reader = spark.readStream.option("maxFileAge", "3650000d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
 def discard_intermediate_results(spark: SparkSession) -> None:
     """Remove the run folder that this process made. DataFrames that were built on it can no longer be read."""
     system, location = _locate(spark, run_folder(spark))

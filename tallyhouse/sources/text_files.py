@@ -10,30 +10,42 @@ _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _ROW_IDS_PER_PARTITION = 2**33
 
 
-def text_scan(spark: SparkSession, path: str) -> DataFrame:
-    """One ``line_text`` per line of the file, folder or glob. Fails if there is nothing at ``path``."""
+def _text_files(spark: SparkSession, path: str) -> DataFrame:
     if not files.count_matches(spark, path):
         raise FileNotFoundError(f"There is no input at {path}.")
-    return spark.read.text(path).toDF("line_text")
+    return spark.read.text(path)
+
+
+def text_scan(spark: SparkSession, path: str) -> DataFrame:
+    """One ``line_text`` per line of the file, folder or glob. Fails if there is nothing at ``path``."""
+    return _text_files(spark, path).toDF("line_text")
+
+
+def placed_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``text_scan`` with each line's ``file``, the ``split`` of the file that holds it, and its ``place`` in that."""
+    return _text_files(spark, path).selectExpr(
+        "_metadata.file_path AS file",
+        "_metadata.file_block_start AS split",
+        "monotonically_increasing_id() AS place",
+        "value AS line_text",
+    )
 
 
 def text_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """One ``line_text`` per line of every file that is, or will be, put into ``folder``."""
-    reader = spark.readStream
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.text(folder).toDF("line_text")
+    return files.follow_files(spark, files_per_batch).text(folder).toDF("line_text")
 
 
-def write_lines(lines: DataFrame, folder: str, mode: str = "append") -> None:
-    """Write ``line_text`` as it stands, with no quoting or escaping, one file per partition.
+def write_lines(lines: DataFrame, folder: str, mode: str = "append", header: str | None = None) -> None:
+    """Write ``line_text`` as it stands, with no quoting or escaping, one file per partition, under any ``header``.
 
     Readers drop a byte order mark at the start of a file, so a first line that begins with one gets another.
     """
     line = F.col("line_text")
     starts_file = F.monotonically_increasing_id() % _ROW_IDS_PER_PARTITION == 0
-    guard = F.when(starts_file & line.startswith(_BYTE_ORDER_MARK), _BYTE_ORDER_MARK).otherwise("")
-    lines.select(F.concat(guard, line)).write.mode(mode).text(folder)
+    guard = F.when(starts_file & line.startswith(_BYTE_ORDER_MARK), _BYTE_ORDER_MARK)
+    opening = F.when(starts_file, f"{header}\n") if header else guard
+    lines.select(F.concat(opening.otherwise(""), line)).write.mode(mode).text(folder)
 
 
 def write_report(lines: DataFrame, path: str) -> None:

@@ -1,24 +1,30 @@
 """The activity topic, on a Kafka broker or archived as a folder of Parquet files.
 
 A source is ``kafka://host:port[,host:port]/topic`` or the folder. Kafka needs Spark's connector package.
+Further ``settings``, such as ``kafka.security.protocol`` or ``endingOffsets``, go to Spark's reader as they are.
 """
 
+import re
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import MICROSECOND, epoch_to_timestamp
 from tallyhouse.schemas import TOPIC_MESSAGES
+from tallyhouse.sources.files import follow_files, is_file
 
 _KAFKA = "kafka://"
 
 
-def kafka_options(source: str, batch_size: int | None = None) -> dict[str, str]:
+def kafka_options(source: str, batch_size: int | None = None, group: str | None = None) -> dict[str, str]:
     """Reader options for a ``kafka://`` source, from its earliest offsets unless a position is saved."""
     servers, _, topic = source.removeprefix(_KAFKA).partition("/")
     if not servers or not topic:
         raise ValueError(f"Expected kafka://host:port/topic, not {source!r}.")
     options = {"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": "earliest"}
-    return options | ({"maxOffsetsPerTrigger": str(batch_size)} if batch_size else {})
+    optional = {"maxOffsetsPerTrigger": batch_size, "kafka.group.id": group}
+    return options | {name: str(value) for name, value in optional.items() if value}
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
@@ -33,17 +39,25 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
     )
 
 
-def read_topic(spark: SparkSession, source: str) -> DataFrame:
+def read_topic(spark: SparkSession, source: str, settings: Mapping[str, str] | None = None) -> DataFrame:
     """All messages that the source holds now."""
     if source.startswith(_KAFKA):
-        return from_kafka_records(spark.read.format("kafka").options(**kafka_options(source)).load())
-    return spark.read.schema(TOPIC_MESSAGES).parquet(source)
-
-
-def topic_stream(spark: SparkSession, source: str, batch_size: int | None = None) -> DataFrame:
+        reader = spark.read.format("kafka").options(**kafka_options(source))
+        return from_kafka_records(reader.options(**settings or {}).load())
+    return spark.read.schema(TOPIC_MESSAGES).options(**settings or {}).parquet(source)
+
+
+def topic_stream(
+    spark: SparkSession,
+    source: str,
+    batch_size: int | None = None,
+    group: str | None = None,
+    settings: Mapping[str, str] | None = None,
+) -> DataFrame:
     """The source as a stream. A batch has at most ``batch_size`` messages from Kafka, or files from a folder."""
     if source.startswith(_KAFKA):
-        reader = spark.readStream.format("kafka").options(**kafka_options(source, batch_size))
-        return from_kafka_records(reader.load())
-    reader = spark.readStream.schema(TOPIC_MESSAGES)
-    return (reader.option("maxFilesPerTrigger", batch_size) if batch_size else reader).parquet(source)
+        reader = spark.readStream.format("kafka").options(**kafka_options(source, batch_size, group))
+        return from_kafka_records(reader.options(**settings or {}).load())
+    reader = follow_files(spark, batch_size).schema(TOPIC_MESSAGES).options(**settings or {})
+    # Spark streams only from a folder or a glob, so a single file is written as a glob with one choice.
+    return reader.parquet(re.sub(r"[^/]+$", r"{\g<0>}", source) if is_file(spark, source) else source)
