@@ -10,6 +10,7 @@ from tallyhouse.functions.reactions import REPOST, engagement_score, is_reaction
 from tallyhouse.operators.hourly import events_with_authors
 from tallyhouse.operators.joins import ROWS_PER_SLICE, repeated_join
 from tallyhouse.session import materialize
+from tallyhouse.sources.files import Iterations
 
 
 def _reactions_to_others(events: DataFrame, posts: DataFrame) -> DataFrame:
@@ -37,7 +38,7 @@ def user_influence(
     ends = [links.selectExpr("user_id", "weight AS given"), links.selectExpr("author_id AS user_id", "1 AS fans")]
     users = materialize(stack(ends).groupBy("user_id").agg(*totals("given", "fans")))
     count = users.count()
-    ranks = users.withColumn("influence", F.lit(1 / max(count, 1)))
+    ranks, stored = users.withColumn("influence", F.lit(1 / max(count, 1))), Iterations(links.sparkSession)
 
     with repeated_join(links, "user_id", "author_id", rows_per_slice) as along_links:
         for _ in range(iterations if count else 0):
@@ -45,7 +46,7 @@ def user_influence(
             received = passed.selectExpr("author_id AS user_id", "per_point * weight AS received")
             unlinked = ranks.where("given = 0").agg(*totals("influence")).scalar()
             influence = (1 - damping) / count + damping * (F.col("received") + unlinked / count)
-            ranks = materialize(
+            ranks = stored.conclude(
                 stack([users, received])
                 .groupBy("user_id")
                 .agg(*totals("given", "fans", "received"))
@@ -66,24 +67,21 @@ def mutual_reposters(events: DataFrame, posts: DataFrame) -> DataFrame:
 
 
 def _least_neighbours(edges: DataFrame) -> DataFrame:
-    """Every node with a lesser neighbour, and the least one.
-
-    As a table of its own, it lets Spark split the edges of a hub over several tasks when the two are joined.
-    """
-    return materialize(edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("least")))
+    """Every node with a lesser neighbour, and the least one."""
+    return edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("least"))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, least: DataFrame) -> DataFrame:
     """Move the low end of every edge on to that node's least neighbour, if it has a lesser one."""
-    onward = _least_neighbours(edges).withColumnRenamed("node", "low")
+    onward = least.withColumnRenamed("node", "low")
     joined = edges.join(onward, "low", "left")
     return joined.selectExpr("high", "coalesce(least, low) AS low", "least IS NOT NULL AS moved")
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, least: DataFrame) -> DataFrame:
     """Attach all lesser neighbours of every node to the least of them."""
     return (
-        edges.join(_least_neighbours(edges).withColumnRenamed("node", "high"), "high")
+        edges.join(least.withColumnRenamed("node", "high"), "high")
         .selectExpr("if(low = least, high, low) AS high", "least AS low", "low != least AS moved")
         .groupBy("high", "low")
         .agg(F.bool_or("moved").alias("moved"))
@@ -97,9 +95,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     neither moves an edge and each component is a star around its least node. Neither step adds edges, and a
     chain of n nodes takes about log n of each.
     """
-    steps, idle_steps = cycle([_large_star, _small_star]), 0
+    steps, idle_steps, stored = cycle([_large_star, _small_star]), 0, Iterations(edges.sparkSession)
     while idle_steps < 2:
-        edges = materialize(next(steps)(edges))
+        # With the least neighbours as a table of their own, Spark can split the edges of a hub in the join.
+        edges = stored.conclude(next(steps)(edges, stored.store(_least_neighbours(edges))))
         idle_steps = idle_steps + 1 if edges.where("moved").isEmpty() else 0
     centres = edges.selectExpr("low AS node", "low AS component").distinct()
     return edges.selectExpr("high AS node", "low AS component").unionByName(centres)

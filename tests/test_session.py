@@ -4,7 +4,7 @@ from types import SimpleNamespace
 import pytest
 
 from tallyhouse.session import default_settings, materialize, run_together, shared_folder
-from tallyhouse.sources.files import scratch_folder
+from tallyhouse.sources.files import Iterations, exists, scratch_folder
 from tallyhouse.sources.jdbc import embedded_database
 
 BARE_CLUSTER = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
@@ -41,3 +41,12 @@ def test_a_scratch_folder_takes_nothing_else_with_it(spark, tmp_path):
     with scratch_folder(spark, str(tmp_path)) as scratch:
         spark.range(1).write.parquet(f"{scratch}/rows")
     assert [path.name for path in tmp_path.iterdir()] == ["kept"]
+
+
+def test_an_iteration_s_tables_go_once_the_next_is_stored(spark):
+    stored, rows, written = Iterations(spark), spark.range(1, numPartitions=1), []
+    for _ in range(3):
+        rows = stored.conclude(stored.store(rows).selectExpr("id + 1 AS id"))
+        written += rows.inputFiles()
+    assert rows.collect() == [(3,)]
+    assert [exists(spark, path) for path in written] == [False, False, True]
