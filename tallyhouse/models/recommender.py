@@ -1,34 +1,34 @@
 """Movie recommendations from a matrix factorisation of all ratings.
 
 A predicted rating is the overall mean, plus a bias of the movie and of the user, plus the product of their taste
-vectors, which MLlib's ALS learns from what the biases leave unexplained. The biases are damped, so that a movie
-with one enthusiastic rating does not top every list.
+vectors, which alternating least squares learns from what the biases leave unexplained. The biases are damped, so that
+a movie with one enthusiastic rating does not top every list.
+
+Every step is made of sums over ratings, which tasks add up before the shuffle. No task needs all ratings of a movie
+or a user, and the model depends on the data and the seed alone.
 """
 
 import math
-import sys
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.ml.recommendation import ALS
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from tallyhouse.functions.arrays import to_lists
 from tallyhouse.models.examples import SEED
 from tallyhouse.models.tag_model import NEUTRAL_RATING
+from tallyhouse.operators.joins import ROWS_PER_SLICE, repeated_join
 from tallyhouse.operators.ranking import top_per_group
 from tallyhouse.session import materialize, part_count
-
-# The scoring travels with its tasks, so executors need no copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from tallyhouse.sources.files import Iterations
+from tallyhouse.workers import map_batches, prepare_workers
 
 USERS_PER_BLOCK = 50_000
 MOVIES_PER_BLOCK = 100_000
-_RATINGS_PER_ALS_BLOCK = 5_000_000
-_IDS_PER_BUCKET = 1_000_000
 _SCORES_AT_ONCE = 4_000_000
 _RECOMMENDED = pa.schema({"user_id": pa.int64(), "movie_id": pa.int64(), "predicted_rating": pa.float64()})
 
@@ -41,21 +41,40 @@ def _every(blocks: int) -> Column:
     return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
 
 
-def _damped_biases(rows: DataFrame, entity: str, damping: float, row_count: int) -> DataFrame:
-    """Each entity's ``bias``, and an ``index`` for ALS, which takes only 32-bit ids."""
-    buckets = part_count(rows.sparkSession, row_count, at_most=_IDS_PER_BUCKET, worth_a_core=20_000)
-    within_bucket = F.row_number().over(Window.partitionBy("bucket").orderBy(entity))
-    return materialize(
-        rows.groupBy(entity)
-        .agg((F.sum("residual") / (F.count("*") + damping)).alias("bias"))
-        .withColumn("bucket", _bucket(entity, buckets))
-        .select(entity, "bias", (within_bucket * buckets + F.col("bucket")).alias("index"))
-    )
+def _damped_biases(rows: DataFrame, entity: str, damping: float) -> DataFrame:
+    return materialize(rows.groupBy(entity).agg((F.sum("residual") / (F.count("*") + damping)).alias("bias")))
+
+
+def _without_bias(rows: DataFrame, biases: DataFrame, entity: str) -> DataFrame:
+    return rows.join(biases, entity).withColumn("residual", F.col("residual") - F.col("bias")).drop("bias")
+
 
+def _random_tastes(entity: str, rank: int, seed: int) -> Column:
+    """Vectors of about unit length that follow from the ids."""
+    draws = [F.xxhash64(F.lit(seed), F.lit(axis), entity) / 2.0**63 * math.sqrt(3 / rank) for axis in range(rank)]
+    return F.array(*draws).cast("array<float>").alias("features")
 
-def _without_bias(rows: DataFrame, biases: DataFrame, entity: str, index_name: str) -> DataFrame:
-    joined = rows.join(biases.withColumnRenamed("index", index_name), entity)
-    return joined.withColumn("residual", F.col("residual") - F.col("bias")).drop("bias")
+
+def _solve(sums: pa.RecordBatch, rank: int, penalty: float) -> pa.RecordBatch:
+    """Solve each row's ridge regression from its normal equations. The penalty is per rating."""
+    entity, count, *values = sums.columns
+    values, (upper, lower) = np.column_stack(values), np.triu_indices(rank)
+    gram = np.empty((len(sums), rank, rank))
+    gram[:, upper, lower] = gram[:, lower, upper] = values[:, rank:]
+    gram += penalty * count.to_numpy()[:, None, None] * np.eye(rank)
+    tastes = np.linalg.solve(gram, values[:, :rank, None]).astype(np.float32)
+    return pa.record_batch({sums.column_names[0]: entity, "features": to_lists(tastes.ravel(), [rank] * len(sums))})
+
+
+def _best_tastes(rated: DataFrame, entity: str, rank: int, penalty: float) -> DataFrame:
+    """Each entity's ``features`` that best explain its ``residual`` values, given those of each rating's other side."""
+    axes = [f"double(features[{axis}])" for axis in range(rank)]
+    terms = [f"{axis} * residual" for axis in axes]
+    terms += [f"{axes[one]} * {axes[other]}" for one, other in zip(*np.triu_indices(rank), strict=True)]
+    # Bringing an entity's ratings together lets their sums collapse, and a rebalance splits those of a hot one.
+    sums = rated.select(entity, "residual", "features").hint("rebalance", entity).groupBy(entity)
+    equations = sums.agg(F.count("*"), *[F.expr(f"sum({term}) AS sum_{number}") for number, term in enumerate(terms)])
+    return map_batches(equations, partial(_solve, rank=rank, penalty=penalty), f"{entity} long, features array<float>")
 
 
 def _matrix(rows: pa.Table) -> np.ndarray:
@@ -101,6 +120,7 @@ class Recommender:
         penalty: float = 0.12,
         damping: float = 5.0,
         seed: int = SEED,
+        rows_per_slice: int = ROWS_PER_SLICE,
     ) -> "Recommender":
         """Learn from every rating that has a user and a movie. Several ratings of one pair count as their mean."""
         pairs = materialize(
@@ -115,19 +135,23 @@ class Recommender:
             return cls(NEUTRAL_RATING, rank, no_users, no_movies)
 
         residuals = pairs.withColumn("residual", F.col("rating") - overall)
-        movies = _damped_biases(residuals, "movie_id", damping, count)
-        residuals = _without_bias(residuals, movies, "movie_id", "item")
-        users = _damped_biases(residuals, "user_id", damping, count)
-        residuals = _without_bias(residuals, users, "user_id", "user")
-
-        blocks = part_count(ratings.sparkSession, count, at_most=_RATINGS_PER_ALS_BLOCK, worth_a_core=100_000)
-        als = ALS(rank=rank, maxIter=iterations, regParam=penalty, ratingCol="residual", seed=seed)
-        tastes = als.setNumBlocks(blocks).setCheckpointInterval(5).fit(residuals)
-
-        def with_tastes(entities: DataFrame, factors: DataFrame) -> DataFrame:
-            return materialize(entities.join(factors.withColumnRenamed("id", "index"), "index").drop("index"))
-
-        return cls(overall, rank, with_tastes(users, tastes.userFactors), with_tastes(movies, tastes.itemFactors))
+        movies = _damped_biases(residuals, "movie_id", damping)
+        residuals = _without_bias(residuals, movies, "movie_id")
+        users = _damped_biases(residuals, "user_id", damping)
+        residuals = materialize(_without_bias(residuals, users, "user_id").drop("rating"))
+
+        stored = Iterations(ratings.sparkSession)
+        user_tastes = users.select("user_id", _random_tastes("user_id", rank, seed))
+        with (
+            repeated_join(residuals, "movie_id", "user_id", rows_per_slice) as with_movie,
+            repeated_join(residuals, "user_id", "movie_id", rows_per_slice) as with_user,
+        ):
+            movie_tastes = _best_tastes(with_user(user_tastes), "movie_id", rank, penalty)
+            for _ in range(iterations):
+                user_tastes = stored.conclude(_best_tastes(with_movie(movie_tastes), "user_id", rank, penalty))
+                movie_tastes = _best_tastes(with_user(user_tastes), "movie_id", rank, penalty)
+            movies = materialize(movies.join(movie_tastes, "movie_id"))
+        return cls(overall, rank, materialize(users.join(user_tastes, "user_id")), movies)
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add ``predicted_rating`` to rows with a user and a movie. An unknown one counts as average."""
@@ -155,6 +179,7 @@ class Recommender:
         Blocks of users meet blocks of movies as matrix products, so a task's memory is bounded however many
         there are of either. A user or movie that nothing was learned about is treated as an average one.
         """
+        prepare_workers(ratings.sparkSession)
         users = self._with_defaults(ratings.select("user_id").dropna().distinct(), self.users, self.overall)
         movies = self._with_defaults(catalogue.select("movie_id"), self.movies, 0.0)
         user_blocks = part_count(ratings.sparkSession, users.count(), at_most=users_per_block, worth_a_core=500)

@@ -21,7 +21,7 @@ from tallyhouse.models.examples import SEED
 from tallyhouse.models.features import TfIdf
 from tallyhouse.models.tag_model import PENALTY, TagModel
 from tallyhouse.schemas import DOUBLE, INT, columns
-from tallyhouse.session import cached, part_count
+from tallyhouse.session import cached
 from tallyhouse.sources.tables import small_table
 
 # The pass travels with its tasks, so executors need no copy of this package.
@@ -32,7 +32,11 @@ MAX_EPOCHS = 1000
 PATIENCE = 5
 TOLERANCE = 1e-3
 
+# The shards shape the passes, so their number follows from the examples alone and never from the cluster.
 EXAMPLES_PER_SHARD = 500_000
+_EXAMPLES_WORTH_A_SHARD = 2_000
+_SHARDS_OF_SMALL_INPUT = 8
+
 _MIN_STEPS_PER_PASS = 64
 _MAX_BATCH_SIZE = 512
 _HISTORY = columns(epoch=INT, step_size=DOUBLE, loss=DOUBLE, rmse=DOUBLE)
@@ -118,7 +122,7 @@ def train_by_epochs(
     if not count:
         return TagModel(features, [0.0] * size, None), small_table(spark, _HISTORY)
 
-    shards = part_count(spark, count, at_most=examples_per_shard, worth_a_core=2000)
+    shards = max(math.ceil(count / examples_per_shard), min(count // _EXAMPLES_WORTH_A_SHARD, _SHARDS_OF_SMALL_INPUT))
     batch_size = min(math.ceil(count / shards / _MIN_STEPS_PER_PASS), _MAX_BATCH_SIZE)
     vectors = (
         features.transform(examples.repartition(shards, "tag").sortWithinPartitions(F.xxhash64("tag")))

@@ -45,6 +45,15 @@ def test_planted_tastes_predict_held_out_ratings(spark, history, model):
     assert root_mean_square([row.predicted_rating - row.rating for row in predicted]) < 0.6
 
 
+def test_the_model_depends_on_neither_the_cores_nor_the_slicing_of_hot_movies(spark, history, model, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "3")
+    again = Recommender.fit(ratings(session, history[::-1]).repartition(5), rows_per_slice=7)
+    tastes = [np.array([row.features for row in fitted.movies.orderBy("movie_id").collect()]) for fitted in (model, again)]
+    assert tastes[0] == pytest.approx(tastes[1], abs=1e-5)
+
+
 def test_held_out_ratings_of_a_snapshot_beat_the_mean(spark, medium_snapshot):
     report = recommender_holdout_rmse(spark, medium_snapshot).first()
     ((rows, deviation),) = sql_rows("SELECT count(rating), stddev(rating) FROM movie_ratings", medium_snapshot)

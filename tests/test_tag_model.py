@@ -166,6 +166,15 @@ def test_gradient_passes_approach_the_minimum_and_stop(spark, medium_snapshot, e
     assert losses[-6] <= min(losses[:-6]) - 0.001
 
 
+def test_gradient_passes_do_not_depend_on_the_cores(spark, monkeypatch):
+    examples = tag_examples(labelled(spark, [(f"w{n % 90} x{n // 90}", 1.0 + n % 90 % 4) for n in range(6000)]))
+    features, losses = TfIdf.fit(examples, IN_SAMPLE), []
+    for cores in (1, 8):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        losses.append([row.loss for row in train_by_epochs(examples, features, max_epochs=2)[1].collect()])
+    assert losses[0] == pytest.approx(losses[1], rel=1e-12)
+
+
 def test_gradient_passes_over_shards_cope_with_a_dominant_tag(spark):
     rows = [(f"w{number % 40} good" if number % 3 else f"w{number % 40}", 2.0 + number % 3) for number in range(400)]
     rows += [("good again", 5.0)] * 800
