@@ -1,17 +1,31 @@
 """The time between rating a movie and tagging it, over all pairs but without producing them for a crowded key."""
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Iterator, Sequence
+from functools import partial
+from itertools import accumulate
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.arrays import offsets_of, owners_of, ranges, slices_of_about
 from tallyhouse.functions.columns import stack, totals
-from tallyhouse.functions.times import time_gap
-from tallyhouse.operators.ranking import earlier_rows, weighted_percentiles
+from tallyhouse.operators.cells import CELL, meet_in_cells
+from tallyhouse.operators.ranking import earlier_rows
 from tallyhouse.operators.tag_pairs import PAIR_KEY, keyed_values, ratings_with_tags
+from tallyhouse.schemas import INT, LONG, columns
 from tallyhouse.session import materialize
+from tallyhouse.sources.tables import small_table
+from tallyhouse.workers import map_partitions
 
 DELAY_PERCENTS = (25, 50, 75, 90, 99)
+TIMES_PER_CELL = 100_000
+
+_LONGEST_DELAY = 2**63 - 1
+_TRIALS_PER_PERCENTILE = 128
+_PAIRS_AT_ONCE = 1_000_000
 
 
 def _merge_spans(spans: DataFrame, into: Sequence[str], order: str) -> DataFrame:
@@ -64,58 +78,82 @@ def mean_tag_delay(ratings: DataFrame, tags: DataFrame, seconds_per_span: int =
     )
 
 
-def _summarised_times(times: DataFrame, column: str, crowded: DataFrame, points: int) -> DataFrame:
-    """The times with weight 1, except that evenly spaced quantiles stand for those of a crowded key."""
-    shares = F.expr(f"array({', '.join(f'{(point + 0.5) / points}D' for point in range(points))})")
-    quantiles = (
-        times.join(crowded, PAIR_KEY, "left_semi")
-        .groupBy(*PAIR_KEY)
-        .agg(F.percentile_approx(column, shares, 10 * points).alias(column), (F.count("*") / points).alias("weight"))
-        .withColumn(column, F.explode(column))
-    )
-    plain = times.join(crowded, PAIR_KEY, "left_anti").withColumn("weight", F.lit(1.0))
-    return plain.unionByName(quantiles).withColumnRenamed("weight", f"{column}_weight")
+def _timelines(ratings: DataFrame, tags: DataFrame, times_per_cell: int) -> DataFrame:
+    """Rows of sorted ``rated`` and ``tagged`` times with their copies, such that each pair lies in exactly one."""
 
+    def times(rows: DataFrame, column: str) -> DataFrame:
+        counted = keyed_values(rows, column).groupBy(*PAIR_KEY, column).agg(F.count("*").alias("copies"))
+        key = F.struct(*PAIR_KEY).alias("group")
+        return materialize(counted.select(key, F.col(column).alias("node"), "copies", F.lit(1).alias("weight")))
 
-def _delays(rated: DataFrame, tagged: DataFrame) -> DataFrame:
-    return rated.join(tagged, PAIR_KEY).withColumn("delay_seconds", time_gap(F.col("rating_ts"), F.col("tag_ts")))
+    cells = meet_in_cells(times(tags, "tag_ts"), times(ratings_with_tags(ratings, tags), "rating_ts"), times_per_cell)
+    sides = {"rated": ~F.col("is_query"), "tagged": F.col("is_query")}
+    lists = [F.sort_array(F.collect_list(F.when(side, F.struct("node", "copies")))) for side in sides.values()]
+    return materialize(cells.groupBy(*CELL).agg(*lists).drop(*CELL).toDF(*sides))
 
 
-def _sketched_percentiles(delays: DataFrame, percents: Sequence[int], accuracy: int) -> DataFrame:
-    sketch = F.percentile_approx("delay_seconds", [pct / 100 for pct in percents], accuracy)
-    return (
-        delays.agg(F.count("*").alias("pairs"), sketch.alias("delays"))
-        .select("*", F.posexplode(F.lit(list(percents))).alias("index", "pct"))
-        .select("pct", "pairs", F.get("delays", "index").alias("delay_seconds"))
-    )
+def _unpacked(timelines: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The times, shifted so that none is negative and no difference overflows, their copies, and the row offsets."""
+    entries = timelines.flatten()
+    times = entries.field("node").to_numpy().view(np.uint64) ^ np.uint64(2**63)
+    return times, entries.field("copies").to_numpy(), offsets_of(timelines.value_lengths().to_numpy())
 
 
-def _weighted_delay_percentiles(delays: DataFrame, percents: Sequence[int]) -> DataFrame:
-    weighted = materialize(delays.selectExpr("delay_seconds", "rating_ts_weight * tag_ts_weight AS weight").dropna())
-    # Bands a thousandth wide: there are fewer than 44,000 of them whatever the data.
-    band = F.floor(F.log1p("delay_seconds") * 1000)
-    return weighted_percentiles(weighted, [], "delay_seconds", band, F.col("weight"), percents)
+def _pairs_by_trial(batches: Iterator[pa.RecordBatch], trials: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """For each of the ascending trial delays, how many pairs lie within it but not within the one before.
+
+    For each tag the shorter list is searched for in the longer: its delays in the trials, or the trials in the
+    running count of its ratings. So a tag costs no more than the number of trials, however many ratings it meets.
+    """
+    pairs = np.zeros(len(trials), np.int64)
+    for batch in batches:
+        (rated, ratings, rated_at), (tagged, tags, tagged_at) = _unpacked(batch["rated"]), _unpacked(batch["tagged"])
+        row_of_tag, is_long = owners_of(np.diff(tagged_at)), np.diff(rated_at) > len(trials)
+        partners = np.where(is_long, 0, np.diff(rated_at))[row_of_tag]
+        for some in slices_of_about(partners, _PAIRS_AT_ONCE):
+            tag, rating = some.start + owners_of(partners[some]), ranges(rated_at[row_of_tag[some]], partners[some])
+            delays = np.maximum(tagged[tag], rated[rating]) - np.minimum(tagged[tag], rated[rating])
+            np.add.at(pairs, np.searchsorted(trials[:-1], delays), tags[tag] * ratings[rating])
+        for row in np.flatnonzero(is_long):
+            own_ratings, own_tags = slice(*rated_at[row : row + 2]), slice(*tagged_at[row : row + 2])
+            timeline, so_far, times = rated[own_ratings], offsets_of(ratings[own_ratings]), tagged[own_tags]
+            within = [0]
+            for trial in trials[:-1]:
+                first = np.searchsorted(timeline, times - np.minimum(times, trial))
+                end = np.searchsorted(timeline, times + np.minimum(~times, trial), side="right")
+                within.append((so_far[end] - so_far[first]) @ tags[own_tags])
+            pairs += np.diff([*within, so_far[-1] * tags[own_tags].sum()])
+    yield pa.record_batch({"trial": trials.astype(np.int64), "pairs": pairs})
+
+
+def _pairs_within(timelines: DataFrame, delays: set[int]) -> dict[int, int]:
+    """The number of pairs with at most each delay, and under the longest one the number of all pairs."""
+    trials = sorted(delays | {_LONGEST_DELAY})
+    count = partial(_pairs_by_trial, trials=np.array(trials, np.uint64))
+    counted = map_partitions(timelines, count, "trial long, pairs long").groupBy("trial").sum("pairs")
+    between = Counter(dict(counted.collect()))
+    return dict(zip(trials, accumulate(between[trial] for trial in trials), strict=True))
 
 
 def tag_delay_percentiles(
-    ratings: DataFrame, tags: DataFrame, percents: Sequence[int] = DELAY_PERCENTS, points: int = 1000
+    ratings: DataFrame, tags: DataFrame, percents: Sequence[int] = DELAY_PERCENTS, times_per_cell: int = TIMES_PER_CELL
 ) -> DataFrame:
-    """Percentiles of the absolute delay between rating and tagging, with the exact number of delays.
+    """The number of delays between rating and tagging, and per ``pct`` the least that so many percent do not exceed.
 
-    Each is a delay that occurs, and its rank is off by at most ``2.4 / points`` of them. No key contributes more
-    than ``points`` times from either table: one that has more is represented by that many weighted quantiles.
+    Each pass counts all pairs within some trial delays and so narrows the range of every answer over a hundred
+    times. No pair is stored or shuffled. A delay too long for 64 bits counts as the longest that fits.
     """
-    rated, tagged = keyed_values(ratings, "rating_ts"), keyed_values(tags, "tag_ts")
-    counts = F.count("rating_ts").alias("ratings"), F.count("tag_ts").alias("tags")
-    sizes = stack([rated, tagged]).groupBy(*PAIR_KEY).agg(*counts)
-    crowded = materialize(sizes.where(F.greatest("ratings", "tags") > points))
-    if crowded.isEmpty():
-        return _sketched_percentiles(_delays(rated, tagged), percents, points)
-
-    rated = _summarised_times(rated, "rating_ts", crowded.where(F.col("ratings") > points), points)
-    tagged = _summarised_times(tagged, "tag_ts", crowded.where(F.col("tags") > points), points)
-    return (
-        sizes.agg(F.expr("sum(ratings * tags) AS pairs"))
-        .select(F.explode(F.lit(list(percents))).alias("pct"), "pairs")
-        .join(_weighted_delay_percentiles(_delays(rated, tagged), percents), "pct", "left")
-    )
+    timelines = _timelines(ratings, tags, times_per_cell)
+    within = _pairs_within(timelines, {int(2 ** (step / 8)) - 1 for step in range(8 * 63)})
+    pairs = within[_LONGEST_DELAY]
+    while True:
+        answers = [min(delay for delay, count in within.items() if 100 * count >= pct * pairs) for pct in percents]
+        trials = set()
+        for high in answers:
+            low = max((delay for delay in within if delay < high), default=-1)
+            trials.update(range(low + 1, high, (high - low) // _TRIALS_PER_PERCENTILE + 1))
+        if not trials:
+            break
+        within |= _pairs_within(timelines, trials)
+    rows = [(pct, pairs, answer if pairs else None) for pct, answer in zip(percents, answers, strict=True)]
+    return small_table(ratings.sparkSession, columns(pct=INT, pairs=LONG, delay_seconds=LONG), rows)

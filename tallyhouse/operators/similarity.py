@@ -3,71 +3,85 @@
 A word such as 'funny' can describe a third of all movies, so joining movies on shared words would produce
 nearly every pair. Instead the movies are hashed into blocks of bounded size. A task receives, for two blocks, only
 the words that occur in both, searches them as an inverted index, and emits at most k neighbours per movie.
+
+Two things that cannot change the result are left out first: a word of a single movie, once it has entered that
+movie's norm, and, among movies that look the same to all others, those too far down by id to be anyone's neighbour.
 """
 
 import math
-import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.arrays import first_per_group, offsets_of, owners_of, ranges, runs
 from tallyhouse.functions.text import tag_words
 from tallyhouse.operators.ranking import top_per_group
 from tallyhouse.schemas import DOUBLE, LONG, columns
 from tallyhouse.session import materialize
-
-# The search travels with its tasks, so executors need no copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from tallyhouse.workers import prepare_workers
 
 POSTINGS_PER_BLOCK = 500_000
 
 # Similarities that agree to this many decimals are ties, which go to the lesser movie id.
 _TIE_DECIMALS = 9
+_MOVIES_AT_ONCE = 32
+_PRODUCTS_AT_ONCE = 100_000
 
 _NEIGHBOURS = columns(movie_id=LONG, similar_movie_id=LONG, similarity=DOUBLE)
 
 
 def _search(queries: np.ndarray, indexed: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """For each movie of ``queries``, its best ``k`` others in ``indexed``. Both hold (movie, word, weight) records."""
+    """For each movie of ``queries``, its best ``k`` others in ``indexed``. Both hold (movie, word, weight) records.
+
+    A few movies are scored at once, against only those that share a word with one of them.
+    """
     indexed = indexed[np.argsort(indexed["word"])]
     candidates, slots = np.unique(indexed["movie"], return_inverse=True)
-    weights = np.ascontiguousarray(indexed["weight"])
+    weights, column_of = np.ascontiguousarray(indexed["weight"]), np.empty(len(candidates), int)
 
     queries = queries[np.lexsort((queries["word"], queries["movie"]))]
+    queries = queries[np.isin(queries["word"], indexed["word"])]
     starts = np.searchsorted(indexed["word"], queries["word"])
     lengths = np.searchsorted(indexed["word"], queries["word"], side="right") - starts
-    movies, firsts, sizes = np.unique(queries["movie"], return_index=True, return_counts=True)
+    firsts, sizes = runs(queries["movie"])
+    chunks = runs(offsets_of(lengths)[firsts] // _PRODUCTS_AT_ONCE, np.arange(len(firsts)) // _MOVIES_AT_ONCE)
+
+    for first, count in zip(*chunks, strict=True):
+        movies, rows = queries["movie"][firsts[first : first + count]], owners_of(sizes[first : first + count])
+        own = slice(firsts[first], firsts[first] + len(rows))
+        hits = ranges(starts[own], lengths[own])
+        met, numbers = slots[hits], np.arange(len(hits))
+        # Of the hits on one candidate just one keeps its number, which finds the distinct ones without a sort.
+        column_of[met] = numbers
+        others = met[column_of[met] == numbers]
+        column_of[others] = numbers[: len(others)]
 
-    for movie, first, size in zip(movies, firsts, sizes, strict=True):
-        own = slice(first, first + size)
-        ends = np.cumsum(lengths[own])
-        hits = np.arange(ends[-1]) + np.repeat(starts[own] + lengths[own] - ends, lengths[own])
         products = weights[hits] * np.repeat(queries["weight"][own], lengths[own])
-        scores = np.bincount(slots[hits], products, len(candidates))
-
-        found = np.flatnonzero((scores > 0) & (candidates != movie))
-        level = scores[found].round(_TIE_DECIMALS)
-        if len(found) > k:
-            contenders = level >= np.partition(level, -k)[-k]
-            found, level = found[contenders], level[contenders]
-        best = found[np.argsort(-level, kind="stable")[:k]]
-        yield np.full(len(best), movie), candidates[best], scores[best]
+        cells = np.repeat(rows, lengths[own]) * len(others) + column_of[met]
+        scores = np.bincount(cells, products, count * len(others)).reshape(count, -1)
+        scores[movies[:, None] == candidates[others]] = 0
+        place = max(len(others) - k, 0)
+        worst_kept = np.partition(scores, place, axis=1)[:, [place]] - 2 * 10.0**-_TIE_DECIMALS
+        row, column = np.nonzero(scores > worst_kept.clip(0))
+        found, similarity = candidates[others[column]], scores[row, column]
+        best = first_per_group(row, [-similarity.round(_TIE_DECIMALS), found], k)
+        yield movies[row[best]], found[best], similarity[best]
 
 
 def _neighbours_between_blocks(postings: pa.Table, k: int) -> pa.Table:
     """Search two blocks against each other, or one against itself."""
     words = postings["word"].combine_chunks().dictionary_encode().indices
-    fields = [postings["movie_id"], words, postings["weight"]]
-    records = np.asarray(np.rec.fromarrays(fields, names="movie,word,weight"))
+    fields = [postings["movie_id"], words, postings["weight"], postings["eligible"]]
+    records = np.asarray(np.rec.fromarrays(fields, names="movie,word,weight,eligible"))
     block = postings["block"].to_numpy()
     first, second = records[block == block[0]], records[block != block[0]]
     searches = [(first, second), (second, first)] if len(second) else [(first, first)]
-    found = [result for queries, indexed in searches for result in _search(queries, indexed, k)]
-    return pa.table([np.concatenate(column) for column in zip(*found, strict=True)], names=_NEIGHBOURS.names)
+    found = [result for queries, indexed in searches for result in _search(queries, indexed[indexed["eligible"]], k)]
+    nothing = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
+    return pa.table([np.concatenate(column) for column in zip(nothing, *found, strict=True)], names=_NEIGHBOURS.names)
 
 
 def movie_word_counts(tags: DataFrame, stop_words: DataFrame) -> DataFrame:
@@ -81,31 +95,49 @@ def movie_word_counts(tags: DataFrame, stop_words: DataFrame) -> DataFrame:
     )
 
 
-def _postings_by_cell(word_counts: DataFrame, movies: int, blocks: int) -> DataFrame:
-    """Each entry of each unit-length TF-IDF vector, once per ``cell``: a numbered pair of blocks with its word."""
-    blocked = word_counts.withColumn("block", F.pmod(F.hash("movie_id"), F.lit(blocks)))
-    idf = F.log((1 + movies) / (1 + F.count("*"))) + 1
-    words = materialize(blocked.groupBy("word").agg(idf.alias("idf"), F.collect_set("block").alias("blocks")))
-    raw = F.col("occurrences") * F.col("idf")
+def _shared_postings(word_counts: DataFrame, k: int) -> DataFrame:
+    """The entries of the unit-length TF-IDF vectors for shared words, and whether the movie is ``eligible``.
+
+    Movies look the same to all others if they agree in their shared words and in the weight of the rest. Ties go to
+    the lesser id, so only the first ``k`` of them besides a movie itself can be its neighbours.
+    """
+    movies = word_counts.select("movie_id").distinct().count()
+    spread = materialize(word_counts.groupBy("word").agg(F.count("*").alias("movies")))
+    raw = F.col("occurrences") * (F.log((1 + movies) / (1 + F.col("movies"))) + 1)
+    weighted = word_counts.join(spread, "word").withColumn("raw", raw)
+    looks = [f"bit_xor(xxhash64({seed}, word, occurrences)) FILTER (WHERE movies > 1)" for seed in range(2)]
+    looks.append("sum(occurrences * occurrences) FILTER (WHERE movies = 1)")
+    described = F.expr("sqrt(sum(raw * raw)) AS norm"), F.expr(f"array({', '.join(looks)}) AS look")
+    norms = materialize(weighted.groupBy("movie_id").agg(*described).where("look[0] IS NOT NULL"))
+    eligible = top_per_group(norms, ["look"], ["movie_id"], k + 1).select("movie_id", "place")
+    return materialize(
+        weighted.where("movies > 1")
+        .join(norms.join(eligible, "movie_id", "left"), "movie_id")
+        .selectExpr("movie_id", "word", "raw / norm AS weight", "place IS NOT NULL AS eligible")
+    )
+
+
+def _by_cell(postings: DataFrame, blocks: int) -> DataFrame:
+    """Each posting once per ``cell``: a numbered pair of blocks that both have its word."""
+    blocked = postings.withColumn("block", F.pmod(F.hash("movie_id"), F.lit(blocks)))
     high, low = F.greatest("block", "other"), F.least("block", "other")
     return (
-        blocked.join(words, "word")
-        .withColumn("weight", raw / F.sqrt(F.sum(raw * raw).over(Window.partitionBy("movie_id"))))
+        blocked.join(materialize(blocked.groupBy("word").agg(F.collect_set("block").alias("blocks"))), "word")
         .withColumn("other", F.explode("blocks"))
-        .select((high * (high + 1) / 2 + low).cast("int").alias("cell"), "block", "movie_id", "word", "weight")
+        .select((high * (high + 1) / 2 + low).cast("int").alias("cell"), *blocked.columns)
     )
 
 
 def similar_movies(word_counts: DataFrame, k: int = 10, postings_per_block: int = POSTINGS_PER_BLOCK) -> DataFrame:
     """For each movie, the ``k`` others that share a word with it and have the closest TF-IDF vectors by cosine."""
-    word_counts = materialize(word_counts)
-    postings, movies = word_counts.agg(F.count("*"), F.count_distinct("movie_id")).first()
+    prepare_workers(word_counts.sparkSession)
+    postings = _shared_postings(materialize(word_counts), k)
     cores = word_counts.sparkSession.sparkContext.defaultParallelism
-    blocks = max(math.ceil(postings / postings_per_block), math.isqrt(2 * cores) - 1, 1)
+    blocks = max(math.ceil(postings.count() / postings_per_block), math.isqrt(2 * cores) - 1, 1)
 
     # Searching costs far more than the bytes suggest, so every pair of blocks gets a task of its own.
     neighbours = (
-        _postings_by_cell(word_counts, movies, blocks)
+        _by_cell(postings, blocks)
         .repartitionById(blocks * (blocks + 1) // 2, "cell")
         .groupBy("cell")
         .applyInArrow(lambda cell: _neighbours_between_blocks(cell, k), _NEIGHBOURS)

@@ -1,7 +1,9 @@
+import math
 import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.operators.delays import mean_tag_delay, tag_delay_percentiles
 from tallyhouse.operators.ratings import limit_tags, mean_of_user_means, rating_counts
@@ -29,12 +31,10 @@ def all_delays(rated, tagged):
     return len(paired), np.array([abs(first - second) for first, second in paired if None not in (first, second)])
 
 
-def assert_within_half_a_point(percentiles, delays):
-    assert sorted(row.pct for row in percentiles) == [25, 50, 75, 90, 99]
-    for pct, pairs, delay in percentiles:
-        assert pairs == len(delays) and delay in delays
-        assert 100 * np.mean(delays <= delay) >= pct - 0.5
-        assert 100 * np.mean(delays < delay) <= pct + 0.5
+def assert_exact_percentiles(percentiles, delays):
+    ordered = np.sort(delays).tolist()
+    expected = [(pct, len(ordered), ordered[math.ceil(pct * len(ordered) / 100) - 1]) for pct in (25, 50, 75, 90, 99)]
+    assert sorted(percentiles) == expected
 
 
 def test_figures_of_a_small_data_set(spark):
@@ -72,14 +72,21 @@ def test_ten_billion_pairs_are_counted_without_being_produced(spark):
 
 def test_delay_percentiles_of_a_snapshot(spark, medium_snapshot):
     delays = sql_rows(f"SELECT gap_seconds FROM ({JOIN_RATINGS_TAGS}) WHERE gap_seconds IS NOT NULL", medium_snapshot)
-    assert_within_half_a_point(queries.approx_tag_delay_percentiles(spark, medium_snapshot).collect(), np.ravel(delays))
+    assert_exact_percentiles(queries.approx_tag_delay_percentiles(spark, medium_snapshot).collect(), np.ravel(delays))
 
 
-def test_delay_percentiles_with_a_crowded_key_among_others(spark):
+@pytest.mark.parametrize("times_per_cell", [70, 100_000])
+def test_delay_percentiles_with_a_crowded_key_among_others(spark, times_per_cell):
     rated, tagged = crowded_rows(3, 3.0, 2200), crowded_rows(4, "x", 600)
-    found = tag_delay_percentiles(ratings(spark, rated), tags(spark, tagged))
+    found = tag_delay_percentiles(ratings(spark, rated), tags(spark, tagged), times_per_cell=times_per_cell)
     assert found.dtypes == [("pct", "int"), ("pairs", "bigint"), ("delay_seconds", "bigint")]
-    assert_within_half_a_point(found.collect(), all_delays(rated, tagged)[1])
+    assert_exact_percentiles(found.collect(), all_delays(rated, tagged)[1])
+
+
+def test_delay_percentiles_at_the_ends_of_the_integers(spark):
+    rated, tagged = [(1, 1, 1.0, -(2**63)), (1, 1, 1.0, 5)], [(1, 1, "x", 2**63 - 1), (1, 1, "x", -(2**63))]
+    found = tag_delay_percentiles(ratings(spark, rated), tags(spark, tagged), [25, 50, 99])
+    assert [row.delay_seconds for row in found.collect()] == [0, 2**63 - 6, 2**63 - 1]
 
 
 def test_delay_percentiles_without_delays(spark):
@@ -94,3 +101,10 @@ def test_similar_movies_do_not_depend_on_the_blocks(spark, tmp_path, postings_pe
     rows = [(1, chance.randrange(-5, 70), chance.choice(vocabulary), 0) for _ in range(170)] + [(1, 99, "alone", 0)]
     found = similar_movies(movie_word_counts(tags(spark, rows), stop_words(spark, "the")), 10, postings_per_block)
     assert_matches_sql(found, SIMILAR_MOVIES_BY_TAGS, write_snapshot(tmp_path, movie_tags=rows, stop_words=[("the",)]))
+
+
+def test_movies_that_share_nothing_or_only_one_word_need_no_pairs(spark):
+    own_words = spark.range(300_000).selectExpr("id AS movie_id", "string(id) AS word", "1L AS occurrences")
+    funny = own_words.where("movie_id % 3 = 0").withColumn("word", F.lit("funny"))
+    found = similar_movies(own_words.union(funny), k=2)
+    assert dict(found.groupBy("similar_movie_id").count().collect()) == {0: 99_999, 3: 99_999, 6: 2}
