@@ -30,6 +30,12 @@ def unquoted(field: Column) -> Column:
     return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
 
 
+def field_values(line: Column) -> Column:
+    """The unquoted fields of a line, empty ones as empty text; null if its quoting or its UTF-8 is broken."""
+    values = F.transform(split_fields(line), lambda field: F.coalesce(unquoted(field), F.lit("")))
+    return F.when(F.is_valid_utf8(line), values)
+
+
 def is_plain_number(value: Column) -> Column:
     """Whether ``value`` is an optional sign and digits, optionally followed by a point and digits."""
     return value.rlike(_PLAIN_NUMBER)

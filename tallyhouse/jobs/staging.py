@@ -41,14 +41,15 @@ class StagedDataset:
 def stage_dataset(spark: SparkSession, source: str, target: str) -> StagedDataset:
     """Replace the tables under ``target`` with the files ``ratings*.csv`` and ``tags*.csv`` under ``source``.
 
-    Each line is parsed once, and the same write sets the damaged ones aside. If either input is missing the job
-    fails before it has replaced anything.
+    Each line is parsed once, and the same write sets the damaged ones aside. If either input is missing, or a
+    file has its columns in another order, the job fails before it has replaced anything.
     """
-    scans = {layout.name: csv_scan(spark, f"{source}/{layout.name}*.csv", layout) for layout in (RATINGS_CSV, TAGS_CSV)}
+    layouts = RATINGS_CSV, TAGS_CSV
+    scans = run_together(spark, *[partial(csv_scan, spark, f"{source}/{kind.name}*.csv", kind) for kind in layouts])
     status = F.expr("if(bad_line IS NULL, 'good', 'damaged')")
     writes = [
-        partial(overwrite_table, records.withColumn("status", status), f"{target}/{name}", "status")
-        for name, records in scans.items()
+        partial(overwrite_table, records.withColumn("status", status), f"{target}/{layout.name}", "status")
+        for layout, records in zip(layouts, scans, strict=True)
     ]
     run_together(spark, *writes)
     return StagedDataset(spark, target)

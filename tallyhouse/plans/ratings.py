@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.jobs import reports, staging
+from tallyhouse.jobs import csv_loading, reports, staging
 from tallyhouse.models.features import HOLDOUT, IN_SAMPLE, Preset
 from tallyhouse.operators import delays, ratings, similarity, sketches, tag_pairs
 from tallyhouse.session import work_folder
@@ -118,6 +118,12 @@ def stage_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
         return staging.stage_dataset(spark, delivery, work_folder(spark, "staged")).all_records()
 
 
+def load_csv_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each column holds each value after loading the delivered files by their headers, types inferred."""
+    with restored_files(spark, data_dir, "ratings_csv", "tags_csv", in_order=True) as delivery:
+        return csv_loading.load_csv_by_header(spark, delivery, work_folder(spark, "loaded")).value_counts()
+
+
 def merge_rating_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's latest rating of each movie after merging the delivered ratings into the stored ones."""
     store = staging.RatingStore(spark, work_folder(spark, "rating-store"))

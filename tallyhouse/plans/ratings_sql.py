@@ -181,6 +181,32 @@ SELECT source, column_name, count(*) FILTER (kind = 'empty') AS empty_values,
             WHEN decimal_values > 0 THEN 'double' ELSE 'bigint' END AS inferred_type
 FROM kinds GROUP BY source, column_name"""
 
+LOAD_CSV_BY_HEADER = f"""
+WITH split AS (
+    SELECT source, line_id, CASE WHEN regexp_full_match(line_text, '{_FIELD}(?:,{_FIELD})*') THEN list_transform(
+        regexp_extract_all(line_text || ',', '{_FIELD},', 1),
+        lambda field: if(field LIKE '"%', replace(field[2:-2], '""', '"'), field)) END AS f
+    FROM (SELECT 'ratings' AS source, * FROM ratings_csv UNION ALL SELECT 'tags', * FROM tags_csv)
+    WHERE line_text <> ''),
+named AS (
+    SELECT *, first(f) OVER (PARTITION BY source ORDER BY line_id) AS names,
+           list_sort(f) = list_sort(names) AS is_header
+    FROM split),
+bound AS (
+    SELECT *, last(if(is_header, f, NULL) IGNORE NULLS) OVER (PARTITION BY source ORDER BY line_id) AS header
+    FROM named WHERE list_unique(names) = len(names)),
+cells AS (
+    SELECT source, unnest(header) AS column_name, nullif(unnest(f), '') AS v
+    FROM bound WHERE NOT is_header AND len(f) = len(names)),
+kinds AS (
+    SELECT source, column_name, CASE WHEN count(v) = 0 OR NOT bool_and({_is_number("v")}) THEN 'string'
+        WHEN bool_and(v IS NULL OR {_is_integer("v")}) THEN 'bigint' ELSE 'double' END AS inferred_type
+    FROM cells GROUP BY ALL)
+SELECT source, column_name, inferred_type, if(inferred_type = 'bigint', try_cast(v AS BIGINT), NULL) AS bigint_value,
+       if(inferred_type = 'double', try_cast(v AS DOUBLE), NULL) AS double_value,
+       if(inferred_type = 'string', v, NULL) AS string_value, count(*) AS records
+FROM cells JOIN kinds USING (source, column_name) GROUP BY ALL"""
+
 MERGE_RATING_DELIVERY = f"""
 SELECT * FROM (
     SELECT *, 'stored' AS origin FROM movie_ratings UNION ALL SELECT *, 'delivered' FROM ({DELIVERED_RATINGS}))

@@ -10,8 +10,9 @@ from pyspark.sql.types import StructType
 
 from tallyhouse import schemas
 from tallyhouse.functions.columns import with_computed_once
-from tallyhouse.functions.csv_fields import is_plain_number, split_fields, typed, unquoted
-from tallyhouse.sources.text_files import text_scan
+from tallyhouse.functions.csv_fields import field_values, is_plain_number, split_fields, typed, unquoted
+from tallyhouse.sources.headed_csv import HeadedCsv
+from tallyhouse.sources.text_files import placed_lines, text_scan
 
 
 @dataclass(frozen=True)
@@ -54,8 +55,26 @@ def parse_csv(lines: DataFrame, layout: CsvLayout) -> DataFrame:
     )
 
 
-def csv_scan(spark: SparkSession, path: str, layout: CsvLayout) -> DataFrame:
-    """The records of the CSV file, folder or glob at ``path``, as ``parse_csv`` gives them."""
+def _refuse_reordered_files(spark: SparkSession, path: str, layout: CsvLayout) -> None:
+    """Fail if a file begins with the layout's names in another order, since its fields would be exchanged."""
+    names, line = layout.header.split(","), F.col("line_text")
+    fields = field_values(line)
+    reordered = line.contains(names[0]) & (F.sort_array(fields) == F.lit(sorted(names))) & (fields != F.lit(names))
+    openings = placed_lines(spark, path).where("split = 0 AND line_text != ''").groupBy("file")
+    comes_first = (F.min("place") == F.min(F.when(reordered, F.col("place")))).alias("refused")
+    if refused := openings.agg(comes_first).where("refused").first():
+        raise ValueError(f"{refused.file} does not have its columns in the order {layout.header}. Read it by header.")
+
+
+def csv_scan(spark: SparkSession, path: str, layout: CsvLayout | None = None) -> DataFrame:
+    """The records of the CSV file, folder or glob at ``path``, as ``parse_csv`` gives them.
+
+    Without a layout, the headers name the columns and the values decide their types, as ``HeadedCsv`` describes.
+    """
+    if layout is None:
+        headed = HeadedCsv.read(spark, path)
+        return headed.lines.select(*headed.columns(), "bad_line")
+    _refuse_reordered_files(spark, path, layout)
     return parse_csv(text_scan(spark, path), layout)
 
 

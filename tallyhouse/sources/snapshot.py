@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse import schemas
 from tallyhouse.session import run_folder, run_together
+from tallyhouse.sources.csv_files import RATINGS_CSV, TAGS_CSV
 from tallyhouse.sources.files import scratch_folder, size_in_bytes
 from tallyhouse.sources.text_files import write_lines
 
@@ -27,6 +28,7 @@ TABLES = {
 
 # The tables that archive delivered files line by line, and the names under which the jobs expect those files.
 FILES = {"ratings_csv": "ratings.csv", "tags_csv": "tags.csv", "text_lines": "text"}
+_HEADERS = {"ratings_csv": RATINGS_CSV.header, "tags_csv": TAGS_CSV.header}
 
 # Compressed bytes that are worth a task of parsing, and from which a scan keeps a core busy by itself.
 _BYTES_PER_PARSING_TASK = 256 * 1024
@@ -65,9 +67,19 @@ def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame
 
 
 @contextmanager
-def restored_files(spark: SparkSession, data_dir: str, *names: str) -> Iterator[str]:
-    """A temporary shared folder in which tables of archived lines are text files again, named as in ``FILES``."""
+def restored_files(spark: SparkSession, data_dir: str, *names: str, in_order: bool = False) -> Iterator[str]:
+    """A temporary shared folder in which tables of archived lines are text files again, named as in ``FILES``.
+
+    Each is a folder of parts. They hold the lines ``in_order``, or else in any order under the usual CSV header.
+    """
     with scratch_folder(spark, run_folder(spark), "restored") as folder:
-        tables = {f"{folder}/{FILES[name]}": read_for_parsing(spark, data_dir, name) for name in names}
-        run_together(spark, *[partial(write_lines, lines, path) for path, lines in tables.items()])
+
+        def restore(name: str) -> None:
+            path = f"{folder}/{FILES[name]}"
+            if in_order:
+                write_lines(read_table(spark, data_dir, name).orderBy("line_id"), path)
+            else:
+                write_lines(read_for_parsing(spark, data_dir, name), path, header=_HEADERS.get(name))
+
+        run_together(spark, *[partial(restore, name) for name in names])
         yield folder

@@ -45,6 +45,14 @@ def test_staging_reads_real_files_and_replaces_the_earlier_copy(spark, tmp_path)
     assert staged.table(RATINGS_CSV).count() == 2
 
 
+def test_a_file_with_its_columns_in_another_order_is_refused(spark, tmp_path):
+    (tmp_path / "tags.csv").write_text("1,2,fine,3\n")
+    (tmp_path / "ratings.csv").write_text('\n"movieId",userId,rating,timestamp\n2,1,4.5,3\n')
+    with pytest.raises(ValueError, match="ratings.csv does not have its columns in the order"):
+        stage_dataset(spark, str(tmp_path), str(tmp_path / "staged"))
+    assert not (tmp_path / "staged").exists()
+
+
 def test_merging_a_delivery_twice_equals_merging_it_once(spark, tmp_path):
     store = RatingStore(spark, str(tmp_path / "store"))
     stored = ratings(spark, [(1, 1, 5.0, 10), (1, 2, 5.0, 10), (2, 1, 2.0, 10), (2, 1, 3.0, 10)])
@@ -67,6 +75,12 @@ def test_lookups_find_whole_words(spark):
     assert word_total(counts, "absent").collect() == [(0, 0)]
 
 
+def test_a_letter_that_lower_casing_splits_is_no_word_boundary(spark):
+    counts = word_count(lines(spark, ["İHarbor Harborİ İ-HARBOR ÉTÉ"]))
+    assert word_lookup(counts, "harbor", ignore_case=True).collect() == [("İ-HARBOR", 1)]
+    assert word_total(counts, "été").collect() == [(1, 1)]
+
+
 def test_stored_counts_are_sorted_by_code_point_across_files(spark, tmp_path):
     words = [f"w{number * 7919 % 1000}" for number in range(3000)]
     words += ["\N{FULLWIDTH TILDE}", "\N{CLAPPER BOARD}", '"q"', "Z"]
