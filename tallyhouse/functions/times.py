@@ -7,7 +7,8 @@ into a change of clocks, so nothing here uses them.
 from collections.abc import Iterable
 from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import Column
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MICROSECOND = timedelta(microseconds=1)
@@ -16,6 +17,9 @@ MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
 EPOCH = datetime(1970, 1, 1)
 
+# NumPy's times reach back before year 1, where a window around the earliest valid event begins.
+Moment = datetime | np.datetime64
+
 _MAX_COMPARED_RANGES = 8
 
 # YYYY-MM-DD[(T|space)HH:MM[:SS[.fraction]][Z|±HH:MM]]. The group is everything before the zone.
@@ -25,8 +29,8 @@ _ISO_TIME = (
 )
 
 
-def _time_sql(moment: datetime) -> str:
-    return f"TIMESTAMP_NTZ'{moment.isoformat(' ')}'"
+def _time_sql(moment: Moment) -> str:
+    return f"TIMESTAMP_NTZ'{np.datetime64(moment, 'us')}'"
 
 
 def time_literal(moment: datetime) -> Column:
@@ -57,27 +61,37 @@ def period_number(time: Column, length: timedelta) -> Column:
     return F.call_function("div", time - time_literal(datetime.min), F.lit(length))
 
 
-def _hour_range_sql(column: str, first: datetime, last: datetime) -> str:
+def hours_of(moments: Iterable[Moment]) -> np.ndarray:
+    """The distinct UTC hours that hold the moments, in order."""
+    naive = [start_of_hour(moment) if isinstance(moment, datetime) else moment for moment in moments]
+    return np.unique(np.array(naive, "datetime64[h]"))
+
+
+def distinct_hours(rows: DataFrame, column: str = "hour_start") -> list[np.datetime64]:
+    """The hours in which a time column has values, in order. The calendar bounds them at under 9,000 a year."""
+    counts = rows.select(epoch_count(hour_bucket(column), HOUR)).distinct().collect()
+    return sorted(np.datetime64(count, "h") for (count,) in counts)
+
+
+def _hour_range_sql(column: str, first: Moment, last: Moment) -> str:
     return f"`{column}` >= {_time_sql(first)} AND `{column}` < {_time_sql(last)} + INTERVAL 1 HOUR"
 
 
-def within_hours(column: str, moments: Iterable[datetime]) -> Column:
+def within_hours(column: str, moments: Iterable[Moment]) -> Column:
     """Whether ``column`` lies in the hour of one of the moments, start included and end excluded.
 
     A few runs of adjacent hours become plain comparisons, which reach Parquet and JDBC scans. Many would cost more
     to plan and test than they save, so then only the overall range is compared and the hour is looked up in a set.
     """
-    hours = {start_of_hour(moment) for moment in moments}
-    if not hours:
+    hours = hours_of(moments)
+    if not len(hours):
         return F.lit(False)
-    earliest = min(hours)
-    numbered = {(hour - earliest) // HOUR: hour for hour in sorted(hours)}
-    firsts = [hour for number, hour in numbered.items() if number - 1 not in numbered]
-    lasts = [hour for number, hour in numbered.items() if number + 1 not in numbered]
-    if len(firsts) <= _MAX_COMPARED_RANGES:
-        return F.expr(" OR ".join(_hour_range_sql(column, *run) for run in zip(firsts, lasts, strict=True)))
-    listed = f"(`{column}` - {_time_sql(earliest)}) div INTERVAL 1 HOUR IN ({', '.join(map(str, numbered))})"
-    return F.expr(f"{_hour_range_sql(column, earliest, max(hours))} AND {listed}")
+    numbers = (hours - hours[0]).astype(int)
+    stretches = np.split(hours, np.flatnonzero(np.diff(numbers) > 1) + 1)
+    if len(stretches) <= _MAX_COMPARED_RANGES:
+        return F.expr(" OR ".join(_hour_range_sql(column, stretch[0], stretch[-1]) for stretch in stretches))
+    listed = f"(`{column}` - {_time_sql(hours[0])}) div INTERVAL 1 HOUR IN ({', '.join(map(str, numbers))})"
+    return F.expr(f"{_hour_range_sql(column, hours[0], hours[-1])} AND {listed}")
 
 
 def epoch_to_timestamp(count: Column, unit: timedelta = SECOND) -> Column:

@@ -1,49 +1,126 @@
 """Building and maintaining the hourly fact tables and the leaderboards."""
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import stack
-from tallyhouse.functions.times import start_of_hour, within_hours
+from tallyhouse.functions.columns import stack, totals
+from tallyhouse.functions.times import Moment, distinct_hours, start_of_hour, within_hours
+from tallyhouse.operators.claims import posts_among
 from tallyhouse.operators.hourly import (
     combined_facts,
-    distinct_hours,
     hour_start,
     hourly_post_stats,
     hourly_user_stats,
     latest_hour,
-    user_stats_of_hours,
+    user_stats_from,
+    with_authors,
 )
-from tallyhouse.operators.leaderboards import hourly_leaderboard
+from tallyhouse.operators.leaderboards import BOARD_SIZE, hourly_leaderboard, top_users
+from tallyhouse.operators.messages import route_posts, route_reactions
 from tallyhouse.operators.sketches import hourly_user_sketches
-from tallyhouse.session import materialize
-from tallyhouse.sources.tables import DayTable
+from tallyhouse.session import cached, materialize, run_together
+from tallyhouse.sources.tables import DayTable, days_of
 from tallyhouse.sources.warehouse import Warehouse
 
+_Revision = Callable[[DataFrame], DataFrame]
+
 
 def refresh_aggregates(warehouse: Warehouse) -> None:
     """Replace both fact tables and the leaderboards with those of all stored events and posts.
 
     All hours are computed at once. A table keeps its earlier rows until all of its tasks have succeeded.
     """
-    events = warehouse.raw_events.read()
+    events, posts = warehouse.raw_events.read(), warehouse.posts()
     warehouse.post_stats.replace_all(hourly_post_stats(events))
-    warehouse.user_stats.replace_all(hourly_user_stats(events, warehouse.posts(), warehouse.post_stats.read()))
-    warehouse.leaderboards.replace_all(hourly_leaderboard(warehouse.user_stats.read()))
+    counts = warehouse.post_stats.read()
+
+    def refresh_users() -> None:
+        warehouse.user_stats.replace_all(hourly_user_stats(events, posts, counts))
+        warehouse.leaderboards.replace_all(hourly_leaderboard(warehouse.user_stats.read()))
+
+    unclaimed = counts.join(posts, "post_id", "left_anti")
+    run_together(warehouse.spark, refresh_users, lambda: warehouse.unclaimed_stats.replace_all(unclaimed))
+
+
+def _revise_facts(
+    warehouse: Warehouse, hours: Collection[Moment], posts: _Revision, users: _Revision, unclaimed: _Revision
+) -> None:
+    """Revise some hours of all derived tables.
+
+    The unclaimed counts go last, because after a stop they tell which hours a late post has changed.
+    """
+
+    def revise_users() -> None:
+        warehouse.user_stats.revise_hours(hours, users)
+        warehouse.leaderboards.replace_hours(hourly_leaderboard(warehouse.user_stats.read_hours(hours)), hours)
+
+    run_together(warehouse.spark, revise_users, lambda: warehouse.post_stats.revise_hours(hours, posts))
+    warehouse.unclaimed_stats.revise_hours(hours, unclaimed)
 
 
-def update_hours(warehouse: Warehouse, hours: Collection[datetime]) -> None:
+def _authored_counts(warehouse: Warehouse, events: DataFrame) -> DataFrame:
+    """The hourly post counts of some events with the author, null if unknown. The stored posts are not shuffled."""
+    return with_authors(hourly_post_stats(events), posts_among(warehouse.posts(), events))
+
+
+def update_hours(warehouse: Warehouse, hours: Collection[Moment]) -> None:
     """Recompute the given hours of both fact tables and the leaderboards, from those hours' events alone."""
     if not hours:
         return
     events = warehouse.raw_events.read_hours(hours)
-    warehouse.post_stats.replace_hours(hourly_post_stats(events), hours)
-    user_stats = user_stats_of_hours(events, warehouse.posts(), hours, warehouse.post_stats.read_hours(hours))
-    warehouse.user_stats.replace_hours(user_stats, hours)
-    warehouse.leaderboards.replace_hours(hourly_leaderboard(warehouse.user_stats.read_hours(hours)), hours)
+    created = warehouse.posts(days_of(hours)).where(within_hours("created_at", hours))
+    with cached(_authored_counts(warehouse, events)) as counts:
+        _revise_facts(
+            warehouse,
+            hours,
+            posts=lambda _: counts.drop("author_id"),
+            users=lambda _: user_stats_from(events, created, counts.where("author_id IS NOT NULL")),
+            unclaimed=lambda _: counts.where("author_id IS NULL").drop("author_id"),
+        )
+
+
+def _added_up(table: DayTable, stored: DataFrame, increase: DataFrame) -> DataFrame:
+    measures = [name for name in table.schema.names if name not in table.key]
+    return stack([stored, increase]).groupBy(*table.key).agg(*totals(*measures))
+
+
+def add_load(warehouse: Warehouse, load: str) -> None:
+    """Add the counts of a load that displaced no post to facts that were current before it. No other event is read.
+
+    This must not be repeated: after a stop, recompute the ``hours_changed_by`` its messages.
+    """
+    events, created = warehouse.raw_events.read_load(load), warehouse.dm_posts.read_load(load)
+    adopted = with_authors(warehouse.unclaimed_stats.read(), created, "inner")
+    with (
+        cached(_authored_counts(warehouse, events)) as counts,
+        cached(user_stats_from(events, created, stack([counts.where("author_id IS NOT NULL"), adopted]))) as gains,
+    ):
+        _revise_facts(
+            warehouse,
+            distinct_hours(gains),
+            posts=lambda stored: _added_up(warehouse.post_stats, stored, counts),
+            users=lambda stored: _added_up(warehouse.user_stats, stored, gains),
+            unclaimed=lambda stored: _added_up(
+                warehouse.post_stats, stored.join(created, "post_id", "left_anti"), counts.where("author_id IS NULL")
+            ),
+        )
+
+
+def hours_changed_by(warehouse: Warehouse, parsed: DataFrame) -> list[Moment]:
+    """The hours that loading some messages may have changed: their own, and those of earlier reactions to their posts.
+
+    All post facts are searched only if one of these posts has changed its author.
+    """
+    claims = route_posts(parsed)
+    displaced = warehouse.displaced_posts.read().join(claims, "post_id", "left_semi")
+    changed = [rows.select(hour_start()) for rows in (route_reactions(parsed), claims, displaced)]
+    changed.append(warehouse.unclaimed_stats.read().join(claims, "post_id", "left_semi"))
+    if not displaced.isEmpty():
+        changed.append(posts_among(warehouse.post_stats.read(), displaced))
+    return distinct_hours(stack(changed))
 
 
 def latest_stored_hour(warehouse: Warehouse) -> datetime | None:
@@ -62,12 +139,9 @@ def incremental_update(warehouse: Warehouse, moment: datetime | None = None) ->
     return hour
 
 
-def hours_changed_by_load(warehouse: Warehouse, load: str) -> list[datetime]:
-    """The hours in which a load added or displaced a row, and those of earlier reactions to its posts."""
-    tables = (warehouse.raw_events, warehouse.dm_posts, warehouse.displaced_posts)
-    loaded = [table.read_load(load).select(hour_start()) for table in tables]
-    adopted = warehouse.post_stats.read().join(warehouse.dm_posts.read_load(load), "post_id", "left_semi")
-    return distinct_hours(stack([*loaded, adopted]))
+def stored_top_users(warehouse: Warehouse, moment: datetime | None, k: int = BOARD_SIZE) -> DataFrame:
+    """The ``k`` most liked and most engaged users of the hour that holds ``moment``, from the stored facts alone."""
+    return top_users(warehouse.user_stats.read_hours([moment] if moment else []), k)
 
 
 def insert_hours_strictly(table: DayTable, rows: DataFrame) -> DataFrame:
@@ -76,15 +150,16 @@ def insert_hours_strictly(table: DayTable, rows: DataFrame) -> DataFrame:
     Returns each incoming hour with its numbers of rows and of clashes, and ``outcome``, 'inserted' or 'refused'.
     """
     key, incoming = list(table.key), materialize(rows.select(*table.schema.names))
+    stored_keys = table.read(table.days_touched_by(incoming)).select(*key, F.lit(1).alias("clash"))
     verdicts = materialize(
-        incoming.join(table.read_days_of(incoming).select(*key, F.lit(1).alias("clash")), key, "left")
+        incoming.join(stored_keys, key, "left")
         .groupBy("hour_start")
         .agg(F.count("*").alias("incoming_rows"), F.count("clash").alias("clashing_rows"))
         .withColumn("outcome", F.expr("if(clashing_rows > 0, 'refused', 'inserted')"))
     )
     clear = distinct_hours(verdicts.where("clashing_rows = 0"))
     accepted = incoming.where(within_hours("hour_start", clear))
-    table.replace_days(table.read({hour.date() for hour in clear}).unionByName(accepted))
+    table.revise_days(days_of(clear), accepted.unionByName)
     return verdicts
 
 

@@ -1,20 +1,25 @@
 """Loading events and posts into the warehouse.
 
 Every function takes the name of a load. Running it again under the same name, whether it finished or failed
-halfway, completes what is missing and adds nothing twice.
+halfway, completes what is missing and adds nothing twice. ``load_messages`` also knows a message by its partition and
+offset, whichever load brought it.
 """
 
+import uuid
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import stack
+from tallyhouse.functions.reactions import NEW_POST
+from tallyhouse.functions.times import distinct_hours
 from tallyhouse.operators.claims import contest_post_ids, displaced_posts, posts_among, refused_claims, winning_claims
-from tallyhouse.operators.messages import POSITION, route_posts, route_reactions, route_rejected
+from tallyhouse.operators.messages import EVENT_COLUMNS, POSITION, route_posts, route_reactions, route_rejected
 from tallyhouse.schemas import LONG, columns
-from tallyhouse.session import cached, run_together
-from tallyhouse.sources.tables import AppendTable, small_table
+from tallyhouse.session import cached, materialize, run_together
+from tallyhouse.sources.tables import AppendTable, days_of, small_table
 from tallyhouse.sources.warehouse import Warehouse
 
 IMPORT_LOAD = "import"
@@ -22,6 +27,10 @@ REPEATED_POST = "repeated_post"
 
 _MAX_EVENT_ID = 2**63 - 1
 _ID_RANGES = columns(msg_partition=LONG, first_offset=LONG, first_id=LONG)
+_SPANS = columns(msg_partition=LONG, first_offset=LONG, last_offset=LONG)
+
+# The first and the last offset of each partition.
+Spans = dict[int, tuple[int, int]]
 
 
 def _import_rows(table: AppendTable, rows: DataFrame) -> None:
@@ -36,22 +45,23 @@ def import_tables(warehouse: Warehouse, events: DataFrame | None = None, posts:
     run_together(warehouse.spark, *[partial(_import_rows, table, rows) for table, rows in given if rows is not None])
 
 
-def append_raw_events(warehouse: Warehouse, reactions: DataFrame, load: str) -> None:
+def _offset_spans(messages: DataFrame) -> Spans:
+    spans = messages.groupBy("msg_partition").agg(F.min("msg_offset"), F.max("msg_offset")).collect()
+    return {partition: (first, last) for partition, first, last in sorted(spans)}
+
+
+def append_raw_events(warehouse: Warehouse, reactions: DataFrame, load: str, spans: Spans | None = None) -> None:
     """Append routed reactions, all or none, with new event ids. No reactions, no write.
 
-    Each topic partition gets a range of ids above all stored ones, as wide as its offsets. An id thus follows
-    from the message's position: numbering needs no shuffle, and a retried task gives the same ids.
+    Each topic partition gets a range of ids above all stored ones, as wide as its offsets, which are looked up
+    unless ``spans`` covers them. An id thus follows from the message's position: numbering needs no shuffle, and a
+    retried task gives the same ids.
     """
-    table = warehouse.raw_events
-    spans, (highest_id,) = run_together(
-        warehouse.spark,
-        reactions.groupBy("msg_partition").agg(F.min("msg_offset"), F.max("msg_offset")).collect,
-        table.read_latest_load().agg(F.max("event_id")).first,
-    )
+    table, spans = warehouse.raw_events, spans or _offset_spans(reactions)
     if not spans:
         return
-    ranges, last_id = [], highest_id or 0
-    for partition, first_offset, last_offset in sorted(spans):
+    ranges, last_id = [], table.read_latest_load().agg(F.max("event_id")).first()[0] or 0
+    for partition, (first_offset, last_offset) in spans.items():
         ranges.append((partition, first_offset, last_id + 1))
         last_id += last_offset - first_offset + 1
     if last_id > _MAX_EVENT_ID:
@@ -60,27 +70,36 @@ def append_raw_events(warehouse: Warehouse, reactions: DataFrame, load: str) ->
     table.append(numbered.withColumn("event_id", F.expr("msg_offset - first_offset + first_id")), load)
 
 
-def _displace(warehouse: Warehouse, posts: DataFrame, load: str) -> DataFrame:
-    """Record that stored posts have lost their ids, and return the announcements that they came from."""
-    table = warehouse.displaced_posts
-    table.append(posts, load)
-    return warehouse.dm_posts.read(table.days(load)).join(table.read_load(load), list(POSITION), "left_semi")
+def _as_repeated(announcements: DataFrame) -> DataFrame:
+    return announcements.withColumn("reason", F.lit(REPEATED_POST))
+
 
+def _displace(warehouse: Warehouse, posts: DataFrame, load: str) -> None:
+    """Quarantine the announcements that some stored posts came from, and record that those have lost their ids."""
+    stored = warehouse.dm_posts.read(days_of(distinct_hours(posts, "created_at")))
+    refused = posts_among(warehouse.quarantine.read(), posts)
+    announcements = stored.join(posts, list(POSITION), "left_semi").join(refused, list(POSITION), "left_anti")
+    warehouse.quarantine.append(_as_repeated(announcements), f"{load}.displaced")
+    warehouse.displaced_posts.append(posts, load)
 
-def insert_posts(warehouse: Warehouse, claims: DataFrame, load: str) -> None:
-    """Store the routed claims that win their post id, and quarantine the ones that lose it."""
-    claim_count = claims.count()
-    if not claim_count:
+
+def insert_posts(warehouse: Warehouse, claims: DataFrame, load: str, holders: DataFrame | None = None) -> None:
+    """Store the routed claims that win their post id, and quarantine the ones that lose it.
+
+    Pass ``holders`` if the posts that had the claimed ids before this load are looked up already.
+    """
+    if claims.isEmpty():
         return
-    holders = posts_among(warehouse.posts(without=load), claims, claim_count)
+    if holders is None:
+        holders = posts_among(warehouse.posts(without=load), claims)
     with cached(contest_post_ids(claims, holders)) as contest:
         losers, displaced = refused_claims(claims, contest), displaced_posts(contest)
         if not displaced.isEmpty():
-            losers = stack([losers, _displace(warehouse, displaced, load)])
+            _displace(warehouse, displaced, load)
         run_together(
             warehouse.spark,
             lambda: warehouse.dm_posts.append(winning_claims(claims, contest), load),
-            lambda: warehouse.quarantine.append(losers.withColumn("reason", F.lit(REPEATED_POST)), f"{load}.repeated"),
+            lambda: warehouse.quarantine.append(_as_repeated(losers), f"{load}.repeated"),
         )
 
 
@@ -89,11 +108,51 @@ def quarantine_malformed(warehouse: Warehouse, parsed: DataFrame, load: str) ->
     warehouse.quarantine.append(route_rejected(parsed), f"{load}.malformed")
 
 
-def load_messages(warehouse: Warehouse, parsed: DataFrame, load: str) -> None:
-    """Send parsed messages to the event, post and quarantine tables. They are read several times, so cache them."""
+def _not_yet_stored(warehouse: Warehouse, parsed: DataFrame, revisited: Spans, load: str) -> DataFrame:
+    """The messages that no other load has stored. Only the revisited offsets are read from the tables."""
+    first, last = min(first for first, _ in revisited.values()), max(last for _, last in revisited.values())
+    near = F.col("msg_partition").isin(list(revisited)) & F.col("msg_offset").between(first, last)
+    spans = small_table(warehouse.spark, _SPANS, [(partition, *span) for partition, span in revisited.items()])
+    tables = (warehouse.raw_events, warehouse.dm_posts, warehouse.quarantine)
+    stored = stack(table.read(without=load).select(*POSITION) for table in tables).where(near)
+    held = stored.join(F.broadcast(spans), "msg_partition").where("msg_offset BETWEEN first_offset AND last_offset")
+    return materialize(parsed.join(held, list(POSITION), "left_anti"))
+
+
+@dataclass(frozen=True)
+class Loaded:
+    """The messages that a load ``added``, and whether all its offsets lay ``beyond`` any attempted before."""
+
+    added: DataFrame
+    beyond: bool
+
+
+def load_messages(warehouse: Warehouse, parsed: DataFrame, load: str) -> Loaded:
+    """Send parsed messages to the event, post and quarantine tables. They are read several times, so cache them.
+
+    The offsets are noted before anything is written. A load that lies beyond all noted ones, as the next batch of a
+    stream does, is new. Any other is compared with the positions in the tables.
+    """
+    spark, notes = warehouse.spark, warehouse.loaded_offsets
+    spans, noted = run_together(spark, lambda: _offset_spans(parsed), lambda: dict(notes.read_latest_load().collect()))
+    revisited = {part: span for part, span in spans.items() if part in noted and span[0] <= noted[part]}
+    reached = {part: max(last, noted.get(part, last)) for part, (_, last) in spans.items()}
+    if noted | reached != noted:
+        notes.append(small_table(spark, notes.schema, (noted | reached).items()).coalesce(1), uuid.uuid4().hex)
+    added = _not_yet_stored(warehouse, parsed, revisited, load) if revisited else parsed
     run_together(
-        warehouse.spark,
-        lambda: append_raw_events(warehouse, route_reactions(parsed), load),
-        lambda: insert_posts(warehouse, route_posts(parsed), load),
-        lambda: quarantine_malformed(warehouse, parsed, load),
+        spark,
+        lambda: append_raw_events(warehouse, route_reactions(added), load, spans),
+        lambda: insert_posts(warehouse, route_posts(added), load),
+        lambda: quarantine_malformed(warehouse, added, load),
     )
+    return Loaded(added, beyond=not revisited)
+
+
+def stored_messages(warehouse: Warehouse) -> DataFrame:
+    """One row per message that the warehouse holds: its position, its ``target`` table, and its event or ``reason``."""
+    posts = warehouse.posts().withColumns({"event_type": F.lit(NEW_POST), "user_id": F.col("author_id")})
+    refused = warehouse.quarantine.read().drop("post_id")
+    tables = {"raw_events": warehouse.raw_events.read(), "dm_posts": posts, "quarantine": refused}
+    rows = stack(rows.withColumn("target", F.lit(name)) for name, rows in tables.items())
+    return rows.where("msg_offset IS NOT NULL").select(*POSITION, "target", *EVENT_COLUMNS, "reason")

@@ -7,11 +7,9 @@ whichever is loaded first, so the outcome does not depend on how the topic is cu
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import probably_among
 from tallyhouse.operators.messages import ARRIVAL, POSITION
 
-# Ids have at most 21 characters, so this many take well under 200 MB as a hash table.
-MAX_BROADCAST_IDS = 1_000_000
-
 
 def _entry() -> Column:
     """A post as a struct that sorts by arrival. An imported post has null there, which sorts first."""
@@ -22,14 +20,9 @@ def _earliest(claims: DataFrame) -> DataFrame:
     return claims.groupBy("post_id").agg(F.min(_entry()).alias("claim"))
 
 
-def posts_among(posts: DataFrame, batch: DataFrame, batch_rows: int) -> DataFrame:
-    """The stored posts, narrowed ahead of a join with a batch on ``post_id``.
-
-    For a small batch they are filtered where they lie. For a large one they are left to the join's shuffle.
-    """
-    if batch_rows > MAX_BROADCAST_IDS:
-        return posts
-    return posts.join(F.broadcast(batch.select("post_id")), "post_id", "left_semi")
+def posts_among(posts: DataFrame, batch: DataFrame) -> DataFrame:
+    """Stored rows, narrowed without a shuffle to little more than those whose ``post_id`` is in the batch."""
+    return probably_among(posts, batch, "post_id")
 
 
 def contest_post_ids(claims: DataFrame, posts: DataFrame) -> DataFrame:

@@ -7,12 +7,12 @@ events all count, and so do reactions to one's own posts.
 from collections.abc import Collection
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import stack, totals
 from tallyhouse.functions.reactions import LIKE, REPOST, engagement_score, one_if_type, reaction_counts
-from tallyhouse.functions.times import EPOCH, HOUR, hour_bucket, within_hours
+from tallyhouse.functions.times import EPOCH, HOUR, Moment, distinct_hours, hour_bucket, within_hours
 
 USER_COUNTS = ("likes_given", "likes_received", "reposts_made", "reposts_received")
 
@@ -46,16 +46,20 @@ def hourly_actions_given(events: DataFrame) -> DataFrame:
     return events.groupBy(hour_start(), "user_id").agg(*reaction_counts("likes_given", "reposts_made"))
 
 
-def _credits(post_stats: DataFrame, posts: DataFrame) -> DataFrame:
-    """Post counts credited to the author. Joining counts, not events, leaves a hot post one row an hour."""
-    return post_stats.join(posts, "post_id").selectExpr(
+def with_authors(post_stats: DataFrame, posts: DataFrame, how: str = "left") -> DataFrame:
+    """Post counts with their ``author_id``. Joining counts, not events, leaves a hot post one row an hour."""
+    return post_stats.join(posts.select("post_id", "author_id"), "post_id", how)
+
+
+def _credits(authored: DataFrame) -> DataFrame:
+    return authored.selectExpr(
         "hour_start", "author_id AS user_id", "likes_count AS likes_received", "reposts_count AS reposts_received"
     )
 
 
 def hourly_actions_received(events: DataFrame, posts: DataFrame) -> DataFrame:
     """Likes and reposts received per author, in the hour of the event."""
-    credits = _credits(hourly_post_stats(events), posts)
+    credits = _credits(with_authors(hourly_post_stats(events), posts, "inner"))
     return credits.groupBy("hour_start", "user_id").agg(*totals("likes_received", "reposts_received"))
 
 
@@ -64,16 +68,18 @@ def hourly_posts_created(posts: DataFrame) -> DataFrame:
     return posts.groupBy(hour_start(), "author_id").agg(F.count("*").alias("posts_count"))
 
 
-def _user_stats(events: DataFrame, posts: DataFrame, created: DataFrame, post_stats: DataFrame | None) -> DataFrame:
-    """Stack what each user did in each role, so that one aggregation stands for a chain of outer joins."""
+def user_stats_from(events: DataFrame, created: DataFrame, authored: DataFrame) -> DataFrame:
+    """The user facts of some events, some created posts and some post counts with their ``author_id``.
+
+    What each user did in each role is stacked, so that one aggregation stands for a chain of outer joins.
+    """
     hour = hour_start()
     acted = events.select(
         hour, "user_id", one_if_type(LIKE).alias("likes_given"), one_if_type(REPOST).alias("reposts_made")
     )
-    received = _credits(hourly_post_stats(events) if post_stats is None else post_stats, posts)
     posted = created.select(hour, F.col("author_id").alias("user_id"))
     return (
-        stack([acted, received, posted])
+        stack([acted, _credits(authored), posted])
         .groupBy("hour_start", "user_id")
         .agg(*totals(*USER_COUNTS))
         .withColumn("engagement_score", engagement_score(F.col("reposts_made"), F.col("likes_given")))
@@ -85,15 +91,15 @@ def hourly_user_stats(events: DataFrame, posts: DataFrame, post_stats: DataFrame
 
     Pass ``post_stats`` if the hourly post counts of these events are already stored.
     """
-    return _user_stats(events, posts, posts, post_stats)
+    counts = hourly_post_stats(events) if post_stats is None else post_stats
+    return user_stats_from(events, posts, with_authors(counts, posts, "inner"))
 
 
-def user_stats_of_hours(
-    events: DataFrame, posts: DataFrame, hours: Collection[datetime], post_stats: DataFrame | None = None
-) -> DataFrame:
+def user_stats_of_hours(events: DataFrame, posts: DataFrame, hours: Collection[Moment]) -> DataFrame:
     """``hourly_user_stats`` of some hours, from their events alone. Authors are still looked up in all posts."""
     in_hours = within_hours("created_at", hours)
-    return _user_stats(events.where(in_hours), posts, posts.where(in_hours), post_stats)
+    events = events.where(in_hours)
+    return user_stats_from(events, posts.where(in_hours), with_authors(hourly_post_stats(events), posts, "inner"))
 
 
 def user_stats_of_hour(events: DataFrame, posts: DataFrame, hour: datetime | None = None) -> DataFrame:
@@ -106,11 +112,6 @@ def hour_or_latest(events: DataFrame, posts: DataFrame, hour: datetime | None) -
     return hour or latest_hour(events, posts).first().hour_start or EPOCH
 
 
-def distinct_hours(rows: DataFrame) -> list[datetime]:
-    """The values of ``hour_start``. The calendar bounds their number, at under 9,000 a year."""
-    return [hour for (hour,) in rows.select("hour_start").distinct().collect()]
-
-
 def recount_post_stats(events: DataFrame, added_events: DataFrame) -> DataFrame:
     """The counts over both tables together of each hour and post that has one of ``added_events``."""
     touched = active_posts(added_events)
@@ -154,14 +155,14 @@ def active_hours(events: DataFrame, posts: DataFrame) -> DataFrame:
         .agg(*totals(*measures))
         .groupBy("hour_start")
         .agg(*totals(*measures), F.count("user_id").alias("active_users"))
-        .orderBy("hour_start")
         .select(
             "hour_start",
             (F.col("hour_start") + F.lit(HOUR)).alias("hour_end"),
             *measures,
             "active_users",
-            (F.col("hour_start") == latest_hour(events, posts).scalar()).alias("is_latest"),
+            F.lead("hour_start").over(Window.orderBy("hour_start")).isNull().alias("is_latest"),
         )
+        .orderBy("hour_start")
     )
 
 

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import stack
 from tallyhouse.functions.times import HOUR, period_number
 from tallyhouse.operators.ranking import top_overall, top_per_group
 
@@ -70,3 +71,13 @@ def author_top_fans(links: DataFrame, k: int = BOARD_SIZE) -> DataFrame:
     """For every author in ``fan_links``, the ``k`` users who earned the most points on their posts."""
     ranked = top_per_group(links, ["author_id"], [F.desc("engagement_score"), "user_id"], k)
     return ranked.select("author_id", "place", "user_id", "likes", "reposts", "engagement_score")
+
+
+def top_users(hour_stats: DataFrame, k: int = BOARD_SIZE) -> DataFrame:
+    """Both boards of one hour's user facts, with each user's measures beside their ``metric`` and ``place``."""
+    boards = [
+        top_overall(hour_stats, [F.desc(metric), "user_id"], k).withColumn("metric", F.lit(metric))
+        for metric in BOARD_METRICS
+    ]
+    measures = [*BOARD_METRICS, "likes_given", "reposts_made"]
+    return stack(boards).select("hour_start", "metric", "place", "user_id", *measures)

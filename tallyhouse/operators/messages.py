@@ -23,9 +23,14 @@ EVENT_COLUMNS = (*REQUIRED_FIELDS, "created_at")
 
 
 def topic_peek(messages: DataFrame, n: int = 100) -> DataFrame:
-    """The first ``n`` messages by position, malformed or not, with key and value as text if they are valid UTF-8."""
+    """The first ``n`` messages by position, malformed or not, with key and value as text if they are valid UTF-8.
+
+    The positions alone tell where they end, and the scan then skips the payloads beyond.
+    """
+    partition, offset = max(messages.select(*POSITION).orderBy(*POSITION).take(n), default=(0, 0))
     return (
-        messages.orderBy(*POSITION)
+        messages.where(f"msg_partition < {partition} OR msg_partition = {partition} AND msg_offset <= {offset}")
+        .orderBy(*POSITION)
         .limit(n)
         .select(
             *POSITION, utf8_text(F.col("msg_key")).alias("key_text"), utf8_text(F.col("msg_value")).alias("value_text")

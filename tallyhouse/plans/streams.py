@@ -3,17 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import stack
+from tallyhouse.jobs import compaction
 from tallyhouse.jobs.facts import refresh_aggregates
-from tallyhouse.jobs.loading import import_tables
+from tallyhouse.jobs.loading import import_tables, load_messages, stored_messages
 from tallyhouse.models.evaluation import fit_in_sample
-from tallyhouse.operators.messages import POSITION
+from tallyhouse.operators.messages import EVENT_COLUMNS, POSITION, parse_events
 from tallyhouse.operators.tag_pairs import counted_labelled_tags
-from tallyhouse.session import work_folder
-from tallyhouse.sources.snapshot import read_table, read_tables
+from tallyhouse.session import cached, materialize, work_folder
+from tallyhouse.sources.snapshot import read_for_parsing, read_table, read_tables, table_path
+from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.authors import ReactionsWithAuthors
 from tallyhouse.streaming.deliveries import RunningUserRatings, RunningWordCount, TagScoring
 from tallyhouse.streaming.drill import recovery_drill
-from tallyhouse.streaming.ingest import Ingest, IngestWithFacts
+from tallyhouse.streaming.ingest import Ingest, IngestWithFacts, backfill
 from tallyhouse.streaming.replay import archived_topic, replay_lines, replay_topic
 from tallyhouse.streaming.windows import ClosedHours, LiveLeaderboard, PostWindows, TrendingPosts, UserSessions
 
@@ -29,8 +32,8 @@ def stream_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each partition left in the warehouse after the ingest failed midway and was restarted."""
     job = Ingest(spark, work_folder(spark, "warehouse"))
     import_tables(job.warehouse, *read_tables(spark, data_dir, "raw_events", "dm_posts"))
-    with archived_topic(spark, data_dir, batches=3) as messages:
-        recovery_drill(job, messages, stop_after=2)
+    with archived_topic(spark, data_dir, batches=3) as replay:
+        recovery_drill(job, *replay)
     return job.stored_by_partition()
 
 
@@ -42,6 +45,37 @@ def stream_hourly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay_topic(job, data_dir)
 
 
+def backfill_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored message after a new consumer has filled the gaps left by an archive of only the odd offsets.
+
+    ``outcome`` is 'kept' if the archive had put the message in the same table, 'displaced' if an earlier
+    announcement has since sent it to the quarantine, and 'filled' if it was missing.
+    """
+    warehouse = Warehouse(spark, work_folder(spark, "warehouse"))
+    import_tables(warehouse, *read_tables(spark, data_dir, "raw_events", "dm_posts"))
+    archive = read_for_parsing(spark, data_dir, "topic_messages").where("msg_offset % 2 != 0")
+    with cached(parse_events(archive)) as parsed:
+        load_messages(warehouse, parsed, "archive")
+    before = materialize(stored_messages(warehouse).select(*POSITION, F.col("target").alias("earlier")))
+    backfill(spark, table_path(data_dir, "topic_messages"), warehouse.root, "backfill")
+    outcome = F.expr("CASE WHEN earlier IS NULL THEN 'filled' WHEN earlier = target THEN 'kept' ELSE 'displaced' END")
+    compared = stored_messages(warehouse).join(before, list(POSITION), "left")
+    return compared.withColumn("outcome", outcome).drop("earlier", "event_type")
+
+
+def compact_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All events and posts after ingesting the topic in four batches and merging the files that this left."""
+    job = Ingest(spark, work_folder(spark, "warehouse"))
+    import_tables(job.warehouse, *read_tables(spark, data_dir, "raw_events", "dm_posts"))
+    replay_topic(job, data_dir, batches=4)
+    compaction.compact_warehouse(job.warehouse)
+    events = job.warehouse.raw_events.read().selectExpr(
+        "'raw_events' AS table_name", *EVENT_COLUMNS, "if(msg_offset IS NULL, event_id, NULL) AS original_id"
+    )
+    posts = job.warehouse.posts().withColumns({"table_name": F.lit("dm_posts"), "user_id": F.col("author_id")})
+    return stack([events, posts]).select(events.columns)
+
+
 def _ingested_beside_posts(spark: SparkSession, data_dir: str) -> Ingest:
     """The ingest after a replay. What it accepts depends on the stored posts but not on the stored events."""
     job = Ingest(spark, work_folder(spark, "warehouse"))

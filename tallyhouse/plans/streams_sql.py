@@ -21,6 +21,27 @@ FROM {_OUTCOMES} GROUP BY msg_partition"""
 
 STREAM_HOURLY_STATS = f"WITH {LOADED} {facts_of('all_events', 'all_posts')}"
 
+BACKFILL_TOPIC = f"""
+WITH {LOADED},
+archived_winners AS (
+    SELECT msg_partition, msg_offset, true AS had_won FROM claims ANTI JOIN dm_posts USING (post_id)
+    WHERE msg_offset % 2 <> 0
+    QUALIFY row_number() OVER (PARTITION BY post_id ORDER BY broker_time, msg_partition, msg_offset) = 1),
+placed AS (
+    SELECT *, CASE WHEN status = 'reaction' THEN 'raw_events' WHEN wins THEN 'dm_posts' ELSE 'quarantine' END AS target
+    FROM {_OUTCOMES} LEFT JOIN archived_winners USING (msg_partition, msg_offset) WHERE status <> 'ignored')
+SELECT msg_partition, msg_offset, target,
+       CASE WHEN target <> 'quarantine' THEN COLUMNS('^(user_id|post_id|created_at)$') END,
+       CASE WHEN target = 'quarantine' THEN coalesce(reason, 'repeated_post') END AS reason,
+       CASE WHEN msg_offset % 2 = 0 THEN 'filled' WHEN had_won AND NOT wins THEN 'displaced' ELSE 'kept' END AS outcome
+FROM placed"""
+
+COMPACT_WAREHOUSE = f"""
+WITH {LOADED}
+SELECT 'raw_events' AS table_name, event_type, user_id, post_id, created_at, event_id AS original_id FROM raw_events
+UNION ALL SELECT 'raw_events', event_type, user_id, post_id, created_at, NULL FROM reactions
+UNION ALL SELECT 'dm_posts', NULL, author_id, post_id, created_at, NULL FROM all_posts"""
+
 REJECTED_EVENTS = f"""
 WITH {LOADED}
 SELECT msg_partition, msg_offset, broker_time, coalesce(reason, 'repeated_post') AS reason,

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import stack
+from tallyhouse.functions.times import HOUR, distinct_hours
 from tallyhouse.jobs import database, facts, loading
 from tallyhouse.operators import hourly, sketches
 from tallyhouse.operators.claims import new_posts
@@ -62,6 +63,14 @@ def incremental_update_given_hour(spark: SparkSession, data_dir: str) -> DataFra
     return facts.read_facts(warehouse)
 
 
+def stored_hour_top_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five most liked and five most engaged users a day before the last event, looked up in the stored facts."""
+    warehouse, (events, posts) = _new_warehouse(spark), read_tables(spark, data_dir, "raw_events", "dm_posts")
+    warehouse.user_stats.replace_all(hourly.hourly_user_stats(events, posts))
+    (day_before,) = events.agg(F.max("created_at") - F.lit(24 * HOUR)).first()
+    return facts.stored_top_users(warehouse, day_before, k=5)
+
+
 def append_raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event table after appending the pending reactions. ``original_id`` is null in the appended rows."""
     warehouse = _new_warehouse(spark)
@@ -109,7 +118,7 @@ def _stored_and_recomputed_user_stats(spark: SparkSession, data_dir: str) -> tup
     events, posts = read_tables(spark, data_dir, "raw_events", "dm_posts")
     parsed = _pending_beside(table, hourly.hourly_user_stats(events, posts), data_dir)
     added_events, added_posts = route_reactions(parsed), new_posts(route_posts(parsed), posts)
-    hours = hourly.distinct_hours(hourly.activity_times(added_events, added_posts).select(hourly.hour_start()))
+    hours = distinct_hours(hourly.activity_times(added_events, added_posts), "created_at")
     return table, hourly.user_stats_of_hours(stack([events, added_events]), stack([posts, added_posts]), hours)
 
 
@@ -142,7 +151,7 @@ def _post_stats_through(db: Database, events: DataFrame) -> DataFrame:
     ):
         db.append(events, event_table)
         database.refresh_post_stats(db, event_table, fact_table)
-        return materialize(db.read_by_hour_of_day(fact_table, "hour_start"))
+        return materialize(db.read(fact_table, split_on="hour_start"))
 
 
 def database_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,6 +40,16 @@ INCREMENTAL_UPDATE = _facts_after_updating(
 )
 INCREMENTAL_UPDATE_GIVEN_HOUR = _facts_after_updating(f"SELECT max({HOUR}) FROM raw_events")
 
+STORED_HOUR_TOP_USERS = f"""
+SELECT hour_start, metric,
+       row_number() OVER (
+           PARTITION BY metric ORDER BY if(metric = 'likes_received', likes_received, engagement_score) DESC, user_id
+       )::INTEGER AS place,
+       user_id, likes_received, engagement_score, likes_given, reposts_made
+FROM (SELECT *, unnest(['likes_received', 'engagement_score']) AS metric FROM ({HOURLY_USER_STATS}))
+WHERE hour_start = (SELECT max({HOUR}) - INTERVAL 24 HOURS FROM raw_events)
+QUALIFY place <= 5"""
+
 INSERT_POSTS = f"""
 WITH {LOADED}
 SELECT *, post_id NOT IN (SELECT post_id FROM dm_posts) AS is_new,

@@ -1,21 +1,28 @@
 """Plain Parquet tables with writes that are safe to repeat. Each table has one writer at a time."""
 
 import re
-from collections.abc import Collection, Iterable, Sequence
+import uuid
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass
-from datetime import date, datetime
+from datetime import date
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallyhouse.functions.times import start_of_hour, within_hours
+from tallyhouse.functions.times import Moment, distinct_hours, hours_of, within_hours
 from tallyhouse.schemas import DATE, TEXT, columns
 from tallyhouse.session import materialize
 from tallyhouse.sources import files
 
+Day = date | np.datetime64
+
+# No appended load can have this name.
+_COMPACTED = "~compacted"
+
 
 def small_table(spark: SparkSession, schema: StructType, rows: Iterable[Sequence] = ()) -> DataFrame:
     """A few rows as a local relation, whose size the planner knows and which needs no Python worker."""
@@ -46,12 +53,18 @@ def _by_day(rows: DataFrame, time_column: str) -> DataFrame:
     return dated.hint("rebalance", "day").sortWithinPartitions("day", time_column)
 
 
-def _days_of(hours: Iterable[datetime]) -> set[date]:
-    return {start_of_hour(hour).date() for hour in hours}
+def days_of(moments: Iterable[Moment]) -> list[np.datetime64]:
+    """The distinct days that hold the moments, in order."""
+    return list(np.unique(hours_of(moments).astype("datetime64[D]")))
+
 
+def _days_matching(spark: SparkSession, pattern: str) -> list[np.datetime64]:
+    return [np.datetime64(name.partition("=")[2]) for name in files.matching_names(spark, pattern)]
 
-def _days_matching(spark: SparkSession, pattern: str) -> list[date]:
-    return [date.fromisoformat(name.removeprefix("day=")) for name in files.matching_names(spark, pattern)]
+
+def _number_and_name(load_folder: str) -> tuple[int, str]:
+    number, _, name = load_folder.removeprefix("load=").partition("_")
+    return int(number), name
 
 
 def _any_of(values: Iterable) -> str:
@@ -64,7 +77,8 @@ class AppendTable:
     """A table that grows by named loads, each of which appears whole or not at all, and at most once.
 
     A load is the folder ``load=<number>_<name>``, divided by the day of ``time_column`` if there is one. Loads
-    that are appended at the same time may share a number, which matters only to reading by number.
+    that are appended at the same time may share a number, which matters only to reading by number. Compacting adds
+    a load that stands for all earlier ones, and sets those aside under ``_retired``.
     """
 
     spark: SparkSession
@@ -73,66 +87,96 @@ class AppendTable:
     time_column: str | None = None
 
     def load_count(self) -> int:
-        """The number of stored loads."""
-        return files.count_matches(self.spark, f"{self.path}/load=*")
+        """The number that the next load gets: 0 for a table that never had one."""
+        last = files.last_name(self.spark, f"{self.path}/load=*")
+        return _number_and_name(last)[0] + 1 if last else 0
 
     def has_load(self, load: str) -> bool:
         """Whether a load of this name was stored. One without rows never is."""
-        return files.count_matches(self.spark, f"{self.path}/load=*_{load}") > 0
+        return files.count_matches(self.spark, f"{self._home_of(load)}/load=*_{load}") > 0
 
-    def days(self, load: str = "*") -> list[date]:
+    def days(self, load: str | None = None) -> list[np.datetime64]:
         """The days on which one load, or by default any, has rows, in order. No data is read."""
-        return _days_matching(self.spark, f"{self.path}/load=*_{load}/day=*")
+        folder = f"{self._home_of(load)}/load=*_{load}" if load else f"{self.path}/load=*"
+        return _days_matching(self.spark, f"{folder}/day=*")
 
     def append(self, rows: DataFrame, load: str) -> None:
         """Store ``rows`` as ``load``. Nothing changes if there are none or the load is already stored."""
         if not re.fullmatch(r"[A-Za-z0-9.-]+", load):
             raise ValueError(f"A load is named with letters, digits, dots and hyphens, unlike {load!r}.")
-        if self.has_load(load):
-            return
-        rows, levels = rows.select(*self.schema.names), ["load"]
-        if self.time_column:
-            rows, levels = _by_day(rows, self.time_column), ["load", "day"]
-        numbered = f"{self.load_count():010d}_{load}"
-        with files.scratch_folder(self.spark, self.path) as draft:
-            rows.withColumn("load", F.lit(numbered)).write.mode("append").partitionBy(*levels).parquet(draft)
-            if files.exists(self.spark, f"{draft}/load={numbered}"):
-                files.publish(self.spark, f"{draft}/load={numbered}", f"{self.path}/load={numbered}")
+        if not self.has_load(load):
+            self._write(rows, load)
+
+    def compact(self) -> None:
+        """Rewrite the table into as few files as its size needs.
 
-    def read(self, days: Collection[date] | None = None, without: str | None = None) -> DataFrame:
-        """The stored rows, optionally only those of some days, or without those of one load."""
-        rows = self._read(None if days is None else f"load=*/day={_any_of(days)}")
+        Readers switch to the copy the moment it is published. The earlier loads are retired only then, which a
+        rerun completes, and are left for their owner to remove.
+        """
+        if self.load_count() and self._compacted_number() != self.load_count() - 1:
+            self._write(self.read(), _COMPACTED)
+        current = self._compacted_number() or 0
+        for folder in files.matching_names(self.spark, f"{self.path}/load=*"):
+            number, name = _number_and_name(folder)
+            if number < current:
+                files.publish(self.spark, f"{self.path}/{folder}", f"{self.path}/_retired/{name}/{folder}")
+
+    def read(self, days: Collection[Day] | None = None, without: str | None = None) -> DataFrame:
+        """The stored rows, optionally only those of some days, or without one load and those named after it."""
+        rows = self._read(self.path, None if days is None else f"load=*/day={_any_of(days)}")
+        if current := self._compacted_number():
+            rows = rows.where(F.col("load") >= f"{current:010d}")
         if without:
-            rows = rows.where(~F.col("load").endswith(f"_{without}"))
+            rows = rows.where(~F.col("load").rlike(rf"_\Q{without}\E(\.[a-z]+)?$"))
         return rows.select(*self.schema.names)
 
-    def read_hours(self, hours: Collection[datetime]) -> DataFrame:
+    def read_hours(self, hours: Collection[Moment]) -> DataFrame:
         """The rows of the given hours, read from their days alone."""
-        return self.read(_days_of(hours)).where(within_hours(self.time_column, hours))
+        return self.read(days_of(hours)).where(within_hours(self.time_column, hours))
 
     def read_load(self, load: str) -> DataFrame:
         """The rows of one load."""
-        return self._read(f"load=*_{load}").select(*self.schema.names)
+        return self._read(self._home_of(load), f"load=*_{load}").select(*self.schema.names)
 
     def read_numbered_loads(self, numbers: Iterable[int]) -> DataFrame:
         """The rows of some loads, counted from 0, with a column ``load`` that sorts in the order of loading."""
         prefixes = _any_of(f"{number:010d}" for number in numbers)
-        return self._read(f"load={prefixes}_*").select(*self.schema.names, "load")
+        return self._read(self.path, f"load={prefixes}_*").select(*self.schema.names, "load")
 
     def read_latest_load(self) -> DataFrame:
         """The rows that were appended last."""
         return self.read_numbered_loads([self.load_count() - 1]).drop("load")
 
-    def _read(self, partitions: str | None) -> DataFrame:
+    def _compacted_number(self) -> int | None:
+        folder = files.last_name(self.spark, f"{self.path}/load=*_{_COMPACTED}")
+        return _number_and_name(folder)[0] if folder else None
+
+    def _home_of(self, load: str) -> str:
+        retired = f"{self.path}/_retired/{load}"
+        return retired if files.count_matches(self.spark, f"{retired}/load=*") else self.path
+
+    def _read(self, folder: str, partitions: str | None) -> DataFrame:
         levels = {"load": TEXT, "day": DATE} if self.time_column else {"load": TEXT}
-        return read_or_empty(self.spark, self.path, columns(self.schema, **levels), partitions)
+        return read_or_empty(self.spark, folder, columns(self.schema, **levels), partitions)
+
+    def _write(self, rows: DataFrame, load: str) -> None:
+        rows, levels = rows.select(*self.schema.names), ["load"]
+        if self.time_column:
+            rows, levels = _by_day(rows, self.time_column), ["load", "day"]
+        numbered = f"{self.load_count():010d}_{load}"
+        with files.scratch_folder(self.spark, self.path) as draft:
+            rows.withColumn("load", F.lit(numbered)).write.mode("append").partitionBy(*levels).parquet(draft)
+            if files.exists(self.spark, f"{draft}/load={numbered}"):
+                files.publish(self.spark, f"{draft}/load={numbered}", f"{self.path}/load={numbered}")
 
 
 @dataclass(frozen=True)
 class DayTable:
     """A table that is unique on ``key`` and partitioned by the day of the key's first column, a time.
 
-    A change reads and rewrites only the days that it touches.
+    A change reads and rewrites only the days that it touches. Replacing a day takes several steps, so the new days
+    are first completed under ``_pending``. If the writer stops from then on, readers take those days from there
+    and the next change finishes the swap.
     """
 
     spark: SparkSession
@@ -144,36 +188,50 @@ class DayTable:
     def time_column(self) -> str:
         return self.key[0]
 
-    def read(self, days: Collection[date] | None = None) -> DataFrame:
+    @property
+    def _pending(self) -> str:
+        return f"{self.path}/_pending"
+
+    def read(self, days: Collection[Day] | None = None) -> DataFrame:
         """The stored rows, optionally only those of some days."""
-        partitions = None if days is None else f"day={_any_of(days)}"
-        return read_or_empty(self.spark, self.path, columns(self.schema, day=DATE), partitions).drop("day")
+        rows = self._read(self.path, days)
+        if replaced := _days_matching(self.spark, f"{self._pending}/*/day=*"):
+            kept = rows.where(~F.col("day").cast("string").isin(list(map(str, replaced))))
+            rows = kept.unionByName(self._read(f"{self._pending}/rows", days))
+        return rows.drop("day")
 
-    def read_hours(self, hours: Collection[datetime]) -> DataFrame:
+    def read_hours(self, hours: Collection[Moment]) -> DataFrame:
         """The rows of the given hours, read from their days alone."""
-        return self.read(_days_of(hours)).where(within_hours(self.time_column, hours))
+        return self.read(days_of(hours)).where(within_hours(self.time_column, hours))
 
-    def read_days_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the days on which ``rows`` lie."""
-        days = rows.select(F.col(self.time_column).cast("date")).distinct().collect()
-        return self.read([day for (day,) in days])
+    def days_touched_by(self, rows: DataFrame) -> list[np.datetime64]:
+        """The days on which ``rows`` lie."""
+        return days_of(distinct_hours(rows, self.time_column))
 
     def replace_all(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. The earlier rows stay readable until the new ones are all computed."""
-        self._replace_and_empty(rows, _days_matching(self.spark, f"{self.path}/day=*"))
+        self._finish_interrupted_change()
+        self._replace(rows, _days_matching(self.spark, f"{self.path}/day=*"))
 
     def replace_days(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole of each day on which they lie.
+        """Make ``rows``, which do not come from this table, the whole of each day on which they lie."""
+        self._finish_interrupted_change()
+        self._replace(rows, [])
 
-        The days are swapped after every task has succeeded, so ``rows`` may be computed from the table itself.
-        """
-        writer = self._laid_out(rows).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy("day").parquet(self.path)
+    def revise_days(self, days: Collection[Day], revise: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the rows of some days by what ``revise`` makes of them, which must lie on those days."""
+        self._finish_interrupted_change()
+        if days:
+            self._replace(revise(self.read(days)), days)
 
-    def replace_hours(self, rows: DataFrame, hours: Collection[datetime]) -> None:
-        """Upsert whole hours: afterwards they hold exactly ``rows``, and all other hours are as before."""
-        days = _days_of(hours)
-        self._replace_and_empty(self.read(days).where(~within_hours(self.time_column, hours)).unionByName(rows), days)
+    def revise_hours(self, hours: Collection[Moment], revise: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the rows of some hours by what ``revise`` makes of them. All other hours are as before."""
+        chosen = within_hours(self.time_column, hours)
+        self.revise_days(days_of(hours), lambda rows: rows.where(~chosen).unionByName(revise(rows.where(chosen))))
+
+    def replace_hours(self, rows: DataFrame, hours: Collection[Moment]) -> None:
+        """Upsert whole hours: afterwards they hold exactly ``rows``, which do not come from this table."""
+        self.revise_hours(hours, lambda _: rows.select(*self.schema.names))
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Store ``rows``, unique on the key, in place of the stored rows with their keys.
@@ -181,22 +239,41 @@ class DayTable:
         Returns their keys with ``outcome``, 'inserted' or 'updated'.
         """
         key, incoming = list(self.key), materialize(rows.select(*self.schema.names))
-        stored = self.read_days_of(incoming)
-        known = stored.select(*key, F.lit("updated").alias("outcome"))
+        days = self.days_touched_by(incoming)
+        known = self.read(days).select(*key, F.lit("updated").alias("outcome"))
         outcomes = materialize(incoming.select(key).join(known, key, "left").fillna({"outcome": "inserted"}))
-        self.replace_days(stored.join(incoming, key, "left_anti").unionByName(incoming))
+        self.revise_days(days, lambda stored: stored.join(incoming, key, "left_anti").unionByName(incoming))
         return outcomes
 
-    def _replace_and_empty(self, rows: DataFrame, days: Collection[date]) -> None:
-        """Replace the days of ``rows``, and empty the rest of ``days``, which Spark alone would leave as they are."""
-        before = {day: self._file_names(day) for day in days}
-        self.replace_days(rows)
-        for day in days:
-            if before[day] and self._file_names(day) == before[day]:
-                small_table(self.spark, self.schema).write.mode("overwrite").parquet(f"{self.path}/day={day}")
-
-    def _file_names(self, day: date) -> list[str]:
-        return files.matching_names(self.spark, f"{self.path}/day={day}/part-*")
-
-    def _laid_out(self, rows: DataFrame) -> DataFrame:
-        return _by_day(rows.select(*self.schema.names), self.time_column)
+    def _read(self, folder: str, days: Collection[Day] | None = None) -> DataFrame:
+        partitions = None if days is None else f"day={_any_of(days)}"
+        return read_or_empty(self.spark, folder, columns(self.schema, day=DATE), partitions)
+
+    def _replace(self, rows: DataFrame, days: Collection[Day]) -> None:
+        """Replace the days of ``rows`` and empty the rest of ``days``."""
+        is_new = not files.exists(self.spark, self.path)
+        with files.scratch_folder(self.spark, self.path.rpartition("/")[0] if is_new else self.path) as draft:
+            change = f"{draft}/change"
+            laid_out = _by_day(rows.select(*self.schema.names), self.time_column)
+            laid_out.write.partitionBy("day").parquet(f"{change}/rows")
+            if is_new:
+                files.publish(self.spark, f"{change}/rows", self.path)
+                return
+            stored = files.matching_names(self.spark, f"{self.path}/day={_any_of(days)}")
+            for emptied in set(stored) - set(files.matching_names(self.spark, f"{change}/rows/day=*")):
+                files.write_new_file(self.spark, f"{change}/emptied/{emptied}", b"")
+            files.publish(self.spark, change, self._pending)
+            self._swap_in_pending_days(afterwards=change)
+
+    def _finish_interrupted_change(self) -> None:
+        """Another run wrote the pending days, so they are set aside and left for their owner to remove."""
+        if files.exists(self.spark, self._pending):
+            self._swap_in_pending_days(afterwards=f"{self.path}/_retired/{uuid.uuid4().hex}")
+
+    def _swap_in_pending_days(self, afterwards: str) -> None:
+        """Copy the pending days over the table's, which can be repeated, and only then move them out of the way."""
+        rows = self._read(f"{self._pending}/rows").sortWithinPartitions("day", self.time_column)
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(self.path)
+        for emptied in files.matching_names(self.spark, f"{self._pending}/emptied/day=*"):
+            small_table(self.spark, self.schema).write.mode("overwrite").parquet(f"{self.path}/{emptied}")
+        files.publish(self.spark, self._pending, afterwards)

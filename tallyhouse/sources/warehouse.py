@@ -1,13 +1,12 @@
 """The engagement warehouse: events, posts, their hourly facts, and what the ingest refused."""
 
 from collections.abc import Collection
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse import schemas
 from tallyhouse.schemas import BYTES, LONG, TEXT, TIME, columns
-from tallyhouse.sources.tables import AppendTable, DayTable
+from tallyhouse.sources.tables import AppendTable, Day, DayTable
 
 # Rows that came from the topic remember their message. These columns are null in imported rows.
 _POSITION = columns(msg_partition=LONG, msg_offset=LONG)
@@ -17,11 +16,16 @@ STORED_EVENTS = columns(schemas.RAW_EVENTS, _POSITION)
 STORED_POSTS = columns(schemas.DM_POSTS, _ARRIVAL, msg_value=BYTES)
 DISPLACED_POSTS = columns(schemas.DM_POSTS, _POSITION)
 QUARANTINE = columns(_ARRIVAL, reason=TEXT, post_id=TEXT, msg_value=BYTES)
+LOADED_OFFSETS = columns(msg_partition=LONG, last_offset=LONG)
 USER_SKETCHES = columns(hour_start=TIME, reactions=LONG, users=BYTES)
 
 
 class Warehouse:
-    """The tables under one root folder. A table that was never written reads as empty."""
+    """The tables under one root folder. A table that was never written reads as empty.
+
+    ``loaded_offsets`` has each partition's highest offset that any load has begun to store. ``unclaimed_stats`` repeats
+    the post facts of unknown posts, so that a late announcement finds its hours without a scan of all facts.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -30,9 +34,11 @@ class Warehouse:
         self.dm_posts = AppendTable(spark, f"{root}/dm_posts", STORED_POSTS, "created_at")
         self.displaced_posts = AppendTable(spark, f"{root}/displaced_posts", DISPLACED_POSTS, "created_at")
         self.quarantine = AppendTable(spark, f"{root}/quarantine", QUARANTINE)
+        self.loaded_offsets = AppendTable(spark, f"{root}/loaded_offsets", LOADED_OFFSETS)
         self.post_stats = DayTable(
             spark, f"{root}/f_hourly_post_stats", schemas.HOURLY_POST_STATS, ("hour_start", "post_id")
         )
+        self.unclaimed_stats = DayTable(spark, f"{root}/unclaimed_stats", self.post_stats.schema, self.post_stats.key)
         self.user_stats = DayTable(
             spark, f"{root}/f_hourly_user_stats", schemas.HOURLY_USER_STATS, ("hour_start", "user_id")
         )
@@ -41,7 +47,7 @@ class Warehouse:
         )
         self.user_sketches = DayTable(spark, f"{root}/hourly_user_sketches", USER_SKETCHES, ("hour_start",))
 
-    def posts(self, days: Collection[date] | None = None, without: str | None = None) -> DataFrame:
+    def posts(self, days: Collection[Day] | None = None, without: str | None = None) -> DataFrame:
         """One row per post id, optionally only those of some days, or as they were before the load ``without``.
 
         Partitions of the topic are consumed at different speeds, so the first announcement of a post can be

@@ -11,10 +11,10 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.functions.columns import stack
 from tallyhouse.jobs.loading import insert_posts
 from tallyhouse.operators.claims import posts_among
-from tallyhouse.operators.messages import parse_events, route_posts, route_reactions
+from tallyhouse.operators.messages import POSITION, parse_events, route_posts, route_reactions
 from tallyhouse.schemas import LONG, REACTIONS, TEXT, columns
-from tallyhouse.session import cached, run_together
-from tallyhouse.sources.tables import AppendTable
+from tallyhouse.session import cached
+from tallyhouse.sources.tables import AppendTable, DayTable
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.job import StreamJob
 
@@ -29,47 +29,45 @@ def _authors(posts: DataFrame) -> DataFrame:
 class ReactionsWithAuthors(StreamJob):
     """Append each reaction to ``attributed`` in the batch in which its post is first known.
 
-    Until then it is in ``waiting``. Posts from before the topic are imported into ``warehouse`` ahead of the start.
+    Only until then is it in ``waiting``. Posts from before the topic are imported into ``warehouse`` beforehand.
     """
 
     def __init__(self, spark: SparkSession, folder: str, interval: str | None = None):
         super().__init__(spark, folder, interval)
         self.warehouse = Warehouse(spark, folder)
         self.attributed = AppendTable(spark, f"{folder}/attributed_reactions", _ATTRIBUTED)
-        self.waiting = AppendTable(spark, f"{folder}/waiting_reactions", REACTIONS)
+        self.waiting = DayTable(spark, f"{folder}/waiting_reactions", REACTIONS, ("created_at", *POSITION))
 
     def start(self, source: DataFrame) -> list[StreamingQuery]:
         return [self._for_each_batch("authors", parse_events(source), self._store_batch)]
 
     def _store_batch(self, parsed: DataFrame, load: str) -> None:
-        with cached(parsed):
-            reactions = route_reactions(parsed)
-            count, _ = run_together(
-                self.spark, reactions.count, lambda: insert_posts(self.warehouse, route_posts(parsed), load)
-            )
-            authors = _authors(posts_among(self.warehouse.posts(), reactions, count))
-            with cached(reactions.join(authors, "post_id", "left")) as looked_up:
-                known = stack([looked_up.where("author_id IS NOT NULL"), self._completed_by(load)])
-                run_together(
-                    self.spark,
-                    lambda: self.attributed.append(known, load),
-                    lambda: self.waiting.append(looked_up.where("author_id IS NULL"), load),
+        """One scan of the stored posts serves both the announcements and the reactions."""
+        with cached(parsed), cached(posts_among(self.warehouse.posts(without=load), parsed)) as known:
+            insert_posts(self.warehouse, route_posts(parsed), load, known)
+            announced = _authors(self.warehouse.dm_posts.read_load(load))
+            authors = _authors(known).join(announced, "post_id", "left_anti").unionByName(announced)
+            released = self.waiting.read().join(announced, "post_id", "left_semi")
+            with cached(route_reactions(parsed).join(authors, "post_id", "left")) as looked_up:
+                completed = stack([released, *self._miscredited(load)]).join(announced, "post_id")
+                self.attributed.append(stack([looked_up.where("author_id IS NOT NULL"), completed]), load)
+                unknown = looked_up.where("author_id IS NULL").select(*REACTIONS.names)
+                self.waiting.revise_days(
+                    self.waiting.days_touched_by(released.unionByName(unknown)),
+                    lambda waiting: waiting.join(announced, "post_id", "left_anti").unionByName(unknown).distinct(),
                 )
 
-    def _completed_by(self, load: str) -> DataFrame:
-        """Earlier reactions to the load's posts: the waiting ones, and those credited to a post it displaced."""
-        announced = _authors(self.warehouse.dm_posts.read_load(load))
-        earlier = self.waiting.read(without=load)
-        if self.warehouse.displaced_posts.has_load(load):
-            displaced = _authors(self.warehouse.displaced_posts.read_load(load))
-            miscredited = self.attributed.read(without=load).join(displaced, _ANNOUNCEMENT, "left_semi")
-            earlier = earlier.join(displaced, "post_id", "left_anti").unionByName(miscredited.select(*REACTIONS.names))
-        return earlier.join(announced, "post_id")
+    def _miscredited(self, load: str) -> list[DataFrame]:
+        """The reactions that were credited to posts which the load displaced, if it displaced any."""
+        if not self.warehouse.displaced_posts.has_load(load):
+            return []
+        displaced = _authors(self.warehouse.displaced_posts.read_load(load))
+        return [self.attributed.read(without=load).join(displaced, _ANNOUNCEMENT, "left_semi").select(*REACTIONS.names)]
 
     def result(self) -> DataFrame:
         """Every reaction, with its author if known and ``author_source``: 'stored', 'topic' or 'unknown'."""
         displaced = _authors(self.warehouse.displaced_posts.read())
         attributed = self.attributed.read().join(displaced, _ANNOUNCEMENT, "left_anti")
-        still_waiting = self.waiting.read().join(self.warehouse.posts(), "post_id", "left_anti")
+        reactions = stack([attributed, self.waiting.read()])
         source = F.when(F.isnull("author_id"), "unknown").when(F.isnull("post_offset"), "stored").otherwise("topic")
-        return stack([attributed, still_waiting]).select(*REACTIONS.names, "author_id", source.alias("author_source"))
+        return reactions.select(*REACTIONS.names, "author_id", source.alias("author_source"))

@@ -10,7 +10,7 @@ class _InterruptedIngest(Ingest):
     """Fails once a given number of batches is written, before Spark can save the position of the last."""
 
     def __init__(self, job: Ingest, batches: int):
-        super().__init__(job.spark, job.folder)
+        super().__init__(job.spark, job.folder, group=job.group)
         self.batches_left = batches
 
     def store_batch(self, parsed: DataFrame, load: str) -> None:
@@ -20,16 +20,18 @@ class _InterruptedIngest(Ingest):
             raise InterruptedError("The recovery drill stops the ingest here.")
 
 
-def recovery_drill(job: Ingest, messages: DataFrame, stop_after: int) -> None:
-    """Ingest a stream of messages, failing after ``stop_after`` batches.
+def recovery_drill(job: Ingest, messages: DataFrame, batches: int) -> None:
+    """Ingest a stream of so many batches, failing after the last but one, or after the only one.
 
     The job is then restarted and runs to the end, and is started once more with nothing new.
     """
-    interrupted = _InterruptedIngest(job, stop_after)
+    interrupted = _InterruptedIngest(job, max(batches - 1, 1))
     try:
         interrupted.run(messages)
     except StreamingQueryException:
         if interrupted.batches_left:
             raise
+    if batches and interrupted.batches_left:
+        raise RuntimeError("The stream ended before the drill could stop it.")
     job.run(messages)
     job.run(messages)

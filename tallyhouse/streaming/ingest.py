@@ -1,20 +1,26 @@
 """From the activity topic into the warehouse."""
 
+import re
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.columns import stack, totals
 from tallyhouse.functions.reactions import LIKE, NEW_POST, REPOST, one_if_type
-from tallyhouse.jobs.facts import hours_changed_by_load, read_facts, update_hours
-from tallyhouse.jobs.loading import load_messages
-from tallyhouse.operators.messages import EVENT_COLUMNS, POSITION, parse_events
+from tallyhouse.jobs.facts import add_load, hours_changed_by, read_facts, update_hours
+from tallyhouse.jobs.loading import Loaded, load_messages, stored_messages
+from tallyhouse.operators.messages import parse_events
 from tallyhouse.schemas import LONG, columns
-from tallyhouse.session import cached
+from tallyhouse.session import cached, run_together
 from tallyhouse.sources.tables import AppendTable
+from tallyhouse.sources.topic import topic_stream
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.job import StreamJob
 
+DEFAULT_GROUP = "ingest"
+
 _COUNTERS = ("likes", "reposts", "announcements", "posts", "ignored", "malformed")
 _PROGRESS = columns(msg_partition=LONG, next_offset=LONG, **dict.fromkeys(_COUNTERS, LONG))
 
@@ -22,27 +28,38 @@ _PROGRESS = columns(msg_partition=LONG, next_offset=LONG, **dict.fromkeys(_COUNT
 class Ingest(StreamJob):
     """Validate every message, store reactions and posts in the warehouse at ``folder``, and quarantine the refused.
 
-    No message stops the job, and nothing waits in memory between batches.
+    No message stops the job, and nothing waits in memory between batches. Each consumer ``group`` has its own
+    position and totals. A new one starts at the earliest offsets and skips what the warehouse holds already.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, interval: str | None = None):
+    def __init__(self, spark: SparkSession, folder: str, interval: str | None = None, group: str = DEFAULT_GROUP):
+        if not re.fullmatch(r"[A-Za-z0-9][\w.-]*", group):
+            raise ValueError(f"A group is named with letters, digits, dots, hyphens and underscores, unlike {group!r}.")
         super().__init__(spark, folder, interval)
+        self.group = group
         self.warehouse = Warehouse(spark, folder)
-        self.progress = AppendTable(spark, f"{folder}/ingest_progress", _PROGRESS)
+        self.progress = AppendTable(spark, f"{folder}/{group}_progress", _PROGRESS)
 
     def start(self, source: DataFrame) -> list[StreamingQuery]:
-        return [self._for_each_batch("ingest", parse_events(source), self.store_batch)]
+        return [self._for_each_batch(self.group, parse_events(source), self.store_batch)]
 
     def store_batch(self, parsed: DataFrame, load: str) -> None:
         """Write one batch to the warehouse and publish the new running totals."""
         with cached(parsed):
-            load_messages(self.warehouse, parsed, load)
-            self._publish_progress(parsed, load)
+            loaded = load_messages(self.warehouse, parsed, load)
+            run_together(
+                self.spark,
+                lambda: self._publish_progress(parsed, loaded.added, load),
+                lambda: self._follow_up(parsed, loaded, load),
+            )
 
-    def _publish_progress(self, parsed: DataFrame, load: str) -> None:
-        consumed = parsed.select(
+    def _follow_up(self, parsed: DataFrame, loaded: Loaded, load: str) -> None:
+        """Bring whatever is derived from the loaded tables up to date. The plain ingest derives nothing."""
+
+    def _publish_progress(self, parsed: DataFrame, added: DataFrame, load: str) -> None:
+        reached = parsed.selectExpr("msg_partition", "msg_offset + 1 AS next_offset")
+        consumed = added.select(
             "msg_partition",
-            F.expr("msg_offset + 1 AS next_offset"),
             one_if_type(LIKE).alias("likes"),
             one_if_type(REPOST).alias("reposts"),
             one_if_type(NEW_POST).alias("announcements"),
@@ -52,7 +69,7 @@ class Ingest(StreamJob):
         gained = self.warehouse.dm_posts.read_load(load).selectExpr("msg_partition", "1 AS posts")
         lost = self.warehouse.displaced_posts.read_load(load).selectExpr("msg_partition", "-1 AS posts")
         running = (
-            stack([consumed, gained, lost, self.progress.read_latest_load()])
+            stack([reached, consumed, gained, lost, self.progress.read_latest_load()])
             .groupBy("msg_partition")
             .agg(F.max("next_offset").alias("next_offset"), *totals(*_COUNTERS))
         )
@@ -60,14 +77,10 @@ class Ingest(StreamJob):
 
     def result(self) -> DataFrame:
         """Every row that the topic added to the warehouse, with its message and ``target`` table."""
-        events = self.warehouse.raw_events.read().withColumn("target", F.lit("raw_events"))
-        posts = self.warehouse.posts().withColumns(
-            {"target": F.lit("dm_posts"), "event_type": F.lit(NEW_POST), "user_id": F.col("author_id")}
-        )
-        return stack([events, posts]).where("msg_offset IS NOT NULL").select(*POSITION, "target", *EVENT_COLUMNS)
+        return stored_messages(self.warehouse).where("target != 'quarantine'").drop("reason")
 
     def running_totals(self) -> DataFrame:
-        """One row that accounts for every message consumed so far."""
+        """One row that accounts for every message consumed so far, but those that the warehouse held already."""
         return (
             self.progress.read_latest_load()
             .agg(*totals(*_COUNTERS))
@@ -99,16 +112,28 @@ class Ingest(StreamJob):
 
 
 class IngestWithFacts(Ingest):
-    """Ingest, and after each batch recompute the hours of the facts and leaderboards that it changed.
+    """Ingest, and after each batch bring the facts and leaderboards up to date.
 
     No event is too late, and a post announced after its reactions credits its author in their hours. If the
     warehouse already holds rows, its facts must be current before the first start.
+
+    A new batch only adds its own counts. One that may have been applied in part, or that takes a post from its
+    author, has its hours recomputed, which is safe to repeat.
     """
 
-    def store_batch(self, parsed: DataFrame, load: str) -> None:
-        super().store_batch(parsed, load)
-        update_hours(self.warehouse, hours_changed_by_load(self.warehouse, load))
+    def _follow_up(self, parsed: DataFrame, loaded: Loaded, load: str) -> None:
+        if loaded.beyond and not self.warehouse.displaced_posts.has_load(load):
+            add_load(self.warehouse, load)
+        else:
+            update_hours(self.warehouse, hours_changed_by(self.warehouse, parsed))
 
     def result(self) -> DataFrame:
         """The rows of both fact tables."""
         return read_facts(self.warehouse)
+
+
+def backfill(
+    spark: SparkSession, source: str, warehouse: str, group: str, settings: Mapping[str, str] | None = None
+) -> None:
+    """Consume the topic to its end as the consumer ``group``, storing the messages that the warehouse lacks."""
+    Ingest(spark, warehouse, group=group).run(topic_stream(spark, source, group=group, settings=settings))

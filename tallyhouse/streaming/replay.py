@@ -1,22 +1,33 @@
 """Replaying archived messages or lines through a streaming job, in several batches."""
 
+import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 from itertools import pairwise
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.times import epoch_count
-from tallyhouse.session import run_folder
-from tallyhouse.sources.files import scratch_folder
+from tallyhouse.operators.messages import ARRIVAL
+from tallyhouse.session import part_count, run_folder
+from tallyhouse.sources.files import date_in_name_order, scratch_folder, size_in_bytes
 from tallyhouse.sources.snapshot import read_for_parsing, read_table, table_path
 from tallyhouse.sources.text_files import text_stream, write_lines
-from tallyhouse.sources.topic import read_topic, topic_stream
+from tallyhouse.sources.topic import topic_stream
 from tallyhouse.streaming.job import StreamJob
 
 BATCHES = 2
-_MAX_FILES_PER_CORE = 4
+_MAX_BYTES_PER_BATCH = 2**36
+_MAX_BYTES_PER_FILE = 2**27
+_BYTES_WORTH_A_CORE = 2**18
+
+
+class Replay(NamedTuple):
+    """A stream of messages and the number of batches in which it arrives."""
+
+    messages: DataFrame
+    batches: int
 
 
 def _successive_parts(spark: SparkSession, data_dir: str, table: str, order: Column, count: int) -> list[DataFrame]:
@@ -28,32 +39,27 @@ def _successive_parts(spark: SparkSession, data_dir: str, table: str, order: Col
     return [rows.where(order.between(start, end - 1)) for start, end in pairwise(cuts) if start < end]
 
 
-def _in_batches(spark: SparkSession, folder: str, batches: int) -> DataFrame:
-    files = len(read_topic(spark, folder).inputFiles())
-    limit = _MAX_FILES_PER_CORE * spark.sparkContext.defaultParallelism
-    return topic_stream(spark, folder, batch_size=min(max(files // batches, 1), limit))
-
-
 @contextmanager
-def archived_topic(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> Iterator[DataFrame]:
-    """The snapshot's messages as a stream of ``batches`` batches, or more if those would be very large.
+def archived_topic(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> Iterator[Replay]:
+    """The snapshot's messages in order of arrival, in at least ``batches`` batches if there are as many messages.
 
-    An archive of enough files is streamed where it lies. A smaller one is first cut up by broker time.
+    The cuts are made on broker time, partition and offset together, so neither ties nor the archive's files matter.
     """
-    table = "topic_messages"
-    if len(read_table(spark, data_dir, table).inputFiles()) >= batches:
-        yield _in_batches(spark, table_path(data_dir, table), batches)
-        return
+    archive = read_table(spark, data_dir, "topic_messages")
+    size = size_in_bytes(spark, table_path(data_dir, "topic_messages"))
+    batches = max(batches, math.ceil(size / _MAX_BYTES_PER_BATCH))
+    parts = batches * part_count(spark, size // batches, _MAX_BYTES_PER_FILE, _BYTES_WORTH_A_CORE)
     with scratch_folder(spark, run_folder(spark), "inbox") as inbox:
-        for part in _successive_parts(spark, data_dir, table, epoch_count(F.col("broker_time")), batches):
-            part.write.mode("append").parquet(inbox)
-        yield _in_batches(spark, inbox, batches)
+        archive.repartitionByRange(parts, *ARRIVAL).write.mode("append").parquet(inbox)
+        files = date_in_name_order(spark, f"{inbox}/part-*")
+        per_batch = max(files // batches, 1)
+        yield Replay(topic_stream(spark, inbox, per_batch), math.ceil(files / per_batch))
 
 
-def replay_topic(job: StreamJob, data_dir: str) -> DataFrame:
+def replay_topic(job: StreamJob, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """Run a job over the snapshot's messages and return its result."""
-    with archived_topic(job.spark, data_dir) as messages:
-        job.run(messages)
+    with archived_topic(job.spark, data_dir, batches) as replay:
+        job.run(replay.messages)
     return job.result()
 
 

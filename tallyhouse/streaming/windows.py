@@ -10,8 +10,8 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.functions.columns import totals
 from tallyhouse.functions.reactions import engagement_score, reaction_counts
-from tallyhouse.functions.times import HOUR, MICROSECOND, epoch_count, epoch_to_timestamp, hour_bucket
-from tallyhouse.operators.hourly import distinct_hours, hour_start, hourly_actions_given
+from tallyhouse.functions.times import HOUR, distinct_hours
+from tallyhouse.operators.hourly import hour_start, hourly_actions_given, hourly_post_stats
 from tallyhouse.operators.leaderboards import BOARD_SIZE, most_liked_posts
 from tallyhouse.operators.messages import parse_events, route_reactions
 from tallyhouse.operators.ranking import top_per_group
@@ -26,27 +26,15 @@ from tallyhouse.streaming.job import StreamJob
 class PostWindows(StreamJob):
     """Likes and reposts per post and hour, held in Spark's state store. Each batch publishes the changed counts.
 
-    Every hour stays in the state so that any late reaction can count. Give ``max_lateness``, such as '7 days', to
-    let Spark forget older hours and drop the reactions that still come for them.
+    Every hour stays in the state so that any late reaction can count. ``ClosedHours`` is the job that closes hours.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, interval: str | None = None, max_lateness: str | None = None):
+    def __init__(self, spark: SparkSession, folder: str, interval: str | None = None):
         super().__init__(spark, folder, interval)
-        self.max_lateness = max_lateness
         self.counts = ChangeLog(spark, f"{folder}/counts", HOURLY_POST_STATS, ["hour_start", "post_id"])
 
     def start(self, source: DataFrame) -> list[StreamingQuery]:
-        # A watermark needs an instant. Going through epoch microseconds keeps the session time zone out of it.
-        instant = F.timestamp_micros(epoch_count(F.col("created_at"), MICROSECOND))
-        reactions = route_reactions(parse_events(source)).withColumn("instant", instant)
-        if self.max_lateness:
-            reactions = reactions.withWatermark("instant", self.max_lateness)
-        counts = (
-            reactions.groupBy(F.window("instant", "1 hour"), "post_id")
-            .agg(*reaction_counts("likes_count", "reposts_count"))
-            .withColumn("hour_start", epoch_to_timestamp(F.unix_micros("window.start"), MICROSECOND))
-            .drop("window")
-        )
+        counts = hourly_post_stats(route_reactions(parse_events(source)))
         return [self._publish_changes("counts", counts, self.counts)]
 
     def result(self) -> DataFrame:
@@ -85,8 +73,7 @@ class _StoredRollup(StreamJob):
         self._publish(load)
 
     def _publish(self, load: str) -> None:
-        touched = hour_bucket(self.published.time_column).alias("hour_start")
-        if hours := distinct_hours(self.partials.read_load(load).select(touched)):
+        if hours := distinct_hours(self.partials.read_load(load), self.published.time_column):
             self.published.replace_hours(self._combine(self.partials.read_hours(hours)), hours)
 
     def republish(self) -> None:

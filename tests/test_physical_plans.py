@@ -4,6 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from tallyhouse.operators.claims import posts_among
 from tallyhouse.operators.hourly import events_with_authors
 from tallyhouse.operators.joins import repeated_join
 from tallyhouse.plans import engagement, topic
@@ -24,6 +25,21 @@ def test_one_hour_reads_only_its_events_and_the_needed_columns(spark, small_snap
     assert "event_id" not in plan
 
 
+def test_a_peek_reads_only_the_first_payloads(spark, small_snapshot):
+    assert "LessThanOrEqual(msg_offset" in plan_of(topic.topic_peek(spark, small_snapshot))
+
+
+def test_active_hours_scan_the_events_once_per_role(spark, small_snapshot):
+    assert plan_of(engagement.active_hours(spark, small_snapshot)).count("raw_events.parquet") == 2
+
+
+def test_stored_posts_are_narrowed_to_a_batch_before_any_shuffle(spark_without_broadcasts):
+    posts = spark_without_broadcasts.range(100_000).selectExpr("string(id) AS post_id")
+    narrowed = posts_among(posts, posts.where("post_id LIKE '%00'"))
+    assert "Exchange" not in operators_of(narrowed).partition("BroadcastExchange")[0]
+    assert 999 <= narrowed.count() < 1010
+
+
 def test_a_routed_payload_is_parsed_once_and_not_shuffled(spark, small_snapshot):
     plan = plan_of(topic.route_reactions(spark, small_snapshot))
     assert plan.count("from_json(") == plan.count("regexp_extract(") == 1

@@ -1,6 +1,7 @@
 """Streaming jobs under the worst batching: out of order, restarted every time, and with batches delivered twice."""
 
 import itertools
+import os
 import time
 
 import pytest
@@ -11,6 +12,7 @@ from tallyhouse.jobs.loading import import_tables
 from tallyhouse.operators.leaderboards import hourly_leaderboard
 from tallyhouse.plans import streams_sql
 from tallyhouse.schemas import WORD_COUNTS
+from tallyhouse.sources import files
 from tallyhouse.sources.changelog import ChangeLog
 from tallyhouse.sources.snapshot import read_table, read_tables, table_path
 from tallyhouse.sources.tables import AppendTable
@@ -19,7 +21,7 @@ from tallyhouse.sources.topic import topic_stream
 from tallyhouse.streaming.authors import ReactionsWithAuthors
 from tallyhouse.streaming.deliveries import RunningUserRatings, RunningWordCount
 from tallyhouse.streaming.drill import recovery_drill
-from tallyhouse.streaming.ingest import Ingest, IngestWithFacts
+from tallyhouse.streaming.ingest import Ingest, IngestWithFacts, backfill
 from tallyhouse.streaming.replay import archived_topic
 from tallyhouse.streaming.windows import ClosedHours, LiveLeaderboard, PostWindows, TrendingPosts, UserSessions
 from tests.builders import at, message, messages, payload
@@ -98,7 +100,8 @@ def test_windows_do_not_depend_on_batching(spark, awkward_snapshot, inbox, folde
     assert_matches_sql(job.result(), sql, awkward_snapshot)
 
 
-def test_the_drill_fails_midway_through_an_archive_of_several_files(spark, tmp_path, awkward_snapshot, folder):
+@pytest.mark.parametrize("archive_files", [1, 2, 6])
+def test_the_drill_stops_midway_whatever_the_files_and_broker_times(spark, tmp_path, folder, archive_files):
     class CountingIngest(Ingest):
         batches = 0
 
@@ -106,13 +109,76 @@ def test_the_drill_fails_midway_through_an_archive_of_several_files(spark, tmp_p
             self.batches += 1
             super().store_batch(parsed, load)
 
-    job, archive = CountingIngest(spark, str(folder)), read_table(spark, awkward_snapshot, "topic_messages")
-    import_tables(job.warehouse, posts=read_table(spark, awkward_snapshot, "dm_posts"))
-    archive.repartition(6).write.parquet(table_path(str(tmp_path), "topic_messages"))
-    with archived_topic(spark, str(tmp_path), batches=3) as stream:
-        recovery_drill(job, stream, stop_after=2)
+    job = CountingIngest(spark, str(folder))
+    archive = messages(spark, [message(offset, payload("like", "bob", "p")) for offset in range(300)])
+    archive.repartition(archive_files).write.parquet(table_path(str(tmp_path), "topic_messages"))
+    with archived_topic(spark, str(tmp_path), batches=3) as replay:
+        recovery_drill(job, *replay)
     assert job.batches == 2, "the restart redoes the second batch, goes on to the third, and then finds nothing"
-    assert_matches_sql(job.stored_by_partition(), streams_sql.STREAM_RESUME, awkward_snapshot)
+    assert job.stored_by_partition().collect() == [(0, 300, 0, 0, 300)]
+
+
+def test_another_consumer_group_starts_over_and_changes_nothing(spark, awkward_snapshot, folder):
+    warehouse = Ingest(spark, str(folder)).warehouse
+    import_tables(warehouse, posts=read_table(spark, awkward_snapshot, "dm_posts"))
+    for group in ("first", "second"):
+        backfill(spark, table_path(awkward_snapshot, "topic_messages"), str(folder), group)
+        stored = Ingest(spark, str(folder), group=group).stored_by_partition()
+        assert_matches_sql(stored, streams_sql.STREAM_RESUME, awkward_snapshot)
+
+
+def test_files_dated_long_ago_are_consumed(spark, inbox, folder):
+    words, ingest, month_ago = RunningWordCount(spark, f"{folder}/words"), Ingest(spark, str(folder)), time.time() - 3e6
+    (inbox / "text").mkdir()
+    for number, dated in enumerate([time.time(), month_ago]):
+        earlier = set(inbox.glob("*/*"))
+        (inbox / "text" / f"{number}.txt").write_text("word")
+        messages(spark, [message(number, payload("like", "bob", "p"))]).write.mode("append").parquet(f"{inbox}/topic")
+        for path in set(inbox.glob("*/*")) - earlier:
+            os.utime(path, (dated, dated))
+        words.run(text_stream(spark, f"{inbox}/text"))
+        ingest.run(topic_stream(spark, f"{inbox}/topic"))
+    assert words.result().collect() == [("word", 2)] and ingest.result().count() == 2
+
+
+@pytest.mark.parametrize(
+    ("job_type", "rows"),
+    {
+        IngestWithFacts: 6,
+        ReactionsWithAuthors: 2,
+        PostWindows: 2,
+        ClosedHours: 2,
+        LiveLeaderboard: 2,
+        TrendingPosts: 8,
+        UserSessions: 2,
+    }.items(),
+)
+def test_the_first_and_last_valid_times_stop_no_job(spark, inbox, folder, job_type, rows):
+    job = job_type(spark, str(folder))
+    for number, moment in enumerate(["9999-12-31T23:59", "0001-01-01T00:00"]):
+        values = [payload("like", "bob", f"p{number}", moment), payload("new_post", "ann", f"p{1 - number}", moment)]
+        deliver(job, inbox, map(message, [2 * number, 2 * number + 1], values))
+    assert job.result().count() == rows
+
+
+@pytest.mark.parametrize("table", ["f_hourly_post_stats", "f_hourly_user_stats", "unclaimed_stats"])
+def test_facts_are_not_added_twice_after_a_stop_between_their_tables(spark, inbox, folder, monkeypatch, table):
+    job, publish = IngestWithFacts(spark, str(folder)), files.publish
+
+    def publish_unless_broken(session, draft, target):
+        if draft.endswith(f"{table}/_pending"):
+            raise OSError("made-up outage")
+        publish(session, draft, target)
+
+    deliver(job, inbox, [message(0, payload("like", "bob", "p", at("09:00")))])
+    with monkeypatch.context() as outage, pytest.raises(StreamingQueryException, match="made-up outage"):
+        outage.setattr(files, "publish", publish_unless_broken)
+        deliver(job, inbox, [message(1, payload("like", "bob", "p")), message(2, payload("new_post", "ann", "p"))])
+    job.run(topic_stream(spark, str(inbox)))
+    resumed, boards = job.result().collect(), job.warehouse.leaderboards.read().collect()
+    refresh_aggregates(job.warehouse)
+    assert_same_rows(resumed, job.result())
+    assert_same_rows(boards, job.warehouse.leaderboards.read())
 
 
 def test_a_waiting_reaction_follows_each_earlier_announcement(spark, inbox, folder):
@@ -122,6 +188,7 @@ def test_a_waiting_reaction_follows_each_earlier_announcement(spark, inbox, fold
     for offset, (author, clock) in enumerate([("third", "12:00"), ("second", "11:00"), ("first", "10:00")], 1):
         deliver(job, inbox, [message(offset, payload("new_post", author, "p1"), at(clock))])
         assert job.result().select("author_id", "author_source").collect() == [(author, "topic")]
+        assert job.waiting.read().isEmpty()
 
 
 def test_a_late_reaction_joins_two_sessions_across_midnight(spark, inbox, folder):
@@ -144,11 +211,11 @@ def test_an_hour_closes_exactly_one_hour_after_its_end(spark, inbox, folder):
     assert job.late_reactions.read().select("msg_offset").collect() == [(1,)]
 
 
-def test_a_bound_on_lateness_drops_only_what_is_older(spark, inbox, folder):
-    job = PostWindows(spark, str(folder), max_lateness="2 hours")
-    for offset, clock in enumerate(["12:30", "11:30", "08:30"]):
-        deliver(job, inbox, [message(offset, payload("like", "bob", "p", at(clock)))])
-    assert_same_rows(job.result(), [(at("11:00"), "p", 1, 0), (at("12:00"), "p", 1, 0)])
+def test_a_reaction_dated_in_the_future_closes_no_window(spark, inbox, folder):
+    job, times = PostWindows(spark, str(folder)), [at("12:00", 31), at("11:00"), at("08:00")]
+    for offset, moment in enumerate(times):
+        deliver(job, inbox, [message(offset, payload("like", "bob", "p", moment))])
+    assert_same_rows(job.result(), [(moment, "p", 1, 0) for moment in times])
 
 
 @pytest.mark.parametrize("table", ["raw_events", "dm_posts", "quarantine"])

@@ -1,4 +1,4 @@
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 from pyspark.errors import PySparkException
@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.jobs.facts import insert_hours_strictly
 from tallyhouse.schemas import HOURLY_POST_STATS, WORD_COUNTS
+from tallyhouse.sources import files
 from tallyhouse.sources.changelog import ChangeLog
 from tallyhouse.sources.tables import AppendTable, DayTable, small_table
 from tests.builders import at
@@ -102,6 +103,59 @@ def test_a_failed_rebuild_keeps_the_earlier_rows(keyed, facts):
     assert_same_rows(keyed.read(), STORED[:1])
 
 
+@pytest.mark.parametrize("stop", ["before the change is complete", "before the swap", "midway", "after the swap"])
+def test_a_change_that_stops_at_any_step_loses_no_other_hour(keyed, facts, tmp_path, monkeypatch, stop):
+    changed, publish = (at("10:00"), "p1", 9, 9), files.publish
+
+    def publish_or_stop(spark, draft, target):
+        if stop == "before the change is complete" or draft.endswith("_pending"):
+            raise OSError("made-up outage")
+        publish(spark, draft, target)
+        if stop == "midway":
+            # Spark empties a day before it puts the new files there.
+            facts().write.mode("overwrite").parquet(str(tmp_path / "day=2024-03-10"))
+        if stop != "after the swap":
+            raise OSError("made-up outage")
+
+    with monkeypatch.context() as outage, pytest.raises(OSError, match="made-up outage"):
+        outage.setattr(files, "publish", publish_or_stop)
+        keyed.replace_hours(facts(changed), [at("10:00"), at("10:00", 11)])
+    assert_same_rows(keyed.read(), STORED if stop == "before the change is complete" else [changed, STORED[2]])
+    keyed.upsert(facts(changed))
+    keyed.replace_hours(facts(changed), [at("10:00"), at("10:00", 11)])
+    assert_same_rows(keyed.read(), [changed, STORED[2]])
+    assert not (tmp_path / "_pending").exists()
+
+
+@pytest.mark.parametrize("renames", [0, 1, 2])
+def test_a_compaction_that_stops_at_any_step_loses_and_doubles_nothing(loaded, facts, tmp_path, monkeypatch, renames):
+    publish, allowed = files.publish, iter(range(renames))
+
+    def publish_or_stop(*arguments):
+        if next(allowed, None) is None:
+            raise OSError("made-up outage")
+        publish(*arguments)
+
+    with monkeypatch.context() as outage, pytest.raises(OSError, match="made-up outage"):
+        outage.setattr(files, "publish", publish_or_stop)
+        loaded.compact()
+    assert_same_rows(loaded.read(), STORED)
+    for _ in range(2):
+        loaded.compact()
+        loaded.append(facts(*STORED[:3]), "z")
+    assert len(list(tmp_path.glob("load=*"))) == 1
+    assert_same_rows(loaded.read_load("z"), STORED[:3])
+    loaded.append(facts(STORED[0]), "next")
+    assert_same_rows(loaded.read(), [*STORED, STORED[0]])
+
+
+def test_a_change_over_many_days_does_not_list_each(keyed, facts, monkeypatch):
+    hours, listed, names = [at("10:00") + timedelta(days=n) for n in range(60)], [], files.matching_names
+    monkeypatch.setattr(files, "matching_names", lambda spark, glob: listed.append(glob) or names(spark, glob))
+    keyed.replace_hours(facts(*[(hour, "p1", 1, 1) for hour in hours]), hours)
+    assert len(listed) < 10 and keyed.read().count() == 61
+
+
 def test_a_strict_insert_refuses_a_clashing_hour_whole(keyed, facts):
     clear = (at("12:00"), "p1", 5, 5)
     verdicts = insert_hours_strictly(keyed, facts(STORED[0], (at("10:00"), "new", 1, 1), clear))

@@ -1,7 +1,8 @@
 import pytest
 
 from tallyhouse.jobs import facts, loading
-from tallyhouse.operators import claims
+from tallyhouse.jobs.compaction import compact_warehouse
+from tallyhouse.operators import joins
 from tallyhouse.operators.hourly import combined_facts, hourly_post_stats, hourly_user_stats
 from tallyhouse.operators.leaderboards import hourly_leaderboard
 from tallyhouse.operators.messages import parse_events
@@ -22,7 +23,7 @@ def warehouse(spark, tmp_path):
 
 
 def load(warehouse, name, *rows):
-    loading.load_messages(warehouse, parse_events(messages(warehouse.spark, rows)), name)
+    return loading.load_messages(warehouse, parse_events(messages(warehouse.spark, rows)), name)
 
 
 def rebuilt_facts(warehouse):
@@ -40,17 +41,23 @@ def test_appended_events_get_unique_ids(spark, request, snapshot):
     assert all(row.original_id in (None, row.event_id) for row in rows)
 
 
-def test_ids_stay_unique_when_offsets_recur_in_later_loads(warehouse):
+def test_a_message_is_stored_once_whichever_load_brings_it(warehouse):
     like = payload("like", "bob", "p1")
+    rows = [message(2**40, like), message(2**40 + 5, like), message(2**40, like, partition=1)]
+    rows += map(message, range(3), [b"{", payload("new_post", "cy", "p1"), payload("new_post", "cy", "p2")])
     for name in ("first", "second", "second"):
-        load(warehouse, name, message(2**40, like), message(2**40 + 5, like), message(2**40, like, partition=1))
+        load(warehouse, name, *rows)
+    report = {row.table_name: row for row in compact_warehouse(warehouse).collect()}
+    assert report["raw_events"][1:] == (len(EVENTS) + 3, 3, len(EVENTS) + 3, 2)
+    load(warehouse, "gap", *rows, message(2**40 + 2, like))
     ids = [row.event_id for row in warehouse.raw_events.read().collect()]
-    assert len(ids) == len(set(ids)) == len(EVENTS) + 6
+    assert len(ids) == len(set(ids)) == len(EVENTS) + 4
+    assert warehouse.quarantine.read().count() == warehouse.posts().count() == 2
 
 
-@pytest.mark.parametrize("broadcast_limit", [0, 1000])
-def test_an_earlier_announcement_that_is_loaded_later_takes_the_post(warehouse, monkeypatch, broadcast_limit):
-    monkeypatch.setattr(claims, "MAX_BROADCAST_IDS", broadcast_limit)
+@pytest.mark.parametrize("filter_words", [1, 1000])
+def test_an_earlier_announcement_that_is_loaded_later_takes_the_post(warehouse, monkeypatch, filter_words):
+    monkeypatch.setattr(joins, "FILTER_WORDS", filter_words)
     later, earlier = payload("new_post", "second", "p2"), payload("new_post", "first", "p2")
     load(warehouse, "a", message(1, later, at("12:00")))
     for name in ("b", "b", "same-message-again"):
@@ -88,8 +95,23 @@ def test_updating_an_hour_twice_equals_a_rebuild(warehouse):
 
 def test_a_late_post_changes_the_hours_of_its_stored_reactions(warehouse):
     facts.refresh_aggregates(warehouse)
-    load(warehouse, "late", message(1, payload("new_post", "eve", "p2", at("14:00"))))
-    assert sorted(facts.hours_changed_by_load(warehouse, "late")) == [at("11:00"), at("14:00")]
+    late = load(warehouse, "late", message(1, payload("new_post", "eve", "p2", at("14:00"))))
+    assert facts.hours_changed_by(warehouse, late.added) == [at("11:00"), at("14:00")]
+
+
+def test_a_new_load_is_added_without_reading_earlier_events_or_other_days(warehouse, tmp_path):
+    facts.refresh_aggregates(warehouse)
+    values = [payload("new_post", "eve", "p2"), payload("like", "cy", "p1", at("10:10")), payload("like", "cy", "p3")]
+    load(warehouse, "late", *map(message, range(3), values))
+    untouched = [*tmp_path.glob("raw_events/load=*_import/*/*.parquet"), *tmp_path.glob("f_*/day=2024-03-09/*.parquet")]
+    contents = {path: path.read_bytes() for path in untouched}
+    for path in untouched:
+        path.write_text("unreadable for the length of the test")
+    facts.add_load(warehouse, "late")
+    for path, content in contents.items():
+        path.write_bytes(content)
+    assert_same_rows(facts.read_facts(warehouse), rebuilt_facts(warehouse))
+    assert warehouse.unclaimed_stats.read().collect() == [(at("12:00"), "p3", 1, 0)]
 
 
 def test_an_empty_warehouse_is_left_alone(spark, tmp_path):
