@@ -9,9 +9,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse import schemas
-from tallyhouse.jobs import database, facts, loading, reports, staging
+from tallyhouse.jobs import compaction, csv_loading, database, facts, loading, reports, staging
 from tallyhouse.models.evaluation import fit_in_sample
 from tallyhouse.operators.constraints import check_pending_messages
+from tallyhouse.operators.leaderboards import BOARD_SIZE
 from tallyhouse.operators.messages import parse_events, topic_peek
 from tallyhouse.operators.tag_pairs import counted_labelled_tags
 from tallyhouse.plans.catalog import all_queries
@@ -37,6 +38,12 @@ _TOPIC_JOBS = {
 _FILE_JOBS = {"word-count": deliveries.RunningWordCount, "user-ratings": deliveries.RunningUserRatings}
 _ROWS_SHOWN = 100
 
+
+def _setting(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
 _ARGUMENTS = {
     "topic": {"help": "kafka://host:port/topic, or a folder of archived messages"},
     "warehouse": {"help": "the warehouse's root folder"},
@@ -52,6 +59,9 @@ _ARGUMENTS = {
     "--posts": {"help": "a Parquet table of posts"},
     "--hour": {"type": datetime.fromisoformat, "help": "any time within the hour; by default the latest"},
     "--batch-size": {"type": int, "help": "most messages from Kafka, or files from a folder, per batch"},
+    "--group": {"default": ingest.DEFAULT_GROUP, "help": "the consumer group; a new one starts at the beginning"},
+    "--setting": {"type": _setting, "action": "append", "default": [], "help": "NAME=VALUE for the topic's reader"},
+    "-k": {"type": int, "default": BOARD_SIZE, "help": "the places on each board"},
     "--interval": {"help": "such as '1 minute': keep running; by default catch up and end"},
     "--with-facts": {"action": "store_true", "help": "keep the hourly facts current as well"},
     "--preset": {"choices": _PRESETS, "default": "in_sample"},
@@ -76,9 +86,13 @@ def _run_until_signalled(job: StreamJob, source: DataFrame) -> None:
             signal.signal(number, handler)
 
 
+def _messages(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return read_topic(spark, args.topic, dict(args.setting))
+
+
 def _peek(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show the first messages of the topic."""
-    _show(topic_peek(read_topic(spark, args.topic), _ROWS_SHOWN))
+    _show(topic_peek(_messages(spark, args), _ROWS_SHOWN))
 
 
 def _import(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -90,23 +104,29 @@ def _import(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _check(spark: SparkSession, args: argparse.Namespace) -> None:
     """Count the warehouse rules that the topic's messages would break."""
-    violations = check_pending_messages(read_topic(spark, args.topic), Warehouse(spark, args.warehouse).posts())
+    violations = check_pending_messages(_messages(spark, args), Warehouse(spark, args.warehouse).posts())
     _show(violations.groupBy("table_name", "column_name", "violation").count())
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load a backlog of messages into the warehouse in one batch."""
-    with cached(parse_events(read_topic(spark, args.topic))) as parsed:
+    with cached(parse_events(_messages(spark, args))) as parsed:
         loading.load_messages(Warehouse(spark, args.warehouse), parsed, args.load)
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Consume the topic into the warehouse, from the saved position."""
-    job = (ingest.IngestWithFacts if args.with_facts else ingest.Ingest)(spark, args.warehouse, args.interval)
-    _run_until_signalled(job, topic_stream(spark, args.topic, args.batch_size))
+    """Consume the topic into the warehouse, from the group's saved position, skipping what is stored."""
+    kind = ingest.IngestWithFacts if args.with_facts else ingest.Ingest
+    job = kind(spark, args.warehouse, args.interval, args.group)
+    _run_until_signalled(job, topic_stream(spark, args.topic, args.batch_size, args.group, dict(args.setting)))
     _show(job.running_totals())
 
 
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the warehouse's small files."""
+    _show(compaction.compact_warehouse(Warehouse(spark, args.warehouse)))
+
+
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild the hourly facts and leaderboards."""
     facts.refresh_aggregates(Warehouse(spark, args.warehouse))
@@ -125,6 +145,13 @@ def _leaderboard(spark: SparkSession, args: argparse.Namespace) -> None:
     _show(warehouse.leaderboards.read_hours([hour] if hour else []).orderBy("metric", "place"))
 
 
+def _top_users(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show the most liked and most engaged users of one hour, from the stored facts."""
+    warehouse = Warehouse(spark, args.warehouse)
+    boards = facts.stored_top_users(warehouse, args.hour or facts.latest_stored_hour(warehouse), args.k)
+    boards.orderBy("metric", "place").show(2 * args.k, truncate=False)
+
+
 def _refresh_database(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild both hourly fact tables inside the database that the environment names."""
     configured = Database.from_environment(spark)
@@ -136,7 +163,7 @@ def _refresh_database(spark: SparkSession, args: argparse.Namespace) -> None:
 def _follow_topic(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep live counts, rankings, sessions or authors straight from the topic."""
     job = _TOPIC_JOBS[args.topic_job](spark, args.folder, args.interval)
-    _run_until_signalled(job, topic_stream(spark, args.topic, args.batch_size))
+    _run_until_signalled(job, topic_stream(spark, args.topic, args.batch_size, settings=dict(args.setting)))
     _show(job.result())
 
 
@@ -152,6 +179,12 @@ def _stage(spark: SparkSession, args: argparse.Namespace) -> None:
     staging.stage_dataset(spark, args.csv_folder, args.staged)
 
 
+def _load_csv(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load CSV files of any layout as tables, with names from their headers and types from their values."""
+    for source, schema in csv_loading.load_csv_by_header(spark, args.inbox, args.target).schemas.items():
+        print(f"{source}: {schema.simpleString()}")
+
+
 def _merge_ratings(spark: SparkSession, args: argparse.Namespace) -> None:
     """Upsert a ratings CSV delivery into a store of each user's latest ratings."""
     staging.merge_rating_delivery(staging.RatingStore(spark, args.store), args.delivery, args.load)
@@ -193,18 +226,21 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, argparse.Namespace], None], str]] = {
-    "peek": (_peek, "topic"),
+    "peek": (_peek, "topic --setting"),
     "import": (_import, "warehouse --events --posts"),
-    "check": (_check, "topic warehouse"),
-    "load": (_load, "topic warehouse load"),
-    "ingest": (_ingest, "topic warehouse --batch-size --interval --with-facts"),
+    "check": (_check, "topic warehouse --setting"),
+    "load": (_load, "topic warehouse load --setting"),
+    "ingest": (_ingest, "topic warehouse --group --setting --batch-size --interval --with-facts"),
+    "compact": (_compact, "warehouse"),
     "refresh": (_refresh, "warehouse"),
     "update": (_update, "warehouse --hour"),
     "leaderboard": (_leaderboard, "warehouse --hour"),
+    "top-users": (_top_users, "warehouse --hour -k"),
     "refresh-database": (_refresh_database, ""),
-    "follow-topic": (_follow_topic, "topic_job topic folder --batch-size --interval"),
+    "follow-topic": (_follow_topic, "topic_job topic folder --setting --batch-size --interval"),
     "follow-files": (_follow_files, "file_job inbox folder --batch-size --interval"),
     "stage": (_stage, "csv_folder staged"),
+    "load-csv": (_load_csv, "inbox target"),
     "merge-ratings": (_merge_ratings, "delivery store load"),
     "ratings-report": (_ratings_report, "csv_folder report --preset --stop-words --staged"),
     "fit-tag-model": (_fit_tag_model, "staged model"),

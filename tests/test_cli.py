@@ -23,6 +23,10 @@ def test_from_the_topic_to_a_leaderboard(spark, tmp_path, run):
     run("ingest @topic @warehouse --batch-size 10")
     assert "2024-03-10 10:00" in run("update @warehouse")
     assert "|engagement_score|1|bob|37|" in run("leaderboard @warehouse --hour 2024-03-10T10:30").replace(" ", "")
+    run("compact @warehouse")
+    run("ingest @topic @warehouse --group audit --setting latestFirst=true --with-facts")
+    top = run("top-users @warehouse -k 1").replace(" ", "")
+    assert "|engagement_score|1|bob|0|37|0|1|" in top and "|2|" not in top
 
 
 def test_from_csv_files_to_scored_tags(spark, tmp_path, run):
