@@ -35,14 +35,20 @@ def spark_without_broadcasts(spark: SparkSession) -> SparkSession:
     return session
 
 
+def _given_snapshot(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds the snapshot {name}.", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def small_snapshot() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return _given_snapshot("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_snapshot() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return _given_snapshot("sf0.01")
 
 
 @pytest.fixture(scope="session")

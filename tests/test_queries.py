@@ -6,7 +6,7 @@ from importlib import import_module
 from operator import itemgetter
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from tallyhouse.plans.catalog import all_queries
 from tests.comparison import assert_matches_sql
@@ -23,14 +23,32 @@ CASES = [
 ]
 
 
+def _assert_scalable(rows: DataFrame) -> None:
+    plan = rows._jdf.queryExecution().sparkPlan().toString()
+    assert not any(slow in plan for slow in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"))
+
+
 def _check(spark: SparkSession, name: str, data_dir: str) -> None:
     result = QUERIES[name](spark.newSession(), data_dir)
     if SQL[name]:
         assert_matches_sql(result, SQL[name], data_dir)
     else:
         result.collect()
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not any(slow in plan for slow in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"))
+    _assert_scalable(result)
+
+
+@pytest.fixture(scope="module", autouse=True)
+def inspected_writes() -> Iterator[None]:
+    """Inspect the plan of every table that a query writes on the way to its result."""
+    write = DataFrameWriter.parquet
+
+    def inspect_and_write(writer: DataFrameWriter, path: str) -> None:
+        _assert_scalable(writer._df)
+        write(writer, path)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", inspect_and_write)
+        yield
 
 
 @pytest.fixture(scope="module")
