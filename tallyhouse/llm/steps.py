@@ -1,7 +1,7 @@
 """Storing the steps of a job in the shared folder, so that they survive executors and disk use does not add up."""
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from functools import partial
 from typing import Any
 
@@ -13,9 +13,14 @@ from tallyhouse.sources.files import scratch_folder
 Store = Callable[..., DataFrame]
 
 
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, Spark releases the shuffle files of each query as soon as it ends."""
+    return default_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+
+
 def settle(rows: DataFrame, folder: str | None = None, **writer_options: Any) -> DataFrame:
-    """Store ``rows`` and let Spark release the shuffle files that led to them, which nothing can need again."""
-    with default_settings(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+    """Store ``rows`` and release the shuffles that led to them, which nothing can need again."""
+    with releasing_shuffles(rows.sparkSession):
         return materialize(rows, folder, **writer_options)
 
 
