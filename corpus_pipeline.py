@@ -16,9 +16,9 @@ from tallyhouse.llm.jaccard_join import drop_near_duplicates
 from tallyhouse.llm.line_dedup import dedup_lines
 from tallyhouse.llm.packing import cut_into_pieces, pack
 from tallyhouse.llm.queries import SEQUENCE_TOKENS, corpus_table, corpus_texts, default_vocabulary, trained_classifier
-from tallyhouse.llm.steps import settle
+from tallyhouse.llm.steps import releasing_shuffles
 from tallyhouse.session import build_session
-from tallyhouse.sources.files import discard_intermediate_results
+from tallyhouse.sources.files import Iterations, discard_intermediate_results
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,9 +62,10 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the snapshot's documents. Each is written as Parquet and read again by the next."""
-    docs = corpus_texts(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = settle(stage(spark, docs, sf_dir))
+    docs, stored = corpus_texts(spark, sf_dir), Iterations(spark)
+    with releasing_shuffles(spark):
+        for _, stage in STAGES:
+            docs = stored.conclude(stage(spark, docs, sf_dir))
     return docs
 
 
