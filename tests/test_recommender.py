@@ -50,7 +50,7 @@ def test_the_model_depends_on_neither_the_cores_nor_the_slicing_of_hot_movies(sp
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", "3")
     again = Recommender.fit(ratings(session, history[::-1]).repartition(5), rows_per_slice=7)
-    tastes = [np.array([row.features for row in fitted.movies.orderBy("movie_id").collect()]) for fitted in (model, again)]
+    tastes = [np.array([row.features for row in fit.movies.orderBy("movie_id").collect()]) for fit in (model, again)]
     assert tastes[0] == pytest.approx(tastes[1], abs=1e-5)
 
 
