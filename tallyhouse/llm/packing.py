@@ -73,7 +73,7 @@ class BestFit:
 def cut_into_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int) -> DataFrame:
     """The tokens of each row as pieces: ``doc_id``, ``piece``, ``start``, ``length`` and ``ids``.
 
-    All pieces of a document but the last have ``capacity`` tokens. ``ids`` holds little-endian unsigned 32-bit
+    All pieces of a document but the first have ``capacity`` tokens. ``ids`` holds little-endian unsigned 32-bit
     integers. A null or empty text is the end id alone. Rows with null or repeated ids are cut like any others, and
     further columns are ignored.
     """
@@ -82,8 +82,9 @@ def cut_into_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int) -> D
         ids, tokens = vocabulary.encode_documents(batch["text"])
         counts = -(-tokens // capacity)
         owners, piece = owners_of(counts), ranges(0, counts)
-        lengths = np.minimum(tokens[owners] - piece * capacity, capacity)
-        values = [batch["doc_id"].take(owners), piece.astype(np.int32), piece * capacity, lengths]
+        ends = tokens[owners] - (counts[owners] - 1 - piece) * capacity
+        lengths = np.minimum(ends, capacity)
+        values = [batch["doc_id"].take(owners), piece.astype(np.int32), ends - lengths, lengths]
         return pa.record_batch([*values, to_binary(ids, lengths)], ["doc_id", "piece", "start", "length", "ids"])
 
     texts = docs.select(doc_id(), text_or_empty())

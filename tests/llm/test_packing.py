@@ -1,5 +1,6 @@
 import math
 from collections import defaultdict
+from itertools import pairwise
 from zlib import crc32
 
 import numpy as np
@@ -18,8 +19,9 @@ from tests.llm.corpora import ODD_DOCUMENTS, documents, prose, tally
 def expected_pieces(rows, token_ids, capacity):
     for doc_id, text in rows:
         ids = np.array(token_ids(text), "<u4")
-        for piece, start in enumerate(range(0, len(ids), capacity)):
-            yield doc_id, piece, start, len(ids[start : start + capacity]), ids[start : start + capacity].tobytes()
+        cuts = [0, *reversed(range(len(ids), 0, -capacity))]
+        for piece, (start, end) in enumerate(pairwise(cuts)):
+            yield doc_id, piece, start, end - start, ids[start:end].tobytes()
 
 
 def sequence_lengths(placed):
@@ -49,6 +51,12 @@ def test_a_piece_that_cannot_be_placed_is_refused(length):
         BestFit(8).place(length)
 
 
+def test_only_the_first_piece_is_short(spark):
+    docs = documents(spark, [(1, " a" * 7), (2, " a" * 8), (3, " a" * 18)])
+    pieces = cut_into_pieces(docs, queries.default_vocabulary(), 8).select("doc_id", "start", "length")
+    assert sorted(pieces.collect()) == [(1, 0, 8), (2, 0, 1), (2, 1, 8), (3, 0, 3), (3, 3, 8), (3, 11, 8)]
+
+
 def test_sequences_hold_every_token_of_odd_rows_once(scattered, token_ids):
     rows = ODD_DOCUMENTS + [(100 + n, prose(n, n)) for n in range(150)] + [(99, " a" * 127), (98, " a" * 128)]
     pieces = cut_into_pieces(documents(scattered, rows), queries.default_vocabulary(), 128)
@@ -61,7 +69,8 @@ def test_sequences_hold_every_token_of_odd_rows_once(scattered, token_ids):
 
 
 def test_the_query_comes_close_to_the_fewest_sequences(spark, medium_snapshot, token_ids):
-    table, placed = pq.read_table(table_path(medium_snapshot, "documents")), queries.packed_pieces(spark, medium_snapshot)
+    table = pq.read_table(table_path(medium_snapshot, "documents"))
+    placed = queries.packed_pieces(spark, medium_snapshot)
     rows = zip(table["doc_id"].to_pylist(), table["text"].to_pylist(), strict=True)
     expected = [(*piece, crc32(ids)) for *piece, ids in expected_pieces(rows, token_ids, 1024)]
     assert tally(placed.drop("sequence_id", "offset")) == tally(expected)
