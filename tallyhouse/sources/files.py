@@ -84,11 +84,12 @@ def copy_file(spark: SparkSession, source: str, target: str) -> None:
     _hadoop_class(spark, "FileUtil").copy(*_locate(spark, source), system, location, False, system.getConf())
 
 
-def write_new_file(spark: SparkSession, path: str, content: bytes) -> None:
-    """Create a small file where there is none yet."""
+def write_new_file(spark: SparkSession, path: str, content: bytes) -> str:
+    """Create a small file where there is none yet, and return its address with the file system's scheme."""
     system, location = _locate(spark, path)
     with closing(system.create(location, False)) as stream:
         stream.write(content)
+    return system.makeQualified(location).toUri().toString()
 
 
 def date_in_name_order(spark: SparkSession, pattern: str) -> int:

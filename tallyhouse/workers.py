@@ -36,8 +36,7 @@ def prepare_workers(spark: SparkSession) -> None:
     context = spark.sparkContext
     if context.applicationId not in _supplied_applications and _PACKAGE.is_dir():
         path = f"{shared_folder(spark)}/{_PACKAGE.name}-{uuid.uuid4().hex}.zip"
-        write_new_file(spark, path, _package_archive())
-        context.addPyFile(path)
+        context.addPyFile(write_new_file(spark, path, _package_archive()))
         _supplied_applications.add(context.applicationId)
 
 
