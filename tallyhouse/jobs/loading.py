@@ -108,13 +108,24 @@ def quarantine_malformed(warehouse: Warehouse, parsed: DataFrame, load: str) ->
     warehouse.quarantine.append(route_rejected(parsed), f"{load}.malformed")
 
 
+def _message_tables(warehouse: Warehouse) -> list[AppendTable]:
+    return [warehouse.raw_events, warehouse.dm_posts, warehouse.quarantine]
+
+
+def _highest_offsets(warehouse: Warehouse) -> dict[int, int]:
+    """Each partition's highest offset as last noted, or as stored if the tables were loaded without a note."""
+    if warehouse.loaded_offsets.load_count():
+        return dict(warehouse.loaded_offsets.read_latest_load().collect())
+    loaded = [table.read() for table in _message_tables(warehouse) if table.load_count() > table.has_load(IMPORT_LOAD)]
+    return {partition: last for partition, (_, last) in _offset_spans(stack(loaded)).items()} if loaded else {}
+
+
 def _not_yet_stored(warehouse: Warehouse, parsed: DataFrame, revisited: Spans, load: str) -> DataFrame:
     """The messages that no other load has stored. Only the revisited offsets are read from the tables."""
     first, last = min(first for first, _ in revisited.values()), max(last for _, last in revisited.values())
     near = F.col("msg_partition").isin(list(revisited)) & F.col("msg_offset").between(first, last)
     spans = small_table(warehouse.spark, _SPANS, [(partition, *span) for partition, span in revisited.items()])
-    tables = (warehouse.raw_events, warehouse.dm_posts, warehouse.quarantine)
-    stored = stack(table.read(without=load).select(*POSITION) for table in tables).where(near)
+    stored = stack(table.read(without=load).select(*POSITION) for table in _message_tables(warehouse)).where(near)
     held = stored.join(F.broadcast(spans), "msg_partition").where("msg_offset BETWEEN first_offset AND last_offset")
     return materialize(parsed.join(held, list(POSITION), "left_anti"))
 
@@ -134,7 +145,7 @@ def load_messages(warehouse: Warehouse, parsed: DataFrame, load: str) -> Loaded:
     stream does, is new. Any other is compared with the positions in the tables.
     """
     spark, notes = warehouse.spark, warehouse.loaded_offsets
-    spans, noted = run_together(spark, lambda: _offset_spans(parsed), lambda: dict(notes.read_latest_load().collect()))
+    spans, noted = run_together(spark, lambda: _offset_spans(parsed), lambda: _highest_offsets(warehouse))
     revisited = {part: span for part, span in spans.items() if part in noted and span[0] <= noted[part]}
     reached = {part: max(last, noted.get(part, last)) for part, (_, last) in spans.items()}
     if noted | reached != noted:

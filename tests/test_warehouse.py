@@ -5,7 +5,7 @@ from tallyhouse.jobs.compaction import compact_warehouse
 from tallyhouse.operators import joins
 from tallyhouse.operators.hourly import combined_facts, hourly_post_stats, hourly_user_stats
 from tallyhouse.operators.leaderboards import hourly_leaderboard
-from tallyhouse.operators.messages import parse_events
+from tallyhouse.operators.messages import parse_events, route_reactions
 from tallyhouse.plans import warehouse as queries
 from tallyhouse.plans.warehouse_sql import APPENDED_EVENTS_WITHOUT_IDS
 from tallyhouse.sources.warehouse import Warehouse
@@ -55,6 +55,12 @@ def test_a_message_is_stored_once_whichever_load_brings_it(warehouse):
     assert warehouse.quarantine.read().count() == warehouse.posts().count() == 2
 
 
+def test_reactions_that_were_appended_directly_are_not_loaded_again(spark, warehouse):
+    like = message(1, payload("like", "bob", "p1"))
+    loading.append_raw_events(warehouse, route_reactions(parse_events(messages(spark, [like]))), "direct")
+    assert load(warehouse, "again", like).added.isEmpty()
+
+
 @pytest.mark.parametrize("filter_words", [1, 1000])
 def test_an_earlier_announcement_that_is_loaded_later_takes_the_post(warehouse, monkeypatch, filter_words):
     monkeypatch.setattr(joins, "FILTER_WORDS", filter_words)
