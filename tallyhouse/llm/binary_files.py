@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.sources.files import matching_names, publish
 
-def write_chunks(chunks: DataFrame, path: str, ending: str, chunks_per_file: int) -> None:
-    """Write each partition's binary ``chunk`` values end to end into the files of a new folder.
+
+def write_chunks(chunks: DataFrame, path: str, suffix: str, ending: str, chunks_per_file: int) -> None:
+    """Write each partition's binary ``chunk`` values end to end into a new folder, in files named ``*<suffix>``.
 
     The text writer passes any bytes through and adds its line separator. Every chunk must end in the ASCII
     characters ``ending``, which serve as that separator, so the files hold exactly the chunks.
@@ -14,6 +16,8 @@ def write_chunks(chunks: DataFrame, path: str, ending: str, chunks_per_file: int
     fits = F.substring(chunk, -len(ending), len(ending)) == F.lit(ending.encode("ascii"))
     body = F.when(fits, F.substring(chunk, F.lit(1), kept)).otherwise(F.raise_error("A chunk lacks its ending."))
     chunks.select(body.cast("string")).write.options(lineSep=ending, maxRecordsPerFile=chunks_per_file).text(path)
+    for name in matching_names(chunks.sparkSession, f"{path}/part-*.txt"):
+        publish(chunks.sparkSession, f"{path}/{name}", f"{path}/{name.removesuffix('.txt')}{suffix}")
 
 
 def read_files(spark: SparkSession, path: str) -> DataFrame:

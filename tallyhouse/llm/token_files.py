@@ -89,7 +89,7 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: Vocabulary, frames
             yield pa.record_batch({"chunk": [frame]})
             before += len(ids)
 
-    write_chunks(map_partitions(ordered, encode, "chunk binary"), path, FRAME_END, frames_per_file)
+    write_chunks(map_partitions(ordered, encode, "chunk binary"), path, ".tokens", FRAME_END, frames_per_file)
     frames = map_partitions(read_files(spark, path), _frame_sizes, "part long, tokens long")
     sizes = dict(sorted(frames.groupBy("part").sum("tokens").collect()))
     starts = offsets_of(np.array(list(sizes.values()), np.int64))[:-1].tolist()

@@ -82,7 +82,7 @@ def write_archives(
         return pa.record_batch({"chunk": members})
 
     # A gzip member ends with its length in four bytes, of which the last is zero below 16 MB.
-    write_chunks(map_batches(marked, serialise, "chunk binary"), path, "\0", layout.records_per_file)
+    write_chunks(map_batches(marked, serialise, "chunk binary"), path, ".warc.gz", "\0", layout.records_per_file)
 
 
 def _split_files(batches: Iterator[pa.RecordBatch], segmented: bool) -> Iterator[pa.RecordBatch]:

@@ -75,7 +75,7 @@ def test_files_hold_all_rows_in_order(scattered, token_ids, tmp_path):
     )
     assert [row.start for row in read] == list(accumulate([row.n_tokens for row in read[:-1]], initial=0))
 
-    files = sorted(folder.glob("part-*"))
+    files = sorted(folder.glob("part-*.tokens"))
     frames = [frame for file in files for frame in frames_of(file.read_bytes())]
     stored = [doc_id for frame in frames for doc_id in decode_frame(frame)[0].to_pylist()]
     assert len(frames) > len(files) > 3

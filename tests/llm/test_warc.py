@@ -72,7 +72,7 @@ def test_pages_survive_segments_spread_over_files(scattered, tmp_path, min_revis
     read = records.select("page_id", "payload", "payload_digest", "record_type", "refers_to", "problem")
     assert tally(read) == tally(expected(page_id, html) for page_id, _, html in PAGES)
 
-    rest, members = b"".join(file.read_bytes() for file in folder.glob("part-*")), []
+    rest, members = b"".join(file.read_bytes() for file in folder.glob("part-*.warc.gz")), []
     while rest:
         member = zlib.decompressobj(31)
         members.append(member.decompress(rest))
