@@ -117,7 +117,7 @@ def _highest_offsets(warehouse: Warehouse) -> dict[int, int]:
     if warehouse.loaded_offsets.load_count():
         return dict(warehouse.loaded_offsets.read_latest_load().collect())
     loaded = [table.read() for table in _message_tables(warehouse) if table.load_count() > table.has_load(IMPORT_LOAD)]
-    return {partition: last for partition, (_, last) in _offset_spans(stack(loaded)).items()} if loaded else {}
+    return dict(stack(loaded).groupBy("msg_partition").max("msg_offset").dropna().collect()) if loaded else {}
 
 
 def _not_yet_stored(warehouse: Warehouse, parsed: DataFrame, revisited: Spans, load: str) -> DataFrame:
