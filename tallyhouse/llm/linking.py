@@ -28,7 +28,7 @@ ITEMS_PER_TILE = 1_000
 _BYTES_PER_ITEM = 2_048
 
 # Given the contents of a tile, a function from an item's index and a mask of others to the indices of those it links.
-Searcher = Callable[[list[Any]], Callable[[int, np.ndarray], np.ndarray]]
+Searcher = Callable[[list[Any]], Callable[[int, np.ndarray], np.ndarray | list[int]]]
 
 _Member = namedtuple("_Member", [*CELL, "component", "is_query", "is_target", "content"])
 

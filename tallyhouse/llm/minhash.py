@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -62,20 +63,25 @@ class LineSimilarity:
             np.minimum.reduceat(np.multiply(hashes, multiplier, out=permuted), bounds, out=row)
         return minima[:, ::2]
 
-    def shingles(self, line: str) -> set[str]:
-        """The line's set, on the characters themselves."""
-        line = line.encode().strip().lower().decode().ljust(self.shingle, _FILLER)
-        width = self.shingle
-        return {line[start : start + width] for start in range(len(line) - width + 1)}
-
-    def verifier(self, lines: list[str]) -> Callable[[int, np.ndarray], np.ndarray]:
+    def verifier(self, lines: list[str]) -> Callable[[int, np.ndarray], list[int]]:
         """A function that tells exactly which of the wanted lines are similar to a given one."""
-        sets = [self.shingles(line) for line in lines]
-        sizes = np.array([len(shingles) for shingles in sets])
+        sets, percent = list(map(self._shingle_set, lines)), self.percent
+
+        def linked(one: np.ndarray, other: np.ndarray) -> bool:
+            required = -(-percent * (len(one) + len(other)) // (100 + percent))
+            if required > min(len(one), len(other)):
+                return False
+            return np.count_nonzero(one.take(one.searchsorted(other), mode="clip") == other) >= required
 
-        def similar(query: int, wanted: np.ndarray) -> np.ndarray:
-            own, required = sets[query], -(-self.percent * (sizes[query] + sizes) // (100 + self.percent))
-            candidates = np.flatnonzero(wanted & (required <= np.minimum(sizes, len(own))))
-            return candidates[[len(own & sets[other]) for other in candidates.tolist()] >= required[candidates]]
+        return lambda query, wanted: [at for at in wanted.nonzero()[0].tolist() if linked(sets[query], sets[at])]
 
-        return similar
+    @cached_property
+    def _place_weights(self) -> np.ndarray:
+        return mix(np.arange(self.shingle, dtype=np.uint64)) | 1
+
+    def _shingle_set(self, line: str) -> np.ndarray:
+        """All distinct shingles of a line as 64-bit hashes, in ascending order."""
+        line = line.encode().strip().lower().decode().ljust(self.shingle, _FILLER)
+        hashes = np.correlate(np.frombuffer(line.encode("utf-32-le"), "<u4"), self._place_weights)
+        hashes.sort()
+        return np.concatenate([hashes[:1], hashes[1:][hashes[1:] != hashes[:-1]]])
