@@ -13,6 +13,7 @@ from tallyhouse.llm.documents import boxed, doc_id, doc_key, seniority
 from tallyhouse.llm.linking import ITEMS_PER_TILE, similar_components
 from tallyhouse.llm.minhash import LineSimilarity
 from tallyhouse.llm.steps import Store, interim_steps, settle
+from tallyhouse.operators.joins import probably_among
 from tallyhouse.session import part_count
 from tallyhouse.workers import map_batches
 
@@ -71,7 +72,8 @@ def _variants(lines: DataFrame, count: int, similarity: LineSimilarity, items_pe
     deal = partial(_deal_bands, similarity=similarity, shards=shards)
     dealt = map_batches(lines.select("node", "line"), deal, "shard long, bands binary")
     signatures = store(dealt.groupBy("shard").applyInArrow(_shared_bands, "signature long, node long"))
-    candidates = lines.select(*_LINE, "line").join(signatures.select("node").distinct(), "node", "left_semi")
+    wanted = store(signatures.select("node").distinct())
+    candidates = probably_among(lines.select(*_LINE, "line"), wanted, "node").join(wanted, "node", "left_semi")
     texts = candidates.groupBy("node").agg(F.min(F.struct("check", F.col("line").alias("content"))).alias("text"))
     items = store(texts.select("node", "text.*").withColumn("bytes", F.octet_length("content")))
     components = similar_components(items, signatures, similarity.verifier, store, items_per_tile)
