@@ -89,9 +89,10 @@ def repeated_lines(
         places = store(lines.drop("line"))
         variants = _variants(lines, places.count(), similarity, items_per_tile, store)
         kind = {"node": F.coalesce("component", "node"), "check": F.nvl2("component", F.lit(0), "check")}
-        kinds = places.join(variants, _LINE, "left").withColumns(kind).select(*_LINE, seniority("place").alias("at"))
-        firsts = kinds.groupBy(*_LINE).agg(F.min("at").alias("first"), F.count("*").alias("n")).where("n > 1")
-        repeats = kinds.join(firsts, _LINE).where("at != first").select("at.*")
+        kinds = store(places.join(variants, _LINE, "left").withColumns(kind)).withColumn("at", seniority("place"))
+        # With both sides stored, Spark can split the occurrences of a very common line in the join.
+        firsts = store(kinds.groupBy(*_LINE).agg(F.min("at").alias("first"), F.count("*").alias("n")).where("n > 1"))
+        repeats = kinds.join(firsts, _LINE).where("at != first")
         return settle(repeats.groupBy("doc_key").agg(F.sort_array(F.collect_set("place")).alias("places")))
 
 
