@@ -47,21 +47,23 @@ class LineSimilarity:
         return keys
 
     def _signatures(self, lines: pa.Array, lengths: np.ndarray) -> np.ndarray:
+        """The least shingle of each line in each of many random orders. Every multiplier gives one and its reverse."""
         characters = np.frombuffer(from_binary(lines)[0].tobytes().decode().encode("utf-32-le"), "<u4")
-        multipliers = mix(np.arange(self.bands * self.rows + 1, dtype=np.uint64)).astype(np.uint32) | 1
-        hashes = np.zeros(len(characters) + 1, np.uint32)
+        orders = self.bands * self.rows
+        scrambler, *multipliers = mix(np.arange((orders + 3) // 2, dtype=np.uint64)).astype(np.uint32) | 1
+        hashes = np.zeros(len(characters), np.uint32)
         for distance in range(self.shingle):
             hashes[: len(characters) - distance] += characters[distance:]
-            hashes *= multipliers[-1]
+            hashes *= scrambler
             hashes ^= hashes >> 15
-        hashes |= 1
-        # Odd stretches between these bounds hold the shingles that run over the end of a line.
-        offsets = offsets_of(lengths)
-        bounds = np.stack([offsets[:-1], offsets[1:] - self.shingle + 1], axis=1).ravel()
-        permuted, minima = np.empty_like(hashes), np.empty((len(multipliers) - 1, len(bounds)), np.uint32)
-        for multiplier, row in zip(multipliers, minima, strict=False):
-            np.minimum.reduceat(np.multiply(hashes, multiplier, out=permuted), bounds, out=row)
-        return minima[:, ::2]
+        past_the_end = offsets_of(lengths)[1:, None] - np.arange(1, self.shingle)
+        hashes, starts = np.delete(hashes, past_the_end.ravel()) | 1, offsets_of(lengths - self.shingle + 1)[:-1]
+        permuted, signatures = np.empty_like(hashes), np.empty((len(multipliers), 2, len(starts)), np.uint32)
+        for multiplier, (least, greatest) in zip(multipliers, signatures, strict=True):
+            np.multiply(hashes, multiplier, out=permuted)
+            np.minimum.reduceat(permuted, starts, out=least)
+            np.maximum.reduceat(permuted, starts, out=greatest)
+        return signatures.reshape(-1, len(starts))[:orders]
 
     def verifier(self, lines: list[str]) -> Callable[[int, np.ndarray], list[int]]:
         """A function that tells exactly which of the wanted lines are similar to a given one."""
