@@ -30,69 +30,72 @@ def _lines(docs: DataFrame) -> DataFrame:
     keyed = docs.select(doc_id(), doc_key(), "text")
     lines = keyed.select("doc_id", "doc_key", F.posexplode(F.split("text", "\n")).alias("place", "line"))
     hashes = {"node": F.xxhash64("line"), "check": F.xxhash64(F.lit(1), "line")}
-    return lines.where(F.col("line").rlike(r"\S")).withColumns(hashes)
+    # Nearly every line is settled by its first character.
+    return lines.where((F.ascii("line") > ord(" ")) | F.col("line").rlike(r"\S")).withColumns(hashes)
 
 
 def _deal_bands(batch: pa.RecordBatch, similarity: LineSimilarity, shards: int) -> pa.RecordBatch:
-    """The band keys of the batch's distinct lines, packed into one row per shard.
+    """The band keys of the batch's distinct lines, and each one's own hash as one more, packed by shard.
 
     Of the lines that share a key here, one goes to the key's shard. The others are known to have company and are
     scattered, so that a key common to much of the corpus does not make its shard hot.
     """
-    nodes, firsts = np.unique(batch["node"].to_numpy(), return_index=True)
-    keys = similarity.band_keys(batch["line"].take(firsts)).ravel().view(np.int64)
+    nodes, firsts, copies = np.unique(batch["node"].to_numpy(), return_index=True, return_counts=True)
+    keys = np.append(similarity.band_keys(batch["line"].take(firsts)).view(np.int64), nodes)
     by_key = np.argsort(keys)
-    bands = np.empty(len(keys), _BAND)
-    bands["signature"], bands["node"] = keys[by_key], nodes[by_key % len(nodes)]
+    bands, owners = np.empty(len(keys), _BAND), by_key % len(nodes)
+    bands["signature"], bands["node"] = keys[by_key], nodes[owners]
     delegates, sharing = runs(bands["signature"])
-    bands["has_company"] = np.repeat(sharing > 1, sharing)
+    bands["has_company"] = np.repeat(sharing > 1, sharing) | (copies > 1)[owners]
     shard = bands["node"].copy()
     shard[delegates] = bands["signature"][delegates]
     shard = (shard % shards).astype(np.min_scalar_type(shards))
     by_shard = np.argsort(shard, kind="stable")
     starts, lengths = runs(shard[by_shard])
     packed = to_binary(bands.take(by_shard), lengths)
-    return pa.record_batch({"shard": shard[by_shard[starts]].astype(np.int64), "bands": packed})
+    return pa.record_batch({"shard": shard[by_shard[starts]].astype(np.int32), "bands": packed})
 
 
 def _shared_bands(rows: pa.Table) -> pa.Table:
-    """Those of a shard's band keys that different lines share, with the lines."""
+    """With their lines, those of a shard's band keys that different lines share, and the hashes of lines that recur."""
     bands = from_binary(rows["bands"], _BAND)[0]
     bands = bands.take(np.argsort(bands["signature"]))
     starts, lengths = runs(bands["signature"])
-    differs = bands["node"] != np.repeat(bands["node"][starts], lengths)
-    shared = bands[np.repeat(np.logical_or.reduceat(differs | bands["has_company"], starts), lengths)]
+    telling = (bands["node"] != np.repeat(bands["node"][starts], lengths)) | (bands["node"] == bands["signature"])
+    telling[starts] = False
+    shared = bands[np.repeat(np.logical_or.reduceat(telling | bands["has_company"], starts), lengths)]
     names = ["signature", "node"]
     return pa.table([shared[name] for name in names], names).group_by(names, use_threads=False).aggregate([])
 
 
-def _variants(lines: DataFrame, count: int, similarity: LineSimilarity, items_per_tile: int, store: Store) -> DataFrame:
-    """The hashes of each line that shares a band with another, and its ``component`` among the verified links."""
-    shards = part_count(lines.sparkSession, count * similarity.bands, _BANDS_PER_SHARD, _BANDS_WORTH_A_CORE)
+def _suspects(docs: DataFrame, similarity: LineSimilarity, store: Store) -> tuple[DataFrame, DataFrame]:
+    """All occurrences of the lines that recur or share a band with another, and the signatures that say so."""
+    lines, unbroken = _lines(docs), F.replace("text", F.lit("\n"))
+    (count,) = docs.agg(F.sum(F.octet_length("text") - F.octet_length(unbroken) + 1)).first()
+    shards = part_count(docs.sparkSession, (count or 0) * similarity.bands, _BANDS_PER_SHARD, _BANDS_WORTH_A_CORE)
     deal = partial(_deal_bands, similarity=similarity, shards=shards)
-    dealt = map_batches(lines.select("node", "line"), deal, "shard long, bands binary")
+    dealt = map_batches(lines.select("node", "line"), deal, "shard int, bands binary").repartitionById(shards, "shard")
     signatures = store(dealt.groupBy("shard").applyInArrow(_shared_bands, "signature long, node long"))
     wanted = store(signatures.select("node").distinct())
-    candidates = probably_among(lines.select(*_LINE, "line"), wanted, "node").join(wanted, "node", "left_semi")
-    texts = candidates.groupBy("node").agg(F.min(F.struct("check", F.col("line").alias("content"))).alias("text"))
-    items = store(texts.select("node", "text.*").withColumn("bytes", F.octet_length("content")))
-    components = similar_components(items, signatures, similarity.verifier, store, items_per_tile)
-    return with_component(items.select(*_LINE), components)
+    return store(probably_among(lines, wanted, "node").join(wanted, "node", "left_semi")), signatures
 
 
 def repeated_lines(
     docs: DataFrame, similarity: LineSimilarity = LineSimilarity(), items_per_tile: int = ITEMS_PER_TILE
 ) -> DataFrame:
     """Per ``doc_key`` that has any, the ascending ``places`` of the lines that are not the first of their kind."""
-    lines = _lines(docs)
     with interim_steps(docs.sparkSession) as store:
-        places = store(lines.drop("line"))
-        variants = _variants(lines, places.count(), similarity, items_per_tile, store)
-        kind = {"node": F.coalesce("component", "node"), "check": F.nvl2("component", F.lit(0), "check")}
-        kinds = store(places.join(variants, _LINE, "left").withColumns(kind)).withColumn("at", seniority("place"))
-        # With both sides stored, Spark can split the occurrences of a very common line in the join.
-        firsts = store(kinds.groupBy(*_LINE).agg(F.min("at").alias("first"), F.count("*").alias("n")).where("n > 1"))
-        repeats = kinds.join(firsts, _LINE).where("at != first")
+        suspects, signatures = _suspects(docs, similarity, store)
+        texts = suspects.groupBy("node").agg(F.min(F.struct("check", F.col("line").alias("content"))).alias("text"))
+        items = store(texts.select("node", "text.*").withColumn("bytes", F.octet_length("content")))
+        components = similar_components(items, signatures, similarity.verifier, store, items_per_tile)
+        # A line that shares its first hash with the one that was verified is a kind of its own.
+        verified = with_component(items.select("node", F.col("check").alias("verified")), components)
+        kind = F.when(F.col("check") == F.col("verified"), F.col("component")).otherwise(F.col("check"))
+        # Joins of stored tables let Spark split the occurrences of a very common line.
+        kinds = store(suspects.join(store(verified), "node").select(kind.alias("kind"), seniority("place").alias("at")))
+        firsts = store(kinds.groupBy("kind").agg(F.min("at").alias("first"), F.count("*").alias("n")).where("n > 1"))
+        repeats = kinds.join(firsts, "kind").where("at != first").select("at.*")
         return settle(repeats.groupBy("doc_key").agg(F.sort_array(F.collect_set("place")).alias("places")))
 
 
