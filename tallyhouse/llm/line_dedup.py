@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.arrays import from_binary, runs, to_binary
+from tallyhouse.functions.columns import with_computed_once
 from tallyhouse.llm.components import with_component
-from tallyhouse.llm.documents import boxed, doc_id, doc_key, seniority
+from tallyhouse.llm.documents import doc_id, doc_key, seniority, spare_name
 from tallyhouse.llm.linking import ITEMS_PER_TILE, similar_components
 from tallyhouse.llm.minhash import LineSimilarity
 from tallyhouse.llm.steps import Store, interim_steps, settle
@@ -115,10 +116,11 @@ def dedup_lines(
     and text are one document and get the same result. Other columns pass through, but for one named
     ``removed_column``, which is replaced.
     """
-    marked = boxed(docs, doc_key()).join(repeated_lines(docs, similarity, items_per_tile), "doc_key", "left")
-    split = marked.withColumn("lines", F.when(F.col("places").isNotNull(), F.split("row.text", "\n")))
-    staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "places")
-    shortened = F.array_join(F.transform(staying, lambda place: F.col("lines")[place]), "\n")
-    row = F.col("row").withField("text", F.coalesce(shortened, "row.text"))
-    row = row.withField(f"`{removed_column}`", F.coalesce("places", F.array().cast("array<int>")))
-    return split.select(row.alias("row")).select("row.*")
+    key, places, lines, text = (spare_name(docs, name) for name in ("_key", "_places", "_lines", "_text"))
+    removals = repeated_lines(docs, similarity, items_per_tile).toDF(key, places)
+    marked = docs.withColumn(key, doc_key()).join(removals, key, "left")
+    split = marked.withColumn(lines, F.when(F.col(places).isNotNull(), F.split("text", "\n")))
+    staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), places)
+    shortened = F.array_join(F.transform(staying, lambda place: F.col(lines)[place]), "\n")
+    results = {"text": F.coalesce(text, "text"), removed_column: F.coalesce(places, F.array().cast("array<int>"))}
+    return with_computed_once(split, **{text: shortened}).withColumns(results).drop(key, places, lines, text)
