@@ -53,14 +53,18 @@ def connected_components(links: DataFrame, store: Store, links_per_forest: int =
         if held:
             yield _forest(held)
 
-    links = links.select(F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("component"))
+    links = store(links.select(F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("component")))
+    count = links.count()
     while True:
-        forest = store(map_partitions(links.hint("rebalance", "node"), contract, "node long, component long"))
+        # The more links meet in a task, the more it contracts, so tasks are filled up to their bound.
+        gathered = links.hint("rebalance", "node").coalesce(count // links_per_forest + 1)
+        forest = store(map_partitions(gathered, contract, "node long, component long"))
         if _is_flat(forest):
             return forest
-        above = forest.groupBy("node").agg(F.min("component")).toDF("component", "above")
+        above = store(forest.groupBy("node").agg(F.min("component")).toDF("component", "above"))
         moved = forest.join(above, "component", "left")
         links = moved.select("node", F.coalesce("above", "component").alias("component")).distinct()
+        count = forest.count()
 
 
 def with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
