@@ -79,7 +79,8 @@ def _with_leaders(docs: DataFrame, width: int, percent: int, items_per_tile: int
         components = similar_components(items, signatures, searcher, store, items_per_tile)
         classes = with_component(items.select("same_set", "node"), components)
         members = store(hopeful.select(*described, same_set.alias("same_set")).join(classes, "same_set"))
-        leaders = members.groupBy("component").agg(F.min(seniority()).alias("leader"))
+        # With both sides stored, Spark can split the members of a very large component in the join.
+        leaders = store(members.groupBy("component").agg(F.min(seniority()).alias("leader")))
         alone = sets.where(F.size("prefix") == 0).select(*described, seniority().alias("leader"))
         return settle(members.join(leaders, "component").select(*described, "leader").union(alone))
 

@@ -69,7 +69,7 @@ def similar_components(
     ``signatures`` has ``signature`` and ``node``.
     """
     shared = signatures.groupBy("signature").agg(F.min("node").alias("group"), F.max("node").alias("last"))
-    membership = signatures.join(shared.where("group < last"), "signature").select("group", "node").distinct()
+    membership = signatures.join(store(shared.where("group < last")), "signature").select("group", "node").distinct()
     weights = items.select("node", (1 + F.col("bytes") / _BYTES_PER_ITEM).alias("weight"))
     members, contents = store(membership.join(weights, "node")), items.select("node", "content")
     sizes = members.groupBy("group").agg(parts_needed(F.col("weight"), items_per_tile).alias("tiles"))
@@ -84,6 +84,6 @@ def similar_components(
 
     split = store(with_component(members.join(large, "group", "left_semi"), components).join(contents, "node"))
     bulk = split.groupBy("group", "component").count().groupBy("group").agg(F.max(F.struct("count", "component")))
-    strays = split.join(bulk.toDF("group", "bulk"), "group").where("component != bulk.component").drop("bulk")
+    strays = split.join(store(bulk.toDF("group", "bulk")), "group").where("component != bulk.component").drop("bulk")
     cells = meet_in_cells(strays, split, items_per_tile, store).withColumn("is_target", ~F.col("is_query"))
     return connected_components(components.union(_search_cells(cells, searcher)), store)
