@@ -97,10 +97,13 @@ def _word_blocks(docs: DataFrame, store: Store) -> tuple[DataFrame, int]:
 
 
 def _explode(blocks: DataFrame, ngrams_of: NgramsOf, shards: range, shard_count: int) -> DataFrame:
-    """Per block and wanted shard, the block's distinct n-grams in ascending order and its own counts of them."""
+    """Per block and wanted shard, the block's distinct n-grams in ascending order and its own counts of them.
+
+    Each shard is a partition of its own.
+    """
 
     def shard_of(ngrams: np.ndarray) -> np.ndarray:
-        return ((ngrams >> 32) * shard_count >> 32).view(np.int64)
+        return ((ngrams >> 32) * shard_count >> 32).astype(np.int32)
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -120,7 +123,8 @@ def _explode(blocks: DataFrame, ngrams_of: NgramsOf, shards: range, shard_count:
                     }
                 )
 
-    return map_partitions(blocks, explode, "shard long, block long, ngrams binary, counts binary")
+    exploded = map_partitions(blocks, explode, "shard int, block long, ngrams binary, counts binary")
+    return exploded.repartitionById(len(shards), "shard")
 
 
 def _count_tables(exploded: DataFrame, implied: int) -> DataFrame:
@@ -137,7 +141,7 @@ def _count_tables(exploded: DataFrame, implied: int) -> DataFrame:
             {"shard": rows["shard"][:1], "ngrams": [ngrams[firsts[kept]].tobytes()], "counts": [sums[kept].tobytes()]}
         )
 
-    return exploded.groupBy("shard").applyInArrow(add_up, "shard long, ngrams binary, counts binary")
+    return exploded.groupBy("shard").applyInArrow(add_up, "shard int, ngrams binary, counts binary")
 
 
 def _join_counts(exploded: DataFrame, tables: DataFrame, implied: int) -> DataFrame:
@@ -157,7 +161,7 @@ def _join_counts(exploded: DataFrame, tables: DataFrame, implied: int) -> DataFr
         counts = _compress(from_binary(rows["counts"], np.int64)[0])
         return rows.select(["shard", "block"]).slice(0, 1).append_column("counts", pa.array([counts]))
 
-    schema = "shard long, block long, counts binary"
+    schema = "shard int, block long, counts binary"
     joined = exploded.groupBy("shard").cogroup(tables.groupBy("shard")).applyInArrow(look_up, schema)
     return joined.groupBy("block").applyInArrow(gather, schema)
 
@@ -190,7 +194,7 @@ def apply_with_counts(
             explode = partial(_explode, ngrams_of=ngrams_of, shards=shards, shard_count=width * passes)
             exploded = explode(blocks)
             tables = _count_tables(exploded if reference is None else explode(counted), implied)
-            answers.append(store(_join_counts(exploded, tables, implied)))
+            answers.append(store(_join_counts(exploded, tables.repartitionById(width, "shard"), implied)))
 
         def evaluate_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
