@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.arrays import offsets_of, owners_of, ranges, runs, to_binary, to_lists
+from tallyhouse.functions.columns import stack
 from tallyhouse.llm.components import with_component
 from tallyhouse.llm.divide_skip import InvertedIndex
 from tallyhouse.llm.documents import boxed, doc_key, seniority
-from tallyhouse.llm.linking import ITEMS_PER_TILE, similar_components
+from tallyhouse.llm.linking import ITEMS_PER_TILE, count_links, similar_components
 from tallyhouse.llm.ngrams import Block, Counts, apply_with_counts
 from tallyhouse.llm.steps import interim_steps, settle
 from tallyhouse.llm.words import extend_hash
@@ -63,30 +64,33 @@ def _shingle_sets(block: Block, counts: Counts, width: int, percent: int) -> pa.
     )
 
 
-def _with_leaders(docs: DataFrame, width: int, percent: int, items_per_tile: int) -> DataFrame:
+def _with_leaders(docs: DataFrame, width: int, percent: int, with_links: bool, items_per_tile: int) -> DataFrame:
     """Per row: ``doc_id``, ``doc_key``, ``n_shingles`` and ``leader``, the most senior document of its component."""
     if width < 1 or not 0 < percent <= 100:
         raise ValueError("Shingles need at least one word, and the similarity must be from 1 to 100 percent.")
     describe = partial(_shingle_sets, width=width, percent=percent)
     sets = apply_with_counts(docs, partial(_shingles, width=width), describe, _SETS)
     same_set = F.when(F.col("n_private") == 0, F.md5("content")).otherwise(F.col("node").cast("string"))
-    hopeful, described = sets.where(F.size("prefix") > 0), ["doc_id", "doc_key", "n_shingles"]
+    hopeful = sets.where(F.size("prefix") > 0).withColumn("same_set", same_set)
+    alone = sets.where(F.size("prefix") == 0).withColumns({"leader": seniority(), "n_links": F.lit(0)})
+    described = ["doc_id", "doc_key", "n_shingles", *["n_links"] * with_links]
     with interim_steps(docs.sparkSession) as store:
-        picked = [F.min("node").alias("node"), F.first("prefix").alias("prefix"), F.first("content").alias("content")]
-        items = store(hopeful.groupBy(same_set.alias("same_set")).agg(*picked).withColumn("bytes", F.length("content")))
+        picked = ["min(node) AS node", "count(*) AS copies", "first(prefix) AS prefix", "first(content) AS content"]
+        items = store(hopeful.groupBy("same_set").agg(*map(F.expr, picked)).withColumn("bytes", F.length("content")))
         signatures = items.select(F.explode("prefix").alias("signature"), "node")
-        searcher = partial(InvertedIndex, percent=percent)
-        components = similar_components(items, signatures, searcher, store, items_per_tile)
-        classes = with_component(items.select("same_set", "node"), components)
-        members = store(hopeful.select(*described, same_set.alias("same_set")).join(classes, "same_set"))
+        search = items, signatures, partial(InvertedIndex, percent=percent), store, items_per_tile
+        classes = with_component(items.select("same_set", "node", "copies"), similar_components(*search))
+        if with_links:
+            n_links = F.zeroifnull("linked") + F.col("copies") - 1
+            classes = classes.join(count_links(*search), "node", "left").withColumn("n_links", n_links)
+        members = store(hopeful.join(classes, "same_set").select(*described, "component"))
         # With both sides stored, Spark can split the members of a very large component in the join.
         leaders = store(members.groupBy("component").agg(F.min(seniority()).alias("leader")))
-        alone = sets.where(F.size("prefix") == 0).select(*described, seniority().alias("leader"))
-        return settle(members.join(leaders, "component").select(*described, "leader").union(alone))
+        return settle(stack([members.join(leaders, "component"), alone]).select(*described, "leader"))
 
 
 def jaccard_components(
-    docs: DataFrame, width: int = 5, percent: int = 80, items_per_tile: int = ITEMS_PER_TILE
+    docs: DataFrame, width: int = 5, percent: int = 80, with_links: bool = False, items_per_tile: int = ITEMS_PER_TILE
 ) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, ``n_shingles`` and ``component_id``, the least id reachable by links.
 
@@ -94,11 +98,14 @@ def jaccard_components(
     ``width`` words, compared by 64-bit hashes; a shorter document is one shingle. Two documents link if their
     intersection is at least ``percent`` of their union. ``items_per_tile`` bounds a task's work, not the result.
 
+    ``with_links`` adds ``n_links``, the exact number of rows that a row links. That takes time quadratic in the
+    distinct texts of a family of near copies, where the components alone take linear time.
+
     A null or blank text has an empty set and links with nothing. Repeated rows link like any copies and each is
     returned. A null id names a component only if that has no other. Further columns are ignored.
     """
-    led = _with_leaders(docs, width, percent, items_per_tile)
-    return led.select("doc_id", "n_shingles", F.col("leader.doc_id").alias("component_id"))
+    led = _with_leaders(docs, width, percent, with_links, items_per_tile)
+    return led.select("doc_id", "n_shingles", F.col("leader.doc_id").alias("component_id"), *["n_links"] * with_links)
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -106,6 +113,6 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
 
     Documents without words all stay. Of rows that are equal in id and text, one stays.
     """
-    followers = _with_leaders(docs, width, percent, ITEMS_PER_TILE).where("doc_key != leader.doc_key")
+    followers = _with_leaders(docs, width, percent, False, ITEMS_PER_TILE).where("doc_key != leader.doc_key")
     once = boxed(docs, doc_key()).dropDuplicates(["doc_key"])
     return once.join(followers.select("doc_key").distinct(), "doc_key", "left_anti").select("row.*")

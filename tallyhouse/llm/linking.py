@@ -6,9 +6,10 @@ similar. A group too large for a task is dealt into overlapping tiles. That conn
 whatever stays outside its largest component is then searched against the whole group, so no link that matters is lost.
 """
 
-from collections import namedtuple
+from collections import defaultdict, namedtuple
 from collections.abc import Callable, Iterator
-from itertools import batched, groupby
+from functools import partial
+from itertools import batched, chain, groupby
 from operator import attrgetter
 from typing import Any
 
@@ -30,10 +31,8 @@ _BYTES_PER_ITEM = 2_048
 # Given the contents of a tile, a function from an item's index and a mask of others to the indices of those it links.
 Searcher = Callable[[list[Any]], Callable[[int, np.ndarray], np.ndarray | list[int]]]
 
-_Member = namedtuple("_Member", [*CELL, "component", "is_query", "is_target", "content"])
 
-
-def _spanning_links(members: list[_Member], searcher: Searcher) -> Iterator[tuple[int, int]]:
+def _spanning_links(members: list, searcher: Searcher) -> Iterator[tuple[int, int]]:
     """Links between the components of a tile. Members that are connected already are not compared."""
     component = np.array([member.component for member in members])
     unsearched = np.array([member.is_target for member in members])
@@ -49,15 +48,45 @@ def _spanning_links(members: list[_Member], searcher: Searcher) -> Iterator[tupl
                     yield own, other
 
 
-def _search_cells(members: DataFrame, searcher: Searcher) -> DataFrame:
+def _link_counts(members: list, searcher: Searcher) -> Iterator[tuple[int, int]]:
+    """The copies that each member of a cell links. A pair counts from its lesser node, in its least common group."""
+    nodes, copies, is_query = np.array([(member.node, member.copies, member.is_query) for member in members]).T
+    search, linked = searcher([member.content for member in members]), np.zeros(len(members), int)
+    earlier_groups = defaultdict(lambda: np.zeros(len(members), bool))
+    for index, member in enumerate(members):
+        for group in member.earlier_groups:
+            earlier_groups[group][index] = True
+    for index in np.flatnonzero(is_query):
+        wanted = (is_query == 0) & (nodes > nodes[index])
+        for group in members[index].earlier_groups:
+            wanted &= ~earlier_groups[group]
+        if wanted.any():
+            found = search(index, wanted)
+            linked[index] += copies[found].sum()
+            linked[found] += copies[index]
+    return zip(nodes[linked > 0], linked[linked > 0], strict=True)
+
+
+def _search_cells(members: DataFrame, search_cell: Callable[[list], Iterator[tuple[int, int]]]) -> DataFrame:
+    """The pairs of integers that ``search_cell`` makes of each cell's rows. A task streams through many cells."""
+
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (member for batch in batches for member in map(_Member, *batch.to_pydict().values()))
-        tiles = (list(tile) for _, tile in groupby(rows, attrgetter(*CELL)))
-        for links in batched((link for tile in tiles for link in _spanning_links(tile, searcher)), 100_000):
-            yield pa.record_batch(list(np.array(links).T), ["node", "component"])
+        member = namedtuple("Member", names)
+        rows = (row for batch in batches for row in map(member, *batch.to_pydict().values()))
+        cells = (list(cell) for _, cell in groupby(rows, attrgetter(*CELL)))
+        for pairs in batched(chain.from_iterable(map(search_cell, cells)), 100_000):
+            yield pa.record_batch(list(np.array(pairs).T), ["node", "found"])
+
+    names = members.columns
+    arranged = members.repartition(*CELL).sortWithinPartitions(*CELL, "node")
+    return map_partitions(arranged, search, "node long, found long")
 
-    arranged = members.select(*_Member._fields).repartition(*CELL).sortWithinPartitions(*CELL, "component", "content")
-    return map_partitions(arranged, search, "node long, component long")
+
+def _group_members(items: DataFrame, signatures: DataFrame, store: Store) -> DataFrame:
+    """Each ``group`` with the ``node`` and ``weight`` of its members."""
+    shared = signatures.groupBy("signature").agg(F.min("node").alias("group"), F.max("node").alias("last"))
+    membership = signatures.join(store(shared.where("group < last")), "signature").select("group", "node").distinct()
+    return store(membership.join(items.select("node", (1 + F.col("bytes") / _BYTES_PER_ITEM).alias("weight")), "node"))
 
 
 def similar_components(
@@ -68,17 +97,16 @@ def similar_components(
     ``items`` has a unique ``node``, the ``content`` that ``searcher`` compares and its size in ``bytes``;
     ``signatures`` has ``signature`` and ``node``.
     """
-    shared = signatures.groupBy("signature").agg(F.min("node").alias("group"), F.max("node").alias("last"))
-    membership = signatures.join(store(shared.where("group < last")), "signature").select("group", "node").distinct()
-    weights = items.select("node", (1 + F.col("bytes") / _BYTES_PER_ITEM).alias("weight"))
-    members, contents = store(membership.join(weights, "node")), items.select("node", "content")
+    members, contents = _group_members(items, signatures, store), items.select("node", "content")
+    connect = partial(_spanning_links, searcher=searcher)
     sizes = members.groupBy("group").agg(parts_needed(F.col("weight"), items_per_tile).alias("tiles"))
     large = store(sizes.where("tiles > 1"))
 
     two_tiles = F.array(*[F.pmod(F.xxhash64("node", F.lit(deal)), 2 * F.col("tiles")) for deal in range(2)])
     tiled = members.join(large, "group", "left").withColumn("target_part", F.explode(F.array_distinct(two_tiles)))
     roles = {"query_part": F.lit(0), "component": F.col("node"), "is_query": F.lit(True), "is_target": F.lit(True)}
-    components = connected_components(_search_cells(tiled.withColumns(roles).join(contents, "node"), searcher), store)
+    tiles = tiled.drop("weight", "tiles").withColumns(roles).join(contents, "node")
+    components = connected_components(_search_cells(tiles, connect), store)
     if large.isEmpty():
         return components
 
@@ -86,4 +114,21 @@ def similar_components(
     bulk = split.groupBy("group", "component").count().groupBy("group").agg(F.max(F.struct("count", "component")))
     strays = split.join(store(bulk.toDF("group", "bulk")), "group").where("component != bulk.component").drop("bulk")
     cells = meet_in_cells(strays, split, items_per_tile, store).withColumn("is_target", ~F.col("is_query"))
-    return connected_components(components.union(_search_cells(cells, searcher)), store)
+    return connected_components(components.union(_search_cells(cells, connect)), store)
+
+
+def count_links(
+    items: DataFrame, signatures: DataFrame, searcher: Searcher, store: Store, items_per_tile: int = ITEMS_PER_TILE
+) -> DataFrame:
+    """Per ``node`` that links any other item, the sum of the ``copies`` of those, as ``linked``.
+
+    Tasks return only sums, but unlike components these need every similar pair to be found.
+    """
+    members = _group_members(items, signatures, store)
+    groups_of_node = members.groupBy("node").agg(F.collect_list("group").alias("groups"))
+    described = members.join(groups_of_node, "node").join(items.select("node", "copies", "content"), "node")
+    earlier = F.filter("groups", lambda group: group < F.col("group"))
+    both_sides = store(described.withColumn("earlier_groups", earlier).drop("groups"))
+    cells = meet_in_cells(both_sides, both_sides, items_per_tile, store)
+    counts = _search_cells(cells, partial(_link_counts, searcher=searcher))
+    return counts.groupBy("node").agg(F.sum("found").alias("linked"))

@@ -4,7 +4,6 @@ import string
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 from tallyhouse.functions.arrays import from_binary, offsets_of, owners_of, ranges, runs
 from tallyhouse.llm.words import Words, extend_hash, hash_values

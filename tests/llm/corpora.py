@@ -81,11 +81,11 @@ def components_of(nodes: Iterable[Hashable], links: Iterable[tuple]) -> dict[Has
     return reached
 
 
-def similar_sets(sets: Mapping[Hashable, set], percent: int = 80) -> dict[Hashable, set]:
-    """The components that comparing every pair of sets gives."""
+def similar_pairs(sets: Mapping[Hashable, set], percent: int = 80) -> list[tuple]:
+    """The links that comparing every pair of sets gives."""
 
     def linked(one: set, other: set) -> bool:
         shared = len(one & other)
         return shared > 0 and 100 * shared >= percent * (len(one) + len(other) - shared)
 
-    return components_of(sets, [(a, b) for a, b in combinations(sets, 2) if linked(sets[a], sets[b])])
+    return [(a, b) for a, b in combinations(sets, 2) if linked(sets[a], sets[b])]

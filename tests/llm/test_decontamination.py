@@ -12,7 +12,8 @@ from tests.llm.corpora import ODD_DOCUMENTS, documents, lower_cased, prose, tall
 
 # The benchmark is made up for the test.
 PASSAGE = prose(50, 25)
-ITEMS = [(10, PASSAGE), (9, PASSAGE[:80]), (9, "one"), (2, "Two, words"), (3, None), (4, "?!"), (None, "İnci 😀"), (5, "z")]
+ITEMS = [(10, PASSAGE), (9, PASSAGE[:80]), (9, "one"), (2, "Two, words"), (5, "z")]
+ITEMS += [(3, None), (4, "?!"), (None, "İnci 😀")]
 ROWS = ODD_DOCUMENTS + [
     (20, "é😀 " + PASSAGE.upper().replace(" ", " -\n") + " tail " + PASSAGE),
     (21, " ".join(PASSAGE.split()[:9])),
@@ -39,7 +40,7 @@ def expected_findings(text):
 
 
 @settings(deadline=None)
-@given(st.lists(st.lists(st.integers(1, 3), min_size=1, max_size=6), max_size=8), st.integers(0, 400), st.integers(0, 99))
+@given(st.lists(st.lists(st.integers(1, 3), min_size=1, max_size=6)), st.integers(0, 400), st.integers(0, 99))
 def test_the_automaton_reports_every_occurrence(patterns, length, seed):
     symbols, lengths = np.array(sum(patterns, []), int), np.array(list(map(len, patterns)), int)
     text = np.random.default_rng(seed).integers(0, symbols.max(initial=0) + 1, length)

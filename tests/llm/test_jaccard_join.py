@@ -10,7 +10,16 @@ from tallyhouse.llm.components import connected_components
 from tallyhouse.llm.divide_skip import InvertedIndex, merge_skip
 from tallyhouse.llm.jaccard_join import drop_near_duplicates, jaccard_components
 from tallyhouse.llm.steps import settle
-from tests.llm.corpora import ODD_DOCUMENTS, components_of, documents, edited, prose, similar_sets, spaced_words, tally
+from tests.llm.corpora import (
+    ODD_DOCUMENTS,
+    components_of,
+    documents,
+    edited,
+    prose,
+    similar_pairs,
+    spaced_words,
+    tally,
+)
 
 
 def expected_components(rows, width=5, percent=80):
@@ -18,9 +27,11 @@ def expected_components(rows, width=5, percent=80):
         return {tuple(words[start : start + width]) for start in range(max(len(words) - width + 1, bool(words)))}
 
     sets = {place: shingles(spaced_words(text)) for place, (_, text) in enumerate(rows)}
+    links = similar_pairs(sets, percent)
+    degrees = Counter(place for link in links for place in link)
     return [
-        (rows[place][0], len(sets[place]), min({rows[other][0] for other in reached} - {None}, default=None))
-        for place, reached in similar_sets(sets, percent).items()
+        (rows[at][0], len(sets[at]), min({rows[other][0] for other in reached} - {None}, default=None), degrees[at])
+        for at, reached in components_of(sets, links).items()
     ]
 
 
@@ -47,7 +58,7 @@ def test_chains_and_hubs_are_connected_across_tasks(scattered):
 
 
 @pytest.mark.parametrize(("items_per_tile", "width", "percent"), [(1000, 5, 80), (12, 5, 80), (20, 2, 90)])
-def test_components_equal_comparing_all_pairs(scattered, items_per_tile, width, percent):
+def test_components_and_links_equal_comparing_all_pairs(scattered, items_per_tile, width, percent):
     family, passage, drifting = prose(1, 120), prose(2, 100), prose(3, 400).split()
     at_the_threshold = prose(4, 104).split()
     texts = [
@@ -59,7 +70,7 @@ def test_components_equal_comparing_all_pairs(scattered, items_per_tile, width,
     ]
     random.Random(0).shuffle(texts)
     rows = ODD_DOCUMENTS + list(enumerate(texts, 100))
-    found = jaccard_components(documents(scattered, rows), width, percent, items_per_tile)
+    found = jaccard_components(documents(scattered, rows), width, percent, True, items_per_tile)
     assert tally(found) == tally(expected_components(rows, width, percent))
 
 
@@ -67,4 +78,5 @@ def test_one_document_of_each_group_stays(scattered):
     docs = documents(scattered, ODD_DOCUMENTS + [(31, prose(1, 200)), (30, edited(prose(1, 200), 0, 1))])
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert Counter(row.doc_id for row in kept.collect()) == Counter([1, 2, 3, 4, 6, 7, 7, None, -(2**63), 2**63 - 1, 30])
+    expected = [1, 2, 3, 4, 6, 7, 7, None, -(2**63), 2**63 - 1, 30]
+    assert Counter(row.doc_id for row in kept.collect()) == Counter(expected)

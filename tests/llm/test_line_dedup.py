@@ -8,7 +8,7 @@ from tallyhouse.llm import queries
 from tallyhouse.llm.line_dedup import dedup_lines
 from tallyhouse.llm.minhash import LineSimilarity
 from tallyhouse.sources.snapshot import table_path
-from tests.llm.corpora import ODD_DOCUMENTS, documents, edited, lower_cased, prose, similar_sets, tally
+from tests.llm.corpora import ODD_DOCUMENTS, components_of, documents, edited, lower_cased, prose, similar_pairs, tally
 
 WHITE_SPACE = " \t\n\v\f\r"
 
@@ -22,7 +22,7 @@ def expected_texts(rows):
     """What comparing every pair of lines leaves of each row."""
     distinct = sorted(set(rows), key=lambda row: (row[0] is None, row[0] or 0))
     lines = {line for _, text in distinct for line in (text or "").split("\n") if line.strip(WHITE_SPACE)}
-    kinds, seen, results = similar_sets({line: shingles(line) for line in lines}), set(), {}
+    kinds, seen, results = components_of(lines, similar_pairs({line: shingles(line) for line in lines})), set(), {}
     for doc_id, text in distinct:
         kept, removed = [], []
         for place, line in enumerate((text or "").split("\n")):

@@ -57,7 +57,8 @@ def test_held_out_labels_do_not_reach_the_model(spark, small_snapshot, tmp_path)
     flipped = F.when(queries.held_out(), 1 - F.col("quality")).otherwise(F.col("quality"))
     labels = queries.corpus_table(spark, small_snapshot, "labels").withColumn("quality", flipped)
     labels.write.parquet(f"{tmp_path}/labels.parquet")
-    queries.corpus_table(spark, small_snapshot, "documents").repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
+    docs = queries.corpus_table(spark, small_snapshot, "documents")
+    docs.repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
     assert tally(queries.quality_scores(spark, str(tmp_path))) == tally(queries.quality_scores(spark, small_snapshot))
 
 
