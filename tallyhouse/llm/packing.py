@@ -9,10 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.arrays import owners_of, ranges, to_binary
-from tallyhouse.llm.documents import boxed, doc_id, text_or_empty
+from tallyhouse.llm.documents import doc_id, spare_name, text_or_empty
 from tallyhouse.llm.steps import settle
 from tallyhouse.llm.tokenizing import Vocabulary
-from tallyhouse.schemas import LONG, columns
 from tallyhouse.workers import map_batches, map_partitions
 
 PIECES_PER_SHARD = 250_000
@@ -96,23 +95,23 @@ def pack(pieces: DataFrame, capacity: int, pieces_per_shard: int = PIECES_PER_SH
 
     Pieces need a ``length`` from 1 to ``capacity``; their other columns are carried along, or replaced if they have
     one of the two new names. They are dealt evenly into shards, so each is a fair sample of the lengths whatever the
-    corpus looks like, and each shard streams through one task from its longest piece to its shortest.
+    corpus looks like. Only the lengths of a shard stream through its task, from the longest to the shortest.
     """
-    stored = settle(pieces)
+    key, pieces = spare_name(pieces, "piece_key"), pieces.drop("sequence_id", "offset")
+    stored = settle(pieces.withColumn(key, F.monotonically_increasing_id()))
     shards = max(math.ceil(stored.count() / pieces_per_shard), 1)
-    dealt = boxed(stored, F.col("length")).repartition(shards).withColumn("shard", F.spark_partition_id())
+    dealt = stored.select(key, "length").repartition(shards).withColumn("shard", F.spark_partition_id())
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sequences = BestFit(capacity)
         for batch in batches:
             sequence, offset = np.array([sequences.place(length) for length in batch["length"].to_pylist()]).T
             sequence += batch["shard"][0].as_py() * _SEQUENCE_IDS_PER_SHARD
-            yield pa.record_batch({"row": batch["row"], "sequence_id": sequence, "offset": offset})
+            yield pa.record_batch({key: batch[key], "sequence_id": sequence, "offset": offset})
 
-    schema = columns(dealt.select("row").schema, sequence_id=LONG, offset=LONG)
-    placed = map_partitions(dealt.sortWithinPartitions(F.desc("length"), F.xxhash64("row")), place, schema)
-    row = F.col("row").withField("sequence_id", F.col("sequence_id")).withField("offset", F.col("offset"))
-    return placed.select(row.alias("row")).select("row.*")
+    longest_first = dealt.sortWithinPartitions(F.desc("length"), key)
+    places = settle(map_partitions(longest_first, place, f"{key} long, sequence_id long, offset long"))
+    return stored.join(places, key).drop(key)
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
