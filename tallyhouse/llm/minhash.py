@@ -17,6 +17,20 @@ _SHINGLES_AT_ONCE = 65_536
 # Fills up a line that is shorter than a shingle. No line holds it.
 _FILLER = "\n"
 
+_BITMAP_BITS = 4096
+_FEW_CANDIDATES = 3
+
+
+def _bitmap(shingles: np.ndarray) -> int:
+    bits = np.zeros(_BITMAP_BITS, bool)
+    bits[shingles.view(np.int64) & (_BITMAP_BITS - 1)] = True
+    return int.from_bytes(np.packbits(bits).tobytes())
+
+
+def _differences(one: np.ndarray, other: np.ndarray) -> int:
+    """How many elements lie in just one of two ascending sets."""
+    return len(one) + len(other) - 2 * np.count_nonzero(one.take(one.searchsorted(other), mode="clip") == other)
+
 
 @dataclass(frozen=True)
 class LineSimilarity:
@@ -66,16 +80,24 @@ class LineSimilarity:
         return signatures.reshape(-1, len(starts))[:orders]
 
     def verifier(self, lines: list[str]) -> Callable[[int, np.ndarray], list[int]]:
-        """A function that tells exactly which of the wanted lines are similar to a given one."""
-        sets, percent = list(map(self._shingle_set, lines)), self.percent
+        """A function that tells exactly which of the wanted lines are similar to a given one.
+
+        Among many candidates, most are ruled out by bitmaps: two sets differ in at least as many shingles as their
+        bitmaps do in bits.
+        """
+        sets, percent, bitmaps = list(map(self._shingle_set, lines)), self.percent, []
+
+        def tolerated(one: int, other: int) -> int:
+            return (100 - percent) * (len(sets[one]) + len(sets[other])) // (100 + percent)
 
-        def linked(one: np.ndarray, other: np.ndarray) -> bool:
-            required = -(-percent * (len(one) + len(other)) // (100 + percent))
-            if required > min(len(one), len(other)):
-                return False
-            return np.count_nonzero(one.take(one.searchsorted(other), mode="clip") == other) >= required
+        def similar(query: int, wanted: np.ndarray) -> list[int]:
+            others = wanted.nonzero()[0].tolist()
+            if len(others) > _FEW_CANDIDATES:
+                bitmaps.extend(map(_bitmap, sets[len(bitmaps) :]))
+                others = [at for at in others if (bitmaps[query] ^ bitmaps[at]).bit_count() <= tolerated(query, at)]
+            return [at for at in others if _differences(sets[query], sets[at]) <= tolerated(query, at)]
 
-        return lambda query, wanted: [at for at in wanted.nonzero()[0].tolist() if linked(sets[query], sets[at])]
+        return similar
 
     @cached_property
     def _place_weights(self) -> np.ndarray:
