@@ -40,12 +40,20 @@ def prepare_workers(spark: SparkSession) -> None:
         _supplied_applications.add(context.applicationId)
 
 
+def _one_at_a_time(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Arrow's allocator would keep what the work on each batch has freed, and workers outlive their tasks."""
+    for batch in batches:
+        if batch.num_rows:
+            yield batch
+            pa.default_memory_pool().release_unused()
+
+
 def map_partitions(
     rows: DataFrame, transform: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: StructType | str
 ) -> DataFrame:
     """Stream each partition through ``transform`` in batches of bounded size, none of them empty."""
     prepare_workers(rows.sparkSession)
-    return rows.mapInArrow(lambda batches: transform(batch for batch in batches if batch.num_rows), schema)
+    return rows.mapInArrow(lambda batches: transform(_one_at_a_time(batches)), schema)
 
 
 def map_batches(
