@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.arrays import to_lists
 from tallyhouse.llm.boosting import Boosting, Forest
 from tallyhouse.llm.documents import text_or_empty
+from tallyhouse.llm.steps import settle
 from tallyhouse.llm.text_statistics import text_statistics
 from tallyhouse.workers import map_batches, prepare_workers
 
@@ -48,9 +49,11 @@ class QualityClassifier:
         with a labelled id is an example. With no example at all, every text scores 0.5.
         """
         known = labels.where(F.col(label).isin(0, 1)).groupBy("doc_id").agg(F.min(label).cast("int").alias("label"))
-        present = known.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
-        by_chance = [F.xxhash64("doc_id"), "doc_id"]
-        chosen = F.broadcast(present.orderBy(*by_chance).limit(max_examples))
+        present = settle(known.join(docs.select("doc_id").distinct(), "doc_id", "left_semi"))
+        # Thinning the ids by their hash first leaves the task that picks the least of them only a few times as many.
+        share, by_chance = (2 * max_examples + 100) / max(present.count(), 1), [F.xxhash64("doc_id"), "doc_id"]
+        thinned = present.where(F.xxhash64("doc_id") / 2.0**64 + 0.5 <= share)
+        chosen = F.broadcast(thinned.orderBy(*by_chance).limit(max_examples))
         texts = docs.select(F.col("doc_id").cast("long"), text_or_empty()).join(chosen, "doc_id")
         described = map_batches(texts, _describe, "doc_id long, label int, statistics array<double>")
         examples = described.orderBy(*by_chance, "statistics").limit(max_examples).toArrow()
