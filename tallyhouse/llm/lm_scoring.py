@@ -59,7 +59,7 @@ def _score_block(block: Block, counts: Counts, order: int, backoff: float, leave
 
 
 def score_documents(
-    docs: DataFrame, reference: DataFrame | None = None, order: int = 3, backoff: float = 0.4, passes: int = 4
+    docs: DataFrame, training: DataFrame | None = None, order: int = 3, backoff: float = 0.4, passes: int = 4
 ) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, ``n_words``, ``n_unseen``, ``log10_score`` and ``perplexity``.
 
@@ -68,7 +68,7 @@ def score_documents(
     context given up. A word that was never counted backs off once more, to a count of 1. ``log10_score`` sums over
     the document, and ``perplexity`` is the inverse geometric mean.
 
-    The counts come from all texts of ``reference``. Without one, each row is scored by all other rows of ``docs``:
+    The counts come from all texts of ``training``. Without one, each row is scored by all other rows of ``docs``:
     its own n-grams would make any text look perfectly predictable. ``passes`` only bounds the shuffle's disk use.
 
     A null or blank text has no words, a score of 0 and no perplexity. Rows with null or repeated ids are scored
@@ -79,9 +79,9 @@ def score_documents(
     scores = apply_with_counts(
         docs,
         partial(_ngrams, order=order),
-        partial(_score_block, order=order, backoff=backoff, leave_out=reference is None),
+        partial(_score_block, order=order, backoff=backoff, leave_out=training is None),
         "doc_id long, n_words long, n_unseen long, log10_score double",
-        reference,
+        training,
         ngrams_per_word=order,
         passes=passes,
     )

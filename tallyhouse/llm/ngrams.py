@@ -171,21 +171,21 @@ def apply_with_counts(
     ngrams_of: NgramsOf,
     evaluate: Callable[[Block, Counts], pa.RecordBatch],
     schema: str,
-    reference: DataFrame | None = None,
+    training: DataFrame | None = None,
     ngrams_per_word: int = 1,
     passes: int = 1,
 ) -> DataFrame:
     """The stored rows that ``evaluate`` makes of each block of ``docs`` and the corpus counts of its n-grams.
 
-    The counts cover all of ``reference``, by default ``docs`` itself. Each of the ``passes`` shuffles its share of
+    The counts cover all of ``training``, by default ``docs`` itself. Each of the ``passes`` shuffles its share of
     the hash range and then releases it, which trades time for disk and does not change the result.
     """
     spark = docs.sparkSession
     with interim_steps(spark) as store:
         blocks, words = _word_blocks(docs, store)
-        counted, corpus_words = (blocks, words) if reference is None else _word_blocks(reference, store)
+        counted, corpus_words = (blocks, words) if training is None else _word_blocks(training, store)
         # A corpus holds each of its own n-grams at least once, so its tables need not list those seen only once.
-        implied = int(reference is None)
+        implied = int(training is None)
         ngrams_per_pass = max(words, corpus_words) * ngrams_per_word // passes
         width = part_count(spark, ngrams_per_pass, NGRAMS_PER_SHARD, _NGRAMS_WORTH_A_CORE)
         answers = []
@@ -193,7 +193,7 @@ def apply_with_counts(
             shards = range(start, start + width)
             explode = partial(_explode, ngrams_of=ngrams_of, shards=shards, shard_count=width * passes)
             exploded = explode(blocks)
-            tables = _count_tables(exploded if reference is None else explode(counted), implied)
+            tables = _count_tables(exploded if training is None else explode(counted), implied)
             answers.append(store(_join_counts(exploded, tables.repartitionById(width, "shard"), implied)))
 
         def evaluate_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

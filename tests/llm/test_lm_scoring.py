@@ -53,10 +53,10 @@ def test_each_row_is_scored_by_all_others(scattered, order, passes):
     assert_same_rows(score_documents(documents(scattered, ROWS), order=order, passes=passes), expected)
 
 
-@pytest.mark.parametrize("reference", [ROWS[-20:], []])
-def test_a_reference_corpus_supplies_the_counts(scattered, reference):
-    counts = ngram_counts([text for _, text in reference], 3)
-    scores = score_documents(documents(scattered, ROWS), documents(scattered, reference), passes=1)
+@pytest.mark.parametrize("training", [ROWS[-20:], []])
+def test_a_training_corpus_supplies_the_counts(scattered, training):
+    counts = ngram_counts([text for _, text in training], 3)
+    scores = score_documents(documents(scattered, ROWS), documents(scattered, training), passes=1)
     assert_same_rows(scores, [expected_score(*row, counts, Counter(), 3) for row in ROWS])
 
 
