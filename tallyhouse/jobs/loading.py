@@ -5,7 +5,6 @@ halfway, completes what is missing and adds nothing twice. ``load_messages`` als
 offset, whichever load brought it.
 """
 
-import uuid
 from dataclasses import dataclass
 from functools import partial
 
@@ -114,8 +113,8 @@ def _message_tables(warehouse: Warehouse) -> list[AppendTable]:
 
 def _highest_offsets(warehouse: Warehouse) -> dict[int, int]:
     """Each partition's highest offset as last noted, or as stored if the tables were loaded without a note."""
-    if warehouse.loaded_offsets.load_count():
-        return dict(warehouse.loaded_offsets.read_latest_load().collect())
+    if noted := warehouse.loaded_offsets.latest():
+        return noted
     loaded = [table.read() for table in _message_tables(warehouse) if table.load_count() > table.has_load(IMPORT_LOAD)]
     return dict(stack(loaded).groupBy("msg_partition").max("msg_offset").dropna().collect()) if loaded else {}
 
@@ -144,15 +143,14 @@ def load_messages(warehouse: Warehouse, parsed: DataFrame, load: str) -> Loaded:
     The offsets are noted before anything is written. A load that lies beyond all noted ones, as the next batch of a
     stream does, is new. Any other is compared with the positions in the tables.
     """
-    spark, notes = warehouse.spark, warehouse.loaded_offsets
-    spans, noted = run_together(spark, lambda: _offset_spans(parsed), lambda: _highest_offsets(warehouse))
+    spans, noted = _offset_spans(parsed), _highest_offsets(warehouse)
     revisited = {part: span for part, span in spans.items() if part in noted and span[0] <= noted[part]}
     reached = {part: max(last, noted.get(part, last)) for part, (_, last) in spans.items()}
     if noted | reached != noted:
-        notes.append(small_table(spark, notes.schema, (noted | reached).items()).coalesce(1), uuid.uuid4().hex)
+        warehouse.loaded_offsets.note(noted | reached)
     added = _not_yet_stored(warehouse, parsed, revisited, load) if revisited else parsed
     run_together(
-        spark,
+        warehouse.spark,
         lambda: append_raw_events(warehouse, route_reactions(added), load, spans),
         lambda: insert_posts(warehouse, route_posts(added), load),
         lambda: quarantine_malformed(warehouse, added, load),

@@ -21,17 +21,20 @@ from tallyhouse.streaming.replay import archived_topic, replay_lines, replay_top
 from tallyhouse.streaming.windows import ClosedHours, LiveLeaderboard, PostWindows, TrendingPosts, UserSessions
 
 
+def _import_feed(warehouse: Warehouse, data_dir: str) -> None:
+    import_tables(warehouse, *read_tables(warehouse.spark, data_dir, "raw_events", "dm_posts"))
+
+
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that consuming the topic adds to the stored events and posts."""
     job = Ingest(spark, work_folder(spark, "warehouse"))
-    import_tables(job.warehouse, *read_tables(spark, data_dir, "raw_events", "dm_posts"))
-    return replay_topic(job, data_dir)
+    return replay_topic(job, data_dir, lambda: _import_feed(job.warehouse, data_dir))
 
 
 def stream_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each partition left in the warehouse after the ingest failed midway and was restarted."""
     job = Ingest(spark, work_folder(spark, "warehouse"))
-    import_tables(job.warehouse, *read_tables(spark, data_dir, "raw_events", "dm_posts"))
+    _import_feed(job.warehouse, data_dir)
     with archived_topic(spark, data_dir, batches=3) as replay:
         recovery_drill(job, *replay)
     return job.stored_by_partition()
@@ -40,7 +43,7 @@ def stream_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_hourly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both fact tables, kept current batch by batch while the topic is consumed."""
     job = IngestWithFacts(spark, work_folder(spark, "warehouse"))
-    import_tables(job.warehouse, *read_tables(spark, data_dir, "raw_events", "dm_posts"))
+    _import_feed(job.warehouse, data_dir)
     refresh_aggregates(job.warehouse)
     return replay_topic(job, data_dir)
 
@@ -52,7 +55,7 @@ def backfill_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     announcement has since sent it to the quarantine, and 'filled' if it was missing.
     """
     warehouse = Warehouse(spark, work_folder(spark, "warehouse"))
-    import_tables(warehouse, *read_tables(spark, data_dir, "raw_events", "dm_posts"))
+    _import_feed(warehouse, data_dir)
     archive = read_for_parsing(spark, data_dir, "topic_messages").where("msg_offset % 2 != 0")
     with cached(parse_events(archive)) as parsed:
         load_messages(warehouse, parsed, "archive")
@@ -66,8 +69,7 @@ def backfill_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 def compact_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """All events and posts after ingesting the topic in four batches and merging the files that this left."""
     job = Ingest(spark, work_folder(spark, "warehouse"))
-    import_tables(job.warehouse, *read_tables(spark, data_dir, "raw_events", "dm_posts"))
-    replay_topic(job, data_dir, batches=4)
+    replay_topic(job, data_dir, lambda: _import_feed(job.warehouse, data_dir), batches=4)
     compaction.compact_warehouse(job.warehouse)
     events = job.warehouse.raw_events.read().selectExpr(
         "'raw_events' AS table_name", *EVENT_COLUMNS, "if(msg_offset IS NULL, event_id, NULL) AS original_id"

@@ -36,8 +36,8 @@ def _built_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
 
 def _warehouse_with_stale_facts(spark: SparkSession, data_dir: str) -> Warehouse:
     """Facts of the stored rows, and then the pending messages loaded without updating them."""
-    warehouse = _built_warehouse(spark, data_dir)
     with cached(_pending(spark, data_dir)) as parsed:
+        warehouse, _ = run_together(spark, lambda: _built_warehouse(spark, data_dir), parsed.count)
         loading.load_messages(warehouse, parsed, _BACKLOG)
     return warehouse
 

@@ -92,6 +92,13 @@ def write_new_file(spark: SparkSession, path: str, content: bytes) -> str:
     return system.makeQualified(location).toUri().toString()
 
 
+def read_file(spark: SparkSession, path: str) -> bytes:
+    """The contents of a small file."""
+    system, location = _locate(spark, path)
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readAllBytes())
+
+
 def date_in_name_order(spark: SparkSession, pattern: str) -> int:
     """Date the matching files a second apart, so that a stream takes them by name. Returns their number."""
     system, location = _locate(spark, pattern)

@@ -1,11 +1,15 @@
 """The engagement warehouse: events, posts, their hourly facts, and what the ingest refused."""
 
+import json
+import uuid
 from collections.abc import Collection
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse import schemas
 from tallyhouse.schemas import BYTES, LONG, TEXT, TIME, columns
+from tallyhouse.sources import files
 from tallyhouse.sources.tables import AppendTable, Day, DayTable
 
 # Rows that came from the topic remember their message. These columns are null in imported rows.
@@ -16,10 +20,29 @@ STORED_EVENTS = columns(schemas.RAW_EVENTS, _POSITION)
 STORED_POSTS = columns(schemas.DM_POSTS, _ARRIVAL, msg_value=BYTES)
 DISPLACED_POSTS = columns(schemas.DM_POSTS, _POSITION)
 QUARANTINE = columns(_ARRIVAL, reason=TEXT, post_id=TEXT, msg_value=BYTES)
-LOADED_OFFSETS = columns(msg_partition=LONG, last_offset=LONG)
 USER_SKETCHES = columns(hour_start=TIME, reactions=LONG, users=BYTES)
 
 
+@dataclass(frozen=True)
+class OffsetNotes:
+    """One offset per topic partition, as numbered JSON files of which the last counts."""
+
+    spark: SparkSession
+    path: str
+
+    def latest(self) -> dict[int, int]:
+        """The offsets that were noted last, or none."""
+        name = files.last_name(self.spark, f"{self.path}/*.json")
+        return dict(json.loads(files.read_file(self.spark, f"{self.path}/{name}"))) if name else {}
+
+    def note(self, offsets: dict[int, int]) -> None:
+        """Add a note, which appears whole or not at all."""
+        number = int((files.last_name(self.spark, f"{self.path}/*.json") or "0").removesuffix(".json")) + 1
+        draft = f"{self.path}/_draft-{uuid.uuid4().hex}"
+        files.write_new_file(self.spark, draft, json.dumps(sorted(offsets.items())).encode())
+        files.publish(self.spark, draft, f"{self.path}/{number:010d}.json")
+
+
 class Warehouse:
     """The tables under one root folder. A table that was never written reads as empty.
 
@@ -34,7 +57,7 @@ class Warehouse:
         self.dm_posts = AppendTable(spark, f"{root}/dm_posts", STORED_POSTS, "created_at")
         self.displaced_posts = AppendTable(spark, f"{root}/displaced_posts", DISPLACED_POSTS, "created_at")
         self.quarantine = AppendTable(spark, f"{root}/quarantine", QUARANTINE)
-        self.loaded_offsets = AppendTable(spark, f"{root}/loaded_offsets", LOADED_OFFSETS)
+        self.loaded_offsets = OffsetNotes(spark, f"{root}/loaded_offsets")
         self.post_stats = DayTable(
             spark, f"{root}/f_hourly_post_stats", schemas.HOURLY_POST_STATS, ("hour_start", "post_id")
         )

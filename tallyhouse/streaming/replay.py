@@ -1,8 +1,9 @@
 """Replaying archived messages or lines through a streaming job, in several batches."""
 
 import math
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -10,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.messages import ARRIVAL
-from tallyhouse.session import part_count, run_folder
+from tallyhouse.session import part_count, run_folder, run_together
 from tallyhouse.sources.files import date_in_name_order, scratch_folder, size_in_bytes
 from tallyhouse.sources.snapshot import read_for_parsing, read_table, table_path
 from tallyhouse.sources.text_files import text_stream, write_lines
@@ -56,9 +57,13 @@ def archived_topic(spark: SparkSession, data_dir: str, batches: int = BATCHES) -
         yield Replay(topic_stream(spark, inbox, per_batch), math.ceil(files / per_batch))
 
 
-def replay_topic(job: StreamJob, data_dir: str, batches: int = BATCHES) -> DataFrame:
-    """Run a job over the snapshot's messages and return its result."""
-    with archived_topic(job.spark, data_dir, batches) as replay:
+def replay_topic(
+    job: StreamJob, data_dir: str, prepare: Callable[[], None] = lambda: None, batches: int = BATCHES
+) -> DataFrame:
+    """Run a job over the snapshot's messages and return its result. ``prepare`` runs while they are being cut up."""
+    with ExitStack() as inbox:
+        cut_up = partial(inbox.enter_context, archived_topic(job.spark, data_dir, batches))
+        replay, _ = run_together(job.spark, cut_up, prepare)
         job.run(replay.messages)
     return job.result()
 
