@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tallyhouse.functions.arrays import to_lists
+from tallyhouse.functions.arrays import from_binary, offsets_of, runs, to_binary, to_lists
 from tallyhouse.models.examples import SEED
 from tallyhouse.models.tag_model import NEUTRAL_RATING
 from tallyhouse.operators.joins import ROWS_PER_SLICE, repeated_join
@@ -55,25 +55,35 @@ def _random_tastes(entity: str, rank: int, seed: int) -> Column:
     return F.array(*draws).cast("array<float>").alias("features")
 
 
-def _solve(sums: pa.RecordBatch, rank: int, penalty: float) -> pa.RecordBatch:
-    """Solve each row's ridge regression from its normal equations. The penalty is per rating."""
-    entity, count, *values = sums.columns
-    values, (upper, lower) = np.column_stack(values), np.triu_indices(rank)
-    gram = np.empty((len(sums), rank, rank))
-    gram[:, upper, lower] = gram[:, lower, upper] = values[:, rank:]
-    gram += penalty * count.to_numpy()[:, None, None] * np.eye(rank)
-    tastes = np.linalg.solve(gram, values[:, :rank, None]).astype(np.float32)
-    return pa.record_batch({sums.column_names[0]: entity, "features": to_lists(tastes.ravel(), [rank] * len(sums))})
+def _partial_sums(rated: pa.RecordBatch) -> pa.RecordBatch:
+    """Per entity in the batch, the upper triangle of the summed products of its features, residuals and ones."""
+    entity = rated.column_names[0]
+    rated = pa.table(rated).sort_by(entity)
+    starts, _ = runs(rated[entity].to_numpy())
+    terms = np.vstack([_matrix(rated).T, rated["residual"], np.ones(len(rated))])
+    pairs = zip(*np.triu_indices(len(terms)), strict=True)
+    sums = np.column_stack([np.add.reduceat(terms[one] * terms[other], starts) for one, other in pairs])
+    packed = to_binary(sums.ravel(), np.full(len(sums), sums.shape[1]))
+    return pa.record_batch({entity: rated[entity].to_numpy()[starts], "sums": packed})
+
+
+def _solve(equations: pa.RecordBatch, rank: int, penalty: float) -> pa.RecordBatch:
+    """Solve each entity's ridge regression from its partial sums. The penalty is per rating."""
+    (entity, parts), (upper, lower) = equations.columns, np.triu_indices(rank + 2)
+    sums = from_binary(parts.flatten(), float)[0].reshape(-1, len(upper))
+    gram = np.empty((len(entity), rank + 2, rank + 2))
+    gram[:, upper, lower] = gram[:, lower, upper] = np.add.reduceat(sums, offsets_of(parts.value_lengths())[:-1])
+    damped = gram[:, :rank, :rank] + penalty * gram[:, -1:, -1:] * np.eye(rank)
+    tastes = np.linalg.solve(damped, gram[:, :rank, rank, None]).astype(np.float32).ravel()
+    return pa.record_batch({equations.column_names[0]: entity, "features": to_lists(tastes, [rank] * len(entity))})
 
 
 def _best_tastes(rated: DataFrame, entity: str, rank: int, penalty: float) -> DataFrame:
     """Each entity's ``features`` that best explain its ``residual`` values, given those of each rating's other side."""
-    axes = [f"double(features[{axis}])" for axis in range(rank)]
-    terms = [f"{axis} * residual" for axis in axes]
-    terms += [f"{axes[one]} * {axes[other]}" for one, other in zip(*np.triu_indices(rank), strict=True)]
     # Bringing an entity's ratings together lets their sums collapse, and a rebalance splits those of a hot one.
-    sums = rated.select(entity, "residual", "features").hint("rebalance", entity).groupBy(entity)
-    equations = sums.agg(F.count("*"), *[F.expr(f"sum({term}) AS sum_{number}") for number, term in enumerate(terms)])
+    together = rated.select(entity, "residual", "features").hint("rebalance", entity).sortWithinPartitions(entity)
+    sums = map_batches(together, _partial_sums, f"{entity} long, sums binary")
+    equations = sums.groupBy(entity).agg(F.collect_list("sums"))
     return map_batches(equations, partial(_solve, rank=rank, penalty=penalty), f"{entity} long, features array<float>")
 
 
