@@ -11,7 +11,7 @@ from tallyhouse.functions.text import is_blank
 from tallyhouse.models.features import TfIdf, scale_features
 from tallyhouse.operators.ratings import RATING_SCALE
 from tallyhouse.schemas import DOUBLE, LONG, TEXT, columns
-from tallyhouse.session import materialize
+from tallyhouse.session import cached
 from tallyhouse.sources.files import require_only
 from tallyhouse.sources.tables import small_table
 
@@ -65,8 +65,8 @@ class TagModel:
             return cls(features, [0.0] * len(features.terms), mean)
 
         penalties = _penalty_rows(examples.sparkSession, features, rows * penalty, mean)
-        training = materialize(features.transform(labelled).drop("tag").unionByName(penalties))
-        fitted = LinearRegression(weightCol="weight", solver="l-bfgs", maxIter=1000, tol=1e-4).fit(training)
+        with cached(features.transform(labelled).drop("tag").unionByName(penalties)) as training:
+            fitted = LinearRegression(weightCol="weight", solver="l-bfgs", maxIter=1000, tol=1e-4).fit(training)
         return cls(features, fitted.coefficients.toArray().tolist(), fitted.intercept)
 
     def predict(self, rows: DataFrame) -> DataFrame:
