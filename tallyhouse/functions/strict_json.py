@@ -19,12 +19,26 @@ _OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "error",
-    # The parser's one remaining limit, 50,000 characters in a key, has no option.
     **dict.fromkeys(["maxNestingDepth", "maxNumLen", "maxStringLen"], str(2**31 - 1)),
 }
 
 # Escaped backslashes and quotes are respelled first, so that every quote left is a delimiter.
-_RESPELLINGS = (("\\\\", "\\u005c"), ('\\"', "\\u0022"), ('"', '"' + _MARK))
+_RESPELLINGS = (("\\\\", "\\u005c"), ('\\"', "\\u0022"))
+
+# The parser refuses a key of over 50,000 bytes and has no option for that. So many characters always take fewer.
+_LONG_KEY = 10_000
+_STRING_CONTENT = r'(?:[^"\\\x00-\x1f]++|\\[/bfnrt]|\\u\p{XDigit}{4})*+'
+# Any string, with its content captured unless it is a long and well-formed key.
+_STRING = rf'"(?:(?=[^"]{{{_LONG_KEY}}}){_STRING_CONTENT}(?="\s*+:)|([^"]*+))"'
+
+
+def _marked(text: Column) -> Column:
+    """The text with a mark after every quote, and without the content of keys that are too long to be asked for."""
+    respelled = text
+    for old, new in _RESPELLINGS:
+        respelled = F.replace(respelled, F.lit(old), F.lit(new))
+    shortened = F.when(F.octet_length(text) > 4 * _LONG_KEY, F.regexp_replace(respelled, _STRING, '"$1"'))
+    return F.replace(shortened.otherwise(respelled), F.lit('"'), F.lit('"' + _MARK))
 
 
 def with_json_fields(rows: DataFrame, text: Column, names: Sequence[str]) -> DataFrame:
@@ -33,11 +47,9 @@ def with_json_fields(rows: DataFrame, text: Column, names: Sequence[str]) -> Dat
     A field is null if it is missing or null, and of repeated keys the last counts. Read the other values with
     ``json_string`` or ``json_string_or_integer``.
     """
-    for old, new in _RESPELLINGS:
-        text = F.replace(text, F.lit(old), F.lit(new))
     fields = ", ".join(f"`{_MARK}{name}`: string" for name in names)
     envelope = F.from_json(
-        F.concat(F.lit('{"items":['), text, F.lit(',{"last":true}]}')),
+        F.concat(F.lit('{"items":['), _marked(text), F.lit(',{"last":true}]}')),
         f"items array<struct<{fields}, last: boolean>>, error string",
         _OPTIONS,
     )

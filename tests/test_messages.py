@@ -97,6 +97,16 @@ def test_extreme_payloads_do_not_stop_the_parser(spark):
     assert [row[0] for row in verdicts(spark, heavy + hostile)] == [None] * 3 + ["bad_json"] * 4
 
 
+def test_extra_keys_of_any_length_are_ignored_but_must_be_well_formed(spark):
+    long = b"k" * 60_000
+    sound = [long, b'\\\\\\"\\n\\u00e9x' * 200_000, "\N{CLAPPER BOARD}".encode() * 26_000, b"k" * 49_999]
+    broken = [long + b"\\x", long + b"\n", long + b"\\u12", long + b'"']
+    values = [b'{"' + key + b'" :{"' + key + b'":1},' + GOOD[1:] for key in sound + broken]
+    values += [payload(long.decode(), "bob", "p1"), GOOD[:-1] + b"," + b" " * 60_000 + b'":":1}']
+    assert [row[0] for row in verdicts(spark, values)] == [None] * 4 + ["bad_json"] * 4 + [None] * 2
+    assert_parsed_like_python(spark, values)
+
+
 def test_ids_are_strings_or_integers(spark):
     accepted = ["", " padded ", "1.5", "true", '{"id":7}', 'a"b', "a\\", '\\"', "\N{CLAPPER BOARD}" * 21, 7, -(10**19)]
     found = verdicts(spark, [payload("like", user, "p") for user in accepted])
