@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import with_computed_once
+from tallyhouse.functions.columns import stack, with_computed_once
 from tallyhouse.llm.documents import spare_name
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
@@ -81,11 +81,18 @@ def gather_turns(rows: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataF
     """Rows of ``conv_id``, ``turn``, ``role`` and ``text`` as the ``turns`` of each ``conv_id`` and ``part``.
 
     A part is a range of ``turns_per_part`` turn numbers, so an endless conversation is spread over many tasks, and
-    its formatted parts in order are its formatted text. Null turn numbers come last, and equal ones are ordered by
-    role and text, which are empty where null. Rows without an id form one conversation.
+    its formatted parts in order are its formatted text. ``whole`` marks a part 0 that is its conversation's only
+    one, and so never has to be shuffled again to meet others.
+
+    Null turn numbers come last, and equal ones are ordered by role and text, which are empty where null. Rows
+    without an id form one conversation.
     """
     number = F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1)).alias("number")
     turn = F.struct(*[F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")]).alias("turn")
     part = F.floor(F.col("number") / turns_per_part).alias("part")
-    in_order = F.sort_array(F.collect_list(F.struct("number", "turn")))["turn"].alias("turns")
-    return rows.select("conv_id", number, turn).groupBy("conv_id", part).agg(in_order)
+    entries = rows.select("conv_id", number, turn).select("conv_id", part, F.struct("number", "turn").alias("entry"))
+    # A row without an entry tells part 0 that there are others. Each task merges its own before the shuffle.
+    notices = entries.where("part != 0").select("conv_id", F.lit(0).alias("part"))
+    in_order = F.sort_array(F.collect_list("entry"))["turn"].alias("turns")
+    whole = F.every((F.col("part") == 0) & F.col("entry").isNotNull()).alias("whole")
+    return stack([entries, notices]).groupBy("conv_id", "part").agg(in_order, whole).where(F.size("turns") > 0)

@@ -85,3 +85,11 @@ def test_rows_are_gathered_in_parts_with_ties_and_nulls_in_order(scattered):
         (1, [("b", "")]),
     ]
     assert format_chats(gather_turns(table.limit(0))).collect() == []
+
+
+def test_only_a_first_part_without_others_is_whole(scattered):
+    numbers = {1: [0, 3], 2: [0, 4, 9], 3: [5], 4: [-1, 1], 5: [2, None], None: [1]}
+    rows = [(conv_id, turn, "user", "x") for conv_id, turns in numbers.items() for turn in turns]
+    parts = gather_turns(scattered.createDataFrame(rows, "conv_id long, turn long, role string, text string"), 4)
+    assert tally(parts.where("whole").select("conv_id", F.size("turns"))) == tally([(1, 2), (None, 1)])
+    assert [len(row.turns) for row in parts.where("NOT whole").collect()] == [1] * 8
