@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm import warc_records
 from tallyhouse.llm.binary_files import read_files, write_chunks
+from tallyhouse.llm.steps import settle
 from tallyhouse.workers import map_batches, map_partitions
 
 _HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nTransfer-Encoding: chunked\r\n\r\n"
@@ -54,6 +55,17 @@ def _page_records(page: dict, date: str, layout: ArchiveLayout) -> Iterator[byte
     return warc_records.compressed_segments(headers, _HTTP_HEAD + body, layout.segment_bytes)
 
 
+def mark_revisits(pages: DataFrame, min_revisit_bytes: int = 0) -> DataFrame:
+    """Each page's id, url, ``payload`` and its ``sha1``, with the id of the page that it ``revisits``, if any."""
+    payload = F.coalesce("html", F.lit("")).cast("binary").alias("payload")
+    hashed = pages.select(F.col("page_id").cast("long"), F.col("url").cast("binary"), payload)
+    hashed = hashed.withColumn("sha1", F.unhex(F.sha1("payload")))
+    copies = hashed.where(F.length("payload") >= min_revisit_bytes).groupBy("sha1")
+    originals = copies.agg(F.min("page_id").alias("revisits"), F.count("*").alias("n")).where("n > 1").drop("n")
+    # A stored table spares the pages their shuffle if it is small, and else lets Spark split a very common payload.
+    return hashed.join(settle(originals), "sha1", "left").withColumn("revisits", F.nullif("revisits", "page_id"))
+
+
 def write_archives(
     pages: DataFrame,
     path: str,
@@ -70,12 +82,7 @@ def write_archives(
     and html are each written, as the same record. Further columns are ignored.
     """
     date = f"{(captured_at or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
-    payload = F.coalesce("html", F.lit("")).cast("binary").alias("payload")
-    hashed = pages.select(F.col("page_id").cast("long"), F.col("url").cast("binary"), payload)
-    hashed = hashed.withColumn("sha1", F.unhex(F.sha1("payload")))
-    copies = hashed.where(F.length("payload") >= min_revisit_bytes).groupBy("sha1")
-    originals = copies.agg(F.min("page_id").alias("original"), F.count("*").alias("n")).where("n > 1").drop("n")
-    marked = hashed.join(originals, "sha1", "left").withColumn("revisits", F.nullif("original", "page_id"))
+    marked = mark_revisits(pages, min_revisit_bytes)
 
     def serialise(batch: pa.RecordBatch) -> pa.RecordBatch:
         members = [member for page in batch.to_pylist() for member in _page_records(page, date, layout)]
@@ -182,11 +189,12 @@ def resolve_revisits(records: DataFrame, *inherited: str) -> DataFrame:
     """Give each revisit the ``inherited`` columns of the response that it refers to, and its page as ``refers_to``.
 
     They are null if the response is not among the records. ``records`` is read three times, so store it first.
+    The responses are stored before the join, which lets Spark split the revisits of a very common one.
     """
     is_revisit = F.col("record_type").eqNullSafe("revisit")
     others = records.where(~is_revisit)
     responses = others.groupBy(F.col("record_id").alias("refers_to_record"))
-    originals = responses.agg(F.min(F.struct("page_id", *inherited)).alias("original"))
+    originals = settle(responses.agg(F.min(F.struct("page_id", *inherited)).alias("original")))
     taken = {name: F.col("original")[name] for name in inherited} | {"refers_to": F.col("original.page_id")}
     revisits = records.where(is_revisit).join(originals, "refers_to_record", "left").withColumns(taken)
     return others.unionByName(revisits.drop("original"), allowMissingColumns=True)

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 
 from tallyhouse.llm import warc_records
 from tallyhouse.llm.steps import settle
-from tallyhouse.llm.warc import ArchiveLayout, read_archives, resolve_revisits, write_archives
+from tallyhouse.llm.warc import ArchiveLayout, mark_revisits, read_archives, resolve_revisits, write_archives
 from tests.llm.corpora import prose, tally
 
 CHUNKED = b"HTTP/1.1 200 OK\r\ntransfer-encoding: Chunked\r\n\r\n"
@@ -112,3 +112,22 @@ def test_damage_is_reported_per_record(scattered, tmp_path):
         ("unframed", "broken_framing", None),
         ("whole", None, block),
     ]
+
+
+def test_the_copies_of_a_very_common_page_are_split_over_tasks(spark_without_broadcasts):
+    spark = spark_without_broadcasts
+    spark.conf.set("spark.sql.shuffle.partitions", "20")
+    spark.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    pages = spark.range(30_000, numPartitions=8).selectExpr(
+        "id AS page_id", "sha2(string(id), 512) AS url", "string(if(id % 3 = 0, 0, id)) AS html"
+    )
+    records = pages.selectExpr(
+        "*",
+        "string(page_id) AS record_id",
+        "if(html = string(page_id), 'response', 'revisit') AS record_type",
+        "html AS refers_to_record",
+    )
+    for joined, original in [(mark_revisits(pages), "revisits"), (resolve_revisits(records), "refers_to")]:
+        assert [row[original] for row in joined.collect()].count(0) == 9_999
+        assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
