@@ -3,6 +3,7 @@
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,7 @@ from tallyhouse.operators.ranking import top_per_group
 from tallyhouse.workers import map_batches, map_partitions
 
 COMPONENTS_PER_TASK = 2_000_000
+_TABLES_PER_PASS = 2
 _VECTORS_PER_BUCKET = 64
 _NUMBERS_AT_ONCE = 500_000
 
@@ -169,7 +171,7 @@ class VectorIndex:
             due = F.least(F.lit(k), self.size - F.coalesce("own", F.lit(0)))
             pending, answers = store(asking.select("node", "vector", due.alias("due")).where("due > 0")), None
             while True:
-                found = self._nearest_in_cells(pending.drop("due"), k, probes, task_size, store)
+                found = self._nearest(pending.drop("due"), k, probes, task_size, store)
                 done = store(pending.drop("vector").join(found, "node").where(F.size("found") >= F.col("due")))
                 answers, pending = done.union(answers) if answers else done, pending.join(done, "node", "left_anti")
                 if probes >= 2**self.hashing.bits or pending.isEmpty():
@@ -182,8 +184,25 @@ class VectorIndex:
         """The usable queries, without any components that would meet only zeros in the index."""
         return _usable(queries).withColumn("vector", F.slice("vector", 1, self.hashing.dimensions))
 
-    def _nearest_in_cells(self, queries: DataFrame, k: int, probes: int, task_size: int, store: Store) -> DataFrame:
-        """Per query ``node``, what it ``found``. A group is a range of one table's buckets that half fills a task."""
+    def _nearest(self, queries: DataFrame, k: int, probes: int, task_size: int, store: Store) -> DataFrame:
+        """Per query ``node``, the ``k`` best that it ``found`` in any table.
+
+        Every table needs its own shuffled copy of the vectors. They are searched a few at a time and only the best so
+        far are kept, so that the copies never lie on disk together and a lost executor costs one pass at most.
+        """
+        best = None
+        for tables in batched(range(self.hashing.tables), _TABLES_PER_PASS):
+            found = self._best_per_cell(queries, tables, k, probes, task_size, store)
+            # A vector is found at most once in each table, and once among the best so far.
+            nearest = F.slice(F.sort_array(F.flatten(F.collect_list("found"))), 1, k * (len(tables) + 1))
+            merged = F.slice(F.array_distinct(nearest), 1, k).alias("found")
+            best = store((found.union(best) if best else found).groupBy("query_id").agg(merged))
+        return best.toDF("node", "found")
+
+    def _best_per_cell(
+        self, queries: DataFrame, tables: tuple[int, ...], k: int, probes: int, task_size: int, store: Store
+    ) -> DataFrame:
+        """What each query ``found`` in each cell. A group is a range of one table's buckets that half fills a task."""
         hashing, rows_per_task = self.hashing, max(task_size // self.hashing.dimensions, 1)
         span = math.ceil(2**hashing.bits / math.ceil(2 * max(self.size, 1) / rows_per_task))
 
@@ -191,7 +210,7 @@ class VectorIndex:
             step = max(_NUMBERS_AT_ONCE // (probes * probes.bit_length() + hashing.dimensions), 1)
             for batch in (whole[start : start + step] for whole in batches for start in range(0, len(whole), step)):
                 vectors = _matrix(batch, hashing.dimensions)
-                for table in range(hashing.tables):
+                for table in tables:
                     buckets = np.sort(hashing.probes(vectors, table, probes), axis=1)
                     query, buckets = np.repeat(np.arange(len(batch)), buckets.shape[1]), buckets.ravel()
                     starts, lengths = runs(query, buckets // span)
@@ -199,14 +218,12 @@ class VectorIndex:
                     yield visits.append_column("group", pa.array(buckets[starts] // span * hashing.tables + table))
 
         visits = map_partitions(queries, plan_probes, f"{queries.schema.toDDL()}, buckets array<long>, group long")
-        entries = self.rows.select("node", "vector", F.posexplode("buckets")).selectExpr(
+        placed = self.rows.select("node", "vector", F.posexplode("buckets")).where(F.col("pos").isin(*tables))
+        entries = placed.selectExpr(
             "node", "vector", "array(col) AS buckets", f"col DIV {span} * {hashing.tables} + pos AS group"
         )
         sides = [side.withColumn("weight", F.lit(1)) for side in (visits, entries)]
-        found = meet_in_cells(*sides, rows_per_task, store).groupBy(*CELL).applyInArrow(
+        return meet_in_cells(*sides, rows_per_task, store).groupBy(*CELL).applyInArrow(
             lambda rows: _search_cell(rows, hashing.dimensions, k),
             "query_id long, found array<struct<farness: double, vec_id: long>>",
         )
-        # A vector is found at most once in each table.
-        nearest = F.slice(F.sort_array(F.flatten(F.collect_list("found"))), 1, k * hashing.tables)
-        return found.groupBy("query_id").agg(F.slice(F.array_distinct(nearest), 1, k)).toDF("node", "found")

@@ -69,6 +69,20 @@ def test_recall_holds_beyond_the_sample_with_uneven_lengths_and_a_crowded_bucket
     assert recall_of(index.search(asking, 10, probes, task_size=16 * 100), vectors, range(0, 1500, 10), 10) >= 0.9
 
 
+def test_a_search_returns_the_best_of_the_buckets_probed_in_all_tables(scattered):
+    matrix = np.random.default_rng(2).normal(size=(600, 12))
+    table = scattered.createDataFrame(list(enumerate(matrix.tolist())), SCHEMA)
+    index, expected = VectorIndex.build(table, tables=5), []
+    buckets = index.hashing.buckets(matrix)
+    probed = np.stack([index.hashing.probes(matrix[:30], number, 3) for number in range(5)], axis=1)
+    for query in range(30):
+        met = set(np.flatnonzero((buckets[:, :, None] == probed[query]).any(axis=(1, 2))).tolist()) - {query}
+        ranked = sorted((-product(matrix[query], matrix[other]), other) for other in met)
+        expected += [(query, other) for _, other in ranked[:5]]
+    found = index.search(table.where("vec_id < 30"), 5, probes=3)
+    assert found.orderBy("query_id", "rank").select("query_id", "vec_id").collect() == expected
+
+
 def test_few_vectors_are_all_returned_and_odd_ones_take_no_part(scattered):
     usable = {0: [1.0, 0.0], 1: [2.0, 1.0], 2: [2.0, 1.0], 3: [-1.0, 0.0], 4: [0.5], 5: [0.0, 1.0, 4.0]}
     odd = [(6, None), (7, []), (8, [0.0, -0.0]), (9, [1.0, None]), (10, [math.nan, 1.0]), (11, [-math.inf, 1.0])]
