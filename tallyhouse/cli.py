@@ -5,6 +5,7 @@ import signal
 import threading
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,7 +18,7 @@ from tallyhouse.operators.messages import parse_events, topic_peek
 from tallyhouse.operators.tag_pairs import counted_labelled_tags
 from tallyhouse.plans.catalog import all_queries
 from tallyhouse.session import build_session, cached
-from tallyhouse.sources.csv_files import RATINGS_CSV, TAGS_CSV
+from tallyhouse.sources.csv_files import RATINGS_CSV, TAGS_CSV, csv_line_stream
 from tallyhouse.sources.files import discard_intermediate_results
 from tallyhouse.sources.jdbc import URL_VARIABLE, Database
 from tallyhouse.sources.text_files import text_scan, text_stream
@@ -35,7 +36,10 @@ _TOPIC_JOBS = {
     "sessions": windows.UserSessions,
     "authors": authors.ReactionsWithAuthors,
 }
-_FILE_JOBS = {"word-count": deliveries.RunningWordCount, "user-ratings": deliveries.RunningUserRatings}
+_FILE_JOBS = {
+    "word-count": (deliveries.RunningWordCount, text_stream),
+    "user-ratings": (deliveries.RunningUserRatings, partial(csv_line_stream, layout=RATINGS_CSV)),
+}
 _ROWS_SHOWN = 100
 
 
@@ -169,8 +173,9 @@ def _follow_topic(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _follow_files(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep word counts or user ratings current as files arrive."""
-    job = _FILE_JOBS[args.file_job](spark, args.folder, args.interval)
-    _run_until_signalled(job, text_stream(spark, args.inbox, args.batch_size))
+    make_job, open_source = _FILE_JOBS[args.file_job]
+    job = make_job(spark, args.folder, args.interval)
+    _run_until_signalled(job, open_source(spark, args.inbox, files_per_batch=args.batch_size))
     _show(job.result())
 
 
@@ -208,7 +213,7 @@ def _fit_tag_model(spark: SparkSession, args: argparse.Namespace) -> None:
 def _score_tags(spark: SparkSession, args: argparse.Namespace) -> None:
     """Predict a rating for every tag in newly delivered CSV files."""
     job = deliveries.TagScoring(spark, args.folder, args.interval, model_path=args.model)
-    _run_until_signalled(job, text_stream(spark, args.inbox, args.batch_size))
+    _run_until_signalled(job, csv_line_stream(spark, args.inbox, TAGS_CSV, args.batch_size))
 
 
 def _word_report(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -4,13 +4,14 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse import schemas
 from tallyhouse.functions.columns import with_computed_once
 from tallyhouse.functions.csv_fields import field_values, is_plain_number, split_fields, typed, unquoted
+from tallyhouse.sources.files import follow_files
 from tallyhouse.sources.headed_csv import HeadedCsv
 from tallyhouse.sources.text_files import placed_lines, text_scan
 
@@ -55,11 +56,14 @@ def parse_csv(lines: DataFrame, layout: CsvLayout) -> DataFrame:
     )
 
 
+def _is_reordered_header(line: Column, layout: CsvLayout) -> Column:
+    names, fields = layout.header.split(","), field_values(line)
+    return line.contains(names[0]) & (F.sort_array(fields) == F.lit(sorted(names))) & (fields != F.lit(names))
+
+
 def _refuse_reordered_files(spark: SparkSession, path: str, layout: CsvLayout) -> None:
     """Fail if a file begins with the layout's names in another order, since its fields would be exchanged."""
-    names, line = layout.header.split(","), F.col("line_text")
-    fields = field_values(line)
-    reordered = line.contains(names[0]) & (F.sort_array(fields) == F.lit(sorted(names))) & (fields != F.lit(names))
+    reordered = _is_reordered_header(F.col("line_text"), layout)
     openings = placed_lines(spark, path).where("split = 0 AND line_text != ''").groupBy("file")
     comes_first = (F.min("place") == F.min(F.when(reordered, F.col("place")))).alias("refused")
     if refused := openings.agg(comes_first).where("refused").first():
@@ -78,6 +82,20 @@ def csv_scan(spark: SparkSession, path: str, layout: CsvLayout | None = None) ->
     return parse_csv(text_scan(spark, path), layout)
 
 
+def csv_line_stream(
+    spark: SparkSession, folder: str, layout: CsvLayout, files_per_batch: int | None = None
+) -> DataFrame:
+    """One ``line_text`` per line of every CSV file that is, or will be, put into ``folder``.
+
+    A header with the layout's names in another order fails its batch before any of that is stored, since the fields
+    under it would be exchanged. Once the file is corrected in place, the job resumes with that batch.
+    """
+    line = F.col("value")
+    complaint = F.concat("_metadata.file_path", F.lit(f" does not have its columns in the order {layout.header}."))
+    checked = F.when(_is_reordered_header(line, layout), F.raise_error(complaint)).otherwise(line)
+    return with_computed_once(follow_files(spark, files_per_batch).text(folder), line_text=checked).select("line_text")
+
+
 def good_records(records: DataFrame) -> DataFrame:
     """The typed rows among parsed records."""
     return records.where(F.col("bad_line").isNull()).drop("bad_line")

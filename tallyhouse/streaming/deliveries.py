@@ -1,4 +1,7 @@
-"""Jobs that follow a folder into which text or CSV files are delivered. Their source is a ``text_stream``."""
+"""Jobs that follow a folder into which text or CSV files are delivered.
+
+Their source is a ``text_stream``, or for CSV files a ``csv_line_stream``, which also checks the headers.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery

@@ -14,6 +14,7 @@ from tallyhouse.plans import streams_sql
 from tallyhouse.schemas import WORD_COUNTS
 from tallyhouse.sources import files
 from tallyhouse.sources.changelog import ChangeLog
+from tallyhouse.sources.csv_files import RATINGS_CSV, csv_line_stream
 from tallyhouse.sources.snapshot import read_table, read_tables, table_path
 from tallyhouse.sources.tables import AppendTable
 from tallyhouse.sources.text_files import text_stream
@@ -271,3 +272,15 @@ def test_damaged_rating_lines_are_set_aside_once(spark, inbox, folder):
         forget_last_commit(folder)
     assert_same_rows(job.result(), [(1, 2, 1, 3.5), (None, 0, 0, None)])
     assert_same_rows(job.damaged.read(), [("1;10",), ("1,x,3.0,2",)])
+
+
+def test_a_delivered_file_with_reordered_columns_is_refused_until_it_is_corrected(spark, inbox, folder):
+    job, source = RunningUserRatings(spark, str(folder)), csv_line_stream(spark, str(inbox), RATINGS_CSV)
+    (inbox / "sound.csv").write_text("userId,movieId,rating,timestamp\n1,10,4.0,1\n")
+    (inbox / "swapped.csv").write_text('"movieId",userId,rating,timestamp\n20,1,3.0,2\n')
+    with pytest.raises(StreamingQueryException, match="swapped.csv does not have its columns in the order"):
+        job.run(source)
+    assert job.result().isEmpty() and job.damaged.read().isEmpty()
+    (inbox / "swapped.csv").write_text("userId,movieId,rating,timestamp\n1,20,3.0,2\n")
+    job.run(source)
+    assert_same_rows(job.result(), [(1, 2, 1, 3.5)])
