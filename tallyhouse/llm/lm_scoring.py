@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.arrays import owners_of, ranges, runs
 from tallyhouse.llm.ngrams import Block, Counts, apply_with_counts
-from tallyhouse.llm.words import extend_hash
+from tallyhouse.llm.words import extend_hash, sort_hashes
 
 
 def _ngrams(block: Block, order: int) -> np.ndarray:
@@ -24,8 +24,7 @@ def _ngrams(block: Block, order: int) -> np.ndarray:
 
 def _counts_in_place(ngrams: np.ndarray, owners: np.ndarray, counts: Counts, leave_out: bool) -> np.ndarray:
     """The corpus count of every n-gram occurrence, less those in its own document if that is to be left out."""
-    by_hash = np.argsort(ngrams, kind="stable")
-    ngrams = ngrams[by_hash]
+    ngrams, by_hash = sort_hashes(ngrams)
     found = np.repeat(counts.per_ngram, runs(ngrams)[1])
     if leave_out:
         own = runs(ngrams, owners[by_hash])[1]

@@ -2,8 +2,8 @@
 
 Documents travel in blocks of a few megabytes. A block explodes into its distinct n-gram hashes with their counts, one
 row of packed arrays for each shard of the hash range. Summing the rows of a shard gives its count table, and joining
-the two on the shard tells every block the corpus count of each of its n-grams. However frequent an n-gram is, a block
-sends it once, so no shard is hot.
+the two in the same task tells every block the corpus count of each of its n-grams. However frequent an n-gram is, a
+block sends it once, so no shard is hot.
 """
 
 from collections.abc import Callable, Iterator
@@ -17,22 +17,25 @@ from numpy.typing import DTypeLike
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.arrays import from_binary, runs, to_binary, to_lists
+from tallyhouse.functions.arrays import from_binary, offsets_of, runs, slices_of_about, to_binary, to_lists
 from tallyhouse.functions.columns import stack, totals
 from tallyhouse.llm.documents import doc_id, doc_key, text_or_empty
 from tallyhouse.llm.steps import Store, interim_steps, settle
-from tallyhouse.llm.words import Words, hash_values
+from tallyhouse.llm.words import Words, hash_values, sort_hashes
 from tallyhouse.session import part_count
 from tallyhouse.workers import map_batches, map_partitions
 
 NGRAMS_PER_SHARD = 2_000_000
 _NGRAMS_WORTH_A_CORE = 200_000
 _BLOCKS_PER_FILE = 8
+_LARGE_COUNT = 255
+_WORDS_AT_ONCE = 30_000
 
 _BLOCKS = (
     "block long, n_words long, documents array<struct<node: long, doc_id: long, doc_key: string>>, "
     "lengths binary, codes binary, vocabulary binary"
 )
+_COUNTS = "shard int, block long, counts binary, large_counts binary"
 
 
 @dataclass(frozen=True)
@@ -65,6 +68,22 @@ def _decompress(stored: pa.Scalar, dtype: DTypeLike) -> np.ndarray:
     return np.stack(planes, axis=1).ravel().view(dtype)
 
 
+def _pack_counts(counts: np.ndarray, lengths: np.ndarray) -> dict[str, pa.Array]:
+    """Two columns for sequences of counts: one byte for each, and in full those that a byte cannot hold."""
+    large = np.flatnonzero(counts >= _LARGE_COUNT)
+    small = counts.astype(np.uint8)
+    small[large] = _LARGE_COUNT
+    large_lengths = np.diff(np.searchsorted(large, offsets_of(lengths)))
+    return {"counts": to_binary(small, lengths), "large_counts": to_binary(counts[large], large_lengths)}
+
+
+def _unpack_counts(rows: pa.Table) -> np.ndarray:
+    small = from_binary(rows["counts"])[0]
+    counts = small.astype(np.int64)
+    counts[np.flatnonzero(small == _LARGE_COUNT)] = from_binary(rows["large_counts"], np.int64)[0]
+    return counts
+
+
 def _to_block(batch: pa.RecordBatch) -> pa.RecordBatch:
     words = Words.of(batch["text"])
     codes, vocabulary = words.coded()
@@ -96,74 +115,83 @@ def _word_blocks(docs: DataFrame, store: Store) -> tuple[DataFrame, int]:
     return blocks, blocks.agg(*totals("n_words")).first()[0]
 
 
+def _ngrams_between(block: Block, ngrams_of: NgramsOf, lowest: np.uint64, highest: np.uint64) -> np.ndarray:
+    """The block's n-grams within a range of hashes, sorted. A few documents at a time fit the processor's cache."""
+    offsets, found = offsets_of(block.lengths), []
+    for some in slices_of_about(block.lengths, _WORDS_AT_ONCE):
+        words = block.words[offsets[some.start] : offsets[some.stop]]
+        ngrams = ngrams_of(Block(block.documents[some], block.lengths[some], words))
+        found.append(ngrams.compress((ngrams >= lowest) & (ngrams <= highest)))
+    return np.sort(np.concatenate(found))
+
+
 def _explode(blocks: DataFrame, ngrams_of: NgramsOf, shards: range, shard_count: int) -> DataFrame:
     """Per block and wanted shard, the block's distinct n-grams in ascending order and its own counts of them.
 
     Each shard is a partition of its own.
     """
-
-    def shard_of(ngrams: np.ndarray) -> np.ndarray:
-        return ((ngrams >> 32) * shard_count >> 32).astype(np.int32)
+    lowest = np.array([2**64 * shard // shard_count for shard in shards], np.uint64)
+    highest = np.uint64(2**64 * shards.stop // shard_count - 1)
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, block in enumerate(batch["block"].to_pylist()):
-                ngrams = ngrams_of(_read_block(batch, row))
-                shard = shard_of(ngrams)
-                ngrams = np.sort(ngrams[(shard >= shards.start) & (shard < shards.stop)])
+                ngrams = _ngrams_between(_read_block(batch, row), ngrams_of, lowest[0], highest)
                 firsts, counts = runs(ngrams)
                 ngrams = ngrams[firsts]
-                starts, lengths = runs(shard_of(ngrams))
+                lengths = np.diff(np.searchsorted(ngrams, lowest), append=len(ngrams))
+                filled = np.flatnonzero(lengths)
                 yield pa.record_batch(
                     {
-                        "shard": shard_of(ngrams[starts]),
-                        "block": np.full(len(starts), block),
-                        "ngrams": to_binary(ngrams, lengths),
-                        "counts": to_binary(counts.astype(np.int32), lengths),
+                        "shard": (shards.start + filled).astype(np.int32),
+                        "block": np.full(len(filled), block),
+                        **_pack_counts(counts, lengths[filled]),
+                        "ngrams": to_binary(ngrams, lengths[filled]),
                     }
                 )
 
-    exploded = map_partitions(blocks, explode, "shard int, block long, ngrams binary, counts binary")
-    return exploded.repartitionById(len(shards), "shard")
+    return map_partitions(blocks, explode, f"{_COUNTS}, ngrams binary").repartitionById(len(shards), "shard")
+
 
+def _count_table(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A shard's distinct n-grams in ascending order, their total counts, and the total of each n-gram in ``rows``."""
+    ngrams, positions = sort_hashes(from_binary(rows["ngrams"], np.uint64)[0])
+    (firsts, repeats), counts = runs(ngrams), _unpack_counts(rows)
+    sums = np.diff(offsets_of(counts[positions])[firsts], append=counts.sum())
+    counts[positions] = np.repeat(sums, repeats)
+    return ngrams[firsts], sums, counts
 
-def _count_tables(exploded: DataFrame, implied: int) -> DataFrame:
-    """Per shard, the n-grams that occur more than ``implied`` times, in ascending order, and their total counts."""
 
-    def add_up(rows: pa.Table) -> pa.Table:
-        ngrams, counts = from_binary(rows["ngrams"], np.uint64)[0], from_binary(rows["counts"], np.int32)[0]
-        order = np.argsort(ngrams)
-        ngrams = ngrams[order]
-        firsts, _ = runs(ngrams)
-        sums = np.add.reduceat(counts[order], firsts, dtype=np.int64)
-        kept = sums > implied
-        return pa.table(
-            {"shard": rows["shard"][:1], "ngrams": [ngrams[firsts[kept]].tobytes()], "counts": [sums[kept].tobytes()]}
-        )
+def _answers(rows: pa.Table, found: np.ndarray) -> pa.Table:
+    lengths = from_binary(rows["counts"])[1]
+    return pa.table({"shard": rows["shard"], "block": rows["block"], **_pack_counts(found, lengths)})
 
-    return exploded.groupBy("shard").applyInArrow(add_up, "shard int, ngrams binary, counts binary")
 
+def _join_counts(exploded: DataFrame, training: DataFrame | None) -> DataFrame:
+    """Per block, its first shard and the count of each exploded n-gram in ``training``, by default in all blocks."""
 
-def _join_counts(exploded: DataFrame, tables: DataFrame, implied: int) -> DataFrame:
-    """Per block, the tables' count of each exploded n-gram, ``implied`` where they have none, and its first shard."""
+    def count_own(rows: pa.Table) -> pa.Table:
+        return _answers(rows, _count_table(rows)[2])
 
-    def look_up(rows: pa.Table, table: pa.Table) -> pa.Table:
-        ngrams, lengths = from_binary(rows["ngrams"], np.uint64)
-        known, counts = from_binary(table["ngrams"], np.uint64)[0], from_binary(table["counts"], np.int64)[0]
-        found = np.full(len(ngrams), implied)
-        if len(known):
+    def look_up(rows: pa.Table, counted: pa.Table) -> pa.Table:
+        ngrams = from_binary(rows["ngrams"], np.uint64)[0]
+        found = np.zeros(len(ngrams), np.int64)
+        if len(counted):
+            known, counts, _ = _count_table(counted)
             at = np.searchsorted(known[:-1], ngrams)
             found = np.where(known[at] == ngrams, counts[at], found)
-        return rows.select(["shard", "block"]).append_column("counts", to_binary(found, lengths))
+        return _answers(rows, found)
 
     def gather(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("shard")
-        counts = _compress(from_binary(rows["counts"], np.int64)[0])
+        counts = _compress(_unpack_counts(rows))
         return rows.select(["shard", "block"]).slice(0, 1).append_column("counts", pa.array([counts]))
 
-    schema = "shard int, block long, counts binary"
-    joined = exploded.groupBy("shard").cogroup(tables.groupBy("shard")).applyInArrow(look_up, schema)
-    return joined.groupBy("block").applyInArrow(gather, schema)
+    if training is None:
+        joined = exploded.groupBy("shard").applyInArrow(count_own, _COUNTS)
+    else:
+        joined = exploded.groupBy("shard").cogroup(training.groupBy("shard")).applyInArrow(look_up, _COUNTS)
+    return joined.groupBy("block").applyInArrow(gather, "shard int, block long, counts binary")
 
 
 def apply_with_counts(
@@ -184,17 +212,13 @@ def apply_with_counts(
     with interim_steps(spark) as store:
         blocks, words = _word_blocks(docs, store)
         counted, corpus_words = (blocks, words) if training is None else _word_blocks(training, store)
-        # A corpus holds each of its own n-grams at least once, so its tables need not list those seen only once.
-        implied = int(training is None)
         ngrams_per_pass = max(words, corpus_words) * ngrams_per_word // passes
         width = part_count(spark, ngrams_per_pass, NGRAMS_PER_SHARD, _NGRAMS_WORTH_A_CORE)
         answers = []
         for start in range(0, width * passes, width):
             shards = range(start, start + width)
             explode = partial(_explode, ngrams_of=ngrams_of, shards=shards, shard_count=width * passes)
-            exploded = explode(blocks)
-            tables = _count_tables(exploded if training is None else explode(counted), implied)
-            answers.append(store(_join_counts(exploded, tables.repartitionById(width, "shard"), implied)))
+            answers.append(store(_join_counts(explode(blocks), None if training is None else explode(counted))))
 
         def evaluate_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:

@@ -28,6 +28,27 @@ def extend_hash(prefixes: np.ndarray, following: np.ndarray) -> np.ndarray:
     return mix(prefixes * _GOLDEN + following)
 
 
+def sort_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes in ascending order, and the position that each came from. Equal ones keep their order.
+
+    Sorting values is several times quicker than sorting positions by them, so each position rides in the low bits
+    of its hash. The few hashes that differ only in those bits are put right afterwards.
+    """
+    low_bits = np.uint64(2 ** len(hashes).bit_length() - 1)
+    packed = hashes & ~low_bits
+    packed |= np.arange(len(hashes), dtype=np.uint64)
+    packed.sort()
+    packed &= low_bits
+    positions = packed.view(np.int64)
+    ordered = hashes[positions]
+    tied = np.unique(ordered[1:][ordered[1:] < ordered[:-1]] & ~low_bits)
+    starts = np.searchsorted(ordered, tied)
+    unsettled = ranges(starts, np.searchsorted(ordered, tied | low_bits, "right") - starts)
+    settled = unsettled[np.argsort(ordered[unsettled], kind="stable")]
+    ordered[unsettled], positions[unsettled] = ordered[settled], positions[settled]
+    return ordered, positions
+
+
 def not_space(data: np.ndarray) -> np.ndarray:
     """Which bytes are not ASCII white space."""
     return (data != 0x20) & ((data < 0x09) | (data > 0x0D))

@@ -1,13 +1,15 @@
 import math
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from tallyhouse.llm import steps
 from tallyhouse.llm.lm_scoring import score_documents
-from tallyhouse.llm.words import Words, hash_values
+from tallyhouse.llm.words import Words, hash_values, sort_hashes
 from tests.comparison import assert_same_rows
 from tests.llm.corpora import ODD_DOCUMENTS, documents, prose, spaced_words
 
@@ -63,3 +65,25 @@ def test_a_training_corpus_supplies_the_counts(scattered, training):
 def test_a_corpus_without_words_scores_zero(scattered):
     scores = score_documents(documents(scattered, [(1, None), (2, " ")]), passes=1)
     assert_same_rows(scores, [(1, 0, 0, 0.0, None), (2, 0, 0, 0.0, None)])
+
+
+@given(st.lists(st.integers(0, 2**64 - 1) | st.integers(0, 40) | st.integers(2**64 - 40, 2**64 - 1)))
+def test_hashes_are_sorted_stably_even_if_only_their_low_bits_differ(hashes):
+    ordered, positions = sort_hashes(np.array(hashes, np.uint64))
+    assert ordered.tolist() == sorted(hashes)
+    assert positions.tolist() == sorted(range(len(hashes)), key=hashes.__getitem__)
+
+
+def test_counts_of_any_size_take_one_shuffle_out_and_one_back(scattered, monkeypatch):
+    rows = [(n, f"w{n} " * n) for n in (254, 255, 256, 70_000)] + [(1, "w254 w255 w256 w70000 w70000")]
+    shuffles, materialize = [], steps.materialize
+
+    def count_shuffles(step, *arguments, **options):
+        shuffles.append(step._jdf.queryExecution().executedPlan().toString().count("Exchange"))
+        return materialize(step, *arguments, **options)
+
+    monkeypatch.setattr(steps, "materialize", count_shuffles)
+    counts = ngram_counts([text for _, text in rows], 3)
+    expected = [expected_score(*row, counts, ngram_counts([row[1]], 3), 3) for row in rows]
+    assert_same_rows(score_documents(documents(scattered, rows), passes=2), expected)
+    assert max(shuffles) == 2
