@@ -4,16 +4,20 @@ A predicted rating is the overall mean, plus a bias of the movie and of the user
 vectors, which alternating least squares learns from what the biases leave unexplained. The biases are damped, so that
 a movie with one enthusiastic rating does not top every list.
 
-Every step is made of sums over ratings, which tasks add up before the shuffle. No task needs all ratings of a movie
-or a user, and the model depends on the data and the seed alone.
+The ratings are dealt once into tiles, each a block of users by a block of movies, and stay there. A step sends one
+side's tastes to the tiles that need them and gets sums over ratings back. A busy movie or user is spread over the
+blocks of the other side, and the model depends on the data and the seed alone.
 """
 
 import math
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -21,9 +25,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tallyhouse.functions.arrays import from_binary, offsets_of, runs, to_binary, to_lists
 from tallyhouse.models.examples import SEED
 from tallyhouse.models.tag_model import NEUTRAL_RATING
-from tallyhouse.operators.joins import ROWS_PER_SLICE, repeated_join
+from tallyhouse.operators.joins import ROWS_PER_SLICE
 from tallyhouse.operators.ranking import top_per_group
-from tallyhouse.session import materialize, part_count
+from tallyhouse.session import cached, materialize, part_count, shuffle_width
 from tallyhouse.sources.files import Iterations
 from tallyhouse.workers import map_batches, prepare_workers
 
@@ -55,36 +59,85 @@ def _random_tastes(entity: str, rank: int, seed: int) -> Column:
     return F.array(*draws).cast("array<float>").alias("features")
 
 
-def _partial_sums(rated: pa.RecordBatch) -> pa.RecordBatch:
-    """Per entity in the batch, the upper triangle of the summed products of its features, residuals and ones."""
-    entity = rated.column_names[0]
-    rated = pa.table(rated).sort_by(entity)
-    starts, _ = runs(rated[entity].to_numpy())
-    terms = np.vstack([_matrix(rated).T, rated["residual"], np.ones(len(rated))])
-    pairs = zip(*np.triu_indices(len(terms)), strict=True)
-    sums = np.column_stack([np.add.reduceat(terms[one] * terms[other], starts) for one, other in pairs])
-    packed = to_binary(sums.ravel(), np.full(len(sums), sums.shape[1]))
-    return pa.record_batch({entity: rated[entity].to_numpy()[starts], "sums": packed})
+def _example(rank: int) -> np.dtype:
+    """A rating as its regression sees it: the tastes of the other side, and what they are to explain."""
+    return np.dtype([("features", np.float32, (rank,)), ("residual", float)])
+
+
+def _sums(examples: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Per run of examples, the upper triangle of the summed products of their features, residuals and ones."""
+    terms = [*examples["features"].T.astype(float, order="C"), examples["residual"].copy(), np.ones(len(examples))]
+    starts, pairs = offsets_of(lengths)[:-1], zip(*np.triu_indices(len(terms)), strict=True)
+    return np.column_stack([np.add.reduceat(terms[one] * terms[other], starts) for one, other in pairs])
+
+
+def _partial_sums(tile: pa.Table, tastes: pa.Table, entity: str, other: str, rank: int) -> pa.Table:
+    """Per entity in the tile, the ``sums`` over its examples, or the ``examples`` themselves if those are smaller."""
+    tile, width = tile.sort_by(entity), math.comb(rank + 3, 2)
+    examples = np.empty(len(tile), _example(rank))
+    examples["features"] = _matrix(tastes).astype(np.float32)[pc.index_in(tile[other], tastes[other]).to_numpy()]
+    examples["residual"] = tile["residual"].to_numpy()
+    starts, lengths = runs(tile[entity].to_numpy())
+    summed = lengths * examples.itemsize > width * np.dtype(float).itemsize
+    in_sums = np.repeat(summed, lengths)
+    return (
+        tile.select([entity, "tile"])
+        .take(starts)
+        .append_column("sums", to_binary(_sums(examples[in_sums], lengths[summed]).ravel(), width * summed))
+        .append_column("examples", to_binary(examples[~in_sums], lengths * ~summed))
+    )
 
 
 def _solve(equations: pa.RecordBatch, rank: int, penalty: float) -> pa.RecordBatch:
     """Solve each entity's ridge regression from its partial sums. The penalty is per rating."""
-    (entity, parts), (upper, lower) = equations.columns, np.triu_indices(rank + 2)
-    sums = from_binary(parts.flatten(), float)[0].reshape(-1, len(upper))
+    (entity, tiles, sums, examples), (upper, lower) = equations.columns, np.triu_indices(rank + 2)
+    examples, lengths = from_binary(examples.flatten(), _example(rank))
+    parts = np.empty((len(lengths), len(upper)))
+    parts[lengths == 0] = from_binary(sums.flatten(), float)[0].reshape(-1, len(upper))
+    parts[lengths > 0] = _sums(examples, lengths[lengths > 0])
     gram = np.empty((len(entity), rank + 2, rank + 2))
-    gram[:, upper, lower] = gram[:, lower, upper] = np.add.reduceat(sums, offsets_of(parts.value_lengths())[:-1])
+    gram[:, upper, lower] = gram[:, lower, upper] = np.add.reduceat(parts, offsets_of(tiles.value_lengths())[:-1])
     damped = gram[:, :rank, :rank] + penalty * gram[:, -1:, -1:] * np.eye(rank)
     tastes = np.linalg.solve(damped, gram[:, :rank, rank, None]).astype(np.float32).ravel()
-    return pa.record_batch({equations.column_names[0]: entity, "features": to_lists(tastes, [rank] * len(entity))})
+    return equations.select([0, 1]).append_column("features", to_lists(tastes, [rank] * len(entity)))
+
 
+@contextmanager
+def _tiled(
+    residuals: DataFrame, users: int, movies: int, slices: int, rank: int, penalty: float
+) -> Iterator[tuple[DataFrame, Callable[[str, DataFrame], DataFrame]]]:
+    """The ``tiles`` of each user, out of at least ``slices``, and a function that takes one step of the alternation.
 
-def _best_tastes(rated: DataFrame, entity: str, rank: int, penalty: float) -> DataFrame:
-    """Each entity's ``features`` that best explain its ``residual`` values, given those of each rating's other side."""
-    # Bringing an entity's ratings together lets their sums collapse, and a rebalance splits those of a hot one.
-    together = rated.select(entity, "residual", "features").hint("rebalance", entity).sortWithinPartitions(entity)
-    sums = map_batches(together, _partial_sums, f"{entity} long, sums binary")
-    equations = sums.groupBy(entity).agg(F.collect_list("sums"))
-    return map_batches(equations, partial(_solve, rank=rank, penalty=penalty), f"{entity} long, features array<float>")
+    Given the ``tiles`` and ``features`` of one side, it returns those of the named other side that best explain the
+    residuals.
+    """
+    spark = residuals.sparkSession
+    prepare_workers(spark)
+    blocks = {"movie_id": math.ceil(movies / MOVIES_PER_BLOCK)}
+    blocks["user_id"] = math.ceil(max(users / USERS_PER_BLOCK, slices / blocks["movie_id"]))
+    tile = _bucket("user_id", blocks["user_id"]) * blocks["movie_id"] + _bucket("movie_id", blocks["movie_id"])
+    width = min(math.prod(blocks.values()), shuffle_width(spark))
+    with cached(residuals.withColumn("tile", tile).repartitionById(width, "tile").sortWithinPartitions("tile")) as kept:
+        # The planner learns how the kept rows are partitioned only once they are computed.
+        kept.count()
+
+        def best_tastes(entity: str, given: DataFrame) -> DataFrame:
+            (other,) = blocks.keys() - {entity}
+            sent = given.select(F.explode("tiles").alias("tile"), other, "features").repartitionById(width, "tile")
+            parts = kept.groupBy("tile").cogroup(sent.groupBy("tile")).applyInArrow(
+                lambda rated, tastes: _partial_sums(rated, tastes, entity, other, rank),
+                f"{entity} long, tile int, sums binary, examples binary",
+            )
+            part = F.struct("tile", "sums", "examples")
+            if blocks[other] == 1:
+                gathered = parts.select(entity, F.array(part).alias("parts"))
+            else:
+                gathered = parts.groupBy(entity).agg(F.sort_array(F.collect_list(part)).alias("parts"))
+            equations = gathered.selectExpr(entity, "parts.tile AS tiles", "parts.sums", "parts.examples")
+            solve = partial(_solve, rank=rank, penalty=penalty)
+            return map_batches(equations, solve, f"{entity} long, tiles array<int>, features array<float>")
+
+        yield kept.groupBy("user_id").agg(F.collect_set("tile").alias("tiles")), best_tastes
 
 
 def _matrix(rows: pa.Table) -> np.ndarray:
@@ -148,20 +201,17 @@ class Recommender:
         movies = _damped_biases(residuals, "movie_id", damping)
         residuals = _without_bias(residuals, movies, "movie_id")
         users = _damped_biases(residuals, "user_id", damping)
-        residuals = materialize(_without_bias(residuals, users, "user_id").drop("rating"))
+        residuals = _without_bias(residuals, users, "user_id").drop("rating")
 
         stored = Iterations(ratings.sparkSession)
-        user_tastes = users.select("user_id", _random_tastes("user_id", rank, seed))
-        with (
-            repeated_join(residuals, "movie_id", "user_id", rows_per_slice) as with_movie,
-            repeated_join(residuals, "user_id", "movie_id", rows_per_slice) as with_user,
-        ):
-            movie_tastes = _best_tastes(with_user(user_tastes), "movie_id", rank, penalty)
+        slices = part_count(ratings.sparkSession, count, at_most=rows_per_slice, worth_a_core=400_000)
+        with _tiled(residuals, users.count(), movies.count(), slices, rank, penalty) as (user_tiles, best_tastes):
+            user_tastes = stored.conclude(user_tiles).select("*", _random_tastes("user_id", rank, seed))
             for _ in range(iterations):
-                user_tastes = stored.conclude(_best_tastes(with_movie(movie_tastes), "user_id", rank, penalty))
-                movie_tastes = _best_tastes(with_user(user_tastes), "movie_id", rank, penalty)
-            movies = materialize(movies.join(movie_tastes, "movie_id"))
-        return cls(overall, rank, materialize(users.join(user_tastes, "user_id")), movies)
+                movie_tastes = stored.store(best_tastes("movie_id", user_tastes))
+                user_tastes = stored.conclude(best_tastes("user_id", movie_tastes))
+            movies = materialize(movies.join(best_tastes("movie_id", user_tastes).drop("tiles"), "movie_id"))
+        return cls(overall, rank, materialize(users.join(user_tastes.drop("tiles"), "user_id")), movies)
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add ``predicted_rating`` to rows with a user and a movie. An unknown one counts as average."""

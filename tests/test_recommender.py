@@ -4,6 +4,7 @@ from itertools import product
 import numpy as np
 import pytest
 
+from tallyhouse.models import recommender
 from tallyhouse.models.biases import user_movie_biases
 from tallyhouse.models.recommender import Recommender
 from tallyhouse.plans.models import recommend_movies, recommender_holdout_rmse
@@ -14,6 +15,7 @@ from tallyhouse.sources.tables import small_table
 from tests.builders import ratings
 from tests.comparison import assert_matches_sql, assert_same_rows, sql_rows
 from tests.exact_model import root_mean_square
+from tests.shuffles import shuffled_rows
 
 USERS = [2**40 + number for number in range(60)]
 LISTED = range(36)
@@ -54,6 +56,20 @@ def test_the_model_depends_on_neither_the_cores_nor_the_slicing_of_hot_movies(sp
     assert tastes[0] == pytest.approx(tastes[1], abs=1e-5)
 
 
+def test_the_model_is_the_same_when_the_movies_need_several_blocks(spark, history, model, monkeypatch):
+    monkeypatch.setattr(recommender, "MOVIES_PER_BLOCK", 25)
+    again = Recommender.fit(ratings(spark, history))
+    tastes = [np.array([row.features for row in fit.users.orderBy("user_id").collect()]) for fit in (model, again)]
+    assert tastes[0] == pytest.approx(tastes[1], abs=1e-5)
+
+
+def test_an_iteration_shuffles_tastes_and_sums_but_no_ratings(spark):
+    dense = ratings(spark, [(*pair, planted_rating(*pair), 0) for pair in product(USERS, LISTED)])
+    once = shuffled_rows(spark, lambda: Recommender.fit(dense, iterations=1))
+    twice = shuffled_rows(spark, lambda: Recommender.fit(dense, iterations=2))
+    assert 0 < twice - once <= 2 * (len(USERS) + len(LISTED))
+
+
 def test_held_out_ratings_of_a_snapshot_beat_the_mean(spark, medium_snapshot):
     report = recommender_holdout_rmse(spark, medium_snapshot).first()
     ((rows, deviation),) = sql_rows("SELECT count(rating), stddev(rating) FROM movie_ratings", medium_snapshot)
