@@ -25,7 +25,7 @@ from tallyhouse.session import cached, materialize, run_together
 from tallyhouse.sources.tables import DayTable, days_of
 from tallyhouse.sources.warehouse import Warehouse
 
-_Revision = Callable[[DataFrame], DataFrame]
+_Revision = Callable[[DayTable], None]
 
 
 def refresh_aggregates(warehouse: Warehouse) -> None:
@@ -54,11 +54,11 @@ def _revise_facts(
     """
 
     def revise_users() -> None:
-        warehouse.user_stats.revise_hours(hours, users)
+        users(warehouse.user_stats)
         warehouse.leaderboards.replace_hours(hourly_leaderboard(warehouse.user_stats.read_hours(hours)), hours)
 
-    run_together(warehouse.spark, revise_users, lambda: warehouse.post_stats.revise_hours(hours, posts))
-    warehouse.unclaimed_stats.revise_hours(hours, unclaimed)
+    run_together(warehouse.spark, revise_users, lambda: posts(warehouse.post_stats))
+    unclaimed(warehouse.unclaimed_stats)
 
 
 def _authored_counts(warehouse: Warehouse, events: DataFrame) -> DataFrame:
@@ -73,12 +73,13 @@ def update_hours(warehouse: Warehouse, hours: Collection[Moment]) -> None:
     events = warehouse.raw_events.read_hours(hours)
     created = warehouse.posts(days_of(hours)).where(within_hours("created_at", hours))
     with cached(_authored_counts(warehouse, events)) as counts:
+        authored, unclaimed = counts.where("author_id IS NOT NULL"), counts.where("author_id IS NULL")
         _revise_facts(
             warehouse,
             hours,
-            posts=lambda _: counts.drop("author_id"),
-            users=lambda _: user_stats_from(events, created, counts.where("author_id IS NOT NULL")),
-            unclaimed=lambda _: counts.where("author_id IS NULL").drop("author_id"),
+            posts=lambda table: table.replace_hours(counts, hours),
+            users=lambda table: table.replace_hours(user_stats_from(events, created, authored), hours),
+            unclaimed=lambda table: table.replace_hours(unclaimed, hours),
         )
 
 
@@ -98,14 +99,18 @@ def add_load(warehouse: Warehouse, load: str) -> None:
         cached(_authored_counts(warehouse, events)) as counts,
         cached(user_stats_from(events, created, stack([counts.where("author_id IS NOT NULL"), adopted]))) as gains,
     ):
+        hours = distinct_hours(gains)
+
+        def still_unclaimed(stored: DataFrame) -> DataFrame:
+            waiting = stored.join(created, "post_id", "left_anti")
+            return _added_up(warehouse.unclaimed_stats, waiting, counts.where("author_id IS NULL"))
+
         _revise_facts(
             warehouse,
-            distinct_hours(gains),
-            posts=lambda stored: _added_up(warehouse.post_stats, stored, counts),
-            users=lambda stored: _added_up(warehouse.user_stats, stored, gains),
-            unclaimed=lambda stored: _added_up(
-                warehouse.post_stats, stored.join(created, "post_id", "left_anti"), counts.where("author_id IS NULL")
-            ),
+            hours,
+            posts=lambda table: table.add(counts, days_of(hours)),
+            users=lambda table: table.add(gains, days_of(hours)),
+            unclaimed=lambda table: table.revise_hours(hours, still_unclaimed),
         )
 
 

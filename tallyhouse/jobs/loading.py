@@ -35,7 +35,7 @@ Spans = dict[int, tuple[int, int]]
 def _import_rows(table: AppendTable, rows: DataFrame) -> None:
     if table.load_count() and not table.has_load(IMPORT_LOAD):
         raise ValueError(f"{table.path} already holds rows, whose keys an import could repeat.")
-    table.append(rows.to(table.schema), IMPORT_LOAD)
+    table.append_table(rows.to(table.schema), IMPORT_LOAD)
 
 
 def import_tables(warehouse: Warehouse, events: DataFrame | None = None, posts: DataFrame | None = None) -> None:

@@ -2,20 +2,22 @@
 
 import re
 import uuid
-from collections.abc import Callable, Collection, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallyhouse.functions.columns import stack, totals
 from tallyhouse.functions.times import Moment, distinct_hours, hours_of, within_hours
 from tallyhouse.schemas import DATE, TEXT, columns
-from tallyhouse.session import materialize
+from tallyhouse.session import materialize, part_count
 from tallyhouse.sources import files
 
 Day = date | np.datetime64
@@ -23,6 +25,13 @@ Day = date | np.datetime64
 # No appended load can have this name.
 _COMPACTED = "~compacted"
 
+_ROWS_PER_FILE = 1_000_000
+_ROWS_WORTH_A_FILE = 50_000
+_MAX_ROWS_PER_TASK = 16_000_000
+
+# Ids recur throughout a day. Parquet spells out every further one once its dictionary, by default of 1 MB, is full.
+_FILE_OPTIONS = {"compression": "zstd", "parquet.dictionary.page.size": str(2**24)}
+
 
 def small_table(spark: SparkSession, schema: StructType, rows: Iterable[Sequence] = ()) -> DataFrame:
     """A few rows as a local relation, whose size the planner knows and which needs no Python worker."""
@@ -47,10 +56,26 @@ def overwrite_table(rows: DataFrame, path: str, column: str) -> None:
     rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(column).parquet(path)
 
 
-def _by_day(rows: DataFrame, time_column: str) -> DataFrame:
-    """Add ``day`` and lay the rows out for writing. Busy days are split over many tasks, quiet ones share one."""
+def _writer(rows: DataFrame) -> DataFrameWriter:
+    return rows.write.options(**_FILE_OPTIONS)
+
+
+def _by_day(rows: DataFrame, time_column: str, in_place: bool = False, ids: Sequence[str] = ()) -> DataFrame:
+    """Add ``day`` and lay the rows out for writing. Busy days are split over many tasks, quiet ones share one.
+
+    Rows that lie together by day already can stay ``in_place``. Files are ordered by ``ids``, if any, and then by
+    time. An id whose rows are adjacent compresses equally well however many others the day has.
+    """
     dated = rows.withColumn("day", F.col(time_column).cast("date"))
-    return dated.hint("rebalance", "day").sortWithinPartitions("day", time_column)
+    return (dated if in_place else dated.hint("rebalance", "day")).sortWithinPartitions("day", *ids, time_column)
+
+
+def _lie_by_day(rows: DataFrame, time_column: str) -> bool:
+    """Whether writing the rows from where they are would give neither small files nor an oversized task."""
+    pieces = rows.groupBy(F.spark_partition_id().alias("task"), F.col(time_column).cast("date")).count()
+    tasks = pieces.groupBy("task").agg(F.count("*").alias("files"), F.sum("count").alias("rows"))
+    sizes = tasks.agg(*totals("files", "rows"), F.zeroifnull(F.max("rows")).alias("largest")).first()
+    return sizes.rows >= sizes.files * _ROWS_WORTH_A_FILE and sizes.largest <= _MAX_ROWS_PER_TASK
 
 
 def days_of(moments: Iterable[Moment]) -> list[np.datetime64]:
@@ -102,11 +127,14 @@ class AppendTable:
 
     def append(self, rows: DataFrame, load: str) -> None:
         """Store ``rows`` as ``load``. Nothing changes if there are none or the load is already stored."""
-        if not re.fullmatch(r"[A-Za-z0-9.-]+", load):
-            raise ValueError(f"A load is named with letters, digits, dots and hyphens, unlike {load!r}.")
-        if not self.has_load(load):
+        if self._is_new(load):
             self._write(rows, load)
 
+    def append_table(self, rows: DataFrame, load: str) -> None:
+        """Like ``append``, for rows that are cheap to read twice. They are shuffled only if days are scattered."""
+        if self._is_new(load):
+            self._write(rows, load, in_place=bool(self.time_column) and _lie_by_day(rows, self.time_column))
+
     def compact(self) -> None:
         """Rewrite the table into as few files as its size needs.
 
@@ -147,6 +175,11 @@ class AppendTable:
         """The rows that were appended last."""
         return self.read_numbered_loads([self.load_count() - 1]).drop("load")
 
+    def _is_new(self, load: str) -> bool:
+        if not re.fullmatch(r"[A-Za-z0-9.-]+", load):
+            raise ValueError(f"A load is named with letters, digits, dots and hyphens, unlike {load!r}.")
+        return not self.has_load(load)
+
     def _compacted_number(self) -> int | None:
         folder = files.last_name(self.spark, f"{self.path}/load=*_{_COMPACTED}")
         return _number_and_name(folder)[0] if folder else None
@@ -159,15 +192,25 @@ class AppendTable:
         levels = {"load": TEXT, "day": DATE} if self.time_column else {"load": TEXT}
         return read_or_empty(self.spark, folder, columns(self.schema, **levels), partitions)
 
-    def _write(self, rows: DataFrame, load: str) -> None:
+    @contextmanager
+    def _drafting(self, load: str) -> Iterator[str]:
+        """A hidden folder that becomes the load after the block, if any rows were written to it."""
+        folder = f"load={self.load_count():010d}_{load}"
+        with files.scratch_folder(self.spark, self.path) as draft:
+            yield f"{draft}/{folder}"
+            if files.exists(self.spark, f"{draft}/{folder}"):
+                files.publish(self.spark, f"{draft}/{folder}", f"{self.path}/{folder}")
+
+    def _fill(self, draft: str, rows: DataFrame, in_place: bool = False) -> None:
         rows, levels = rows.select(*self.schema.names), ["load"]
         if self.time_column:
-            rows, levels = _by_day(rows, self.time_column), ["load", "day"]
-        numbered = f"{self.load_count():010d}_{load}"
-        with files.scratch_folder(self.spark, self.path) as draft:
-            rows.withColumn("load", F.lit(numbered)).write.mode("append").partitionBy(*levels).parquet(draft)
-            if files.exists(self.spark, f"{draft}/load={numbered}"):
-                files.publish(self.spark, f"{draft}/load={numbered}", f"{self.path}/load={numbered}")
+            rows, levels = _by_day(rows, self.time_column, in_place), ["load", "day"]
+        parent, _, numbered = draft.rpartition("/load=")
+        _writer(rows.withColumn("load", F.lit(numbered))).mode("append").partitionBy(*levels).parquet(parent)
+
+    def _write(self, rows: DataFrame, load: str, in_place: bool = False) -> None:
+        with self._drafting(load) as draft:
+            self._fill(draft, rows, in_place)
 
 
 @dataclass(frozen=True)
@@ -233,6 +276,20 @@ class DayTable:
         """Upsert whole hours: afterwards they hold exactly ``rows``, which do not come from this table."""
         self.revise_hours(hours, lambda _: rows.select(*self.schema.names))
 
+    def add(self, increase: DataFrame, days: Collection[Day]) -> None:
+        """Add the measures of ``increase``, which is unique on the key and lies on ``days``, to the stored ones.
+
+        One shuffle by ranges serves both the sums and the files. ``increase`` is read several times, so cache it.
+        """
+        self._finish_interrupted_change()
+        if days:
+            both = stack([self.read(days), increase.select(*self.schema.names)])
+            parts = part_count(self.spark, both.count(), _ROWS_PER_FILE, _ROWS_WORTH_A_FILE)
+            measures = totals(*[name for name in self.schema.names if name not in self.key])
+            dated = both.withColumn("day", F.col(self.time_column).cast("date"))
+            summed = dated.repartitionByRange(parts, "day", *self.key[1:]).groupBy("day", *self.key).agg(*measures)
+            self._replace(summed, days, in_place=True)
+
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Store ``rows``, unique on the key, in place of the stored rows with their keys.
 
@@ -249,13 +306,13 @@ class DayTable:
         partitions = None if days is None else f"day={_any_of(days)}"
         return read_or_empty(self.spark, folder, columns(self.schema, day=DATE), partitions)
 
-    def _replace(self, rows: DataFrame, days: Collection[Day]) -> None:
+    def _replace(self, rows: DataFrame, days: Collection[Day], in_place: bool = False) -> None:
         """Replace the days of ``rows`` and empty the rest of ``days``."""
         is_new = not files.exists(self.spark, self.path)
         with files.scratch_folder(self.spark, self.path.rpartition("/")[0] if is_new else self.path) as draft:
             change = f"{draft}/change"
-            laid_out = _by_day(rows.select(*self.schema.names), self.time_column)
-            laid_out.write.partitionBy("day").parquet(f"{change}/rows")
+            laid_out = _by_day(rows.select(*self.schema.names), self.time_column, in_place, self.key[1:])
+            _writer(laid_out).partitionBy("day").parquet(f"{change}/rows")
             if is_new:
                 files.publish(self.spark, f"{change}/rows", self.path)
                 return
@@ -272,8 +329,9 @@ class DayTable:
 
     def _swap_in_pending_days(self, afterwards: str) -> None:
         """Copy the pending days over the table's, which can be repeated, and only then move them out of the way."""
-        rows = self._read(f"{self._pending}/rows").sortWithinPartitions("day", self.time_column)
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(self.path)
+        rows = self._read(f"{self._pending}/rows").sortWithinPartitions("day", *self.key[1:], self.time_column)
+        overwrite = _writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        overwrite.partitionBy("day").parquet(self.path)
         for emptied in files.matching_names(self.spark, f"{self._pending}/emptied/day=*"):
             small_table(self.spark, self.schema).write.mode("overwrite").parquet(f"{self.path}/{emptied}")
         files.publish(self.spark, self._pending, afterwards)

@@ -51,7 +51,7 @@ def archived_topic(spark: SparkSession, data_dir: str, batches: int = BATCHES) -
     batches = max(batches, math.ceil(size / _MAX_BYTES_PER_BATCH))
     parts = batches * part_count(spark, size // batches, _MAX_BYTES_PER_FILE, _BYTES_WORTH_A_CORE)
     with scratch_folder(spark, run_folder(spark), "inbox") as inbox:
-        archive.repartitionByRange(parts, *ARRIVAL).write.mode("append").parquet(inbox)
+        archive.repartitionByRange(parts, *ARRIVAL).write.mode("append").option("compression", "zstd").parquet(inbox)
         files = date_in_name_order(spark, f"{inbox}/part-*")
         per_batch = max(files // batches, 1)
         yield Replay(topic_stream(spark, inbox, per_batch), math.ceil(files / per_batch))

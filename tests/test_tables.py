@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 
 from tallyhouse.jobs.facts import insert_hours_strictly
 from tallyhouse.schemas import HOURLY_POST_STATS, WORD_COUNTS
-from tallyhouse.sources import files
+from tallyhouse.sources import files, tables
 from tallyhouse.sources.changelog import ChangeLog
 from tallyhouse.sources.tables import AppendTable, DayTable, small_table
 from tests.builders import at
 from tests.comparison import assert_same_rows
+from tests.shuffles import shuffled_rows
 
 STORED = [
     (at("10:00"), "p1", 1, 0),
@@ -171,3 +172,22 @@ def test_a_change_log_is_read_from_its_last_complete_copy(spark, tmp_path):
             log.upsert(small_table(spark, WORD_COUNTS, changed.items()), str(batch))
         assert dict(log.read().collect()) == expected
     assert not any("_0/" in path for path in log.read().inputFiles())
+
+
+@pytest.mark.parametrize("scattered", [False, True])
+def test_a_stored_table_is_shuffled_only_if_its_days_are_scattered(spark, tmp_path, monkeypatch, scattered):
+    monkeypatch.setattr(tables, "_ROWS_WORTH_A_FILE", 100)
+    day = "id % 4" if scattered else "id div 250"
+    rows = spark.range(0, 1000, 1, 4).selectExpr(
+        f"make_timestamp_ntz(2024, 3, int(10 + {day}), 0, 0, 0)", "string(id)", "id", "id"
+    ).toDF(*HOURLY_POST_STATS.names)
+    table = AppendTable(spark, str(tmp_path), HOURLY_POST_STATS, "hour_start")
+    assert (shuffled_rows(spark, lambda: table.append_table(rows, "import")) >= 1000) == scattered
+    assert len(list(tmp_path.glob("load=*/day=*/part-*"))) == 4
+    assert_same_rows(table.read(), rows)
+
+
+def test_adding_counts_shuffles_the_touched_days_once(spark, keyed, facts):
+    increase = [(at("10:00"), f"p{number}", 1, 1) for number in range(2, 1000)]
+    assert shuffled_rows(spark, lambda: keyed.add(facts(*increase), [date(2024, 3, 10)])) < 1.1 * len(increase)
+    assert_same_rows(keyed.read(), [STORED[0], (at("10:00"), "p2", 3, 1), *STORED[2:], *increase[1:]])
