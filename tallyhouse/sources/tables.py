@@ -1,11 +1,14 @@
 """Plain Parquet tables with writes that are safe to repeat. Each table has one writer at a time."""
 
+import math
 import re
 import uuid
 from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -17,10 +20,10 @@ from pyspark.sql.types import StructType
 from tallyhouse.functions.columns import stack, totals
 from tallyhouse.functions.times import Moment, distinct_hours, hours_of, within_hours
 from tallyhouse.schemas import DATE, TEXT, columns
-from tallyhouse.session import materialize, part_count
+from tallyhouse.session import materialize, part_count, run_together
 from tallyhouse.sources import files
 
-Day = date | np.datetime64
+Day = date | np.datetime64 | str
 
 # No appended load can have this name.
 _COMPACTED = "~compacted"
@@ -142,7 +145,7 @@ class AppendTable:
         rerun completes, and are left for their owner to remove.
         """
         if self.load_count() and self._compacted_number() != self.load_count() - 1:
-            self._write(self.read(), _COMPACTED)
+            self._write_compacted()
         current = self._compacted_number() or 0
         for folder in files.matching_names(self.spark, f"{self.path}/load=*"):
             number, name = _number_and_name(folder)
@@ -212,6 +215,25 @@ class AppendTable:
         with self._drafting(load) as draft:
             self._fill(draft, rows, in_place)
 
+    def _write_compacted(self) -> None:
+        """The files of a busy day are merged as they are read. Only quiet days are shuffled, all in one job."""
+        if not self.time_column:
+            self._write(self.read(), _COMPACTED)
+            return
+        day_of_row = F.col(self.time_column).cast("date")
+        sizes = self.read().groupBy(day_of_row.alias("day")).count().where(F.col("count") >= _ROWS_WORTH_A_FILE)
+        busy = dict(sizes.dropna().selectExpr("string(day)", "count").collect())
+        with self._drafting(_COMPACTED) as draft:
+
+            def merge(day: str) -> None:
+                merged = self.read([day]).coalesce(math.ceil(busy[day] / _ROWS_PER_FILE))
+                _writer(merged.sortWithinPartitions(self.time_column)).parquet(f"{draft}/day={day}")
+
+            is_busy = day_of_row.isin([F.lit(day).cast("date") for day in busy])
+            self._fill(draft, self.read().where(day_of_row.isNull() | ~is_busy))
+            for days in batched(busy, self.spark.sparkContext.defaultParallelism):
+                run_together(self.spark, *[partial(merge, day) for day in days])
+
 
 @dataclass(frozen=True)
 class DayTable:

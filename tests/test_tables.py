@@ -191,3 +191,13 @@ def test_adding_counts_shuffles_the_touched_days_once(spark, keyed, facts):
     increase = [(at("10:00"), f"p{number}", 1, 1) for number in range(2, 1000)]
     assert shuffled_rows(spark, lambda: keyed.add(facts(*increase), [date(2024, 3, 10)])) < 1.1 * len(increase)
     assert_same_rows(keyed.read(), [STORED[0], (at("10:00"), "p2", 3, 1), *STORED[2:], *increase[1:]])
+
+
+def test_compaction_merges_busy_days_without_shuffling_them(spark, loaded, tmp_path):
+    busy = spark.range(30_000).selectExpr("timestamp_ntz'2024-03-10 12:00:00'", "string(id)", "id", "id")
+    for load in ("a", "b"):
+        loaded.append(busy.toDF(*HOURLY_POST_STATS.names), load)
+    before = loaded.read().collect()
+    assert shuffled_rows(spark, loaded.compact) < 100
+    assert len(list(tmp_path.glob("load=*/day=*/part-*"))) == 2
+    assert_same_rows(loaded.read(), before)
