@@ -6,9 +6,9 @@ from pyspark.sql import SparkSession
 
 
 def _rows_by_stage(spark: SparkSession, stages: range) -> list[int]:
-    context = spark.sparkContext._jsc.sc()
-    context.listenerBus().waitUntilEmpty()
-    return [context.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages]
+    """A long session forgets skipped stages first, which wrote nothing."""
+    tracker, store = spark.sparkContext.statusTracker(), spark.sparkContext._jsc.sc().statusStore()
+    return [store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages if tracker.getStageInfo(stage)]
 
 
 def _next_stage(spark: SparkSession) -> int:

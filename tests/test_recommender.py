@@ -110,3 +110,8 @@ def test_every_user_of_a_snapshot_gets_ten_movies_they_have_not_rated(spark, sma
 def test_biases_do_not_change_when_busy_users_and_movies_are_sliced(spark, awkward_snapshot):
     sliced = user_movie_biases(read_table(spark, awkward_snapshot, "movie_ratings"), rows_per_slice=1)
     assert_matches_sql(sliced, USER_MOVIE_BIASES, awkward_snapshot)
+
+
+def test_the_held_out_error_does_not_shuffle_the_ratings_in_every_iteration(spark):
+    rows = [(*pair, planted_rating(*pair), 0) for pair in product(USERS, LISTED)]
+    assert shuffled_rows(spark, lambda: recommender.holdout_error(ratings(spark, rows)).collect()) < 5 * len(rows)
