@@ -4,9 +4,9 @@ A predicted rating is the overall mean, plus a bias of the movie and of the user
 vectors, which alternating least squares learns from what the biases leave unexplained. The biases are damped, so that
 a movie with one enthusiastic rating does not top every list.
 
-The ratings are dealt once into tiles, each a block of users by a block of movies, and stay there. A step sends one
-side's tastes to the tiles that need them and gets sums over ratings back. A busy movie or user is spread over the
-blocks of the other side, and the model depends on the data and the seed alone.
+The ratings are dealt into blocks twice, by user and by movie, and stay there. A step sends one side's tastes once to
+each block that needs them, where the other side's regressions are solved. Only a busy movie or user is cut over several
+blocks and has its sums gathered. The model depends on the data and the seed alone.
 """
 
 import math
@@ -16,26 +16,38 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tallyhouse.functions.arrays import from_binary, offsets_of, runs, to_binary, to_lists
+from tallyhouse.functions.arrays import from_binary, offsets_of, owners_of, runs, slices_of_about, to_binary, to_lists
 from tallyhouse.models.examples import SEED
 from tallyhouse.models.tag_model import NEUTRAL_RATING
 from tallyhouse.operators.joins import ROWS_PER_SLICE
 from tallyhouse.operators.ranking import top_per_group
-from tallyhouse.session import cached, materialize, part_count, shuffle_width
+from tallyhouse.session import cached, materialize, part_count
 from tallyhouse.sources.files import Iterations
 from tallyhouse.workers import map_batches, prepare_workers
 
 USERS_PER_BLOCK = 50_000
 MOVIES_PER_BLOCK = 100_000
+SLICES_PER_BLOCK = 8
+_RATINGS_AT_ONCE = 10_000
 _SCORES_AT_ONCE = 4_000_000
 _RECOMMENDED = pa.schema({"user_id": pa.int64(), "movie_id": pa.int64(), "predicted_rating": pa.float64()})
 
+_SIDES = ("user_id", "movie_id")
+_PARCELS = "address int, parcel binary"
+
+# A rating as the regression of its user or movie sees it, and on its way there.
+_RATED = np.dtype([("other", np.int64), ("residual", float)])
+_DEALT = np.dtype([("id", np.int64), ("cut", bool), ("other_block", np.int32), *_RATED.descr])
+
+_Store = Callable[[DataFrame], DataFrame]
+
 
 def _bucket(column: str, buckets: int) -> Column:
     return F.pmod(F.xxhash64(column), F.lit(buckets)).cast("int")
@@ -46,7 +58,8 @@ def _every(blocks: int) -> Column:
 
 
 def _damped_biases(rows: DataFrame, entity: str, damping: float) -> DataFrame:
-    return materialize(rows.groupBy(entity).agg((F.sum("residual") / (F.count("*") + damping)).alias("bias")))
+    bias = F.sum("residual") / (F.count("*") + damping)
+    return materialize(rows.groupBy(entity).agg(bias.alias("bias"), F.count("*").alias(f"{entity}_ratings")))
 
 
 def _without_bias(rows: DataFrame, biases: DataFrame, entity: str) -> DataFrame:
@@ -59,85 +72,148 @@ def _random_tastes(entity: str, rank: int, seed: int) -> Column:
     return F.array(*draws).cast("array<float>").alias("features")
 
 
-def _example(rank: int) -> np.dtype:
-    """A rating as its regression sees it: the tastes of the other side, and what they are to explain."""
-    return np.dtype([("features", np.float32, (rank,)), ("residual", float)])
+def _taste(rank: int) -> np.dtype:
+    return np.dtype([("id", np.int64), ("features", np.float32, (rank,))])
 
 
-def _sums(examples: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Per run of examples, the upper triangle of the summed products of their features, residuals and ones."""
-    terms = [*examples["features"].T.astype(float, order="C"), examples["residual"].copy(), np.ones(len(examples))]
-    starts, pairs = offsets_of(lengths)[:-1], zip(*np.triu_indices(len(terms)), strict=True)
-    return np.column_stack([np.add.reduceat(terms[one] * terms[other], starts) for one, other in pairs])
+def _parcels(addresses: np.ndarray, records: np.ndarray) -> pa.RecordBatch:
+    """One row per address with the bytes of its records, which is far cheaper to shuffle than a row for each."""
+    order = np.argsort(addresses, kind="stable")
+    starts, lengths = runs(addresses[order])
+    return pa.record_batch({"address": addresses[order[starts]], "parcel": to_binary(records.take(order), lengths)})
+
+
+def _rating_parcels(ratings: pa.RecordBatch) -> pa.RecordBatch:
+    fields = [ratings[name].to_numpy(zero_copy_only=False) for name in _DEALT.names]
+    return _parcels(ratings["slice"].to_numpy(), np.rec.fromarrays(fields, dtype=_DEALT))
+
+
+def _taste_parcels(tastes: pa.RecordBatch, rank: int) -> pa.RecordBatch:
+    fields = [tastes["id"].to_numpy(), tastes["features"].flatten().to_numpy().reshape(-1, rank)]
+    copies = np.rec.fromarrays(fields, dtype=_taste(rank)).repeat(tastes["needed_in"].value_lengths().to_numpy())
+    return _parcels(tastes["needed_in"].flatten().to_numpy(), copies)
+
+
+def _rating_lists(parcels: pa.Table, blocks: int) -> pa.Table:
+    """Per user or movie of a slice, its ``rated`` list and the blocks that its tastes are ``needed_in``."""
+    dealt = from_binary(parcels["parcel"], _DEALT)[0]
+    dealt = dealt.take(np.lexsort([dealt["other"], dealt["id"]]))
+    starts, lengths = runs(dealt["id"])
+    owners, needed_in = np.divmod(np.unique(owners_of(lengths).astype(int) * blocks + dealt["other_block"]), blocks)
+    return pa.table(
+        {
+            "slice": pa.repeat(parcels["address"][0], len(starts)),
+            "id": dealt["id"][starts],
+            "cut": dealt["cut"][starts],
+            "needed_in": to_lists(needed_in.astype(np.int32), runs(owners)[1]),
+            "rated": to_binary(dealt[list(_RATED.names)].astype(_RATED), lengths),
+        }
+    )
 
 
-def _partial_sums(tile: pa.Table, tastes: pa.Table, entity: str, other: str, rank: int) -> pa.Table:
-    """Per entity in the tile, the ``sums`` over its examples, or the ``examples`` themselves if those are smaller."""
-    tile, width = tile.sort_by(entity), math.comb(rank + 3, 2)
-    examples = np.empty(len(tile), _example(rank))
-    examples["features"] = _matrix(tastes).astype(np.float32)[pc.index_in(tile[other], tastes[other]).to_numpy()]
-    examples["residual"] = tile["residual"].to_numpy()
-    starts, lengths = runs(tile[entity].to_numpy())
-    summed = lengths * examples.itemsize > width * np.dtype(float).itemsize
-    in_sums = np.repeat(summed, lengths)
-    return (
-        tile.select([entity, "tile"])
-        .take(starts)
-        .append_column("sums", to_binary(_sums(examples[in_sums], lengths[summed]).ravel(), width * summed))
-        .append_column("examples", to_binary(examples[~in_sums], lengths * ~summed))
+def _in_blocks(residuals: DataFrame, blocks: int, rows_per_slice: int) -> DataFrame:
+    """The rating lists of each ``side`` by ``block``. One of more than ``rows_per_slice`` is ``cut`` into several."""
+    slices, views = blocks * SLICES_PER_BLOCK, (_SIDES, _SIDES[::-1])
+    cuts = {entity: F.ceil(F.col(f"{entity}_ratings") / rows_per_slice) for entity in _SIDES}
+    slice_of = {
+        entity: ((_bucket(entity, slices) + F.pmod(F.xxhash64(other), cuts[entity])) % slices).cast("int")
+        for entity, other in views
+    }
+    both = [
+        F.struct(
+            (slice_of[entity] + side * slices).alias("slice"),
+            F.col(entity).alias("id"),
+            (cuts[entity] > 1).alias("cut"),
+            (slice_of[other] % blocks).alias("other_block"),
+            F.col(other).alias("other"),
+            "residual",
+        )
+        for side, (entity, other) in enumerate(views)
+    ]
+    parcels = map_batches(residuals.select(F.inline(F.array(*both))), _rating_parcels, _PARCELS)
+    lists = parcels.repartitionById(2 * blocks, "address").groupBy("address").applyInArrow(
+        lambda some: _rating_lists(some, blocks), "slice int, id long, cut boolean, needed_in array<int>, rated binary"
     )
+    placed = lists.withColumns({"side": F.floor(F.col("slice") / slices), "block": F.col("slice") % blocks})
+    return placed.drop("slice").repartitionById(blocks, "block").sortWithinPartitions("block", "side")
+
+
+def _sums(features: np.ndarray, residuals: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Per run of ratings, the upper triangle of the summed products of their features, residuals and ones."""
+    terms = [*features.T.astype(float, order="C"), residuals.copy(), np.ones(len(residuals))]
+    starts, pairs = offsets_of(lengths)[:-1], zip(*np.triu_indices(len(terms)), strict=True)
+    return np.column_stack([np.add.reduceat(terms[one] * terms[other], starts) for one, other in pairs])
 
 
-def _solve(equations: pa.RecordBatch, rank: int, penalty: float) -> pa.RecordBatch:
-    """Solve each entity's ridge regression from its partial sums. The penalty is per rating."""
-    (entity, tiles, sums, examples), (upper, lower) = equations.columns, np.triu_indices(rank + 2)
-    examples, lengths = from_binary(examples.flatten(), _example(rank))
-    parts = np.empty((len(lengths), len(upper)))
-    parts[lengths == 0] = from_binary(sums.flatten(), float)[0].reshape(-1, len(upper))
-    parts[lengths > 0] = _sums(examples, lengths[lengths > 0])
-    gram = np.empty((len(entity), rank + 2, rank + 2))
-    gram[:, upper, lower] = gram[:, lower, upper] = np.add.reduceat(parts, offsets_of(tiles.value_lengths())[:-1])
+def _solve(sums: np.ndarray, rank: int, penalty: float) -> np.ndarray:
+    """The solutions, end to end, of the ridge regressions with these sums. The penalty is per rating."""
+    gram, (upper, lower) = np.empty((len(sums), rank + 2, rank + 2)), np.triu_indices(rank + 2)
+    gram[:, upper, lower] = gram[:, lower, upper] = sums
     damped = gram[:, :rank, :rank] + penalty * gram[:, -1:, -1:] * np.eye(rank)
-    tastes = np.linalg.solve(damped, gram[:, :rank, rank, None]).astype(np.float32).ravel()
-    return equations.select([0, 1]).append_column("features", to_lists(tastes, [rank] * len(entity)))
+    return np.linalg.solve(damped, gram[:, :rank, rank, None]).astype(np.float32).ravel()
+
+
+def _solve_block(lists: pa.Table, parcels: pa.Table, rank: int, penalty: float) -> pa.Table:
+    """Given the other side's tastes, the ``features`` of each whole list and the ``sums`` of each cut one."""
+    tastes = from_binary(parcels["parcel"], _taste(rank))[0]
+    known, given, solved = pd.Index(tastes["id"].copy()), tastes["features"].copy(), []
+    for part in slices_of_about(pc.binary_length(lists["rated"]).to_numpy(), _RATINGS_AT_ONCE * _RATED.itemsize):
+        some = lists[part]
+        (rated, lengths), cut = from_binary(some["rated"], _RATED), some["cut"].to_numpy()
+        sums = _sums(given.take(known.get_indexer(rated["other"]), axis=0), rated["residual"], lengths)
+        solved.append(
+            some.select(["id", "cut", "needed_in"])
+            .append_column("features", to_lists(_solve(sums[~cut], rank, penalty), rank * ~cut))
+            .append_column("sums", to_binary(sums[cut].ravel(), sums.shape[1] * cut))
+        )
+    return pa.concat_tables(solved)
+
+
+def _solve_gathered(gathered: pa.RecordBatch, rank: int, penalty: float) -> pa.RecordBatch:
+    """The ``features`` of busy users or movies, from the ``sums`` of all their lists."""
+    parts, lengths = from_binary(gathered["sums"].flatten(), float)
+    sums = np.add.reduceat(parts.reshape(len(lengths), -1), offsets_of(gathered["sums"].value_lengths())[:-1])
+    features = to_lists(_solve(sums, rank, penalty), [rank] * len(sums))
+    return gathered.select(["id", "needed_in"]).append_column("features", features)
 
 
 @contextmanager
-def _tiled(
-    residuals: DataFrame, users: int, movies: int, slices: int, rank: int, penalty: float
-) -> Iterator[tuple[DataFrame, Callable[[str, DataFrame], DataFrame]]]:
-    """The ``tiles`` of each user, out of at least ``slices``, and a function that takes one step of the alternation.
+def _alternation(
+    lists: DataFrame, blocks: int, rank: int, penalty: float
+) -> Iterator[tuple[DataFrame, Callable[[str, DataFrame, _Store], DataFrame]]]:
+    """The blocks that each user is ``needed_in``, and a function that takes one step of the alternation.
 
-    Given the ``tiles`` and ``features`` of one side, it returns those of the named other side that best explain the
-    residuals.
+    Given ``id``, ``needed_in`` and ``features`` of one side, it stores and returns those of the named other side that
+    best explain the residuals.
     """
-    spark = residuals.sparkSession
-    prepare_workers(spark)
-    blocks = {"movie_id": math.ceil(movies / MOVIES_PER_BLOCK)}
-    blocks["user_id"] = math.ceil(max(users / USERS_PER_BLOCK, slices / blocks["movie_id"]))
-    tile = _bucket("user_id", blocks["user_id"]) * blocks["movie_id"] + _bucket("movie_id", blocks["movie_id"])
-    width = min(math.prod(blocks.values()), shuffle_width(spark))
-    with cached(residuals.withColumn("tile", tile).repartitionById(width, "tile").sortWithinPartitions("tile")) as kept:
+    tastes = "id long, needed_in array<int>, features array<float>"
+    needed_in = F.array_distinct(F.flatten(F.collect_list("needed_in"))).alias("needed_in")
+    all_sums = F.sort_array(F.collect_list("sums")).alias("sums")
+    with cached(lists) as kept:
         # The planner learns how the kept rows are partitioned only once they are computed.
-        kept.count()
-
-        def best_tastes(entity: str, given: DataFrame) -> DataFrame:
-            (other,) = blocks.keys() - {entity}
-            sent = given.select(F.explode("tiles").alias("tile"), other, "features").repartitionById(width, "tile")
-            parts = kept.groupBy("tile").cogroup(sent.groupBy("tile")).applyInArrow(
-                lambda rated, tastes: _partial_sums(rated, tastes, entity, other, rank),
-                f"{entity} long, tile int, sums binary, examples binary",
+        (cut_sides,) = kept.where("cut").agg(F.collect_set("side")).first()
+
+        def best_tastes(entity: str, given: DataFrame, store: _Store) -> DataFrame:
+            side = _SIDES.index(entity)
+            sent = map_batches(given, partial(_taste_parcels, rank=rank), _PARCELS).repartitionById(blocks, "address")
+            met = kept.where(F.col("side") == side).groupBy("block").cogroup(sent.groupBy("address"))
+            solved = store(
+                met.applyInArrow(
+                    lambda own, parcels: _solve_block(own, parcels, rank, penalty),
+                    "id long, cut boolean, needed_in array<int>, features array<float>, sums binary",
+                )
             )
-            part = F.struct("tile", "sums", "examples")
-            if blocks[other] == 1:
-                gathered = parts.select(entity, F.array(part).alias("parts"))
-            else:
-                gathered = parts.groupBy(entity).agg(F.sort_array(F.collect_list(part)).alias("parts"))
-            equations = gathered.selectExpr(entity, "parts.tile AS tiles", "parts.sums", "parts.examples")
-            solve = partial(_solve, rank=rank, penalty=penalty)
-            return map_batches(equations, solve, f"{entity} long, tiles array<int>, features array<float>")
+            whole = solved.where("NOT cut").drop("cut", "sums")
+            if side not in cut_sides:
+                return whole
+            gathered = solved.where("cut").groupBy("id").agg(needed_in, all_sums)
+            return whole.union(map_batches(gathered, partial(_solve_gathered, rank=rank, penalty=penalty), tastes))
+
+        yield kept.where(F.col("side") == _SIDES.index("user_id")).groupBy("id").agg(needed_in), best_tastes
+
 
-        yield kept.groupBy("user_id").agg(F.collect_set("tile").alias("tiles")), best_tastes
+def _learned(biases: DataFrame, tastes: DataFrame, entity: str) -> DataFrame:
+    return materialize(biases.join(tastes.withColumnRenamed("id", entity), entity).select(entity, "bias", "features"))
 
 
 def _matrix(rows: pa.Table) -> np.ndarray:
@@ -204,14 +280,17 @@ class Recommender:
         residuals = _without_bias(residuals, users, "user_id").drop("rating")
 
         stored = Iterations(ratings.sparkSession)
-        slices = part_count(ratings.sparkSession, count, at_most=rows_per_slice, worth_a_core=400_000)
-        with _tiled(residuals, users.count(), movies.count(), slices, rank, penalty) as (user_tiles, best_tastes):
-            user_tastes = stored.conclude(user_tiles).select("*", _random_tastes("user_id", rank, seed))
+        # A taste travels once to every block that needs it, so the blocks are as few as cores and memory allow.
+        blocks = part_count(ratings.sparkSession, count, SLICES_PER_BLOCK * rows_per_slice, worth_a_core=100_000)
+        blocks = max(blocks, math.ceil(movies.count() / MOVIES_PER_BLOCK))
+        lists = _in_blocks(residuals, blocks, rows_per_slice)
+        with _alternation(lists, blocks, rank, penalty) as (raters, best_tastes):
+            user_tastes = stored.conclude(raters).select("*", _random_tastes("id", rank, seed))
             for _ in range(iterations):
-                movie_tastes = stored.store(best_tastes("movie_id", user_tastes))
-                user_tastes = stored.conclude(best_tastes("user_id", movie_tastes))
-            movies = materialize(movies.join(best_tastes("movie_id", user_tastes).drop("tiles"), "movie_id"))
-        return cls(overall, rank, materialize(users.join(user_tastes.drop("tiles"), "user_id")), movies)
+                movie_tastes = best_tastes("movie_id", user_tastes, stored.store)
+                user_tastes = best_tastes("user_id", movie_tastes, stored.conclude)
+            movie_tastes = best_tastes("movie_id", user_tastes, stored.store)
+        return cls(overall, rank, _learned(users, user_tastes, "user_id"), _learned(movies, movie_tastes, "movie_id"))
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add ``predicted_rating`` to rows with a user and a movie. An unknown one counts as average."""

@@ -2,13 +2,14 @@
 
 from collections.abc import Callable
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _rows_by_stage(spark: SparkSession, stages: range) -> list[int]:
+def _stage_reports(spark: SparkSession, stages: range) -> list[JavaObject]:
     """A long session forgets skipped stages first, which wrote nothing."""
     tracker, store = spark.sparkContext.statusTracker(), spark.sparkContext._jsc.sc().statusStore()
-    return [store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages if tracker.getStageInfo(stage)]
+    return [store.lastStageAttempt(stage) for stage in stages if tracker.getStageInfo(stage)]
 
 
 def _next_stage(spark: SparkSession) -> int:
@@ -22,4 +23,11 @@ def shuffled_rows(spark: SparkSession, action: Callable[[], object]) -> int:
     """How many rows all shuffles of ``action`` write."""
     first = _next_stage(spark)
     action()
-    return sum(_rows_by_stage(spark, range(first, _next_stage(spark))))
+    return sum(stage.shuffleWriteRecords() for stage in _stage_reports(spark, range(first, _next_stage(spark))))
+
+
+def shuffled_bytes(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many bytes all shuffles of ``action`` write."""
+    first = _next_stage(spark)
+    action()
+    return sum(stage.shuffleWriteBytes() for stage in _stage_reports(spark, range(first, _next_stage(spark))))

@@ -15,7 +15,7 @@ from tallyhouse.sources.tables import small_table
 from tests.builders import ratings
 from tests.comparison import assert_matches_sql, assert_same_rows, sql_rows
 from tests.exact_model import root_mean_square
-from tests.shuffles import shuffled_rows
+from tests.shuffles import shuffled_bytes, shuffled_rows
 
 USERS = [2**40 + number for number in range(60)]
 LISTED = range(36)
@@ -115,3 +115,14 @@ def test_biases_do_not_change_when_busy_users_and_movies_are_sliced(spark, awkwa
 def test_the_held_out_error_does_not_shuffle_the_ratings_in_every_iteration(spark):
     rows = [(*pair, planted_rating(*pair), 0) for pair in product(USERS, LISTED)]
     assert shuffled_rows(spark, lambda: recommender.holdout_error(ratings(spark, rows)).collect()) < 5 * len(rows)
+
+
+def test_an_iteration_over_a_large_catalogue_moves_each_taste_once_per_block(spark, monkeypatch):
+    users, movies, blocks, bytes_per_taste = 400, 400, 4, 60
+    monkeypatch.setattr(recommender, "MOVIES_PER_BLOCK", movies // blocks)
+    chance = random.Random(7)
+    pairs = [(user, movie) for user in range(users) for movie in chance.sample(range(movies), 60)]
+    scattered = ratings(spark, [(*pair, chance.randint(1, 10) / 2, 0) for pair in pairs])
+    once = shuffled_bytes(spark, lambda: Recommender.fit(scattered, iterations=1))
+    twice = shuffled_bytes(spark, lambda: Recommender.fit(scattered, iterations=2))
+    assert 0 < twice - once <= (users + movies) * blocks * bytes_per_taste
