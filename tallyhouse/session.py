@@ -35,6 +35,17 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def footer_session(spark: SparkSession) -> SparkSession:
+    """A copy of the session that takes counts, minima and maxima of whole Parquet files from their footers.
+
+    Spark can be told to do so only for a whole session, and ``spark`` may be running other jobs meanwhile.
+    """
+    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    session.conf.set("spark.sql.sources.useV1SourceList", "")
+    session.conf.set("spark.sql.parquet.aggregatePushdown", "true")
+    return session
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, which the cluster names in ``spark.checkpoint.dir``.
 

@@ -3,16 +3,17 @@
 import math
 import re
 import uuid
+from collections import Counter
 from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import partial
-from itertools import batched
+from itertools import accumulate, batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -20,7 +21,7 @@ from pyspark.sql.types import StructType
 from tallyhouse.functions.columns import stack, totals
 from tallyhouse.functions.times import Moment, distinct_hours, hours_of, within_hours
 from tallyhouse.schemas import DATE, TEXT, columns
-from tallyhouse.session import materialize, part_count, run_together
+from tallyhouse.session import footer_session, materialize, part_count, run_together
 from tallyhouse.sources import files
 
 Day = date | np.datetime64 | str
@@ -81,6 +82,33 @@ def _lie_by_day(rows: DataFrame, time_column: str) -> bool:
     return sizes.rows >= sizes.files * _ROWS_WORTH_A_FILE and sizes.largest <= _MAX_ROWS_PER_TASK
 
 
+def _day_number(column: str) -> Column:
+    """The days from the start of 1970 to a date or time, 0 if it is null."""
+    return F.zeroifnull(F.unix_date(F.col(column).cast("date")))
+
+
+def _day_sizes(dated: DataFrame) -> Counter[int]:
+    """The number of rows for each ``_day_number`` of the column ``day``."""
+    sizes = Counter()
+    for day, rows in dated.groupBy("day").count().select(_day_number("day"), "count").collect():
+        sizes[day] += rows
+    return sizes
+
+
+def _even_part(sizes: Counter[int], ids: Sequence[str], parts: int) -> Column:
+    """A row's part, when days of these sizes are laid end to end and cut into ``parts`` of equal length.
+
+    The hash of its ``ids`` places a row within its day, so a busy day is split evenly and quiet ones share a part.
+    """
+    days, lengths = zip(*sorted(sizes.items()), strict=True)
+
+    def of_day(values: Iterable[int]) -> Column:
+        return F.map_from_arrays(F.lit(list(days)), F.lit(list(values)))[_day_number("day")]
+
+    place = of_day(accumulate(lengths[:-1], initial=0)) + F.pmod(F.xxhash64("day", *ids), of_day(lengths))
+    return F.call_function("div", place * parts, F.lit(sizes.total())).cast("int")
+
+
 def days_of(moments: Iterable[Moment]) -> list[np.datetime64]:
     """The distinct days that hold the moments, in order."""
     return list(np.unique(hours_of(moments).astype("datetime64[D]")))
@@ -301,16 +329,20 @@ class DayTable:
     def add(self, increase: DataFrame, days: Collection[Day]) -> None:
         """Add the measures of ``increase``, which is unique on the key and lies on ``days``, to the stored ones.
 
-        One shuffle by ranges serves both the sums and the files. ``increase`` is read several times, so cache it.
+        One shuffle serves both the sums and the files. It is laid out from the row counts in the files' footers, so
+        the stored rows are read only once. ``increase`` is read twice, so cache it.
         """
         self._finish_interrupted_change()
-        if days:
-            both = stack([self.read(days), increase.select(*self.schema.names)])
-            parts = part_count(self.spark, both.count(), _ROWS_PER_FILE, _ROWS_WORTH_A_FILE)
+        if not days:
+            return
+        day = F.col(self.time_column).cast("date")
+        footers = replace(self, spark=footer_session(self.spark))._read(self.path, days)
+        if sizes := _day_sizes(footers) + _day_sizes(increase.withColumn("day", day)):
+            parts = part_count(self.spark, sizes.total(), _ROWS_PER_FILE, _ROWS_WORTH_A_FILE)
+            both = stack([self.read(days), increase.select(*self.schema.names)]).withColumn("day", day)
+            dealt = both.withColumn("part", _even_part(sizes, self.key[1:], parts)).repartitionById(parts, "part")
             measures = totals(*[name for name in self.schema.names if name not in self.key])
-            dated = both.withColumn("day", F.col(self.time_column).cast("date"))
-            summed = dated.repartitionByRange(parts, "day", *self.key[1:]).groupBy("day", *self.key).agg(*measures)
-            self._replace(summed, days, in_place=True)
+            self._replace(dealt.groupBy("part", *self.key).agg(*measures), days, in_place=True)
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Store ``rows``, unique on the key, in place of the stored rows with their keys.

@@ -1,4 +1,4 @@
-"""Measuring what a job shuffles."""
+"""Measuring what a job reads and shuffles."""
 
 from collections.abc import Callable
 
@@ -19,6 +19,13 @@ def _next_stage(spark: SparkSession) -> int:
     return max(tracker.getJobInfo(max(tracker.getJobIdsForGroup())).stageIds) + 1
 
 
+def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows all scans of ``action`` return."""
+    first = _next_stage(spark)
+    action()
+    return sum(stage.inputRecords() for stage in _stage_reports(spark, range(first, _next_stage(spark))))
+
+
 def shuffled_rows(spark: SparkSession, action: Callable[[], object]) -> int:
     """How many rows all shuffles of ``action`` write."""
     first = _next_stage(spark)

@@ -1,5 +1,7 @@
 from datetime import date, timedelta
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -11,7 +13,7 @@ from tallyhouse.sources.changelog import ChangeLog
 from tallyhouse.sources.tables import AppendTable, DayTable, small_table
 from tests.builders import at
 from tests.comparison import assert_same_rows
-from tests.shuffles import shuffled_rows
+from tests.shuffles import rows_read, shuffled_rows
 
 STORED = [
     (at("10:00"), "p1", 1, 0),
@@ -193,6 +195,44 @@ def test_adding_counts_shuffles_the_touched_days_once(spark, keyed, facts):
     assert_same_rows(keyed.read(), [STORED[0], (at("10:00"), "p2", 3, 1), *STORED[2:], *increase[1:]])
 
 
+def test_adding_counts_reads_the_touched_days_and_their_draft_once_each(spark, keyed, facts, monkeypatch):
+    monkeypatch.setattr(tables, "_ROWS_WORTH_A_FILE", 100)
+    stored = [(at("10:00"), f"p{number}", 1, 1) for number in range(1000)]
+    keyed.replace_all(facts(*stored))
+    assert rows_read(spark, lambda: keyed.add(facts(stored[0]), [date(2024, 3, 10)])) < 2.1 * len(stored)
+    assert_same_rows(keyed.read(), [(at("10:00"), "p0", 2, 2), *stored[1:]])
+    assert spark.conf.get("spark.sql.parquet.aggregatePushdown") == "false"
+
+
+@pytest.mark.parametrize("busy_day_is_stored", [False, True])
+def test_adding_counts_splits_a_busy_day_evenly_in_one_shuffle(spark, keyed, facts, monkeypatch, busy_day_is_stored):
+    monkeypatch.setattr(tables, "_ROWS_PER_FILE", 520)
+    busy = [(at("10:00"), f"p{number}", 1, 1) for number in range(2000)]
+    quiet = [(at("10:00", day), f"p{number}", 1, 1) for day in range(11, 21) for number in range(3)]
+    stored, increase = (busy, quiet) if busy_day_is_stored else (quiet, busy)
+    keyed.replace_all(facts(*stored))
+    days, sizes, publish = [date(2024, 3, day) for day in range(10, 21)], [], files.publish
+
+    def measure_and_publish(session, draft, target):
+        if target.endswith("_pending"):
+            sizes.extend(pq.read_metadata(path).num_rows for path in Path(draft).rglob("*.parquet"))
+        publish(session, draft, target)
+
+    monkeypatch.setattr(files, "publish", measure_and_publish)
+    assert shuffled_rows(spark, lambda: keyed.add(facts(*increase), days)) < 1.1 * len(busy + quiet)
+    assert len(sizes) == 4 + 10 and max(sizes) < 600
+    assert_same_rows(keyed.read(), busy + quiet)
+
+
+def test_adding_counts_sums_null_and_repeated_keys_and_copes_with_no_rows(keyed, facts):
+    keyed.replace_hours(facts(), [at("10:00", 11)])
+    keyed.add(facts(), [date(2024, 3, 11), date(2024, 3, 12)])
+    odd = [(at("10:00"), None, 1, None), (None, "p1", 1, 1), (at("10:00"), "p1", 1, 1)]
+    keyed.add(facts(*odd, *odd), [date(2024, 3, 10), date(2024, 3, 11)])
+    summed = [(at("10:00"), None, 2, 0), (None, "p1", 2, 2), (at("10:00"), "p1", 3, 2)]
+    assert_same_rows(keyed.read(), summed + STORED[1:3])
+
+
 def test_compaction_merges_busy_days_without_shuffling_them(spark, loaded, tmp_path):
     busy = spark.range(30_000).selectExpr("timestamp_ntz'2024-03-10 12:00:00'", "string(id)", "id", "id")
     for load in ("a", "b"):
