@@ -59,7 +59,7 @@ def append_raw_events(warehouse: Warehouse, reactions: DataFrame, load: str, spa
     table, spans = warehouse.raw_events, spans or _offset_spans(reactions)
     if not spans:
         return
-    ranges, last_id = [], table.read_latest_load().agg(F.max("event_id")).first()[0] or 0
+    ranges, last_id = [], table.highest_in_latest_load("event_id") or 0
     for partition, (first_offset, last_offset) in spans.items():
         ranges.append((partition, first_offset, last_id + 1))
         last_id += last_offset - first_offset + 1

@@ -13,6 +13,7 @@ from itertools import accumulate, batched
 
 import numpy as np
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -206,6 +207,22 @@ class AppendTable:
         """The rows that were appended last."""
         return self.read_numbered_loads([self.load_count() - 1]).drop("load")
 
+    def highest_in_latest_load(self, column: str) -> int | None:
+        """The greatest value of an integer column among the rows appended last, taken from their files' footers.
+
+        A footer has no maximum for a row group that holds only nulls. Only then are the rows themselves read.
+        """
+
+        def highest(spark: SparkSession) -> int | None:
+            return replace(self, spark=spark).read_latest_load().agg(F.max(column)).first()[0]
+
+        try:
+            return highest(footer_session(self.spark))
+        except Py4JJavaError as error:
+            if "No min/max found" not in str(error):
+                raise
+            return highest(self.spark)
+
     def _is_new(self, load: str) -> bool:
         if not re.fullmatch(r"[A-Za-z0-9.-]+", load):
             raise ValueError(f"A load is named with letters, digits, dots and hyphens, unlike {load!r}.")

@@ -8,9 +8,12 @@ from tallyhouse.operators.leaderboards import hourly_leaderboard
 from tallyhouse.operators.messages import parse_events, route_reactions
 from tallyhouse.plans import warehouse as queries
 from tallyhouse.plans.warehouse_sql import APPENDED_EVENTS_WITHOUT_IDS
+from tallyhouse.schemas import RAW_EVENTS
+from tallyhouse.sources.tables import small_table
 from tallyhouse.sources.warehouse import Warehouse
 from tests.builders import at, events, message, messages, payload, posts
 from tests.comparison import assert_matches_sql, assert_same_rows
+from tests.shuffles import rows_read
 
 EVENTS = [("like", "bob", "p1", at("10:05")), ("repost", "cy", "p2", at("11:05")), ("like", "cy", "p1", at("09:00", 9))]
 
@@ -41,6 +44,30 @@ def test_appended_events_get_unique_ids(spark, request, snapshot):
     assert all(row.original_id in (None, row.event_id) for row in rows)
 
 
+def with_event_ids(spark, folder, ids):
+    """A warehouse whose imported events lie in turn on two days and on none."""
+    started, times = Warehouse(spark, str(folder)), [at("10:00", 9), at("10:00"), None]
+    rows = [(event_id, "like", "bob", "p1", times[number % 3]) for number, event_id in enumerate(ids)]
+    loading.import_tables(started, small_table(spark, RAW_EVENTS, rows))
+    return started
+
+
+def test_new_events_are_numbered_without_reading_the_stored_ones(spark, tmp_path):
+    started = with_event_ids(spark, tmp_path, range(1000, 0, -1))
+    assert rows_read(spark, lambda: load(started, "next", message(1, payload("like", "cy", "p1")))) < 10
+    assert started.raw_events.read_load("next").first().event_id == 1001
+
+
+@pytest.mark.parametrize(
+    ("ids", "next_id"),
+    [([], 1), ([None], 1), ([7, None], 8), ([None, 2, 3, 9], 10), ([5, 5, 5], 6), ([-9, -7], -6), ([1, 2, 8], 9)],
+)
+def test_new_events_are_numbered_above_null_repeated_and_negative_ids(spark, tmp_path, ids, next_id):
+    started = with_event_ids(spark, tmp_path, ids)
+    load(started, "next", message(1, payload("like", "cy", "p1")))
+    assert started.raw_events.read_load("next").first().event_id == next_id
+
+
 def test_a_message_is_stored_once_whichever_load_brings_it(warehouse):
     like = payload("like", "bob", "p1")
     rows = [message(2**40, like), message(2**40 + 5, like), message(2**40, like, partition=1)]
