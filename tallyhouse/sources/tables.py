@@ -8,13 +8,14 @@ from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from datetime import date
-from functools import partial
+from functools import partial, reduce
 from itertools import accumulate, batched
+from operator import and_
 
 import numpy as np
 import pyarrow as pa
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -364,14 +365,22 @@ class DayTable:
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Store ``rows``, unique on the key, in place of the stored rows with their keys.
 
-        Returns their keys with ``outcome``, 'inserted' or 'updated'.
+        Returns their keys with ``outcome``: 'inserted', or 'updated' once per replaced row. A key with a null
+        replaces nothing. Stored and incoming rows meet in one shuffle, which gives both the new days and the outcomes.
         """
         key, incoming = list(self.key), materialize(rows.select(*self.schema.names))
         days = self.days_touched_by(incoming)
-        known = self.read(days).select(*key, F.lit("updated").alias("outcome"))
-        outcomes = materialize(incoming.select(key).join(known, key, "left").fillna({"outcome": "inserted"}))
-        self.revise_days(days, lambda stored: stored.join(incoming, key, "left_anti").unionByName(incoming))
-        return outcomes
+        is_stored = F.col("is_stored")
+        both = stack([self.read(days).withColumn("is_stored", F.lit(True)), incoming]).fillna({"is_stored": False})
+        replaceable = reduce(and_, [F.isnotnull(name) for name in key], is_stored)
+        same_key = Window.partitionBy(*key)
+        compared = both.withColumns(
+            {"replaced": F.count_if(replaceable).over(same_key), "has_incoming": F.bool_or(~is_stored).over(same_key)}
+        )
+        merged = materialize(compared.where(~(replaceable & F.col("has_incoming"))).drop("has_incoming"))
+        self.revise_days(days, lambda _: merged)
+        outcomes = F.expr("if(replaced > 0, array_repeat('updated', int(replaced)), array('inserted'))")
+        return merged.where(~is_stored).select(*key, F.explode(outcomes).alias("outcome"))
 
     def _read(self, folder: str, days: Collection[Day] | None = None) -> DataFrame:
         partitions = None if days is None else f"day={_any_of(days)}"

@@ -90,6 +90,24 @@ def test_an_upsert_replaces_its_keys_and_rewrites_only_its_days(keyed, facts, tm
     assert files_under(tmp_path / "day=2024-03-11") == other_day
 
 
+def test_an_upsert_compares_stored_and_incoming_rows_once(spark, keyed, facts):
+    rows = [(at("10:00"), f"p{number}", 1, 1) for number in range(1000)]
+    keyed.replace_all(facts(*rows))
+    # The incoming rows for their days, both sides for the comparison, the merged rows and their draft.
+    assert rows_read(spark, lambda: keyed.upsert(facts(*rows))) <= 5 * len(rows)
+
+
+def test_an_upsert_matches_no_null_key_and_replaces_every_copy_of_a_repeated_one(keyed, facts):
+    hour = at("10:00")
+    kept = [(hour, None, 1, 1), (hour, "p3", 3, 3), (hour, "p3", 3, 3)]
+    keyed.replace_all(facts(*kept, (hour, "p1", 1, 1), (hour, "p1", 2, 2), (hour, "p2", 1, 1)))
+    incoming = [(hour, None, 5, 5), (None, "p1", 6, 6), (hour, "p1", None, 7), (hour, "p2", 8, 8), (hour, "p2", 9, 9)]
+    inserted = [(hour, None, "inserted"), (None, "p1", "inserted")]
+    assert_same_rows(keyed.upsert(facts(*incoming)), inserted + [(hour, "p1", "updated"), (hour, "p2", "updated")] * 2)
+    assert keyed.upsert(facts()).isEmpty()
+    assert_same_rows(keyed.read(), kept + incoming)
+
+
 def test_replacing_hours_drops_their_old_keys_and_can_empty_a_day(keyed, facts):
     keyed.replace_hours(facts((at("10:00"), "p1", 7, 7)), [at("10:00"), at("10:00", 11)])
     assert_same_rows(keyed.read(), [(at("10:00"), "p1", 7, 7), STORED[2]])
